@@ -20,10 +20,11 @@ from swaptally.functions.trades import (
     NAMED_TRADER,
     TIMED,
     VALUED,
+    bought_usd,
     is_buy,
     is_sell,
     keep,
-    net_proceeds_usd,
+    sold_usd,
 )
 from swaptally.models.states import VOLUME_RULES, merged_volume, volume_contribution
 from swaptally.operators.mergeable import merge_by
@@ -45,7 +46,7 @@ def token_daily_stats(staged: DataFrame) -> DataFrame:
                 traders=F.count_distinct("trader"),
                 markets=F.count_distinct("market"),
                 volume_usd=F.try_sum("volume_usd"),
-                net_inflow_usd=-net_proceeds_usd(),
+                net_inflow_usd=subtract(bought_usd(), sold_usd(), 18),
                 vwap_usd=ratio(F.try_sum("volume_usd"), F.sum("token_amount")),
             )
         )

@@ -28,9 +28,11 @@ from swaptally.functions.trades import (
     NAMED_TOKEN,
     TIMED,
     TRADE_ORDER,
+    bought_usd,
     is_buy,
     is_sell,
     keep,
+    sold_usd,
     token_change,
 )
 from swaptally.operators.ordered import SLICE, accumulate, before, slice_in_order, so_far
@@ -144,8 +146,8 @@ def position_round_trips(staged: DataFrame) -> DataFrame:
                 closed_at=F.max(F.when(closes, F.col("block_timestamp"))),
                 trades=F.count("*"),
                 peak_tokens=F.max(F.abs("balance")),
-                bought_usd=sum_where(is_buy(), "volume_usd"),
-                sold_usd=sum_where(is_sell(), "volume_usd"),
+                bought_usd=bought_usd(),
+                sold_usd=sold_usd(),
             )
         )
     )

@@ -26,10 +26,12 @@ from swaptally.functions.trades import (
     NAMED_TRADER,
     TIMED,
     VALUED,
+    bought_usd,
     is_buy,
     is_sell,
     keep,
     net_proceeds_usd,
+    sold_usd,
 )
 from swaptally.operators.intervals import count_nested
 from swaptally.operators.joins import lookup_join
@@ -56,7 +58,7 @@ def liquidity_drops(staged: DataFrame) -> DataFrame:
                 high=F.max(liquidity),
                 low=F.min(liquidity),
                 buys=F.count_if(is_buy()),
-                bought_usd=sum_where(is_buy(), "volume_usd"),
+                bought_usd=bought_usd(),
             )
         ),
         "market-seconds",
@@ -240,8 +242,8 @@ def _orders_in_contested_blocks(staged: DataFrame) -> DataFrame:
         *named(
             buys=F.bool_or(is_buy()).cast("int"),
             sells=F.bool_or(is_sell()).cast("int"),
-            bought_usd=sum_where(is_buy(), "volume_usd"),
-            sold_usd=sum_where(is_sell(), "volume_usd"),
+            bought_usd=bought_usd(),
+            sold_usd=sold_usd(),
         )
     )
 

@@ -99,7 +99,8 @@ def sum_of_sums(partial_sum: ColumnOrName) -> Column:
 
 
 def _fits(value: Column, whole_digits: int) -> Column:
-    return F.abs(value) < Decimal(10**whole_digits)
+    limit = Decimal(10**whole_digits)
+    return (value < limit) & (value > -limit)
 
 
 def _short_division(dividend: Column, divisor: Column) -> Column:

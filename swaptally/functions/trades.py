@@ -50,9 +50,19 @@ def in_trade_order(*values: ColumnOrName) -> Column:
     return F.struct(*TRADE_ORDER, *values)
 
 
+def bought_usd() -> Column:
+    """Aggregate: the exact USD volume of buys."""
+    return sum_where(is_buy(), "volume_usd")
+
+
+def sold_usd() -> Column:
+    """Aggregate: the exact USD volume of sells."""
+    return sum_where(is_sell(), "volume_usd")
+
+
 def net_proceeds_usd() -> Column:
     """Aggregate: the exact USD volume of sells minus that of buys."""
-    return subtract(sum_where(is_sell(), "volume_usd"), sum_where(is_buy(), "volume_usd"), 18)
+    return subtract(sold_usd(), bought_usd(), 18)
 
 
 def is_near_execution_price(spot_column: str) -> Column:

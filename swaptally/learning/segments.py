@@ -49,17 +49,21 @@ def trader_segments(staged: DataFrame, model_dir: str) -> DataFrame:
     The means and deviations go to `<model_dir>/scaling`, and the centres to `<model_dir>/centres`.
     """
     profiles = materialize(trader_profiles(staged), "profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     scaling = publish(profiles.select(_scaling_aggregates()), f"{model_dir}/scaling", "json")
-    points = profiles.withColumn("point", array_to_vector(_scaled_point(scaling.first())))
-    model = KMeans(
-        k=SEGMENTS, maxIter=MAX_ITERATIONS, seed=SEED, featuresCol="point", predictionCol="segment"
-    ).fit(points)
-    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    numbered = scaling.select(F.posexplode(centres).alias("segment", "centre"))
+    point = _scaled_point(scaling.first())
+    # Spark's k-means fails when asked for more groups than there are distinct points.
+    groups = profiles.select(point).distinct().limit(SEGMENTS).count()
+    if groups > 1:
+        points = profiles.withColumn("features", array_to_vector(point))
+        k_means = KMeans(k=groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="segment")
+        model = k_means.fit(points)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        assigned = model.transform(points).drop("features")
+    else:
+        centres, assigned = [[0.0] * len(AXES)], profiles.withColumn("segment", F.lit(0))
+    numbered = scaling.select(F.posexplode(F.lit(centres)).alias("segment", "centre"))
     publish(numbered, f"{model_dir}/centres", "json")
-    return model.transform(points).drop("point")
+    return assigned
 
 
 def trader_segments_job(

@@ -170,5 +170,8 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     )
     pairs = lookup_join(lookup_join(tiled_pairs, firsts, ["set_a"]), seconds, ["set_b", "tile"])
     return pairs.where("set_a != set_b OR first < second").selectExpr(
-        "least(first, second) AS owner_a", "greatest(first, second) AS owner_b", "shared", "similarity"
+        "least(first, second) AS owner_a",
+        "greatest(first, second) AS owner_b",
+        "shared",
+        "similarity",
     )

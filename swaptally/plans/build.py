@@ -44,14 +44,14 @@ def build_from_history(data: Dataset, output_dir: str | None, *states: State) ->
     return build_models(data.staged, data.anchors, output_dir, states)
 
 
-def open_models(data: Dataset, output_dir: str) -> Models:
+def open_models(staged: DataFrame, anchors: Anchors, output_dir: str) -> Models:
     """The models as earlier jobs left them in `output_dir`; what is missing is computed on read."""
-    states = [StateTable(data.spark, output_dir, state) for state in STATES]
+    states = [StateTable(staged.sparkSession, output_dir, state) for state in STATES]
     stored = {table.state.name: table.read() for table in states if table.table.exists()}
-    trader_stats = Table(data.spark, f"{output_dir}/trader_stats")
+    trader_stats = Table(staged.sparkSession, f"{output_dir}/trader_stats")
     if trader_stats.exists():
         stored["trader_stats"] = trader_stats.read()
-    return Models(data.staged, data.anchors, stored)
+    return Models(staged, anchors, stored)
 
 
 def preview(model: DataFrame, rows: int = 1) -> list[str]:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField
 from swaptally.functions.columns import named
 from swaptally.operators.ordered import accumulate
 from swaptally.sources import schemas
+from swaptally.sources.scratch import materialize
 from swaptally.sources.tables import Table
 
 HEADER_LINE = ",".join(schemas.TRADE_COLUMNS)
@@ -27,10 +28,12 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,5})?\z"
 _ZERO = r"\A[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d++|(?:\d++\.?\d*+|\.\d++)[eE]-0*+\d{6,}+)\z"
 
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in schemas.TRADE_COLUMNS)
+# Without the second option the parser takes NUL for an escape character and drops it.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of all files below `path`, as a table or a stream, ready for `number_lines`."""
+    """The lines of all files below `path` with their file and split, as a table or a stream."""
     return reader.text(path, recursiveFileLookup=True).select(
         *named(
             file_name="_metadata.file_path",
@@ -40,17 +43,15 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of `read_text` within their files, while large files stay split."""
-    # The position only orders the lines of one split; it never decides where a row is sent.
-    lines = text.withColumns({"position": F.monotonically_increasing_id(), "line_no": F.lit(1)})
-    numbered = accumulate(lines, ["file_name"], "split_start", ["position"], {"line_no": F.sum})
-    return numbered.select(schemas.CSV_LINES.names)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `line_no` and `line_text` of a CSV file or a folder of them."""
-    return number_lines(read_text(spark.read, path))
+    # Numbering takes two passes, and two scans of the files need not split them alike.
+    return _numbered(materialize(_positioned(read_text(spark.read, path)), "lines"))
+
+
+def lines_of_batch(text: DataFrame) -> DataFrame:
+    """Like `read_lines`, for a micro-batch of `read_text`, whose splits are already fixed."""
+    return _numbered(_positioned(text))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     their first `problem`.
     """
     well_formed = F.col("line_text").rlike(_RECORD)
-    fields = F.when(well_formed, F.from_csv("line_text", _TEXT_FIELDS, {"escape": '"'}))
+    fields = F.when(well_formed, F.from_csv("line_text", _TEXT_FIELDS, _DOUBLED_QUOTES))
     # A generator is evaluated once per line, whereas later filters would each inline a projection.
     split = lines.select("*", F.explode(F.array(fields)).alias("fields"))
     typed = split.select(
@@ -96,6 +97,17 @@ def load_lines(lines: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _positioned(text: DataFrame) -> DataFrame:
+    return text.withColumn("position", F.monotonically_increasing_id())
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Number the lines within their files, while a large file stays split over many tasks."""
+    lines = text.withColumn("line_no", F.lit(1))
+    numbered = accumulate(lines, ["file_name"], "split_start", ["position"], {"line_no": F.sum})
+    return numbered.select(schemas.CSV_LINES.names)
+
+
 def _typed(column: StructField) -> Column:
     """A field as its declared type: empty text or 0 if it is empty, null if it is invalid."""
     text = F.col(f"fields.{column.name}")

@@ -44,7 +44,7 @@ def stage_csv_files(
     staged.create(stage_trades(no_trades, anchors).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        parsed = csv_files.parse_lines(csv_files.number_lines(rows)).persist()
+        parsed = csv_files.parse_lines(csv_files.lines_of_batch(rows)).persist()
         try:
             staged.append(stage_trades(csv_files.loaded_trades(parsed), anchors), batch)
             rejected.append(csv_files.rejected_lines(parsed), batch)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,6 +52,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of every operator."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
     return [exact, [value for value in row if isinstance(value, float)]]
