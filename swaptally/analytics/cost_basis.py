@@ -1,8 +1,8 @@
 """Profit with a cost basis, and round trips: results that depend on a position's whole history.
 
 These are usually written as a loop over each position's trades, which would put a bot's billions
-of trades into one task. Here they follow from running sums and minima instead, so a position can
-be cut into slices that are worked on side by side.
+of trades into one task. Here they follow from running sums and minima instead, so a hot position
+can be cut into slices that are worked on side by side.
 """
 
 from __future__ import annotations
@@ -35,8 +35,14 @@ from swaptally.functions.trades import (
     sold_usd,
     token_change,
 )
-from swaptally.operators.ordered import SLICE, accumulate, before, slice_in_order, so_far
-from swaptally.sources.scratch import materialize
+from swaptally.operators.ordered import (
+    SLICE,
+    accumulate,
+    before,
+    slice_hot_keys,
+    sliced_only,
+    so_far,
+)
 
 POSITION = ("trader", "token_mint")
 
@@ -57,29 +63,30 @@ def ledger(trades: DataFrame) -> DataFrame:
     - `matched`: the part of a sell that the holding covers; 0 for a buy.
     - `matched_in_all`: the sum of `matched` over the position's whole history.
     """
-    sliced = slice_in_order(trades.select(*POSITION, *_SEQUENCE), [*POSITION, *_SEQUENCE])
+    sliced = slice_hot_keys(trades.select(*POSITION, *_SEQUENCE), POSITION, _SEQUENCE)
     in_slice = so_far(_PART, _SEQUENCE)
-    local = (
-        sliced.withColumn("change", token_change())
-        .withColumns(
-            {
-                "step": F.row_number().over(in_slice),
-                "balance": F.sum("change").over(in_slice),
-                "bought": F.sum(_purchase()).over(in_slice),
-            }
-        )
-        .withColumn("lowest_before", F.min("balance").over(before(_PART, ["step"])))
-    )
-    absolute = local.join(_slice_openings(local), list(_PART)).withColumns(
+    local = sliced.withColumn("change", token_change()).withColumns(
         {
-            "balance": F.expr("opening_balance + balance"),
-            "bought": F.expr("opening_bought + bought"),
-            "lowest_before": F.expr("least(0, opening_lowest, opening_balance + lowest_before)"),
+            "step": F.row_number().over(in_slice),
+            "balance": F.sum("change").over(in_slice),
+            "bought": F.sum(_purchase()).over(in_slice),
         }
     )
+    lowest_before = F.col("opening_balance") + F.min("balance").over(before(_PART, ["step"]))
+    unsliced_total = _matched_in_all(_PART, _purchase() - F.col("change"), F.col("balance"))
     matched = F.when(is_sell(), F.least("token_amount", "held_before")).otherwise(0)
     return (
-        absolute.withColumn("held_before", F.expr("balance - change - lowest_before"))
+        local.join(_slice_openings(sliced_only(local)), list(_PART), "left")
+        .withColumn("opening_balance", or_zero("opening_balance"))
+        .withColumns(
+            {
+                "balance": F.expr("opening_balance + balance"),
+                "bought": or_zero("opening_bought") + F.col("bought"),
+                "lowest_before": F.least(F.lit(0), "opening_lowest", lowest_before),
+                "matched_in_all": F.coalesce("matched_in_all", unsliced_total),
+            }
+        )
+        .withColumn("held_before", F.expr("balance - change - lowest_before"))
         .withColumn("matched", matched)
         .drop("opening_balance", "opening_bought", "opening_lowest", "lowest_before")
     )
@@ -151,9 +158,7 @@ def position_round_trips(staged: DataFrame) -> DataFrame:
             )
         )
     )
-    counted = accumulate(
-        materialize(pieces, "trip-pieces"), POSITION, SLICE, ["piece"], {"closings": F.sum}
-    )
+    counted = accumulate(pieces, POSITION, SLICE, ["piece"], {"closings": F.sum})
     trip_no = F.expr("closings + if(closed_at IS NULL, 1, 0) AS trip_no")
     return counted.groupBy(*POSITION, trip_no).agg(
         *named(
@@ -194,24 +199,27 @@ def _usd_share(tokens: Column) -> Column:
     return as_double("volume_usd") * ratio(tokens, "token_amount")
 
 
+def _matched_in_all(keys: tuple[str, ...], sold: Column, balance: Column) -> Column:
+    """All tokens sold less those that were not held, which is how far the balance fell below 0."""
+    whole = Window.partitionBy(*keys)
+    return F.sum(sold).over(whole).cast(_BALANCE) + F.least(F.min(balance).over(whole), F.lit(0))
+
+
 def _slice_openings(local: DataFrame) -> DataFrame:
     """What each slice of a position inherits from the earlier ones, and the position's total."""
     slices = local.groupBy(*_PART).agg(
         *named(net=F.sum("change"), purchases=F.sum(_purchase()), lowest=F.min("balance"))
     )
-    earlier, whole = before(POSITION, [SLICE]), Window.partitionBy(*POSITION)
-    placed = slices.withColumn(
-        "opening_balance", or_zero(F.sum("net").over(earlier)).cast(_BALANCE)
-    )
+    earlier = before(POSITION, [SLICE])
+    opening_balance = or_zero(F.sum("net").over(earlier)).cast(_BALANCE)
     lowest = F.expr("opening_balance + lowest")
-    sold = F.sum(F.expr("purchases - net")).over(whole).cast(_BALANCE)
-    return placed.select(
+    return slices.withColumn("opening_balance", opening_balance).select(
         *_PART,
         "opening_balance",
         *named(
-            opening_bought=or_zero(F.sum("purchases").over(earlier)).cast(_BALANCE),
+            opening_bought=F.sum("purchases").over(earlier).cast(_BALANCE),
             opening_lowest=F.min(lowest).over(earlier),
-            matched_in_all=sold + F.least(F.min(lowest).over(whole), F.lit(0)),
+            matched_in_all=_matched_in_all(POSITION, F.expr("purchases - net"), lowest),
         ),
     )
 

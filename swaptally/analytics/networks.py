@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from swaptally.functions.trades import (
 from swaptally.models.staging import has_positive_amounts
 from swaptally.operators.graphs import connected_components, page_rank
 from swaptally.operators.joins import lookup_join
-from swaptally.operators.ordered import SLICE, slice_in_order
+from swaptally.operators.ordered import SLICE, slice_hot_keys, sliced_only
 from swaptally.operators.similarity import similar_sets
 from swaptally.sources.scratch import materialize
 
@@ -35,9 +36,9 @@ def swap_routes(trades: DataFrame) -> DataFrame:
     version = F.struct("source_mint", "destination_mint", "amount_in", "amount_out")
     # Repeats are folded first, so a list holds at most one leg per instruction of a transaction.
     path = F.sort_array(F.collect_list(F.struct("instruction_index", "leg")))["leg"]
+    swaps = trades.where(has_positive_amounts()).where("signature != ''")
     routes = (
-        trades.where(has_positive_amounts())
-        .where("signature != ''")
+        _where_varied(swaps, ["signature", "trader"], "instruction_index")
         .groupBy("signature", "trader", "instruction_index")
         .agg(F.min(version).alias("leg"))
         .groupBy("signature", "trader")
@@ -64,16 +65,13 @@ def swap_routes(trades: DataFrame) -> DataFrame:
 
 def wallet_clusters(trades: DataFrame, trader_pnl: DataFrame) -> DataFrame:
     """Wallets joined by chains of shared transactions, with each cluster's realized USD result."""
-    signers = keep(trades, NAMED_TRADER, "signature != ''").selectExpr(
+    signed = keep(trades, NAMED_TRADER, "signature != ''").selectExpr(
         "signature", "trader AS source"
     )
+    signers = materialize(_where_varied(signed, ["signature"], "source").distinct(), "co-signers")
     # Linking everyone to a transaction's smallest wallet connects them without pairing them.
-    shared = (
-        signers.groupBy("signature")
-        .agg(*named(target=F.min("source"), largest=F.max("source")))
-        .where("target != largest")
-    )
-    roots = connected_components(lookup_join(signers, shared, ["signature"]))
+    smallest = signers.groupBy("signature").agg(F.min("source").alias("target"))
+    roots = connected_components(lookup_join(signers, smallest, ["signature"]))
     results = (
         trades.select("trader")
         .unionByName(trader_pnl.select("trader", "realized_pnl_usd"), allowMissingColumns=True)
@@ -107,17 +105,16 @@ def token_rotation_rank(staged: DataFrame) -> DataFrame:
     """A PageRank of tokens over rotations: a sell of one, directly followed by a buy of another."""
     sequence = [*TRADE_ORDER, "is_buy", "token_mint"]
     trades = keep(staged, DIRECTED, TIMED, NAMED_TRADER, NAMED_TOKEN).withColumn("is_buy", is_buy())
-    sliced = slice_in_order(trades.select("trader", *sequence), ["trader", *sequence])
-    rotations = materialize(_rotations(sliced, sequence), "rotations")
-    ends = rotations.selectExpr(
-        "stack(2, target, weight, 0L, source, 0L, weight) AS (node, in, out)"
+    sliced = slice_hot_keys(trades.select("trader", *sequence), ["trader"], sequence)
+    arrivals = materialize(_arrivals(sliced, sequence), "rotations")
+    rotations = arrivals.where("source IS NOT NULL")
+    ends = arrivals.selectExpr(
+        "stack(2, target, nvl2(source, weight, 0L), 0L, source, 0L, weight) AS (node, in, out)"
     )
-    tokens = materialize(
-        sliced.selectExpr("token_mint AS node", "0L AS in", "0L AS out")
-        .unionByName(ends)
+    tokens = (
+        ends.where("node IS NOT NULL")
         .groupBy("node")
-        .agg(*named(rotations_in=F.sum("in"), rotations_out=F.sum("out"))),
-        "tokens",
+        .agg(*named(rotations_in=F.sum("in"), rotations_out=F.sum("out")))
     )
     scores = page_rank(tokens.select("node"), rotations)
     return tokens.join(scores, "node").withColumnRenamed("node", "token_mint")
@@ -144,16 +141,34 @@ def token_rotation_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_rotation_rank(Dataset(spark, data_dir).staged)
 
 
-def _rotations(sliced: DataFrame, sequence: list[str]) -> DataFrame:
-    """Count the rotations within each slice of a trader's history, and across its borders."""
-    in_slice = Window.partitionBy("trader", SLICE).orderBy(sequence)
-    sold, bought = F.expr("if(is_buy, NULL, token_mint)"), F.expr("if(is_buy, token_mint, NULL)")
-    within = sliced.select(named(source=F.lag(sold).over(in_slice), target=bought))
-
-    trade = F.struct(*sequence, *named(sold=sold, bought=bought))
-    borders = sliced.groupBy("trader", SLICE).agg(*named(first=F.min(trade), last=F.max(trade)))
-    previous_sale = F.lag("last.sold").over(Window.partitionBy("trader").orderBy(SLICE))
-    across = borders.select(named(source=previous_sale, target="first.bought"))
-
-    moves = within.unionByName(across).where("source != target")
-    return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
+def _where_varied(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The rows of the few groups that hold more than one value of `column`.
+
+    They are found on 64-bit hashes, which spares sorting every long signature.
+    """
+    hashed, value = rows.withColumn("_group", F.xxhash64(*keys)), F.xxhash64(column)
+    groups = hashed.groupBy("_group").agg((F.min(value) != F.max(value)).alias("varied"))
+    varied = materialize(groups.where("varied").select("_group"), "varied-groups")
+    return lookup_join(hashed, varied, ["_group"], "left_semi").drop("_group")
+
+
+def _arrivals(sliced: DataFrame, sequence: Sequence[str]) -> DataFrame:
+    """Trades counted by their token, `target`, and the `source` they rotate from, if any."""
+    sold = F.expr("if(is_buy, NULL, token_mint)")
+    in_slice = Window.partitionBy("trader", SLICE).orderBy(*sequence)
+    within = sliced.select("is_buy", "token_mint", F.lag(sold).over(in_slice).alias("sold_before"))
+
+    # The first trade of a slice follows the last one of the slice before.
+    trade = F.struct(*sequence, sold.alias("sold"))
+    slices = Window.partitionBy("trader").orderBy(SLICE)
+    across = (
+        sliced_only(sliced)
+        .groupBy("trader", SLICE)
+        .agg(*named(first=F.min(trade), last=F.max(trade)))
+        .select(
+            "first.is_buy", "first.token_mint", F.lag("last.sold").over(slices).alias("sold_before")
+        )
+    )
+    source = F.expr("if(is_buy, nullif(sold_before, token_mint), NULL)")
+    moves = within.unionByName(across).groupBy(named(source=source, target="token_mint"))
+    return moves.agg(F.count("*").alias("weight"))

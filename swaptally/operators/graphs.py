@@ -11,11 +11,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swaptally.functions.columns import named
+from swaptally.functions.columns import ColumnOrName, named
 from swaptally.operators.joins import lookup_join, union_all
 from swaptally.sources.scratch import Snapshot, materialize
 
 _STEPS_PER_SNAPSHOT = 10
+_POOL = -1
+_POOL_KEEPS = 0.25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,11 +74,13 @@ def page_rank(
     `nodes` has a non-null `node`; `edges` has `source`, `target` and `weight`. A node without edges
     spreads its score evenly. Scores sum to 1, and the tolerance is relative to each.
     """
-    moves = Snapshot(_transitions(nodes, edges, damping), "transitions")
+    # Dozens of joins follow, and they are much cheaper on numbers than on addresses.
+    ids = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "node-ids")
+    moves = Snapshot(_transitions(ids, edges, damping), "transitions")
     # The first step, from all mass in the pool. Steps are linear, so the change between
     # consecutive scores follows the same moves and needs no join of its own.
-    scores = moves.rows.where("source.node IS NULL").selectExpr(
-        "target AS source", "share AS score", "share - int(target.node IS NULL) AS change"
+    scores = moves.rows.where(f"source = {_POOL}").selectExpr(
+        "target AS source", "share AS score", f"share - int(target = {_POOL}) AS change"
     )
     previous = None
     while True:
@@ -90,11 +94,13 @@ def page_rank(
         if previous:
             previous.discard()
         previous, scores = current, current.rows
-        ranked = scores.where("source.node IS NOT NULL")
+        ranked = scores.where(f"source != {_POOL}").withColumnRenamed("source", "id")
         total, movement = ranked.selectExpr("sum(score)", "max(abs(change) / score)").first()
         if not total or movement < tolerance:
             moves.discard()
-            return ranked.select("source.node", (F.col("score") / F.lit(total)).alias("score"))
+            return ids.join(ranked, "id").select(
+                "node", (F.col("score") / F.lit(total)).alias("score")
+            )
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -119,27 +125,29 @@ def _forms_stars(links: DataFrame) -> bool:
     return unsettled.where("unsettled").isEmpty()
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that each `source` passes to each `target` in one step.
+def _transitions(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each `source` id passes to each `target` id in one step.
 
     What is spread evenly passes through one extra node, the pool, so that a step needs no global
-    sum. The pool keeps half of its score, which stops oscillation and leaves the proportions of
-    the other nodes as they are. Ends are structs of `node`, which is null for the pool.
+    sum. The pool keeps some of its score, which stops oscillation and leaves the proportions of
+    the other nodes as they are.
     """
-    pool = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
-    node, source, target = (
-        F.struct(F.col(name).alias("node")) for name in ("node", "source", "target")
-    )
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    along_edges = lookup_join(edges, outflow, ["source"]).select(
-        named(source=source, target=target, share=F.expr("weight / outflow") * damping)
-    )
-    into_pool = nodes.join(outflow, nodes["node"] == outflow["source"], "left").select(
-        named(
-            source=node, target=pool, share=F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
-        )
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    senders = ids.selectExpr("node AS source", "id").join(outflows, "source", "left")
+    receivers = ids.selectExpr("node AS target", "id AS target_id")
+    located = lookup_join(lookup_join(edges, senders, ["source"]), receivers, ["target"])
+    pool, leak = F.lit(_POOL), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
+
+    def moves(
+        rows: DataFrame, source: ColumnOrName, target: ColumnOrName, share: Column
+    ) -> DataFrame:
+        return rows.select(named(source=source, target=target, share=share))
+
+    return union_all(
+        [
+            moves(located, "id", "target_id", F.expr("weight / outflow") * damping),
+            moves(senders, "id", pool, leak),
+            moves(ids, pool, "id", F.lit((1 - _POOL_KEEPS) / max(ids.count(), 1))),
+            moves(ids.sparkSession.range(1, numPartitions=1), pool, pool, F.lit(_POOL_KEEPS)),
+        ]
     )
-    even_share = F.lit(0.5 / max(nodes.count(), 1))
-    out_of_pool = nodes.select(named(source=pool, target=node, share=even_share))
-    kept = nodes.sparkSession.range(1).select(named(source=pool, target=pool, share=F.lit(0.5)))
-    return union_all([along_edges, into_pool, out_of_pool, kept])

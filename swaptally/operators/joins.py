@@ -19,6 +19,8 @@ def lookup_join(
     shuffle and nothing downstream reuses the join's partitioning, which fails beside an
     aggregation on the same keys. Joining on the keys' hash as well meets both conditions.
     """
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike")
     key_hash = F.hash(*keys).alias("_key_hash")
     joined = rows.select("*", key_hash).join(
         lookup.select("*", key_hash), ["_key_hash", *keys], how

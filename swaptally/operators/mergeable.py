@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,6 +37,6 @@ class State:
         return self.merge(self.contributions(rows))
 
 
-def merge_by(parts: DataFrame, keys: tuple[str, ...], rules: MergeRules) -> DataFrame:
+def merge_by(parts: DataFrame, keys: Sequence[str], rules: MergeRules) -> DataFrame:
     """Fold state rows per key. Spark does so before the shuffle too, which absorbs hot keys."""
     return parts.groupBy(*keys).agg(*(rule(column).alias(column) for column, rule in rules.items()))

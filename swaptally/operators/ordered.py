@@ -6,7 +6,7 @@ buckets of a key's rows instead, and pass only one summary row per bucket throug
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from swaptally.functions.clock import DAY, period_number
 from swaptally.functions.columns import ColumnOrName
 from swaptally.operators.joins import lookup_join
+from swaptally.operators.mergeable import MergeRules, merge_by
 from swaptally.sources.scratch import materialize
 
 SLICE = "slice"
+MIN_HOT_ROWS = 10_000
 
 _TICKS_PER_BUCKET = 10_000
 
@@ -31,16 +33,33 @@ def before(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> Windo
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def slice_in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `slice`: a number that never falls along `order` and cuts it into even, task-sized runs.
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `slice`, which cuts each hot key's rows into task-sized runs, numbered along `order`.
 
-    Rows that tie are spread by the partition they came from, so even a mass of copies is cut.
-    The boundaries come from sampling, so the result is written out to fix them for every reader.
+    It is null for the other keys, whose rows are neither moved nor copied. Rows that tie are
+    spread by the partition they came from, so even a mass of copies is cut.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        *order, "_origin"
+    key_hash = F.xxhash64(*keys)
+    whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
+    hot_keys = _hot_keys(rows, key_hash)
+    if not hot_keys:
+        return whole
+    is_hot = key_hash.isin(hot_keys)
+    ranged = (
+        rows.where(is_hot)
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(key_hash, *order, "_origin")
     )
-    return materialize(ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)), "slices")
+    # The boundaries come from sampling, so the slices are written out to fix them for all readers.
+    sliced = materialize(
+        ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)), "slices"
+    )
+    return whole.where(~is_hot).unionByName(sliced)
+
+
+def sliced_only(rows: DataFrame) -> DataFrame:
+    """The rows of hot keys. The optimizer answers this without a scan of the others."""
+    return rows.where(F.isnotnull(SLICE))
 
 
 def accumulate(
@@ -48,15 +67,16 @@ def accumulate(
     keys: Sequence[str],
     bucket: str,
     order: Sequence[ColumnOrName],
-    rules: Mapping[str, Callable[[str], Column]],
+    rules: MergeRules,
 ) -> DataFrame:
     """Replace each column in `rules` by its running sum, minimum or maximum per key.
 
-    `bucket` must never fall along `order`. Each bucket opens with an extra row that stands for
-    all earlier buckets, so a window within the bucket gives the result for the whole key.
+    `bucket` never falls along `order`, and may be null for a key that needs no cutting. Each
+    bucket opens with an extra row that stands for all earlier ones, so a window within the bucket
+    gives the result for the whole key.
     """
     grain = [*keys, bucket]
-    totals = rows.groupBy(grain).agg(*(rule(name).alias(name) for name, rule in rules.items()))
+    totals = merge_by(rows.where(F.isnotnull(bucket)), grain, rules)
     earlier = before(keys, [bucket])
     openings = totals.select(
         *grain,
@@ -116,3 +136,13 @@ def top_per_key(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the largest keys, at most one per shuffle partition.
+
+    Any key beyond those holds fewer rows than an average partition, and so needs no cutting.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = rows.groupBy(key_hash).count().where(F.col("count") >= MIN_HOT_ROWS)
+    return [key for key, _ in large.orderBy(F.desc("count")).take(partitions)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
 from swaptally.operators.joins import lookup_join, union_all
-from swaptally.operators.ordered import SLICE, accumulate, slice_in_order
+from swaptally.operators.ordered import SLICE, accumulate, slice_hot_keys
 from swaptally.sources.scratch import materialize
 
 # Up to which size of the larger set a pair must share three, and two, prefix items.
@@ -65,7 +65,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     members = materialize(members.select("owner", "item").distinct(), "members")
     owners = materialize(_identify_sets(members).where(F.col("size") >= min_size), "owners")
     items = lookup_join(members, owners, ["owner"]).select("set_id", "size", "item").distinct()
-    ranked = _rank_by_rarity(items)
+    ranked = _rank_by_rarity(materialize(items, "items"))
     return _owner_pairs(_verify(_candidates(ranked, bounds), ranked, bounds), owners)
 
 
@@ -78,7 +78,7 @@ def _identify_sets(members: DataFrame) -> DataFrame:
 def _rank_by_rarity(items: DataFrame) -> DataFrame:
     popularity = items.groupBy("item").agg(F.count("*").alias("popularity"))
     order = ["popularity", "item"]
-    sliced = slice_in_order(lookup_join(items, popularity, ["item"]), ["set_id", *order])
+    sliced = slice_hot_keys(lookup_join(items, popularity, ["item"], "left"), ["set_id"], order)
     ranked = accumulate(
         sliced.withColumn("rank", F.lit(1)), ["set_id"], SLICE, order, {"rank": F.sum}
     )

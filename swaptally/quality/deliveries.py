@@ -77,27 +77,26 @@ def staging_loss_report(trades: DataFrame, anchors: Anchors) -> DataFrame:
 def repeated_swaps(stored: DataFrame) -> DataFrame:
     """Swaps stored more than once, and whether their copies agree.
 
-    `stored` has the trade columns and a `batch_id` that is null for the history. Repeats are found
-    on the key alone, so that only the few repeated swaps are compared in all their columns.
+    `stored` has the trade columns and a `batch_id` that is null for the history. Copies are
+    compared by a 128-bit digest, so that most of each row stays out of the shuffle.
     """
-    identified = stored.where("signature != ''")
-    repeated = repeated_values(identified, *SWAP_KEY).drop("occurrences")
+    content = [name for name in TRADE_COLUMNS if name not in (*SWAP_KEY, "block_timestamp")]
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
     versions = (
-        lookup_join(identified, repeated, SWAP_KEY, "left_semi")
-        .groupBy(*TRADE_COLUMNS)
+        stored.where("signature != ''")
+        .groupBy(*SWAP_KEY, *named(**digest), "block_timestamp")
         .agg(*named(deliveries=F.count("*"), from_inserts=F.count("batch_id")))
     )
-    content = F.struct(
-        *(name for name in TRADE_COLUMNS if name not in (*SWAP_KEY, "block_timestamp"))
-    )
-    return versions.groupBy(*SWAP_KEY).agg(
+    same_content = F.least(*(F.min(half) == F.max(half) for half in digest))
+    swaps = versions.groupBy(*SWAP_KEY).agg(
         *named(
             deliveries=F.sum("deliveries"),
             from_inserts=F.sum("from_inserts"),
             versions=F.count("*"),
-            only_time_differs=(F.count("*") > 1) & (F.min(content) == F.max(content)),
+            only_time_differs=(F.count("*") > 1) & same_content,
         )
     )
+    return swaps.where("deliveries > 1")
 
 
 def late_arrival_report(staged_history: DataFrame, staged_inserts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from swaptally.operators import ordered
 from swaptally.session import build_session
 from tests.awkward import write_awkward_dataset
 from tests.builders import write_dataset
@@ -47,8 +48,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
+def as_on_a_cluster(configure, monkeypatch):
     """Keep small data in many partitions and broadcast nothing, so that keys are really split."""
+    monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 5)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from swaptally.functions.columns import named
 from swaptally.operators import checks, graphs, similarity
 from swaptally.operators.intervals import count_nested
 from swaptally.operators.joins import lookup_join
-from swaptally.operators.ordered import SLICE, accumulate, as_of_join, slice_in_order
+from swaptally.operators.ordered import SLICE, accumulate, as_of_join, slice_hot_keys
 from tests.brute_force import solve_page_rank
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows, plan_of
@@ -33,13 +34,22 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in plan_of(result)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_slices_keep_the_order_and_cut_a_mass_of_copies(spark):
-    rows = spark.range(8000, numPartitions=16).selectExpr("if(id % 2 = 0, 4000, id) AS value")
-    slices = slice_in_order(rows, ["value"]).groupBy(SLICE)
-    extents = sorted(slices.agg(F.min("value"), F.max("value"), F.count("*")).collect())
-    assert all(earlier[2] <= later[1] for earlier, later in zip(extents, extents[1:]))
-    assert sum(extent[3] for extent in extents) == 8000
-    assert max(extent[3] for extent in extents) < 1600
+    rows = spark.range(9000, numPartitions=18).selectExpr(
+        "if(id < 8000, -1, id) AS key", "if(id % 2 = 0, 4000, id) AS value"
+    )
+    slices = slice_hot_keys(rows, ["key"], ["value"]).groupBy(SLICE)
+    extents = slices.agg(*named(low=F.min("value"), high=F.max("value"), rows=F.count("*")))
+    uncut, *cut = extents.orderBy(SLICE).collect()
+    assert (uncut[SLICE], uncut.rows) == (None, 1000)
+    assert all(earlier.high <= later.low for earlier, later in zip(cut, cut[1:]))
+    assert sum(extent.rows for extent in cut) == 8000
+    assert max(extent.rows for extent in cut) < 1600
 
 
 def test_running_aggregates_carry_over_buckets(spark):
