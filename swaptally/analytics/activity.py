@@ -13,7 +13,7 @@ from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import or_zero, ratio, subtract
+from swaptally.functions.decimals import net_quantity, or_zero, ratio, subtract
 from swaptally.functions.trades import (
     DIRECTED,
     NAMED_TOKEN,
@@ -46,7 +46,7 @@ def token_daily_stats(staged: DataFrame) -> DataFrame:
                 traders=F.count_distinct("trader"),
                 markets=F.count_distinct("market"),
                 volume_usd=F.try_sum("volume_usd"),
-                net_inflow_usd=subtract(bought_usd(), sold_usd(), 18),
+                net_inflow_usd=subtract(bought_usd(), sold_usd()),
                 vwap_usd=ratio(F.try_sum("volume_usd"), F.sum("token_amount")),
             )
         )
@@ -87,9 +87,9 @@ def token_trailing_volume(staged: DataFrame) -> DataFrame:
     spans = totals.where("NOT is_lookback").select(
         "token_mint",
         clock.from_seconds("second").alias("block_timestamp"),
-        *(subtract("volume", name, 18).alias(name) for name in TRAILING_SPANS),
+        *(subtract("volume", name).alias(name) for name in TRAILING_SPANS),
         F.expr("trades - old_trades AS trades_24h"),
-        subtract("tokens", "old_tokens", 9).alias("tokens_24h"),
+        net_quantity("tokens", "old_tokens").alias("tokens_24h"),
     )
     return spans.withColumn("vwap_24h", ratio("volume_24h", "tokens_24h")).drop("tokens_24h")
 
@@ -139,7 +139,7 @@ def trending_tokens(staged: DataFrame, limit: int = TRENDING_TOKENS) -> DataFram
         )
         .agg(*named(volume_usd=F.try_sum("volume_usd"), traders=F.count_distinct("trader")))
         .withColumn("previous_volume_usd", previous.otherwise(0))
-        .withColumn("growth_usd", subtract("volume_usd", "previous_volume_usd", 18))
+        .withColumn("growth_usd", subtract("volume_usd", "previous_volume_usd"))
         .where("volume_usd > previous_volume_usd")
     )
     by_growth = [F.desc("growth_usd"), "token_mint"]

@@ -166,7 +166,7 @@ def position_round_trips(staged: DataFrame) -> DataFrame:
             closed_at=F.max("closed_at"),
             trades=F.sum("trades"),
             peak_tokens=F.max("peak_tokens").cast(QUANTITY),
-            net_usd=subtract(sum_of_sums("sold_usd"), sum_of_sums("bought_usd"), 18),
+            net_usd=subtract(sum_of_sums("sold_usd"), sum_of_sums("bought_usd")),
         )
     )
 

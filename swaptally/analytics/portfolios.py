@@ -12,9 +12,9 @@ from swaptally.functions.decimals import (
     add,
     as_double,
     multiply,
+    net_quantity,
     or_zero,
     ratio,
-    subtract,
     sum_of_sums,
 )
 from swaptally.functions.trades import (
@@ -41,7 +41,7 @@ def unrealized_pnl(trader_state: DataFrame, token_state: DataFrame) -> DataFrame
     return (
         positions.where(F.col("position_status") == marts.OPEN)
         .withColumn("unrealized_pnl_sol", multiply("net_tokens", "current_price"))
-        .withColumn("total_pnl_sol", add("realized_pnl_sol", "unrealized_pnl_sol", 18))
+        .withColumn("total_pnl_sol", add("realized_pnl_sol", "unrealized_pnl_sol"))
         .select(
             "trader",
             "token_mint",
@@ -127,7 +127,7 @@ def token_top_holders(trader_state: DataFrame, limit: int = TOP_HOLDERS) -> Data
     """Each token's largest holders by net purchases, and their share of all holdings."""
     holders = (
         keep(trader_state, NAMED_TRADER, "tokens_bought > tokens_sold")
-        .withColumn("net_tokens", subtract("tokens_bought", "tokens_sold", 9))
+        .withColumn("net_tokens", net_quantity("tokens_bought", "tokens_sold"))
         .select("token_mint", "trader", "net_tokens")
     )
     totals = holders.groupBy("token_mint").agg(

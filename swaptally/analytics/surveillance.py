@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import (
-    QUANTITY,
-    or_zero,
-    ratio,
-    subtract,
-    sum_of_sums,
-    sum_where,
-)
+from swaptally.functions.decimals import QUANTITY, or_zero, ratio, subtract, sum_of_sums, sum_where
 from swaptally.functions.trades import (
     DIRECTED,
     FUNDED,
@@ -267,7 +260,7 @@ def _brackets(orders: DataFrame) -> DataFrame:
         return F.expr(f"max(if(transaction_index = {end}, {column}, NULL))")
 
     def usd_inside(whose: str) -> Column:
-        return subtract(at("end", f"{whose}_usd_before"), at("start", f"{whose}_usd_through"), 18)
+        return subtract(at("end", f"{whose}_usd_before"), at("start", f"{whose}_usd_through"))
 
     def buys_inside(whose: str) -> Column:
         return at("end", f"{whose}_buys_before") - at("start", f"{whose}_buys_through")
@@ -281,12 +274,12 @@ def _brackets(orders: DataFrame) -> DataFrame:
                 own_buys_inside=buys_inside("own"),
                 usd_inside=usd_inside("all"),
                 own_usd_inside=usd_inside("own"),
-                profit_usd=subtract(at("end", "sold_usd"), at("start", "bought_usd"), 18),
+                profit_usd=subtract(at("end", "sold_usd"), at("start", "bought_usd")),
             )
         )
     )
     return brackets.where("buys_inside > own_buys_inside").withColumn(
-        "victim_volume_usd", subtract("usd_inside", "own_usd_inside", 18)
+        "victim_volume_usd", subtract("usd_inside", "own_usd_inside")
     )
 
 

@@ -17,11 +17,12 @@ from swaptally.jobs import all_jobs
 from swaptally.models.catalog import Models
 from swaptally.models.endpoints import ENDPOINTS
 from swaptally.models.staging import stage_trades
-from swaptally.models.states import STATES
+from swaptally.models.states import STATES, TRADER_TOTALS
 from swaptally.plans.build import open_models, preview
 from swaptally.plans.load import CSV_LOAD_TABLE, load_build_test
 from swaptally.session import build_session
 from swaptally.sources import csv_files, schemas
+from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Table, publish
 from swaptally.streaming.feeds import watch_folder
 from swaptally.streaming.runner import await_all, maintain_state
@@ -97,10 +98,13 @@ def run_sql(args: Namespace) -> None:
 
 
 def watch(args: Namespace) -> None:
-    """Merge the Parquet files of swaps that arrive in a folder into the three stored states."""
+    """Merge the Parquet files of swaps that arrive in a folder into the stored states."""
     spark = build_session()
     staged = stage_trades(watch_folder(spark, args.feed, schemas.TRADES), _anchors(spark, args))
-    await_all([maintain_state(staged, state, args.output, args.interval) for state in STATES])
+    states = list(STATES)
+    if StateTable(spark, args.output, TRADER_TOTALS).exists():
+        states.append(TRADER_TOTALS)
+    await_all([maintain_state(staged, state, args.output, args.interval) for state in states])
 
 
 def _anchors(spark: SparkSession, args: Namespace) -> Anchors:

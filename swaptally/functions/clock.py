@@ -34,7 +34,7 @@ def parse_seconds(text: ColumnOrName) -> Column:
 def parse_nanos(text: ColumnOrName) -> Column:
     """The fraction of a block time in nanoseconds, which Spark's timestamps cannot hold."""
     digits = F.regexp_extract(F.substring(text, 20, 10), r"^\.(\d*)", 1)
-    return F.rpad(digits, 9, "0").cast("int")
+    return F.coalesce(F.rpad(digits, 9, "0").cast("int"), F.lit(0))
 
 
 def format_block_time(time: ColumnOrName) -> Column:

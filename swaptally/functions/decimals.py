@@ -53,14 +53,19 @@ def divide(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     )
 
 
-def add(left: ColumnOrName, right: ColumnOrName, places: int) -> Column:
-    """The exact sum as `decimal(38,places)`."""
-    return _combine(F.try_add, as_column(left), as_column(right), places)
+def net_quantity(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The exact `decimal(38,9)` difference of prices or summed amounts, which stay below 1e28."""
+    return as_column(left).cast("decimal(37,9)") - as_column(right).cast("decimal(37,9)")
 
 
-def subtract(left: ColumnOrName, right: ColumnOrName, places: int) -> Column:
-    """The exact difference as `decimal(38,places)`."""
-    return _combine(F.try_subtract, as_column(left), as_column(right), places)
+def add(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The exact `decimal(38,18)` sum."""
+    return _combine(F.try_add, as_column(left), as_column(right))
+
+
+def subtract(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The exact `decimal(38,18)` difference."""
+    return _combine(F.try_subtract, as_column(left), as_column(right))
 
 
 def as_percent(fraction: Column) -> Column:
@@ -112,12 +117,7 @@ def _move_point(value: Column, places: int, data_type: str) -> Column:
     return F.concat(value.try_cast("string"), F.lit(f"E{places}")).try_cast(data_type)
 
 
-def _combine(
-    operator: Callable[[Column, Column], Column], left: Column, right: Column, places: int
-) -> Column:
-    narrow = f"decimal(37,{places})"
-    units = operator(_move_point(left, places, _UNITS), _move_point(right, places, _UNITS))
-    return F.coalesce(
-        operator(left.try_cast(narrow), right.try_cast(narrow)),
-        _move_point(units, -places, f"decimal(38,{places})"),
-    )
+def _combine(operator: Callable[[Column, Column], Column], left: Column, right: Column) -> Column:
+    everyday = operator(left.try_cast("decimal(37,18)"), right.try_cast("decimal(37,18)"))
+    units = operator(_move_point(left, 18, _UNITS), _move_point(right, 18, _UNITS))
+    return F.coalesce(everyday, _move_point(units, -18, PRODUCT))

@@ -62,7 +62,7 @@ def sold_usd() -> Column:
 
 def net_proceeds_usd() -> Column:
     """Aggregate: the exact USD volume of sells minus that of buys."""
-    return subtract(sold_usd(), bought_usd(), 18)
+    return subtract(sold_usd(), bought_usd())
 
 
 def is_near_execution_price(spot_column: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
 from swaptally.models import marts
-from swaptally.models.states import MARKET_STATE, TOKEN_STATE, TRADER_STATE
+from swaptally.models.states import MARKET_STATE, TOKEN_STATE, TRADER_STATE, TRADER_TOTALS
 from swaptally.operators.joins import union_all
 from swaptally.operators.mergeable import State
 
@@ -36,7 +36,7 @@ MODELS = {
 
 
 class Models:
-    """The models of some staged trades. Tables given in `stored` are read, not recomputed."""
+    """The models of some staged trades. States given in `stored` are read, not recomputed."""
 
     def __init__(
         self, staged: DataFrame, anchors: Anchors, stored: Mapping[str, DataFrame] | None = None
@@ -88,9 +88,7 @@ class Models:
     @cached_property
     def trader_stats(self) -> DataFrame:
         """Each trader's counts and volumes, a further view for the statistics endpoint."""
-        if "trader_stats" in self._stored:
-            return self._stored["trader_stats"]
-        return marts.trader_stats(self.staged_trades)
+        return marts.trader_stats(self._state(TRADER_TOTALS))
 
     def register_views(self) -> None:
         """Make every model a temporary view, so that `spark.sql` can query it by name."""

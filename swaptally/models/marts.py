@@ -19,9 +19,8 @@ from swaptally.functions.decimals import (
     as_percent,
     divide,
     multiply,
-    subtract,
+    net_quantity,
 )
-from swaptally.functions.trades import is_buy, is_sell
 from swaptally.models.states import merged_volume
 from swaptally.operators.joins import lookup_join
 
@@ -145,8 +144,8 @@ def trader_pnl(trader_state: DataFrame, token_state: DataFrame, *carried: str) -
     """
     positions = trader_positions(trader_state, "last_batch_id").withColumns(
         {
-            "net_tokens": subtract("tokens_bought", "tokens_sold", 9),
-            "realized_pnl_sol": subtract("anchor_received", "anchor_spent", 9),
+            "net_tokens": net_quantity("tokens_bought", "tokens_sold"),
+            "realized_pnl_sol": net_quantity("anchor_received", "anchor_spent"),
         }
     )
     prices = token_state.selectExpr(
@@ -156,7 +155,7 @@ def trader_pnl(trader_state: DataFrame, token_state: DataFrame, *carried: str) -
         {
             "realized_pnl_usd": multiply("realized_pnl_sol", "sol_usd_price"),
             "position_status": F.when(F.col("net_tokens") == 0, CLOSED).otherwise(OPEN),
-            "price_gain": subtract("current_price", "avg_buy_price", 9),
+            "price_gain": net_quantity("current_price", "avg_buy_price"),
         }
     )
     return valued.withColumn("return_percentage", _return_percentage()).selectExpr(
@@ -164,15 +163,10 @@ def trader_pnl(trader_state: DataFrame, token_state: DataFrame, *carried: str) -
     )
 
 
-def trader_stats(staged: DataFrame) -> DataFrame:
+def trader_stats(trader_totals: DataFrame) -> DataFrame:
     """Buy and sell counts and volumes per trader. Swaps between anchors add volume only."""
-    return staged.groupBy("trader").agg(
-        *named(
-            buys=F.count_if(is_buy()),
-            sells=F.count_if(is_sell()),
-            volume_sol=F.try_sum(F.col("anchor_amount").cast(QUANTITY)),
-            volume_usd=F.try_sum("volume_usd"),
-        )
+    return trader_totals.select(
+        "trader", "buys", "sells", "volume_sol", merged_volume().alias("volume_usd")
     )
 
 

@@ -1,4 +1,4 @@
-"""The three all-time states behind the marts: per market, per token and per position.
+"""The all-time states behind the marts: per market, token, position and trader.
 
 A state holds plain columns. A winning trade is stored with the fields it won by, and a mean as
 its sum and count, so merging two states gives exactly the state of all their trades.
@@ -97,6 +97,18 @@ def _trader_contributions(staged: DataFrame) -> DataFrame:
     )
 
 
+def _trader_total_contributions(staged: DataFrame) -> DataFrame:
+    return staged.select(
+        "trader",
+        *volume_contribution(),
+        *named(
+            buys=one_if(is_buy()),
+            sells=one_if(is_sell()),
+            volume_sol=F.col("anchor_amount").cast(QUANTITY),
+        ),
+    )
+
+
 # Each market's latest trade.
 MARKET_STATE = State.grouped(
     "market_state",
@@ -136,6 +148,14 @@ TRADER_STATE = State.grouped(
 
 STATES = (MARKET_STATE, TOKEN_STATE, TRADER_STATE)
 
+# Each trader's totals over all tokens. Storing it is optional, and speeds up statistics lookups.
+TRADER_TOTALS = State.grouped(
+    "trader_stats",
+    ("trader",),
+    _trader_total_contributions,
+    {"buys": F.sum, "sells": F.sum, "volume_sol": F.sum, **VOLUME_RULES},
+)
+
 
 def trader_state_version(name: str, **column_types: str) -> State:
     """A trader state that keeps the volume and only the given further columns, in those types."""

@@ -67,7 +67,7 @@ def spread_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """`node` and `score` of a weighted PageRank, iterated until no score moves by `tolerance`.
 

@@ -15,7 +15,7 @@ from swaptally.functions.clock import DAY, period_number
 from swaptally.functions.columns import ColumnOrName
 from swaptally.operators.joins import lookup_join
 from swaptally.operators.mergeable import MergeRules, merge_by
-from swaptally.sources.scratch import materialize
+from swaptally.sources.scratch import Snapshot, materialize
 
 SLICE = "slice"
 MIN_HOT_ROWS = 10_000
@@ -37,7 +37,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Add `slice`, which cuts each hot key's rows into task-sized runs, numbered along `order`.
 
     It is null for the other keys, whose rows are neither moved nor copied. Rows that tie are
-    spread by the partition they came from, so even a mass of copies is cut.
+    spread over slices too, so even a mass of copies is cut.
     """
     key_hash = F.xxhash64(*keys)
     whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
@@ -45,15 +45,15 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if not hot_keys:
         return whole
     is_hot = key_hash.isin(hot_keys)
-    ranged = (
-        rows.where(is_hot)
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(key_hash, *order, "_origin")
+    # A retried task could draw other ids or other boundaries, so each is fixed by a write.
+    hot = Snapshot(
+        rows.where(is_hot).withColumn("_id", F.monotonically_increasing_id()), "hot-rows"
     )
-    # The boundaries come from sampling, so the slices are written out to fix them for all readers.
+    ranged = hot.rows.repartitionByRange(key_hash, *order, "_id")
     sliced = materialize(
         ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)), "slices"
     )
+    hot.discard()
     return whole.where(~is_hot).unionByName(sliced)
 
 

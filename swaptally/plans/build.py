@@ -13,11 +13,11 @@ from swaptally.functions.anchors import Anchors
 from swaptally.functions.json_text import json_object
 from swaptally.models import marts
 from swaptally.models.catalog import Models
-from swaptally.models.states import MARKET_STATE, STATES, TOKEN_STATE, TRADER_STATE
+from swaptally.models.states import MARKET_STATE, STATES, TOKEN_STATE, TRADER_STATE, TRADER_TOTALS
 from swaptally.operators.mergeable import State
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
-from swaptally.sources.tables import Table, publish
+from swaptally.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
@@ -46,11 +46,9 @@ def build_from_history(data: Dataset, output_dir: str | None, *states: State) ->
 
 def open_models(staged: DataFrame, anchors: Anchors, output_dir: str) -> Models:
     """The models as earlier jobs left them in `output_dir`; what is missing is computed on read."""
-    states = [StateTable(staged.sparkSession, output_dir, state) for state in STATES]
-    stored = {table.state.name: table.read() for table in states if table.table.exists()}
-    trader_stats = Table(staged.sparkSession, f"{output_dir}/trader_stats")
-    if trader_stats.exists():
-        stored["trader_stats"] = trader_stats.read()
+    spark = staged.sparkSession
+    tables = [StateTable(spark, output_dir, state) for state in (*STATES, TRADER_TOTALS)]
+    stored = {table.state.name: table.read() for table in tables if table.exists()}
     return Models(staged, anchors, stored)
 
 
@@ -102,8 +100,7 @@ def trader_stats_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every trader's counts and volumes, ordered by trader, so lookups skip the trades."""
-    stats = Dataset(spark, data_dir).models.trader_stats.orderBy("trader")
-    return publish(stats, f"{output_folder(spark, output_dir)}/trader_stats")
+    return build_from_history(Dataset(spark, data_dir), output_dir, TRADER_TOTALS).trader_stats
 
 
 def build_all_models_job(

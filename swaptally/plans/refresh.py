@@ -18,6 +18,7 @@ from swaptally.models.states import (
     MARKET_STATE,
     TOKEN_STATE,
     TRADER_STATE,
+    TRADER_TOTALS,
     merged_volume,
     trader_state_version,
 )
@@ -60,7 +61,7 @@ def merge_inserts(data: Dataset, *tables: StateTable) -> None:
         table.add(table.state.contributions(rows_of(inserts, batch)), batch)
 
     steps = product(insert_batches(data.inserts), tables)
-    pending = [(batch, table) for batch, table in steps if not table.table.holds(batch)]
+    pending = [(batch, table) for batch, table in steps if not table.holds(batch)]
     map_concurrently(data.spark, merge, pending)
 
 
@@ -94,12 +95,22 @@ def refresh_trader_pnl_job(
     return marts.trader_pnl(traders.read(), tokens.read(), "last_batch_id")
 
 
+def refresh_trader_stats_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the inserts into every trader's stored counts and volumes."""
+    data = Dataset(spark, data_dir)
+    (totals,) = start_states(data, output_dir, {TRADER_TOTALS: True})
+    merge_inserts(data, totals)
+    return marts.trader_stats(totals.read())
+
+
 def pnl_without_backfill_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profit and loss since go-live: positions start empty, while prices draw on all history."""
-    data = Dataset(spark, data_dir)
-    traders, tokens = start_states(data, output_dir, {TRADER_STATE: False, TOKEN_STATE: True})
+    data, folder = Dataset(spark, data_dir), f"{output_folder(spark, output_dir)}/since_go_live"
+    traders, tokens = start_states(data, folder, {TRADER_STATE: False, TOKEN_STATE: True})
     merge_inserts(data, traders, tokens)
     return marts.trader_pnl(traders.read(), tokens.read())
 

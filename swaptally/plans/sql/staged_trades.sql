@@ -13,7 +13,8 @@ WITH flagged AS (
         if(other_mint IS NOT DISTINCT FROM source_mint, amount_in, amount_out) AS token_amount,
         (anchor_amount * 1000000000)::HUGEINT * 1000000000
             // (token_amount * 1000000000)::HUGEINT AS price_units,
-        try_strptime(left(block_timestamp, 19), '%Y-%m-%d %H:%M:%S') AS parsed
+        try_strptime(left(block_timestamp, 19), '%Y-%m-%d %H:%M:%S') AS parsed,
+        regexp_extract(block_timestamp[20:], '^\.([0-9]+)', 1) AS fraction
     FROM flagged
 )
 SELECT signature, trader, slot, transaction_index, instruction_index, market,
@@ -27,6 +28,5 @@ SELECT signature, trader, slot, transaction_index, instruction_index, market,
     total_token_supply_a, total_token_supply_b,
     if(parsed::VARCHAR = left(block_timestamp, 19) AND isfinite(parsed), parsed, NULL)
         AS block_timestamp,
-    rpad(regexp_extract(sided.block_timestamp, '(?s)^.{19,19}\.([0-9]+)', 1), 9, '0')::INTEGER
-        AS ts_nanos
+    rpad(coalesce(fraction, ''), 9, '0')::INTEGER AS ts_nanos
 FROM sided JOIN anchors ON mint = anchor_mint

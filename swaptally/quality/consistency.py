@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import QUANTITY, or_zero, subtract, sum_where
+from swaptally.functions.decimals import QUANTITY, net_quantity, or_zero, sum_where
 from swaptally.functions.trades import NAMED_TOKEN, is_buy, is_sell, keep
 from swaptally.models.catalog import MODELS, Models
 from swaptally.operators.checks import orphans
@@ -72,7 +72,7 @@ def pnl_reconciliation(published: DataFrame, staged: DataFrame) -> DataFrame:
     actual = (
         keep(staged, NAMED_TOKEN)
         .groupBy("trader", "token_mint")
-        .agg(*named(actual_trades=F.count("*"), actual_pnl=subtract(received, spent, 9)))
+        .agg(*named(actual_trades=F.count("*"), actual_pnl=net_quantity(received, spent)))
     )
     finding = (
         F.when(F.isnull("stored_trades"), "missing")
@@ -88,7 +88,7 @@ def pnl_reconciliation(published: DataFrame, staged: DataFrame) -> DataFrame:
         "actual_trades",
         "stored_pnl",
         "actual_pnl",
-        subtract(or_zero("actual_pnl"), or_zero("stored_pnl"), 9).alias("difference"),
+        net_quantity(or_zero("actual_pnl"), or_zero("stored_pnl")).alias("difference"),
     )
     return compared.where("finding IS NOT NULL")
 

@@ -17,6 +17,7 @@ from swaptally.models.staging import stage_trades
 from swaptally.operators.checks import is_unaccepted, repeated_values
 from swaptally.operators.joins import union_all
 from swaptally.plans.build import build_models
+from swaptally.sources.scratch import output_folder
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def quality_report_job(
     data = Dataset(spark, data_dir)
     delivered = data.trades.unionByName(data.inserts.drop("batch_id", "inserted_at"))
     # These states hold null keys, so they must not take the place of the ones that are served.
-    folder = output_dir and f"{output_dir}/as_delivered"
+    folder = f"{output_folder(spark, output_dir)}/as_delivered"
     models = build_models(stage_trades(delivered, data.anchors), data.anchors, folder)
     return run_model_tests(models).drop("row_count")
 

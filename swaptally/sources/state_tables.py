@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +27,15 @@ class StateTable:
         self.state = state
         self.table = Table(spark, f"{output_dir}/{state.name}")
         self._max_parts = max_parts
+        self._folding = threading.Lock()
+
+    def exists(self) -> bool:
+        """Whether the state has been started."""
+        return self.table.exists()
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been merged in."""
+        return self.table.holds(batch)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace whatever is stored with the state of `rows`."""
@@ -32,7 +43,7 @@ class StateTable:
 
     def initialize(self, history: DataFrame, backfill: bool = True) -> None:
         """Start from the state of `history`, or empty. A state that has been started is kept."""
-        if self.table.exists():
+        if self.exists():
             return
         if backfill:
             self.rebuild(history)
@@ -43,8 +54,9 @@ class StateTable:
         """Merge in one batch of `State.contributions`. Adding it again changes nothing."""
         changes = self.state.merge(contributions).sortWithinPartitions(*self.state.keys)
         self.table.append(changes, batch)
-        if len(self.table.parts()) > self._max_parts:
-            self.table.rewrite(self._folded, self._recent_parts())
+        with self._folding:
+            if len(self.table.parts()) > self._max_parts:
+                self.table.rewrite(self._folded, self._recent_parts())
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """One row per key. `restrict` picks whole keys before they are merged."""

@@ -141,6 +141,8 @@ class Table:
         part = self._write(rows)
         with self._lock:
             current = self._current()
+            if not set(replaced) <= set(current.parts):
+                raise RuntimeError(f"Another writer replaced parts of {self._folder.path}")
             kept = [name for name in current.parts if name not in replaced]
             self._commit(_Manifest(rows.schema.jsonValue(), [*kept, part], current.batches))
 

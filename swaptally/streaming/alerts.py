@@ -18,11 +18,11 @@ from swaptally.functions.trades import DIRECTED, NAMED_TOKEN, TIMED, VALUED, kee
 from swaptally.models.staging import stage_trades
 from swaptally.operators.joins import lookup_join
 from swaptally.operators.mergeable import State
-from swaptally.sources.scratch import Snapshot, output_folder
+from swaptally.sources.scratch import Snapshot
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
 from swaptally.streaming.feeds import replay
-from swaptally.streaming.runner import await_all, start_stream
+from swaptally.streaming.runner import await_all, replay_folder, start_stream
 
 PERIOD_SECONDS = 5 * clock.MINUTE
 JUMP_RATIO = 1.5
@@ -105,7 +105,7 @@ def stream_price_alerts_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the trades and return the price alerts that stand at the end."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "trades")
     for trades in replay(data.trades, data.path("trades"), f"{folder}/feeds/{VERDICTS.name}"):
         await_all([maintain_alerts(stage_trades(trades, data.anchors), folder)])
     return standing_alerts(StateTable(spark, folder, VERDICTS).read())

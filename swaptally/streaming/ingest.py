@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +15,9 @@ from swaptally.dataset import Dataset
 from swaptally.functions.anchors import Anchors
 from swaptally.models.staging import stage_trades
 from swaptally.sources import csv_files, schemas
-from swaptally.sources.scratch import output_folder
 from swaptally.sources.tables import Batch, Table
 from swaptally.streaming.feeds import replay, replay_csv_files
-from swaptally.streaming.runner import await_all, start_stream
+from swaptally.streaming.runner import await_all, replay_folder, start_stream
 
 STAGED_TABLE = "csv_staged_trades"
 REJECTED_TABLE = "csv_rejected_lines"
@@ -62,7 +63,8 @@ def deduplicate_swaps(
     There is no watermark: a repeat may come at any time, and with another block time.
     """
     table = swaps_table(trades.sparkSession, output_dir)
-    first_seen = trades.where("signature != ''").dropDuplicates(list(schemas.SWAP_KEY))
+    key = list(schemas.SWAP_KEY)
+    first_seen = _drop_nearby_copies(trades.where("signature != ''"), key).dropDuplicates(key)
     unidentified = trades.where("signature = '' OR signature IS NULL")
     routed = first_seen.withColumn("outcome", F.lit("unique")).unionByName(
         unidentified.withColumn("outcome", F.lit("unidentified"))
@@ -81,7 +83,7 @@ def stream_csv_staging_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage the CSV files as they arrive in a folder, each once, and return the staged trades."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "csv_files")
     for text in replay_csv_files(data.csv_lines, f"{folder}/feeds/{STAGED_TABLE}"):
         await_all([stage_csv_files(text, data.anchors, folder)])
     return Table(spark, f"{folder}/{STAGED_TABLE}").read()
@@ -91,12 +93,27 @@ def stream_swap_dedup_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the trades and return each swap once, however late its repeats come."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "trades")
     for trades in replay(data.trades, data.path("trades"), f"{folder}/feeds/{SWAPS_TABLE}"):
         await_all([deduplicate_swaps(trades, folder)])
     return swaps_table(spark, folder).read().where("outcome = 'unique'").drop("outcome")
 
 
+def _drop_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key within each Arrow batch, ahead of the shuffle.
+
+    On a stream `dropDuplicates` has no such step, so a flood of one swap would go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _append_stateful(table: Table) -> Callable[[DataFrame, Batch], None]:
     def append(rows: DataFrame, batch: Batch) -> None:
         if table.holds(batch):

@@ -9,10 +9,9 @@ from swaptally.models import marts
 from swaptally.models.staging import stage_trades
 from swaptally.models.states import MARKET_STATE, TOKEN_STATE, TRADER_STATE
 from swaptally.plans.refresh import start_states
-from swaptally.sources.scratch import output_folder
 from swaptally.sources.trade_store import apply_defaults
 from swaptally.streaming.feeds import replay
-from swaptally.streaming.runner import await_all, maintain_state, replay_into_state
+from swaptally.streaming.runner import await_all, maintain_state, replay_folder, replay_into_state
 
 
 def stream_market_prices_job(
@@ -42,7 +41,7 @@ def stream_pnl_after_backfill_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Backfill both states once, hand over to the stream of inserts, and return profit and loss."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "inserts")
     traders, tokens = start_states(data, folder, {TRADER_STATE: True, TOKEN_STATE: True})
     for inserts in replay(data.inserts, data.path("trade_inserts"), f"{folder}/feeds/inserts"):
         staged = stage_trades(apply_defaults(inserts), data.anchors, "batch_id")

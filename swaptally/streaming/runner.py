@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swaptally.dataset import Dataset
@@ -20,6 +20,8 @@ from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
 from swaptally.streaming.feeds import replay
 
+_POLL_SECONDS = 1
+
 
 def start_stream(
     stream: DataFrame,
@@ -52,18 +54,24 @@ def maintain_state(
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until the queries end. If one fails, none is left running."""
+    """Wait until the queries end. As soon as one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
 
 
+def replay_folder(spark: SparkSession, output_dir: str | None, table: str) -> str:
+    """Where the replay of a table stores its states, apart from those that already count it."""
+    return f"{output_folder(spark, output_dir)}/replayed_{table}"
+
+
 def replay_into_state(data: Dataset, state: State, output_dir: str | None) -> DataFrame:
     """Stream a dataset's trades into a stored state, and return that state."""
-    folder = output_folder(data.spark, output_dir)
+    folder = replay_folder(data.spark, output_dir, "trades")
     for trades in replay(data.trades, data.path("trades"), f"{folder}/feeds/{state.name}"):
         await_all([maintain_state(stage_trades(trades, data.anchors), state, folder)])
     return StateTable(data.spark, folder, state).read()

@@ -59,14 +59,20 @@ def test_quotients_are_truncated_toward_zero(spark, operands):
     assert quotients == [truncated(left, right) if right else None for left, right in operands]
 
 
-@pytest.mark.parametrize("places", [9, 18])
 @SETTINGS
-@given(operands=pairs(38, 38))
-@example(operands=[(10**38 - 1, 1), (10**38 - 2, 1), (1 - 10**38, 1), (10**37, -1)])
-def test_sums_and_differences_keep_the_last_place(spark, places, operands):
-    both = F.array(decimals.add("a", "b", places), decimals.subtract("a", "b", places))
-    expected = [[scaled(a + b, places), scaled(a - b, places)] for a, b in operands]
-    assert evaluate(spark, operands, places, both) == expected
+@given(pairs(38, 38))
+@example([(10**38 - 1, 1), (10**38 - 2, 1), (1 - 10**38, 1), (10**37, -1)])
+def test_sums_and_differences_keep_the_eighteenth_place(spark, operands):
+    both = F.array(decimals.add("a", "b"), decimals.subtract("a", "b"))
+    expected = [[scaled(a + b, 18), scaled(a - b, 18)] for a, b in operands]
+    assert evaluate(spark, operands, 18, both) == expected
+
+
+@SETTINGS
+@given(pairs(37, 37))
+def test_net_quantities_keep_the_ninth_place(spark, operands):
+    differences = evaluate(spark, operands, 9, decimals.net_quantity("a", "b"))
+    assert differences == [scaled(a - b, 9) for a, b in operands]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

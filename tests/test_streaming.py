@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from swaptally.models import marts
 from swaptally.models.staging import stage_trades
 from swaptally.models.states import MARKET_STATE, TRADER_STATE
+from swaptally.plans.build import trader_positions_job
 from swaptally.sources import csv_files, schemas
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Table
 from swaptally.streaming import alerts, feeds, ingest, windows
 from swaptally.streaming.marts import stream_pnl_after_backfill_job, stream_trader_positions_job
-from swaptally.streaming.runner import await_all, maintain_state
+from swaptally.streaming.runner import await_all, maintain_state, start_stream
 from tests.builders import (
     ANCHORS,
     USDC,
@@ -191,5 +192,23 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, dataset_of, out
     for number in range(7):
         write_table(table / f"{number}.parquet", [buy(1, 1)])
     assert only(stream_trader_positions_job(spark, data_dir, output_dir)).trade_count == 7
-    assert len(Table(spark, f"{output_dir}/trader_state").parts()) == feeds.REPLAY_BATCHES
-    assert not Path(output_dir, "feeds").exists()
+    state = Table(spark, f"{output_dir}/replayed_trades/trader_state")
+    assert len(state.parts()) == feeds.REPLAY_BATCHES
+    assert not list(Path(output_dir).rglob("inbox"))
+
+
+def test_a_replay_does_not_add_to_a_state_built_from_the_same_trades(spark, dataset_of, output_dir):
+    data_dir = dataset_of(buy(1, 1))
+    trader_positions_job(spark, data_dir, output_dir)
+    assert only(stream_trader_positions_job(spark, data_dir, output_dir)).trade_count == 1
+
+
+def test_one_failing_stream_stops_the_others(feed, output_dir):
+    def fail(rows, batch):
+        raise OSError("disk full")
+
+    feed.send(buy(1, 1))
+    endless = maintain_state(feed.staged, MARKET_STATE, output_dir, interval="1 second")
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        await_all([endless, start_stream(feed.staged, "failing", output_dir, fail)])
+    assert not endless.isActive

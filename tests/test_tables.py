@@ -86,6 +86,13 @@ def test_small_batches_are_folded_without_rewriting_a_large_history(spark, sampl
     assert only(state.read().where("trader = 'alice'")).trade_count == 5
 
 
+def test_concurrent_batches_are_folded_once(spark, output_dir):
+    state = StateTable(spark, output_dir, TRADER_STATE, max_parts=2)
+    one_trade = TRADER_STATE.contributions(staged_of(spark, buy(1, 1)))
+    map_concurrently(spark, lambda number: state.add(one_trade, Batch("feed", number)), range(12))
+    assert only(state.read()).trade_count == 12
+
+
 def test_the_trade_store_is_ordered_by_hour_trader_and_market(spark, awkward_dir, output_dir):
     store = TradeStore(spark, output_dir)
     store.append(Dataset(spark, awkward_dir).trades, HISTORY)
