@@ -15,7 +15,7 @@ from swaptally.functions.anchors import MAINNET_ANCHORS, Anchors
 from swaptally.functions.json_text import response_body
 from swaptally.jobs import all_jobs
 from swaptally.models.catalog import Models
-from swaptally.models.endpoints import ENDPOINTS
+from swaptally.models.endpoints import ENDPOINTS, Endpoints
 from swaptally.models.staging import stage_trades
 from swaptally.models.states import STATES, TRADER_TOTALS
 from swaptally.plans.build import open_models, preview
@@ -80,9 +80,9 @@ def look_up(args: Namespace) -> int:
     _, *keys = inspect.signature(endpoint).parameters
     if len(keys) != len(args.keys):
         raise UsageError(f"{args.endpoint} takes: {' '.join(keys)}")
-    models = _stored_models(args)
+    served = Endpoints(_stored_models(args))
     try:
-        answer = endpoint(models, *args.keys)
+        answer = endpoint(served, *args.keys)
     except ValueError as error:
         raise UsageError(error) from error
     bodies = answer.select(response_body(answer.schema)).collect()

@@ -6,12 +6,15 @@ hold its key. Keys match exactly, and an unknown key gives no row unless stated
 
 from __future__ import annotations
 
+import operator
+from functools import cached_property, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
-from swaptally.models import marts
 from swaptally.models.catalog import Models
+from swaptally.models.marts import quoted_mint
 
 # The fields of each response, in order, and the mart columns that they come from.
 PRICE_FIELDS = {
@@ -33,69 +36,77 @@ PNL_FIELDS = {
     "realizedPnlUsd": "realized_pnl_usd",
 }
 
+_PAIR_COLUMNS = ("source_mint", "destination_mint", "total_liquidity")
 
-def market_quotes(models: Models) -> DataFrame:
-    """The response for every market."""
-    quoted = models.market_prices.withColumn("mint", marts.quoted_mint(models.anchors))
-    return quoted.select(named(**PRICE_FIELDS))
 
+class Endpoints:
+    """Lookups on a set of models. Keep one for many lookups: it plans each response table once."""
 
-def token_quotes(models: Models) -> DataFrame:
-    """The response for every token."""
-    quoted = models.token_prices.withColumnsRenamed({"token_mint": "mint", "best_market": "market"})
-    return quoted.select(named(**PRICE_FIELDS))
+    def __init__(self, models: Models):
+        self._models = models
 
+    @cached_property
+    def markets(self) -> DataFrame:
+        """The price response of every market, with its two mints and its liquidity."""
+        quoted = self._models.market_prices.withColumn("mint", quoted_mint(self._models.anchors))
+        return quoted.select(*named(**PRICE_FIELDS), *_PAIR_COLUMNS)
 
-def market_price(models: Models, market: str) -> DataFrame:
-    """A market's latest price."""
-    return _matching(market_quotes(models), market=market)
+    @cached_property
+    def tokens(self) -> DataFrame:
+        """The price response of every token."""
+        fields = {**PRICE_FIELDS, "mint": "token_mint", "market": "best_market"}
+        return self._models.token_prices.select(named(**fields))
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The price response of every `mint_a` and `mint_b`."""
+        return self._models.pair_prices.select("mint_a", "mint_b", *named(**PRICE_FIELDS))
 
-def token_price(models: Models, mint: str) -> DataFrame:
-    """A token's price in its most liquid market."""
-    return _matching(token_quotes(models), mint=mint)
+    @cached_property
+    def traders(self) -> DataFrame:
+        """The statistics response of every `trader`."""
+        return self._models.trader_stats.select("trader", *named(**STATS_FIELDS))
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """The profit and loss response of every `trader` and `mint`."""
+        return self._models.trader_pnl.select("trader", *named(mint="token_mint", **PNL_FIELDS))
 
-def pair_price(models: Models, mint: str, mint_b: str) -> DataFrame:
-    """The price in the most liquid market of a pair, given in either order."""
-    if not {mint, mint_b} & set(models.anchors.mints):
-        raise ValueError("One mint of a pair must be an anchor")
-    candidates = models.market_prices.where(_swaps(mint, mint_b) | _swaps(mint_b, mint))
-    deepest = candidates.orderBy(F.desc("total_liquidity"), "market").limit(1)
-    quoted = deepest.withColumn("mint", marts.quoted_mint(models.anchors))
-    return quoted.select(named(**PRICE_FIELDS))
+    def market_price(self, market: str) -> DataFrame:
+        """A market's latest price."""
+        return self.markets.where(_has(market=market)).drop(*_PAIR_COLUMNS)
 
+    def token_price(self, mint: str) -> DataFrame:
+        """A token's price in its most liquid market."""
+        return self.tokens.where(_has(mint=mint))
 
-def trader_stats(models: Models, trader: str) -> DataFrame:
-    """A trader's buy and sell counts and volumes; a row of zeros for an unknown trader."""
-    unknown = F.count("*") == 0
-    return _matching(models.trader_stats, trader=trader).select(
-        [
-            F.when(unknown, 0).otherwise(F.max(column)).alias(field)
-            for field, column in STATS_FIELDS.items()
-        ]
-    )
+    def pair_price(self, mint: str, mint_b: str) -> DataFrame:
+        """The price in the most liquid market of a pair, given in either order."""
+        if not {mint, mint_b} & set(self._models.anchors.mints):
+            raise ValueError("One mint of a pair must be an anchor")
+        forward = _has(source_mint=mint, destination_mint=mint_b)
+        backward = _has(source_mint=mint_b, destination_mint=mint)
+        candidates = self.markets.where(forward | backward)
+        return candidates.orderBy(F.desc("total_liquidity"), "market").limit(1).drop(*_PAIR_COLUMNS)
 
+    def trader_stats(self, trader: str) -> DataFrame:
+        """A trader's buy and sell counts and volumes; a row of zeros for an unknown trader."""
+        fields = [f"if(count(*) = 0, 0, max({field})) AS {field}" for field in STATS_FIELDS]
+        return self.traders.where(_has(trader=trader)).selectExpr(fields)
 
-def trader_pnl(models: Models, trader: str, mint: str) -> DataFrame:
-    """A trader's realized profit and loss in one token."""
-    return _matching(models.trader_pnl, trader=trader, token_mint=mint).select(named(**PNL_FIELDS))
+    def trader_pnl(self, trader: str, mint: str) -> DataFrame:
+        """A trader's realized profit and loss in one token."""
+        return self.positions.where(_has(trader=trader, mint=mint)).drop("trader", "mint")
 
 
 ENDPOINTS = {
-    "market_price": market_price,
-    "token_price": token_price,
-    "pair_price": pair_price,
-    "trader_stats": trader_stats,
-    "trader_pnl": trader_pnl,
+    "market_price": Endpoints.market_price,
+    "token_price": Endpoints.token_price,
+    "pair_price": Endpoints.pair_price,
+    "trader_stats": Endpoints.trader_stats,
+    "trader_pnl": Endpoints.trader_pnl,
 }
 
 
-def _matching(rows: DataFrame, **key: str) -> DataFrame:
-    for column, value in key.items():
-        rows = rows.where(F.col(column) == value)
-    return rows
-
-
-def _swaps(source: str, destination: str) -> Column:
-    return (F.col("source_mint") == source) & (F.col("destination_mint") == destination)
+def _has(**key: str) -> Column:
+    return reduce(operator.and_, (F.col(column) == value for column, value in key.items()))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
 from swaptally.functions.json_text import response_body
-from swaptally.models import endpoints, marts
 from swaptally.models.catalog import Models
+from swaptally.models.endpoints import PNL_FIELDS, PRICE_FIELDS, STATS_FIELDS, Endpoints
+from swaptally.models.marts import unordered_pair
 from swaptally.operators.joins import lookup_join, union_all
 
 
@@ -49,7 +50,7 @@ def _resolve(requests: DataFrame, models: Models, endpoint: str) -> DataFrame:
     """Every servable request to one endpoint, with its response fields and `found`."""
     route = _ROUTES[endpoint]
     asked = requests.where((F.col("endpoint") == endpoint) & is_servable(models.anchors))
-    return route.join(asked, models).select("request_id", *route.fields, "found")
+    return route.join(asked, Endpoints(models)).select("request_id", *route.fields, "found")
 
 
 def _rendered(resolved: DataFrame) -> DataFrame:
@@ -66,43 +67,37 @@ def _find(asked: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup_join(asked.select("request_id", *keys), known, keys, "left")
 
 
-def _join_market_price(asked: DataFrame, models: Models) -> DataFrame:
-    return _find(asked, endpoints.market_quotes(models), "market")
+def _join_market_price(asked: DataFrame, served: Endpoints) -> DataFrame:
+    return _find(asked, served.markets, "market")
 
 
-def _join_token_price(asked: DataFrame, models: Models) -> DataFrame:
-    return _find(asked, endpoints.token_quotes(models), "mint")
+def _join_token_price(asked: DataFrame, served: Endpoints) -> DataFrame:
+    return _find(asked, served.tokens, "mint")
 
 
-def _join_pair_price(asked: DataFrame, models: Models) -> DataFrame:
-    pairs = asked.select("request_id", *marts.unordered_pair("mint", "mint_b"))
-    quotes = models.pair_prices.select("mint_a", "mint_b", *named(**endpoints.PRICE_FIELDS))
-    return _find(pairs, quotes, "mint_a", "mint_b")
+def _join_pair_price(asked: DataFrame, served: Endpoints) -> DataFrame:
+    pairs = asked.select("request_id", *unordered_pair("mint", "mint_b"))
+    return _find(pairs, served.pairs, "mint_a", "mint_b")
 
 
-def _join_trader_stats(asked: DataFrame, models: Models) -> DataFrame:
-    known = F.col("found")
-    fields = {
-        field: F.when(known, F.col(column)).otherwise(0)
-        for field, column in endpoints.STATS_FIELDS.items()
-    }
-    return _find(asked, models.trader_stats, "trader").withColumns({**fields, "found": F.lit(True)})
+def _join_trader_stats(asked: DataFrame, served: Endpoints) -> DataFrame:
+    fields = {field: F.expr(f"if(found, {field}, 0)") for field in STATS_FIELDS}
+    return _find(asked, served.traders, "trader").withColumns({**fields, "found": F.lit(True)})
 
 
-def _join_trader_pnl(asked: DataFrame, models: Models) -> DataFrame:
-    results = models.trader_pnl.select("trader", *named(mint="token_mint", **endpoints.PNL_FIELDS))
-    return _find(asked, results, "trader", "mint")
+def _join_trader_pnl(asked: DataFrame, served: Endpoints) -> DataFrame:
+    return _find(asked, served.positions, "trader", "mint")
 
 
 class _Route(NamedTuple):
-    join: Callable[[DataFrame, Models], DataFrame]
+    join: Callable[[DataFrame, Endpoints], DataFrame]
     fields: Mapping[str, str]
 
 
 _ROUTES = {
-    "market_price": _Route(_join_market_price, endpoints.PRICE_FIELDS),
-    "token_price": _Route(_join_token_price, endpoints.PRICE_FIELDS),
-    "pair_price": _Route(_join_pair_price, endpoints.PRICE_FIELDS),
-    "trader_stats": _Route(_join_trader_stats, endpoints.STATS_FIELDS),
-    "trader_pnl": _Route(_join_trader_pnl, endpoints.PNL_FIELDS),
+    "market_price": _Route(_join_market_price, PRICE_FIELDS),
+    "token_price": _Route(_join_token_price, PRICE_FIELDS),
+    "pair_price": _Route(_join_pair_price, PRICE_FIELDS),
+    "trader_stats": _Route(_join_trader_stats, STATS_FIELDS),
+    "trader_pnl": _Route(_join_trader_pnl, PNL_FIELDS),
 }

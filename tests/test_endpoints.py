@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from swaptally.jobs import sql_of
-from swaptally.models import endpoints
+from swaptally.models.endpoints import ENDPOINTS, Endpoints
 from swaptally.plans import serve
 from swaptally.sources.tables import Table
 from tests.builders import SOL, USDC, at, buy, models_of, only, sell
@@ -24,7 +24,7 @@ def quoted(fraction, a_in_b, b_in_a, reserve_a, reserve_b):
 
 
 @pytest.fixture(scope="module")
-def models(spark):
+def served(spark):
     """Four swaps of one second on the live chain, with short labels in place of addresses."""
     pools = [
         quoted("380424721", "499862.21932608", "0.000002001", "101118890.143856", "202.293524564"),
@@ -32,13 +32,14 @@ def models(spark):
         quoted("311808598", "1395.704979707", "0.000716484", "15956796.129297", "11432.785840347"),
         quoted("377119807", "0.000038987", "25649.425629334", "1316.13579749", "33772513.820828"),
     ]
-    return models_of(
+    models = models_of(
         spark,
         buy("498286.472556", "0.993933703", "TA", trader="W1", market="MA", **pools[0]),
         buy("9966.235644", "0.019780259", "TA", trader="W2", market="MA", **pools[1]),
         sell("947.468478", "0.676849379", "TB", trader="W3", market="MB", **pools[2]),
         sell("494800.624451", "19.57685349", "TC", trader="W4", market="MC", **pools[3]),
     )
+    return Endpoints(models)
 
 
 def price_row(mint, market, price_sol, price_usd, cap_sol, cap_usd):
@@ -46,8 +47,8 @@ def price_row(mint, market, price_sol, price_usd, cap_sol, cap_usd):
     return (mint, market, *exact, pytest.approx(cap_usd, rel=1e-12))
 
 
-def test_market_price(models):
-    assert tuple(only(endpoints.market_price(models, "MA"))) == price_row(
+def test_market_price(served):
+    assert tuple(only(served.market_price("MA"))) == price_row(
         "TA",
         "MA",
         "0.000002001",
@@ -57,8 +58,8 @@ def test_market_price(models):
     )
 
 
-def test_token_price(models):
-    assert tuple(only(endpoints.token_price(models, "TB"))) == price_row(
+def test_token_price(served):
+    assert tuple(only(served.token_price("TB"))) == price_row(
         "TB",
         "MB",
         "0.000714376",
@@ -69,8 +70,8 @@ def test_token_price(models):
 
 
 @pytest.mark.parametrize("pair", [(SOL, "TB"), ("TB", SOL)])
-def test_pair_price(models, pair):
-    assert tuple(only(endpoints.pair_price(models, *pair))) == price_row(
+def test_pair_price(served, pair):
+    assert tuple(only(served.pair_price(*pair))) == price_row(
         "TB",
         "MB",
         "1395.704979707",
@@ -80,8 +81,8 @@ def test_pair_price(models, pair):
     )
 
 
-def test_trader_stats(models):
-    assert only(endpoints.trader_stats(models, "W4")).asDict() == {
+def test_trader_stats(served):
+    assert only(served.trader_stats("W4")).asDict() == {
         "buys": 0,
         "sells": 1,
         "volumeSol": Decimal("19.57685349"),
@@ -89,24 +90,24 @@ def test_trader_stats(models):
     }
 
 
-def test_trader_pnl(models):
-    assert only(endpoints.trader_pnl(models, "W4", "TC")).asDict() == {
+def test_trader_pnl(served):
+    assert only(served.trader_pnl("W4", "TC")).asDict() == {
         "realizedPnlSol": Decimal("19.57685349"),
         "realizedPnlUsd": Decimal("3345.88013457502819707"),
     }
 
 
-def test_unknown_keys(models):
-    assert endpoints.market_price(models, "ma").isEmpty()
-    assert endpoints.token_price(models, "TB ").isEmpty()
-    assert endpoints.pair_price(models, USDC, "TB").isEmpty()
-    assert endpoints.trader_pnl(models, "W4", "TB").isEmpty()
-    assert tuple(only(endpoints.trader_stats(models, "nobody"))) == (0, 0, 0, 0)
+def test_unknown_keys(served):
+    assert served.market_price("ma").isEmpty()
+    assert served.token_price("TB ").isEmpty()
+    assert served.pair_price(USDC, "TB").isEmpty()
+    assert served.trader_pnl("W4", "TB").isEmpty()
+    assert tuple(only(served.trader_stats("nobody"))) == (0, 0, 0, 0)
 
 
-def test_a_pair_needs_an_anchor(models):
+def test_a_pair_needs_an_anchor(served):
     with pytest.raises(ValueError, match="anchor"):
-        endpoints.pair_price(models, "TA", "TB")
+        served.pair_price("TA", "TB")
 
 
 def test_a_pair_is_quoted_in_the_market_that_is_deepest_now(spark):
@@ -117,13 +118,13 @@ def test_a_pair_is_quoted_in_the_market_that_is_deepest_now(spark):
         buy(1, 1, market="tied-b"),
         sell(1, 1, market="tied-a"),
     )
-    assert only(endpoints.pair_price(models, "tok", SOL)).market == "tied-a"
+    assert only(Endpoints(models).pair_price("tok", SOL)).market == "tied-a"
 
 
 def test_json_responses_carry_the_answers_of_the_lookups(spark, data_dir):
     answers = {
         record.pop("request_id"): record
-        for endpoint in endpoints.ENDPOINTS
+        for endpoint in ENDPOINTS
         for record in sql_records(data_dir, sql_of(f"{endpoint}_lookup"))
     }
     anchors = {record["mint"] for record in sql_records(data_dir, "FROM anchors")}
@@ -138,7 +139,7 @@ def test_json_responses_carry_the_answers_of_the_lookups(spark, data_dir):
         else:
             pair = {request["mint"], request["mint_b"]}
             anchored = request["endpoint"] != "pair_price" or pair & anchors
-            servable = request["endpoint"] in endpoints.ENDPOINTS and anchored
+            servable = request["endpoint"] in ENDPOINTS and anchored
             assert (status, body) == ("not_found" if servable else "rejected", None)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from swaptally.analytics import activity, portfolios
 from swaptally.dataset import Dataset
-from swaptally.models import endpoints
+from swaptally.models.endpoints import ENDPOINTS, Endpoints
 from swaptally.models.states import STATES
 from swaptally.plans.build import build_models
 from tests.comparison import plan_of
@@ -50,7 +50,7 @@ def test_a_state_takes_one_shuffle_and_skips_the_wide_columns(data, state):
 )
 def test_a_lookup_key_reaches_every_scan(stored, endpoint, keys):
     filters = scan_details(
-        endpoints.ENDPOINTS[endpoint](stored, *["wanted"] * keys), "PushedFilters"
+        ENDPOINTS[endpoint](Endpoints(stored), *["wanted"] * keys), "PushedFilters"
     )
     assert filters and all(re.search(r"EqualTo\(\w+,wanted\)", pushed) for pushed in filters)
 
