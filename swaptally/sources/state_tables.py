@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,8 +9,6 @@ from pyspark.sql.types import StructType
 from swaptally.operators.mergeable import State, Transform
 from swaptally.sources.tables import Batch, Table
 
-MAX_PARTS = 16
-
 
 class StateTable:
     """A `State` stored in `<output_dir>/<state name>`, sorted by key so that lookups skip files.
@@ -21,13 +17,9 @@ class StateTable:
     what they find, and the writer folds the recent parts together when there are too many.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, state: State, max_parts: int = MAX_PARTS
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str, state: State):
         self.state = state
         self.table = Table(spark, f"{output_dir}/{state.name}")
-        self._max_parts = max_parts
-        self._folding = threading.Lock()
 
     def exists(self) -> bool:
         """Whether the state has been started."""
@@ -54,9 +46,7 @@ class StateTable:
         """Merge in one batch of `State.contributions`. Adding it again changes nothing."""
         changes = self.state.merge(contributions).sortWithinPartitions(*self.state.keys)
         self.table.append(changes, batch)
-        with self._folding:
-            if len(self.table.parts()) > self._max_parts:
-                self.table.rewrite(self._folded, self._recent_parts())
+        self.table.fold_recent(self._folded)
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """One row per key. `restrict` picks whole keys before they are merged."""
@@ -84,15 +74,6 @@ class StateTable:
         ]
         self.table.rewrite(lambda rows: self._folded(rows.select(columns)))
 
-    def _recent_parts(self) -> list[str]:
-        """The newest parts, back to one that dwarfs them; so old rows are seldom rewritten."""
-        parts = self.table.parts()
-        sizes = [self.table.size(part) for part in parts]
-        first = len(parts) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        return parts[first:]
-
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self._sorted(self.state.merge(rows))
 

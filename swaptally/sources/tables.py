@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from swaptally.sources.folders import Folder
 
+MAX_PARTS = 16
+
 # Naming the folders like partitions lets Spark find date partitions below several of them.
 _PART_COLUMN = "part"
 
@@ -54,6 +56,10 @@ class _Manifest:
         return {**self.batches, batch.sender: ranges}
 
 
+def _in_even_files(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
+
+
 class Table:
     """A folder of Parquet or JSON lines with atomic replacement and exactly-once appends."""
 
@@ -70,6 +76,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._manifests = Folder(spark, self._folder.child("_manifests"))
         self._lock = threading.RLock()
+        self._folding = threading.Lock()
         self._manifest = _Manifest()
         self._next_version = max(map(int, self._manifests.names()), default=0)
 
@@ -85,10 +92,6 @@ class Table:
         """The names of the folders that make up the table, oldest first."""
         return self._current().parts
 
-    def size(self, part: str) -> int:
-        """The bytes in one of those folders."""
-        return self._folder.size(part)
-
     def locations(self) -> list[str]:
         """The paths from which other tools read the table."""
         return [self._folder.child(part) for part in self.parts()]
@@ -146,6 +149,21 @@ class Table:
             kept = [name for name in current.parts if name not in replaced]
             self._commit(_Manifest(rows.schema.jsonValue(), [*kept, part], current.batches))
 
+    def fold_recent(self, transform: Callable[[DataFrame], DataFrame] = _in_even_files) -> None:
+        """Once appends have left too many parts, rewrite the newest ones as one.
+
+        It stops at a part that dwarfs the newer ones, so old rows are seldom written again.
+        """
+        with self._folding:
+            parts = self.parts()
+            if len(parts) <= MAX_PARTS:
+                return
+            sizes = [self._folder.size(part) for part in parts]
+            first = len(parts) - 2
+            while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            self.rewrite(transform, parts[first:])
+
     def _require_same_columns(self, schema: StructType) -> None:
         stored = self._current().schema
         if stored and StructType.fromJson(stored).simpleString() != schema.simpleString():

@@ -13,18 +13,18 @@ from swaptally.sources import csv_files
 from swaptally.sources.folders import Folder, ScratchFolder
 
 REPLAY_BATCHES = 3
+# A stop costs at most the work on this many files.
+MAX_FILES_PER_BATCH = 10_000
 
 # A longer archived file is restored in pieces, so that no task has to write all of it.
 LINES_PER_FILE = 250_000
 
 
 def watch_folder(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that are, or later arrive, below `path`."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path, recursiveFileLookup=True)
 
 
@@ -38,7 +38,8 @@ def replay(table: DataFrame, path: str, work_dir: str) -> Iterator[DataFrame]:
     files = table.inputFiles()
     # Values of partition columns stand in folder names only, so such a table cannot be watched.
     if len(files) >= REPLAY_BATCHES and len({file.rpartition("/")[0] for file in files}) == 1:
-        yield watch_folder(spark, path, table.schema, math.ceil(len(files) / REPLAY_BATCHES))
+        files_per_batch = min(math.ceil(len(files) / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+        yield watch_folder(spark, path, table.schema, files_per_batch)
         return
     dealt = table.withColumn("delivery", _delivery("signature", "block_timestamp"))
     for inbox in _deliver(spark, dealt.write.partitionBy("delivery").parquet, work_dir):

@@ -51,6 +51,8 @@ def stage_csv_files(
             rejected.append(csv_files.rejected_lines(parsed), batch)
         finally:
             parsed.unpersist()
+        staged.fold_recent()
+        rejected.fold_recent()
 
     return start_stream(text, STAGED_TABLE, output_dir, store, interval)
 
@@ -121,6 +123,7 @@ def _append_stateful(table: Table) -> Callable[[DataFrame, Batch], None]:
             rows.write.format("noop").mode("append").save()
         else:
             table.append(rows, batch)
+            table.fold_recent()
 
     return append
 

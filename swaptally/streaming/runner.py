@@ -70,8 +70,10 @@ def replay_folder(spark: SparkSession, output_dir: str | None, table: str) -> st
 
 
 def replay_into_state(data: Dataset, state: State, output_dir: str | None) -> DataFrame:
-    """Stream a dataset's trades into a stored state, and return that state."""
+    """Stream a dataset's trades into a stored state, leave it at one row per key and return it."""
     folder = replay_folder(data.spark, output_dir, "trades")
     for trades in replay(data.trades, data.path("trades"), f"{folder}/feeds/{state.name}"):
         await_all([maintain_state(stage_trades(trades, data.anchors), state, folder)])
-    return StateTable(data.spark, folder, state).read()
+    table = StateTable(data.spark, folder, state)
+    table.compact()
+    return table.read()

@@ -16,8 +16,8 @@ from swaptally.operators.mergeable import State, merge_by
 from swaptally.operators.ordered import before, so_far
 from swaptally.streaming.runner import replay_into_state
 
-WINDOW_SECONDS = clock.HOUR
-SLIDE_SECONDS = 15 * clock.MINUTE
+WINDOW_LENGTH = "1 hour"
+WINDOW_SLIDE = "15 minutes"
 SESSION_GAP_SECONDS = 30 * clock.MINUTE
 
 _PRESSURE_RULES = {
@@ -40,10 +40,11 @@ _SESSION_RULES = {
 
 def _pressure_contributions(staged: DataFrame) -> DataFrame:
     volume = F.col("volume_usd")
+    window = F.window("block_timestamp", WINDOW_LENGTH, WINDOW_SLIDE)
     return keep(staged, DIRECTED, TIMED).select(
         "token_mint",
         *named(
-            slide_start=clock.period_start("block_timestamp", SLIDE_SECONDS),
+            window_start=window["start"],
             buys=one_if(is_buy()),
             sells=one_if(is_sell()),
             buy_volume_usd=or_zero(F.when(is_buy(), volume)),
@@ -86,9 +87,8 @@ def _merge_sessions(spans: DataFrame) -> DataFrame:
 
 MINUTE_CANDLES = candles.candle_state("minute_candles", "minute_start", clock.MINUTE)
 
-# A trade is stored in one quarter of an hour rather than in its four overlapping windows.
-TOKEN_PRESSURE = State.grouped(
-    "token_pressure", ("token_mint", "slide_start"), _pressure_contributions, _PRESSURE_RULES
+VOLUME_WINDOWS = State.grouped(
+    "volume_windows", ("token_mint", "window_start"), _pressure_contributions, _PRESSURE_RULES
 )
 
 TRADER_SESSIONS = State(
@@ -96,14 +96,6 @@ TRADER_SESSIONS = State(
 )
 
 
-def volume_windows(token_pressure: DataFrame) -> DataFrame:
-    """Buying and selling per token in one-hour windows that start every 15 minutes."""
-    offsets = F.explode(F.lit(list(range(0, WINDOW_SECONDS, SLIDE_SECONDS))))
-    start = clock.from_seconds(clock.to_seconds("slide_start") - F.col("offset"))
-    placed = token_pressure.withColumn("offset", offsets).withColumn("window_start", start)
-    return merge_by(placed, ("token_mint", "window_start"), _PRESSURE_RULES)
-
-
 def sessions(trader_sessions: DataFrame) -> DataFrame:
     """Each trader's current sessions, with their counts and volume."""
     return trader_sessions.withColumn("volume_usd", merged_volume()).drop("has_volume")
@@ -120,7 +112,7 @@ def stream_token_volume_windows_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the trades into each token's buying and selling pressure over sliding hours."""
-    return volume_windows(replay_into_state(Dataset(spark, data_dir), TOKEN_PRESSURE, output_dir))
+    return replay_into_state(Dataset(spark, data_dir), VOLUME_WINDOWS, output_dir)
 
 
 def stream_trader_sessions_job(

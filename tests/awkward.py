@@ -5,13 +5,16 @@ Everything here, the deliberately corrupted times and CSV lines included, is mad
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
+from swaptally.sources import schemas
 from swaptally.sources.schemas import TRADE_COLUMNS
 from tests.builders import SOL, USDC, USDT, at, csv_file, csv_line, inserted, swap, write_dataset
 
 DAY = 86400
+LARGEST = Decimal("99999999999.999999999")
 TOKENS = ["", "tok", "Tok", "tok ", "é", "池", *(f"t{number}" for number in range(8))]
 TRADERS = ["", "bot", "Bot", *(f"w{number}" for number in range(30))]
 MARKETS = ["", "m", "M", *(f"m{number}" for number in range(12))]
@@ -47,6 +50,34 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     )
 
 
+def write_extreme_dataset(folder: Path) -> str:
+    """Like the awkward tables, with values at the very limits of their types mixed in."""
+    random = Random(2)
+    limits = {
+        schemas.DECIMAL: [LARGEST, LARGEST, LARGEST, -LARGEST, Decimal("1E9"), Decimal("1E-9")],
+        schemas.INTEGER: [2**63 - 1, -(2**63)],
+    }
+
+    def extreme_trade() -> dict:
+        trade = _trade(random)
+        for column in schemas.TRADES:
+            if column.dataType in limits and random.random() < 0.4:
+                trade[column.name] = random.choice(limits[column.dataType])
+        if random.random() < 0.1:
+            trade["block_timestamp"] = random.choice(["0001-01-02 00:00:00", "9999-12-30 23:59:59"])
+        return trade
+
+    trades = [extreme_trade() for _ in range(600)]
+    return write_dataset(
+        folder,
+        trades + trades[:200],
+        inserts=[_insert(random, trades) for _ in range(100)],
+        lines=csv_file("swaps.csv", map(csv_line, trades[:100])),
+        requests=[_request(random, number) for number in range(100)],
+        labels=[{"trader": name, "is_bot": random.random() < 0.5} for name in TRADERS],
+    )
+
+
 def _second(random: Random) -> int:
     return random.choice(DAYS) * DAY + random.choice(SECONDS)
 

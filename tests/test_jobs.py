@@ -1,10 +1,11 @@
-"""Every job against its plain-SQL statement, and on empty input."""
+"""Every job against its plain-SQL statement, and on empty and extreme input."""
 
 import re
 
 import pytest
 
 from swaptally.jobs import all_jobs, has_sql
+from tests.awkward import write_extreme_dataset
 from tests.builders import write_dataset
 from tests.comparison import assert_matches_sql, plan_of
 
@@ -23,6 +24,11 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory):
+    return write_extreme_dataset(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.mark.parametrize("name", [name for name in all_jobs() if has_sql(name)])
 def test_job_matches_its_sql(spark, data_dir, name):
     result = all_jobs()[name](spark, data_dir)
@@ -35,5 +41,10 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
     assert len(all_jobs()[name](spark, empty_dir).collect()) == FIXED_SIZE_REPORTS.get(name, 0)
 
 
+@pytest.mark.parametrize("name", list(all_jobs()))
+def test_extreme_values_stop_no_job(spark, extreme_dir, name):
+    assert all_jobs()[name](spark, extreme_dir).toArrow().num_columns > 0
+
+
 def test_every_job_says_what_it_is_for():
     assert all(job.__doc__ for job in all_jobs().values())

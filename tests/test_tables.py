@@ -16,6 +16,11 @@ from swaptally.sources.trade_store import HISTORY, TradeStore
 from tests.builders import buy, frame, only, staged_of, values
 
 
+@pytest.fixture
+def few_parts(monkeypatch):
+    monkeypatch.setattr("swaptally.sources.tables.MAX_PARTS", 3)
+
+
 def ids(table):
     return sorted(row.id for row in table.read().collect())
 
@@ -71,8 +76,19 @@ def test_a_missing_table_cannot_be_read(spark, output_dir):
         Table(spark, output_dir).read()
 
 
+@pytest.mark.usefixtures("few_parts")
+def test_folding_keeps_every_row_and_batch(spark, output_dir):
+    table = Table(spark, output_dir, partition_by=["parity"])
+    for number in (0, 1, 2, 3, 4, 0):
+        table.append(spark.range(2).selectExpr("id", "id % 2 AS parity"), Batch("feed", number))
+        table.fold_recent()
+    assert len(table.parts()) <= 3
+    assert ids(table) == [0] * 5 + [1] * 5
+
+
+@pytest.mark.usefixtures("few_parts")
 def test_small_batches_are_folded_without_rewriting_a_large_history(spark, sample_dir, output_dir):
-    state = StateTable(spark, output_dir, TRADER_STATE, max_parts=3)
+    state = StateTable(spark, output_dir, TRADER_STATE)
     state.rebuild(Dataset(spark, sample_dir).staged)
     (history,) = state.table.parts()
     one_trade = TRADER_STATE.contributions(staged_of(spark, buy(1, 1)))
@@ -86,8 +102,9 @@ def test_small_batches_are_folded_without_rewriting_a_large_history(spark, sampl
     assert only(state.read().where("trader = 'alice'")).trade_count == 5
 
 
+@pytest.mark.usefixtures("few_parts")
 def test_concurrent_batches_are_folded_once(spark, output_dir):
-    state = StateTable(spark, output_dir, TRADER_STATE, max_parts=2)
+    state = StateTable(spark, output_dir, TRADER_STATE)
     one_trade = TRADER_STATE.contributions(staged_of(spark, buy(1, 1)))
     map_concurrently(spark, lambda number: state.add(one_trade, Batch("feed", number)), range(12))
     assert only(state.read()).trade_count == 12
