@@ -6,14 +6,14 @@ window is set by the calendar and not by how much the key trades.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import net_quantity, or_zero, ratio, subtract
+from swaptally.functions.decimals import net_quantity, or_zero, ratio, running_sum_of_sums, subtract
 from swaptally.functions.trades import (
     DIRECTED,
     NAMED_TOKEN,
@@ -61,37 +61,34 @@ def token_trailing_volume(staged: DataFrame) -> DataFrame:
     Spark recomputes a sliding frame for each row but extends a growing one, so each span is the
     difference of two growing frames.
     """
-    seconds = (
-        keep(staged, DIRECTED, TIMED, VALUED)
-        .groupBy("token_mint", clock.to_seconds("block_timestamp").alias("second"))
-        .agg(
-            *named(
-                volume=F.try_sum("volume_usd"), tokens=F.sum("token_amount"), trades=F.count("*")
-            )
-        )
+    measures = named(
+        volume=F.try_sum("volume_usd"), tokens=F.sum("token_amount"), trades=F.count("*")
     )
+    second = clock.to_seconds("block_timestamp").alias("second")
+    seconds = keep(staged, DIRECTED, TIMED, VALUED).groupBy("token_mint", second).agg(*measures)
     two_days = Window.partitionBy("token_mint", "day").orderBy("second")
 
-    def total(column: str, until_ago: int) -> Column:
-        frame = two_days.rangeBetween(Window.unboundedPreceding, -until_ago)
-        return F.try_sum(column).over(frame)
+    def until(ago: int) -> WindowSpec:
+        return two_days.rangeBetween(Window.unboundedPreceding, -ago)
+
+    def volume(span: int) -> Column:
+        return subtract(*(running_sum_of_sums("volume", until(ago)) for ago in (0, span)))
 
-    totals = with_previous_day(seconds).select(
+    def now_and_a_day_ago(column: str) -> list[Column]:
+        return [or_zero(F.sum(column).over(until(ago))) for ago in (0, clock.DAY)]
+
+    spans = with_previous_day(seconds).select(
         "token_mint",
-        "second",
+        *named(
+            block_timestamp=clock.from_seconds("second"),
+            **{name: volume(span) for name, span in TRAILING_SPANS.items()},
+            trades_24h=F.try_subtract(*now_and_a_day_ago("trades")),
+            tokens_24h=net_quantity(*now_and_a_day_ago("tokens")),
+        ),
         "is_lookback",
-        *(total(name, 0).alias(name) for name in ("volume", "tokens", "trades")),
-        *(or_zero(total("volume", span)).alias(name) for name, span in TRAILING_SPANS.items()),
-        *(or_zero(total(name, clock.DAY)).alias(f"old_{name}") for name in ("tokens", "trades")),
-    )
-    spans = totals.where("NOT is_lookback").select(
-        "token_mint",
-        clock.from_seconds("second").alias("block_timestamp"),
-        *(subtract("volume", name).alias(name) for name in TRAILING_SPANS),
-        F.expr("trades - old_trades AS trades_24h"),
-        net_quantity("tokens", "old_tokens").alias("tokens_24h"),
     )
-    return spans.withColumn("vwap_24h", ratio("volume_24h", "tokens_24h")).drop("tokens_24h")
+    priced = spans.withColumn("vwap_24h", ratio("volume_24h", "tokens_24h"))
+    return priced.where("NOT is_lookback").drop("tokens_24h", "is_lookback")
 
 
 def dex_volume_rollup(staged: DataFrame, anchors: Anchors) -> DataFrame:
@@ -117,14 +114,11 @@ def dex_volume_rollup(staged: DataFrame, anchors: Anchors) -> DataFrame:
             )
         )
     )
-    siblings = Window.partitionBy(
-        "level", F.expr("if(level != 'day', trade_date, NULL)"), F.expr(
-            "if(level = 'anchor', dex, NULL)"
-        )
-    )
-    share = F.when(
-        F.col("level") != "all", ratio("volume_usd", F.try_sum("volume_usd").over(siblings))
-    )
+    parent_day = F.expr("if(level = 'day', NULL, trade_date)")
+    parent_dex = F.expr("if(level = 'anchor', dex, NULL)")
+    siblings = Window.partitionBy("level", parent_day, parent_dex)
+    parent_volume = running_sum_of_sums("volume_usd", siblings)
+    share = F.when(F.col("level") != "all", ratio("volume_usd", parent_volume))
     return groups.select("level", *groups.drop("level").columns, share.alias("volume_share"))
 
 
@@ -134,9 +128,8 @@ def trending_tokens(staged: DataFrame, limit: int = TRENDING_TOKENS) -> DataFram
     previous = _in_period_before("volume_usd", "hour_start", hour_before)
     growing = (
         keep(staged, DIRECTED, TIMED, NAMED_TOKEN, VALUED)
-        .groupBy(
-            "token_mint", clock.period_start("block_timestamp", clock.HOUR).alias("hour_start")
-        )
+        .withColumn("hour_start", clock.period_start("block_timestamp", clock.HOUR))
+        .groupBy("token_mint", "hour_start")
         .agg(*named(volume_usd=F.try_sum("volume_usd"), traders=F.count_distinct("trader")))
         .withColumn("previous_volume_usd", previous.otherwise(0))
         .withColumn("growth_usd", subtract("volume_usd", "previous_volume_usd"))

@@ -15,6 +15,7 @@ from swaptally.functions.decimals import (
     net_quantity,
     or_zero,
     ratio,
+    running_sum_of_sums,
     sum_of_sums,
 )
 from swaptally.functions.trades import (
@@ -29,6 +30,7 @@ from swaptally.functions.trades import (
 from swaptally.models import marts
 from swaptally.operators.joins import lookup_join
 from swaptally.operators.ordered import as_of_join, so_far, top_per_key
+from swaptally.plans.build import current_models
 from swaptally.sources.scratch import materialize
 
 LEADERBOARD_SIZE = 100
@@ -85,7 +87,7 @@ def daily_portfolio_values(staged: DataFrame) -> DataFrame:
     cash = (
         position_days.groupBy("trader", "day")
         .agg(sum_of_sums("net_usd").alias("net_usd"))
-        .withColumn("cash_flow_usd", F.try_sum("net_usd").over(so_far(["trader"], ["day"])))
+        .withColumn("cash_flow_usd", running_sum_of_sums("net_usd", so_far(["trader"], ["day"])))
     )
     return cash.join(holdings, ["trader", "day"], "left").select(
         "trader",
@@ -149,9 +151,11 @@ def token_top_holders(trader_state: DataFrame, limit: int = TOP_HOLDERS) -> Data
     )
 
 
-def unrealized_pnl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrealized_pnl_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Value every open position and add it to the realized result."""
-    models = Dataset(spark, data_dir).models
+    models = current_models(Dataset(spark, data_dir), output_dir)
     return unrealized_pnl(models.trader_state, models.token_state)
 
 
@@ -160,14 +164,18 @@ def daily_portfolio_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_portfolio_values(Dataset(spark, data_dir).staged)
 
 
-def trader_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_leaderboard_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 100 traders with the highest realized USD profit."""
-    return trader_leaderboard(Dataset(spark, data_dir).models.trader_pnl)
+    return trader_leaderboard(current_models(Dataset(spark, data_dir), output_dir).trader_pnl)
 
 
-def token_top_holders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_top_holders_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each token's ten largest holders, and how concentrated the holdings are."""
-    return token_top_holders(Dataset(spark, data_dir).models.trader_state)
+    return token_top_holders(current_models(Dataset(spark, data_dir), output_dir).trader_state)
 
 
 def _holdings_on_active_days(position_days: DataFrame) -> DataFrame:

@@ -1,16 +1,14 @@
-"""Patterns that harm other traders: drained pools, sandwiches, wash trades and launch sniping."""
+"""Patterns that harm other traders: drained pools, wash trades and launch sniping."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import QUANTITY, or_zero, ratio, subtract, sum_of_sums, sum_where
+from swaptally.functions.decimals import QUANTITY, ratio, sum_of_sums, sum_where
 from swaptally.functions.trades import (
     DIRECTED,
     FUNDED,
@@ -24,11 +22,9 @@ from swaptally.functions.trades import (
     is_sell,
     keep,
     net_proceeds_usd,
-    sold_usd,
 )
-from swaptally.operators.intervals import count_nested
 from swaptally.operators.joins import lookup_join
-from swaptally.operators.ordered import before, so_far, with_previous_day
+from swaptally.operators.ordered import with_previous_day
 from swaptally.sources.scratch import materialize
 
 # A pool has dropped at a fifth of its peak, and has recovered at half of it.
@@ -37,8 +33,6 @@ RECOVERY_DIVISOR = 2
 WASH_TOLERANCE_PERCENT = 1
 EARLY_SECONDS = 60
 
-_BLOCK = ("market", "slot")
-
 
 def liquidity_drops(staged: DataFrame) -> DataFrame:
     """Pools that fell to a fifth of their peak of the day before, and the buys that followed."""
@@ -77,37 +71,13 @@ def liquidity_drops(staged: DataFrame) -> DataFrame:
         .agg(
             *named(
                 buys_after=sum_where(later, "buys"),
-                bought_after_usd=sum_where(later, "bought_usd"),
+                bought_after_usd=sum_of_sums(F.when(later, F.col("bought_usd")).otherwise(0)),
                 recovered=F.bool_or(later & refilled),
             )
         )
     )
 
 
-def sandwich_trades(staged: DataFrame) -> DataFrame:
-    """Traders whose first buy and last sell in a block enclose other traders' buys.
-
-    Attackers are never paired with victims. The buys between two transactions are a difference of
-    running totals, and `count_nested` takes out victims who bought more than once.
-    """
-    orders = materialize(_orders_in_contested_blocks(staged), "block-orders")
-    brackets = materialize(_brackets(orders), "brackets")
-    own_buys = Window.partitionBy(*_BLOCK, "trader").orderBy("transaction_index")
-    repeat_buys = orders.where("buys > 0").select(
-        *_BLOCK, *named(start=F.lag("transaction_index").over(own_buys), end="transaction_index")
-    )
-    repeats = count_nested(brackets, repeat_buys.where("start IS NOT NULL"), _BLOCK)
-    return lookup_join(brackets, repeats, [*_BLOCK, "start", "end"]).selectExpr(
-        *_BLOCK,
-        "trader",
-        "start AS front_index",
-        "end AS back_index",
-        "buys_inside - nested - least(own_buys_inside, 1) AS victims",
-        "victim_volume_usd",
-        "profit_usd",
-    )
-
-
 def wash_trading(staged: DataFrame) -> DataFrame:
     """Per market and day, the volume of traders who buy and sell alike amounts within a minute."""
     minutes = (
@@ -130,7 +100,7 @@ def wash_trading(staged: DataFrame) -> DataFrame:
         *named(
             volume_usd=sum_of_sums("volume_usd"),
             wash_trades=sum_where(washed, "trades"),
-            wash_volume_usd=sum_where(washed, "volume_usd"),
+            wash_volume_usd=sum_of_sums(F.when(washed, F.col("volume_usd")).otherwise(0)),
             wash_traders=F.count_distinct(F.when(washed, F.col("trader"))),
         )
     )
@@ -177,11 +147,6 @@ def liquidity_drops_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity_drops(Dataset(spark, data_dir).staged)
 
 
-def sandwich_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find traders who buy just before and sell just after other people's buys."""
-    return sandwich_trades(Dataset(spark, data_dir).staged)
-
-
 def wash_trading_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much of each market's daily volume is washed."""
     return wash_trading(Dataset(spark, data_dir).staged)
@@ -208,95 +173,3 @@ def _with_trailing_peak(seconds: DataFrame) -> DataFrame:
     )
     placed = with_previous_day(seconds).withColumn("time_of_day", F.col("second") % clock.DAY)
     return placed.withColumn("peak", peak).where(~lookback)
-
-
-def _orders_in_contested_blocks(staged: DataFrame) -> DataFrame:
-    """One row per trader and transaction, in the blocks where a sell follows two buys or more."""
-    trades = keep(staged, DIRECTED, NAMED_MARKET, NAMED_TRADER)
-    contested = (
-        trades.groupBy(*_BLOCK)
-        .agg(
-            *named(
-                buys=F.count_if(is_buy()),
-                start=F.min(_index_if(is_buy())),
-                end=F.max(_index_if(is_sell())),
-            )
-        )
-        .where("buys > 1 AND start < end")
-        .select(*_BLOCK)
-    )
-    order = [*_BLOCK, "trader", "transaction_index"]
-    swaps = (
-        lookup_join(trades, contested, _BLOCK, "left_semi")
-        .groupBy(*order, "instruction_index", "trade_direction")
-        .agg(F.max("volume_usd").alias("volume_usd"))
-    )
-    return swaps.groupBy(order).agg(
-        *named(
-            buys=F.bool_or(is_buy()).cast("int"),
-            sells=F.bool_or(is_sell()).cast("int"),
-            bought_usd=bought_usd(),
-            sold_usd=sold_usd(),
-        )
-    )
-
-
-def _brackets(orders: DataFrame) -> DataFrame:
-    """Per block and trader: the first buy, the last sell, and the buys of others between them."""
-    own = [*_BLOCK, "trader"]
-    whole = Window.partitionBy(own)
-    ends = (
-        _with_running_buys(orders, own, "own")
-        .withColumn("start", F.min(_index_if(F.col("buys") > 0)).over(whole))
-        .withColumn("end", F.max(_index_if(F.col("sells") > 0)).over(whole))
-        .where("start < end AND transaction_index IN (start, end)")
-    )
-    transactions = orders.groupBy(*_BLOCK, "transaction_index").agg(
-        *named(buys=F.sum("buys"), bought_usd=F.try_sum("bought_usd"))
-    )
-    everyone = _with_running_buys(transactions, _BLOCK, "all").drop("buys", "bought_usd")
-
-    def at(end: str, column: str) -> Column:
-        return F.expr(f"max(if(transaction_index = {end}, {column}, NULL))")
-
-    def usd_inside(whose: str) -> Column:
-        return subtract(at("end", f"{whose}_usd_before"), at("start", f"{whose}_usd_through"))
-
-    def buys_inside(whose: str) -> Column:
-        return at("end", f"{whose}_buys_before") - at("start", f"{whose}_buys_through")
-
-    brackets = (
-        lookup_join(ends, everyone, [*_BLOCK, "transaction_index"])
-        .groupBy(*own, "start", "end")
-        .agg(
-            *named(
-                buys_inside=buys_inside("all"),
-                own_buys_inside=buys_inside("own"),
-                usd_inside=usd_inside("all"),
-                own_usd_inside=usd_inside("own"),
-                profit_usd=subtract(at("end", "sold_usd"), at("start", "bought_usd")),
-            )
-        )
-    )
-    return brackets.where("buys_inside > own_buys_inside").withColumn(
-        "victim_volume_usd", subtract("usd_inside", "own_usd_inside")
-    )
-
-
-def _with_running_buys(rows: DataFrame, keys: Sequence[str], whose: str) -> DataFrame:
-    """Add the buys before, and through, each transaction. A block holds a few thousand of those."""
-    frames = {
-        "before": before(keys, ["transaction_index"]),
-        "through": so_far(keys, ["transaction_index"]),
-    }
-    return rows.withColumns(
-        {
-            f"{whose}_{measure}_{extent}": or_zero(F.try_sum(column).over(frame))
-            for measure, column in (("buys", "buys"), ("usd", "bought_usd"))
-            for extent, frame in frames.items()
-        }
-    )
-
-
-def _index_if(condition: Column) -> Column:
-    return F.when(condition, F.col("transaction_index"))

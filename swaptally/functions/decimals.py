@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import ColumnOrName, as_column
@@ -103,6 +103,13 @@ def sum_of_sums(partial_sum: ColumnOrName) -> Column:
     return F.when(F.count(partial_sum) == F.count("*"), F.try_sum(partial_sum))
 
 
+def running_sum_of_sums(partial_sum: ColumnOrName, frame: WindowSpec) -> Column:
+    """`sum_of_sums` over a window frame; 0 if the frame is empty."""
+    rows = F.count("*").over(frame)
+    none_overflowed = F.count(partial_sum).over(frame) == rows
+    return F.when(rows == 0, 0).when(none_overflowed, F.try_sum(partial_sum).over(frame))
+
+
 def _fits(value: Column, whole_digits: int) -> Column:
     limit = Decimal(10**whole_digits)
     return (value < limit) & (value > -limit)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swaptally.functions.columns import ColumnOrName, named
+from swaptally.functions.columns import named
 from swaptally.operators.joins import lookup_join, union_all
 from swaptally.sources.scratch import Snapshot, materialize
 
@@ -71,8 +71,8 @@ def page_rank(
 ) -> DataFrame:
     """`node` and `score` of a weighted PageRank, iterated until no score moves by `tolerance`.
 
-    `nodes` has a non-null `node`; `edges` has `source`, `target` and `weight`. A node without edges
-    spreads its score evenly. Scores sum to 1, and the tolerance is relative to each.
+    `nodes` has a non-null `node`; `edges` has `source`, `target` and a positive `weight`. A node
+    without edges spreads its score evenly. Scores sum to 1, and the tolerance is relative to each.
     """
     # Dozens of joins follow, and they are much cheaper on numbers than on addresses.
     ids = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "node-ids")
@@ -82,25 +82,25 @@ def page_rank(
     scores = moves.rows.where(f"source = {_POOL}").selectExpr(
         "target AS source", "share AS score", f"share - int(target = {_POOL}) AS change"
     )
-    previous = None
+    current = _advance(scores, moves.rows)
     while True:
-        for _ in range(_STEPS_PER_SNAPSHOT):
-            scores = (
-                lookup_join(moves.rows, scores, ["source"])
-                .groupBy(F.expr("target AS source"))
-                .agg(F.expr("sum(share * score) AS score"), F.expr("sum(share * change) AS change"))
-            )
-        current = Snapshot(scores, "scores")
-        if previous:
-            previous.discard()
-        previous, scores = current, current.rows
-        ranked = scores.where(f"source != {_POOL}").withColumnRenamed("source", "id")
+        ranked = current.rows.where(f"source != {_POOL}").withColumnRenamed("source", "id")
         total, movement = ranked.selectExpr("sum(score)", "max(abs(change) / score)").first()
         if not total or movement < tolerance:
-            moves.discard()
-            return ids.join(ranked, "id").select(
-                "node", (F.col("score") / F.lit(total)).alias("score")
-            )
+            break
+        previous, current = current, _advance(current.rows, moves.rows)
+        previous.discard()
+    moves.discard()
+    return ids.join(ranked, "id").select("node", (F.col("score") / F.lit(total)).alias("score"))
+
+
+def _advance(scores: DataFrame, moves: DataFrame) -> Snapshot:
+    """Take several steps in one plan, within which Spark shuffles the moves only once."""
+    receiver = F.expr("target AS source")
+    received = [F.expr(f"sum(share * {name}) AS {name}") for name in ("score", "change")]
+    for _ in range(_STEPS_PER_SNAPSHOT):
+        scores = lookup_join(moves, scores, ["source"]).groupBy(receiver).agg(*received)
+    return Snapshot(scores, "scores")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -136,18 +136,12 @@ def _transitions(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     senders = ids.selectExpr("node AS source", "id").join(outflows, "source", "left")
     receivers = ids.selectExpr("node AS target", "id AS target_id")
     located = lookup_join(lookup_join(edges, senders, ["source"]), receivers, ["target"])
-    pool, leak = F.lit(_POOL), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
-
-    def moves(
-        rows: DataFrame, source: ColumnOrName, target: ColumnOrName, share: Column
-    ) -> DataFrame:
-        return rows.select(named(source=source, target=target, share=share))
-
-    return union_all(
-        [
-            moves(located, "id", "target_id", F.expr("weight / outflow") * damping),
-            moves(senders, "id", pool, leak),
-            moves(ids, pool, "id", F.lit((1 - _POOL_KEEPS) / max(ids.count(), 1))),
-            moves(ids.sparkSession.range(1, numPartitions=1), pool, pool, F.lit(_POOL_KEEPS)),
-        ]
-    )
+    leak = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
+    pool, even_share = F.lit(_POOL), F.lit((1 - _POOL_KEEPS) / max(ids.count(), 1))
+    moves = [
+        located.select("id", "target_id", F.expr("weight / outflow") * damping),
+        senders.select("id", pool, leak),
+        ids.select(pool, "id", even_share),
+        ids.sparkSession.range(1, numPartitions=1).select(pool, pool, F.lit(_POOL_KEEPS)),
+    ]
+    return union_all(rows.toDF("source", "target", "share") for rows in moves)

@@ -22,10 +22,8 @@ def lookup_join(
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike")
     key_hash = F.hash(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(
-        lookup.select("*", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    left, right = rows.select("*", key_hash), lookup.select("*", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -46,13 +46,10 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return whole
     is_hot = key_hash.isin(hot_keys)
     # A retried task could draw other ids or other boundaries, so each is fixed by a write.
-    hot = Snapshot(
-        rows.where(is_hot).withColumn("_id", F.monotonically_increasing_id()), "hot-rows"
-    )
-    ranged = hot.rows.repartitionByRange(key_hash, *order, "_id")
-    sliced = materialize(
-        ranged.select(*rows.columns, F.spark_partition_id().alias(SLICE)), "slices"
-    )
+    identified = rows.where(is_hot).withColumn("_id", F.monotonically_increasing_id())
+    hot = Snapshot(identified, "hot-rows")
+    ranged = hot.rows.repartitionByRange(key_hash, *order, "_id").drop("_id")
+    sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
     hot.discard()
     return whole.where(~is_hot).unionByName(sliced)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,20 @@ def build_from_history(data: Dataset, output_dir: str | None, *states: State) ->
     return build_models(data.staged, data.anchors, output_dir, states)
 
 
+def start_states(
+    data: Dataset, output_dir: str | None, backfill: Mapping[State, bool]
+) -> list[StateTable]:
+    """Open stored states. One that is missing starts from the history or, if so chosen, empty."""
+    folder, history = output_folder(data.spark, output_dir), data.staged
+
+    def start(state: State) -> StateTable:
+        table = StateTable(data.spark, folder, state)
+        table.initialize(history, backfill[state])
+        return table
+
+    return map_concurrently(data.spark, start, backfill)
+
+
 def open_models(staged: DataFrame, anchors: Anchors, output_dir: str) -> Models:
     """The models as earlier jobs left them in `output_dir`; what is missing is computed on read."""
     spark = staged.sparkSession
@@ -52,6 +66,18 @@ def open_models(staged: DataFrame, anchors: Anchors, output_dir: str) -> Models:
     return Models(staged, anchors, stored)
 
 
+def current_models(data: Dataset, output_dir: str | None, *required: State) -> Models:
+    """`open_models`, after storing those of the `required` states that are missing.
+
+    Unlike a build it keeps what refreshes and streams have added since.
+    """
+    if not output_dir and not required:
+        return data.models
+    folder = output_folder(data.spark, output_dir)
+    start_states(data, folder, dict.fromkeys(required, True))
+    return open_models(data.staged, data.anchors, folder)
+
+
 def preview(model: DataFrame, rows: int = 1) -> list[str]:
     """A few arbitrary rows of a model as JSON, for a look at a finished build."""
     return [row[0] for row in model.limit(rows).select(json_object("*")).collect()]
@@ -92,8 +118,9 @@ def trader_pnl_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def pair_prices_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the most liquid market of every token pair, ordered by pair."""
-    pairs = Dataset(spark, data_dir).models.pair_prices.orderBy("mint_a", "mint_b")
-    return publish(pairs, f"{output_folder(spark, output_dir)}/pair_prices")
+    pairs = current_models(Dataset(spark, data_dir), output_dir).pair_prices
+    path = f"{output_folder(spark, output_dir)}/pair_prices"
+    return publish(pairs.orderBy("mint_a", "mint_b"), path)
 
 
 def trader_stats_job(

@@ -5,7 +5,6 @@ Run again on the same output folder, a job keeps the stored states and takes onl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from swaptally.models.states import (
     merged_volume,
     trader_state_version,
 )
-from swaptally.operators.mergeable import State
+from swaptally.plans.build import start_states
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
@@ -37,18 +36,6 @@ POSITION_TOTALS_V2 = trader_state_version(
 )
 
 
-def start_states(
-    data: Dataset, output_dir: str | None, backfill: Mapping[State, bool]
-) -> list[StateTable]:
-    """Open stored states. One that is missing starts from the history or, if so chosen, empty."""
-    folder, history = output_folder(data.spark, output_dir), data.staged
-    tables = [StateTable(data.spark, folder, state) for state in backfill]
-    map_concurrently(
-        data.spark, lambda table: table.initialize(history, backfill[table.state]), tables
-    )
-    return tables
-
-
 def merge_inserts(data: Dataset, *tables: StateTable) -> None:
     """Merge into each table the insert batches that it has not taken yet.
 

@@ -14,10 +14,10 @@ from swaptally.functions.columns import named
 from swaptally.models.catalog import MODELS
 from swaptally.models.states import STATES
 from swaptally.operators.joins import union_all
-from swaptally.plans.build import build_models
+from swaptally.plans.build import start_states
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
-from swaptally.sources.tables import Table, publish
+from swaptally.sources.tables import Table
 
 RETENTION_BY_LAYER = {"staging": timedelta(days=7), "intermediate": timedelta(days=30)}
 
@@ -65,7 +65,10 @@ def retention_sweep_job(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Store the staged trades and the states, then keep 7 and 30 days of them respectively."""
+    """Keep 7 days of the staged trades and 30 of the states, storing them first if need be."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    build_models(publish(data.staged, f"{folder}/staged_trades"), data.anchors, folder)
+    staged = Table(spark, f"{folder}/staged_trades")
+    if not staged.exists():
+        staged.replace(data.staged)
+    start_states(data, folder, dict.fromkeys(STATES, True))
     return sweep(spark, folder, as_of)

@@ -1,4 +1,7 @@
-"""Serving: answer the request log from stored states, and export the price marts."""
+"""Serving: answer the request log from stored states, and export the price marts.
+
+A state that the output folder already holds is served as it stands; a missing one is built first.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from swaptally.models import request_log
 from swaptally.models.marts import QUOTE_COLUMNS
 from swaptally.models.states import MARKET_STATE, STATES, TOKEN_STATE, TRADER_STATE
 from swaptally.operators.joins import union_all
-from swaptally.plans.build import build_from_history
+from swaptally.plans.build import current_models
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.tables import publish
 
@@ -24,7 +27,7 @@ def market_price_lookup_job(
 ) -> DataFrame:
     """Answer all market price requests."""
     data = Dataset(spark, data_dir)
-    models = build_from_history(data, output_dir, MARKET_STATE)
+    models = current_models(data, output_dir, MARKET_STATE)
     return request_log.answers(data.requests, models, "market_price")
 
 
@@ -33,7 +36,7 @@ def token_price_lookup_job(
 ) -> DataFrame:
     """Answer all token price requests."""
     data = Dataset(spark, data_dir)
-    models = build_from_history(data, output_dir, TOKEN_STATE)
+    models = current_models(data, output_dir, TOKEN_STATE)
     return request_log.answers(data.requests, models, "token_price")
 
 
@@ -45,14 +48,16 @@ def pair_price_lookup_job(
     requests = data.requests.where("endpoint = 'pair_price'")
     unanchored = request_log.rejected_requests(requests, data.anchors)
     publish(unanchored, f"{folder}/unanchored_pair_requests")
-    models = build_from_history(data, folder, MARKET_STATE)
+    models = current_models(data, folder, MARKET_STATE)
     return request_log.answers(requests, models, "pair_price")
 
 
-def trader_stats_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_stats_lookup_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer all trader statistics requests; an unknown trader gets zeros."""
     data = Dataset(spark, data_dir)
-    return request_log.answers(data.requests, data.models, "trader_stats")
+    return request_log.answers(data.requests, current_models(data, output_dir), "trader_stats")
 
 
 def trader_pnl_lookup_job(
@@ -60,7 +65,7 @@ def trader_pnl_lookup_job(
 ) -> DataFrame:
     """Answer all requests for a trader's realized profit and loss in one token."""
     data = Dataset(spark, data_dir)
-    models = build_from_history(data, output_dir, TRADER_STATE, TOKEN_STATE)
+    models = current_models(data, output_dir, TRADER_STATE, TOKEN_STATE)
     return request_log.answers(data.requests, models, "trader_pnl")
 
 
@@ -69,7 +74,7 @@ def api_json_responses_job(
 ) -> DataFrame:
     """Serve the mixed request log and store the responses as JSON lines."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    responses = request_log.responses(data.requests, build_from_history(data, folder, *STATES))
+    responses = request_log.responses(data.requests, current_models(data, folder, *STATES))
     return publish(responses, f"{folder}/responses", "json")
 
 
@@ -77,7 +82,8 @@ def price_marts_json_export_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish both price marts as JSON lines, and return the prices that the files hold."""
-    models, folder = Dataset(spark, data_dir).models, output_folder(spark, output_dir)
+    models = current_models(Dataset(spark, data_dir), output_dir)
+    folder = output_folder(spark, output_dir)
 
     def export(mart: str) -> DataFrame:
         exported = publish(models[mart], f"{folder}/{mart}_json", "json")

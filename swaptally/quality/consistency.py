@@ -16,6 +16,7 @@ from swaptally.functions.trades import NAMED_TOKEN, is_buy, is_sell, keep
 from swaptally.models.catalog import MODELS, Models
 from swaptally.operators.checks import orphans
 from swaptally.operators.joins import union_all
+from swaptally.plans.build import current_models
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.tables import publish
 
@@ -121,29 +122,32 @@ def amount_precision_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_precision_audit(Dataset(spark, data_dir).staged)
 
 
-def orphan_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that the inserts brought and the price marts of the history lack."""
+def orphan_keys_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the keys that the inserts brought and the price marts do not have yet."""
     data = Dataset(spark, data_dir)
-    return orphan_keys(Models(data.staged_with_inserts, data.anchors), data.models)
+    children = Models(data.staged_with_inserts, data.anchors)
+    return orphan_keys(children, current_models(data, output_dir))
 
 
 def pnl_reconciliation_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the history's profit and loss, and report where the trade store has moved on."""
+    """Publish the profit and loss mart, and report where the trade store has moved on."""
     data = Dataset(spark, data_dir)
-    published = publish(data.models.trader_pnl, f"{output_folder(spark, output_dir)}/trader_pnl")
+    mart = current_models(data, output_dir).trader_pnl
+    published = publish(mart, f"{output_folder(spark, output_dir)}/trader_pnl")
     return pnl_reconciliation(published, data.staged_with_inserts)
 
 
 def freshness_check_job(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     check_times: Sequence[datetime] = DEFAULT_CHECK_TIMES,
     max_age: timedelta = DEFAULT_MAX_AGE,
 ) -> DataFrame:
     """Flag models whose newest data is too old at the given times, and count their stale rows."""
-    models = Dataset(spark, data_dir).models
+    models = current_models(Dataset(spark, data_dir), output_dir)
     return union_all(
         freshness(models[name], MODELS[name].time_column, check_times, max_age).select(
             F.lit(name).alias("model"), "*"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ MAX_FILES_PER_BATCH = 10_000
 # A longer archived file is restored in pieces, so that no task has to write all of it.
 LINES_PER_FILE = 250_000
 
+_OUTBOX = "outbox"
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
@@ -37,7 +40,11 @@ def replay(table: DataFrame, path: str, work_dir: str) -> Iterator[DataFrame]:
     spark = table.sparkSession
     files = table.inputFiles()
     # Values of partition columns stand in folder names only, so such a table cannot be watched.
-    if len(files) >= REPLAY_BATCHES and len({file.rpartition("/")[0] for file in files}) == 1:
+    unpartitioned = all(
+        PurePosixPath(file).parent.name == PurePosixPath(path).name for file in files
+    )
+    already_dealt = Folder(spark, work_dir).holds(_OUTBOX)
+    if len(files) >= REPLAY_BATCHES and unpartitioned and not already_dealt:
         files_per_batch = min(math.ceil(len(files) / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
         yield watch_folder(spark, path, table.schema, files_per_batch)
         return
@@ -51,10 +58,8 @@ def replay_csv_files(lines: DataFrame, work_dir: str) -> Iterator[DataFrame]:
     spark = lines.sparkSession
     position = F.col("line_no") - 1
     placed = lines.withColumn("piece", F.floor(position / LINES_PER_FILE))
-    headers = placed.where("piece != 0").select(
-        "file_name", "piece", F.lit(1).alias("line_no"), F.lit(csv_files.HEADER_LINE).alias(
-            "line_text"
-        )
+    headers = placed.where("piece != 0").withColumns(
+        {"line_no": F.lit(1), "line_text": F.lit(csv_files.HEADER_LINE)}
     )
     files = (
         placed.unionByName(headers.distinct())
@@ -78,12 +83,12 @@ def _deliver(spark: SparkSession, write: Callable[[str], None], work_dir: str) -
     The deliveries are written once per `work_dir`, so an interrupted replay goes on where it was.
     """
     work = Folder(spark, work_dir)
-    outbox, inbox = Folder(spark, work.child("outbox")), Folder(spark, work.child("inbox"))
+    outbox, inbox = Folder(spark, work.child(_OUTBOX)), Folder(spark, work.child("inbox"))
     inbox.create()
-    if not work.holds("outbox"):
+    if not work.holds(_OUTBOX):
         draft = ScratchFolder(spark, work_dir, "draft")
         write(draft.path)
-        work.move(draft.name, work, "outbox")
+        work.move(draft.name, work, _OUTBOX)
     deliveries = outbox.names()
     for delivery in deliveries:
         outbox.move(delivery, inbox, delivery)

@@ -8,7 +8,7 @@ from swaptally.dataset import Dataset
 from swaptally.models import marts
 from swaptally.models.staging import stage_trades
 from swaptally.models.states import MARKET_STATE, TOKEN_STATE, TRADER_STATE
-from swaptally.plans.refresh import start_states
+from swaptally.plans.build import start_states
 from swaptally.sources.trade_store import apply_defaults
 from swaptally.streaming.feeds import replay
 from swaptally.streaming.runner import await_all, maintain_state, replay_folder, replay_into_state

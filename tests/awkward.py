@@ -11,7 +11,18 @@ from random import Random
 
 from swaptally.sources import schemas
 from swaptally.sources.schemas import TRADE_COLUMNS
-from tests.builders import SOL, USDC, USDT, at, csv_file, csv_line, inserted, swap, write_dataset
+from tests.builders import (
+    SOL,
+    USDC,
+    USDT,
+    at,
+    buy,
+    csv_file,
+    csv_line,
+    inserted,
+    swap,
+    write_dataset,
+)
 
 DAY = 86400
 LARGEST = Decimal("99999999999.999999999")
@@ -38,6 +49,8 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     chain = ["tok", "far1", "far2", "far3", "far4"]
     trades += [swap(near, 3, far, 2) for near, far in zip(chain, chain[1:])]
     trades += [swap("island1", 1, "island2", 1, trader="loner", signature="")]
+    # Buys at, inside and outside the limits of a plausible premium over the pool's price.
+    trades += [buy(4 * size, size * cost) for size in (1, 7, 250, 251) for cost in (1, 2, 3, 4)] * 4
     random.shuffle(trades)
     lines = [_line(random) for _ in range(200)]
     return write_dataset(

@@ -36,12 +36,14 @@ def sql_records(data_dir: str, query: str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the named SQL."""
+def assert_matches_sql(
+    dtypes: list[tuple[str, str]], rows: Iterable, name: str, data_dir: str
+) -> None:
+    """A result has the columns, types and rows of the named SQL."""
     expected = connect(data_dir).sql(sql_of(name))
     types = [str(data_type).lower() for data_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, (_SPARK_TYPES.get(t, t) for t in types)))
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert dtypes == list(zip(expected.columns, (_SPARK_TYPES.get(t, t) for t in types)))
+    assert_same_rows(rows, expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

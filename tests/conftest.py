@@ -1,14 +1,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from swaptally.operators import ordered
 from swaptally.session import build_session
 from tests.awkward import write_awkward_dataset
 from tests.builders import write_dataset
+from tests.settings import changed_settings, spread_out
 
 
 @pytest.fixture(scope="session")
@@ -32,31 +33,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_on_a_cluster(configure, monkeypatch):
-    """Keep small data in many partitions and broadcast nothing, so that keys are really split."""
-    monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 5)
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def as_on_a_cluster(spark):
+    with spread_out(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from swaptally.analytics import (
     cost_basis,
     networks,
     prices,
+    sandwiches,
     sketches,
     surveillance,
 )
@@ -136,7 +137,7 @@ def test_a_sandwich_counts_each_victim_once_and_not_the_attacker(spark):
         side(1, usd, anchor=USDC, trader=trader, transaction_index=index)
         for index, (side, trader, usd) in enumerate(block)
     ]
-    found = surveillance.sandwich_trades(staged_of(spark, *trades, trades[1]))
+    found = sandwiches.sandwich_trades(staged_of(spark, *trades, trades[1]))
     assert only(found)[2:] == ("attacker", 0, 4, 1, 3, 3)
 
 

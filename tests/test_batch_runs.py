@@ -6,7 +6,8 @@ from datetime import timedelta
 from decimal import Decimal
 
 from swaptally.models.states import STATES
-from swaptally.plans import build, load, refresh, retention
+from swaptally.plans import build, load, refresh, retention, serve
+from swaptally.quality.consistency import orphan_keys_job
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch, Table, publish
 from tests.builders import (
@@ -78,6 +79,19 @@ def test_a_refresh_takes_only_new_batches_and_never_rereads_history(spark, datas
     ]
 
 
+def test_serving_and_checks_see_what_a_refresh_has_stored(spark, dataset_of, output_dir):
+    request = {"request_id": 1, "requested_at": at(0), "endpoint": "market_price", "market": "new"}
+    data_dir = dataset_of(
+        buy(1, 1), inserts=[inserted(1, buy(1, 1, market="new"))], requests=[request]
+    )
+    assert serve.market_price_lookup_job(spark, data_dir, output_dir).isEmpty()
+    assert only(orphan_keys_job(spark, data_dir, output_dir)).orphan_key == "new"
+
+    refresh.refresh_market_prices_job(spark, data_dir, output_dir)
+    assert only(serve.market_price_lookup_job(spark, data_dir, output_dir)).market == "new"
+    assert orphan_keys_job(spark, data_dir, output_dir).isEmpty()
+
+
 def test_a_late_insert_marks_its_market_but_moves_no_price(spark, dataset_of):
     late = inserted(4, buy(1, 1, second=0, sol_usd_price=1))
     prices = refresh.refresh_market_prices_job(

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swaptally.functions import decimals
+from swaptally.operators.ordered import before
 from tests.builders import frame, only
 
 # Every example is a Spark job, so shrinking a failure would take minutes.
@@ -92,6 +93,14 @@ def test_an_overflowed_partial_sum_stays_null(spark):
     assert only(parts.select(decimals.sum_of_sums("part")))[0] is None
 
 
+def test_a_running_sum_is_exact_where_it_fits_and_null_after_an_overflowed_part(spark):
+    large = Decimal(9 * 10**19)
+    amounts = [large, large, -large, None, Decimal(1), Decimal(1)]
+    parts = frame(spark, enumerate(amounts), "n int, part decimal(38,18)")
+    sums = parts.select(decimals.running_sum_of_sums("part", before([], ["n"]))).collect()
+    assert [total for (total,) in sums] == [0, large, None, large, None, None]
+
+
 def test_at_least_accepts_a_tie_that_rounding_broke(spark):
     tie = decimals.at_least(F.lit(0.15), F.lit(0.1) * 1.5)
     miss = decimals.at_least(F.lit(0.149999999999), F.lit(0.1) * 1.5)

@@ -1,6 +1,8 @@
-"""Every job against its plain-SQL statement, and on empty and extreme input."""
+"""Every job on four datasets: against its plain-SQL statement, and on empty and extreme input."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
@@ -8,6 +10,9 @@ from swaptally.jobs import all_jobs, has_sql
 from tests.awkward import write_extreme_dataset
 from tests.builders import write_dataset
 from tests.comparison import assert_matches_sql, plan_of
+from tests.settings import spread_out
+
+JOBS_WITH_SQL = [name for name in all_jobs() if has_sql(name)]
 
 FIXED_SIZE_REPORTS = {
     "amount_precision_audit": 4,
@@ -19,32 +24,76 @@ FIXED_SIZE_REPORTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="module")
-def extreme_dir(tmp_path_factory):
-    return write_extreme_dataset(tmp_path_factory.mktemp("extreme"))
-
-
-@pytest.mark.parametrize("name", [name for name in all_jobs() if has_sql(name)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = all_jobs()[name](spark, data_dir)
-    assert_matches_sql(result, name, data_dir)
-    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan_of(result))
-
-
-@pytest.mark.parametrize("name", list(all_jobs()))
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == FIXED_SIZE_REPORTS.get(name, 0)
-
-
-@pytest.mark.parametrize("name", list(all_jobs()))
-def test_extreme_values_stop_no_job(spark, extreme_dir, name):
-    assert all_jobs()[name](spark, extreme_dir).toArrow().num_columns > 0
-
-
-def test_every_job_says_what_it_is_for():
-    assert all(job.__doc__ for job in all_jobs().values())
+@contextmanager
+def running_jobs(request, spark, data_dir):
+    """Futures of the result and rows of each job that the selected tests of a class ask for.
+
+    A job on little data keeps barely one core busy, so several run at a time.
+    """
+
+    def run(name):
+        result = all_jobs()[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, sample_dir):
+        with running_jobs(request, spark, sample_dir) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", JOBS_WITH_SQL)
+    def test_job_matches_its_sql_without_python_rows_or_cross_joins(self, runs, sample_dir, name):
+        result, rows = runs[name].result()
+        assert_matches_sql(result.dtypes, rows, name, sample_dir)
+        assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan_of(result))
+
+
+class TestOnAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, awkward_dir):
+        with spread_out(spark), running_jobs(request, spark, awkward_dir) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", JOBS_WITH_SQL)
+    def test_job_matches_its_sql(self, runs, awkward_dir, name):
+        result, rows = runs[name].result()
+        assert rows
+        assert_matches_sql(result.dtypes, rows, name, awkward_dir)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
+        data_dir = write_dataset(tmp_path_factory.mktemp("empty"))
+        with running_jobs(request, spark, data_dir) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", list(all_jobs()))
+    def test_only_fixed_size_reports_have_rows(self, runs, name):
+        _, rows = runs[name].result()
+        assert len(rows) == FIXED_SIZE_REPORTS.get(name, 0)
+
+
+class TestOnExtremeValues:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
+        data_dir = write_extreme_dataset(tmp_path_factory.mktemp("extreme"))
+        with running_jobs(request, spark, data_dir) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", list(all_jobs()))
+    def test_no_overflow_stops_the_job(self, runs, name):
+        assert runs[name].exception() is None

@@ -11,7 +11,7 @@ from swaptally.models.states import MARKET_STATE, TRADER_STATE
 from swaptally.plans.build import trader_positions_job
 from swaptally.sources import csv_files, schemas
 from swaptally.sources.state_tables import StateTable
-from swaptally.sources.tables import Table
+from swaptally.sources.tables import Batch, Table
 from swaptally.streaming import alerts, feeds, ingest, windows
 from swaptally.streaming.marts import stream_pnl_after_backfill_job, stream_trader_positions_job
 from swaptally.streaming.runner import await_all, maintain_state, start_stream
@@ -193,7 +193,7 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, dataset_of, out
         write_table(table / f"{number}.parquet", [buy(1, 1)])
     assert only(stream_trader_positions_job(spark, data_dir, output_dir)).trade_count == 7
     state = Table(spark, f"{output_dir}/replayed_trades/trader_state")
-    assert len(state.parts()) == feeds.REPLAY_BATCHES
+    assert [state.holds(Batch("stream", number)) for number in range(4)] == [True] * 3 + [False]
     assert not list(Path(output_dir).rglob("inbox"))
 
 
