@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from swaptally.dataset import Dataset
@@ -27,6 +28,8 @@ from swaptally.sources.tables import Table, publish
 from swaptally.streaming.feeds import watch_folder
 from swaptally.streaming.runner import await_all, maintain_state
 
+logger = logging.getLogger(__name__)
+
 _JOB_OPTIONS = ("as_of", "check_times", "max_age", "test_from")
 
 
@@ -44,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args) or 0
     except UsageError as error:
         parser.error(str(error))
+    except (AnalysisException, FileNotFoundError) as error:
+        parser.exit(2, f"{parser.prog}: {str(error).strip()}\n")
 
 
 def list_jobs(args: Namespace) -> None:
@@ -61,7 +66,10 @@ def run_job(args: Namespace) -> None:
         raise UsageError(f"{args.job} does not take {', '.join(sorted(unknown))}")
     if "output_dir" in accepted:
         options["output_dir"] = args.output
-    result = job(build_session(), args.data, **options)
+    spark = build_session()
+    if Dataset(spark, args.data).has("anchors"):
+        _remember_anchors(spark, args, _anchors(spark, args))
+    result = job(spark, args.data, **options)
     _show(publish(result, f"{args.output}/results/{args.job}"), args.rows)
 
 
@@ -69,8 +77,14 @@ def load_csv(args: Namespace) -> int:
     """Load CSV files of swaps, build the models and test them. Exits with 1 if a test fails."""
     spark = build_session()
     lines = csv_files.read_lines(spark, args.csv)
-    summary = load_build_test(lines, _anchors(spark, args), args.output)
-    _show(summary, args.rows)
+    anchors = _given_anchors(spark, args) or _anchors(spark, args)
+    summary = load_build_test(lines, anchors, args.output)
+    _remember_anchors(spark, args, anchors)
+    # With this state stored too, all five lookups follow what `watch` adds later.
+    StateTable(spark, args.output, TRADER_TOTALS).rebuild(_stored_models(args).staged_trades)
+    _show(summary.orderBy("model"), args.rows)
+    if summary.where("row_count > 0").isEmpty():
+        logger.warning("No swap was staged. Check the rejected lines, and --anchors.")
     return 0 if summary.where("failed_tests > 0").isEmpty() else 1
 
 
@@ -100,17 +114,41 @@ def run_sql(args: Namespace) -> None:
 def watch(args: Namespace) -> None:
     """Merge the Parquet files of swaps that arrive in a folder into the stored states."""
     spark = build_session()
-    staged = stage_trades(watch_folder(spark, args.feed, schemas.TRADES), _anchors(spark, args))
+    anchors = _anchors(spark, args)
+    _remember_anchors(spark, args, anchors)
+    staged = stage_trades(watch_folder(spark, args.feed, schemas.TRADES), anchors)
     states = list(STATES)
     if StateTable(spark, args.output, TRADER_TOTALS).exists():
         states.append(TRADER_TOTALS)
     await_all([maintain_state(staged, state, args.output, args.interval) for state in states])
 
 
-def _anchors(spark: SparkSession, args: Namespace) -> Anchors:
+def _given_anchors(spark: SparkSession, args: Namespace) -> Anchors | None:
     if args.anchors:
         return Anchors.from_table(spark.read.schema(schemas.ANCHORS).parquet(args.anchors))
-    return Dataset(spark, args.data).anchors if getattr(args, "data", None) else MAINNET_ANCHORS
+    return Dataset(spark, args.data).anchors if args.data else None
+
+
+def _anchors(spark: SparkSession, args: Namespace) -> Anchors:
+    """The anchors that the output folder was built with, else those given, else the live chain's.
+
+    Stored states read with other anchors would give wrong prices without any error.
+    """
+    given, record = _given_anchors(spark, args), _anchor_record(spark, args)
+    if not record.exists():
+        return given or MAINNET_ANCHORS
+    recorded = Anchors.from_table(record.read())
+    if given and given != recorded:
+        raise UsageError(f"{args.output} was built with other anchors")
+    return recorded
+
+
+def _remember_anchors(spark: SparkSession, args: Namespace, anchors: Anchors) -> None:
+    _anchor_record(spark, args).replace(anchors.to_table(spark))
+
+
+def _anchor_record(spark: SparkSession, args: Namespace) -> Table:
+    return Table(spark, f"{args.output}/anchors", "json")
 
 
 def _stored_models(args: Namespace) -> Models:
@@ -144,7 +182,7 @@ def _parser() -> ArgumentParser:
     def add(name: str, command: Callable[[Namespace], int | None]) -> ArgumentParser:
         added = commands.add_parser(name, help=_summary(command), description=_summary(command))
         added.add_argument("--output", required=True, help="folder of the stored tables")
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, anchors=None, data=None)
         return added
 
     run = add("run", run_job)
@@ -176,5 +214,5 @@ def _parser() -> ArgumentParser:
     for command in (lookup, sql):
         command.add_argument("--data", help="folder of the input tables; by default the CSV load")
     for command in (load, lookup, sql, stream):
-        command.add_argument("--anchors", help="table of anchors; by default the live chain's")
+        command.add_argument("--anchors", help="table of anchors, if not the live chain's")
     return parser

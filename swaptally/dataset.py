@@ -11,6 +11,7 @@ from swaptally.functions.anchors import Anchors
 from swaptally.models.catalog import Models
 from swaptally.models.staging import stage_trades
 from swaptally.sources import schemas
+from swaptally.sources.folders import Folder
 from swaptally.sources.trade_store import apply_defaults
 
 
@@ -28,6 +29,10 @@ class Dataset:
         """Where a table lies."""
         return f"{self._data_dir}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds a table."""
+        return Folder(self.spark, self._data_dir).holds(f"{table}.parquet")
+
     @cached_property
     def anchors(self) -> Anchors:
         """The quote currencies."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import ColumnOrName, as_column
@@ -45,8 +45,16 @@ class Anchors:
 
     def symbol(self, mint: ColumnOrName) -> Column:
         """The anchor's symbol; null for any other mint."""
+        return F.try_element_at(self._as_map(), mint)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The inverse of `from_table`."""
+        entries = F.explode(self._as_map()).alias("mint", "symbol")
+        return spark.range(1, numPartitions=1).select(entries)
+
+    def _as_map(self) -> Column:
         entries = [F.lit(text) for entry in self.symbols.items() for text in entry]
-        return F.try_element_at(F.create_map(*entries).cast("map<string,string>"), mint)
+        return F.create_map(*entries).cast("map<string,string>")
 
 
 # The addresses of the three anchors on the live chain.

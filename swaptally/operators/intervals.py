@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swaptally.operators.ordered import so_far
+from swaptally.functions.decimals import or_zero
+from swaptally.operators.joins import lookup_join, union_all
+from swaptally.operators.mergeable import merge_by
+from swaptally.operators.ordered import before
 
 _BITS = 64
 
@@ -21,28 +24,28 @@ def count_nested(outer: DataFrame, inner: DataFrame, keys: Sequence[str]) -> Dat
     and inner intervals meet in at most one group of (bit, higher bits), and within that group a
     running count by `end` settles the other condition. The work is n log n rather than n squared.
     """
-    outer_ends = _by_bit(outer.select(*keys, "start", "end").distinct()).where(
-        "(upper_bits & 1) = 0 AND shiftright(start, bit) != shiftright(end, bit)"
+    group = [*keys, "bit", "higher_bits"]
+    outer_bits = _by_bit(outer.select(*keys, "start", "end").distinct()).where(
+        "NOT is_set AND shiftright(start, bit) != shiftright(end, bit)"
     )
-    inner_ends = (
-        _by_bit(inner)
-        .where("(upper_bits & 1) = 1")
-        .groupBy(*keys, "bit", "upper_bits", "end")
-        .agg(F.count("*").alias("intervals"))
+    ends = union_all(
+        rows.select(*group, "end", F.lit(weight).alias("intervals"))
+        for rows, weight in [(outer_bits, 0), (_by_bit(inner).where("is_set"), 1)]
+    )
+    # With one row per distinct end, a window stays small however many intervals share a key.
+    passed = merge_by(ends, [*group, "end"], {"intervals": F.sum}).withColumn(
+        "passed", or_zero(F.sum("intervals").over(before(group, ["end"])))
     )
-    # Outer rows have no count, and nulls sort first: an equal end is not inside.
-    group = so_far([*keys, "bit", F.expr("upper_bits | 1")], ["end", "intervals"])
     return (
-        outer_ends.unionByName(inner_ends, allowMissingColumns=True)
-        .withColumn("passed", F.sum("intervals").over(group))
-        .where("intervals IS NULL")
+        lookup_join(outer_bits, passed, [*group, "end"])
         .groupBy(*keys, "start", "end")
-        .agg(F.coalesce(F.sum("passed"), F.lit(0)).alias("nested"))
+        .agg(F.sum("passed").alias("nested"))
     )
 
 
 def _by_bit(intervals: DataFrame) -> DataFrame:
     """One row per bit of `start`. Flipping the sign bit makes negative numbers sort by bits too."""
-    upper_bits = F.expr(f"shiftrightunsigned(start ^ shiftleft(1L, {_BITS - 1}), bit)")
-    bit = F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1)))
-    return intervals.withColumn("bit", bit).withColumn("upper_bits", upper_bits)
+    from_bit_up = f"shiftrightunsigned(start ^ shiftleft(1L, {_BITS - 1}), bit)"
+    return intervals.selectExpr("*", f"explode(sequence(0, {_BITS - 1})) AS bit").selectExpr(
+        "*", f"({from_bit_up} & 1) = 1 AS is_set", f"shiftrightunsigned({from_bit_up}, 1) AS higher_bits"
+    )

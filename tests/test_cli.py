@@ -42,6 +42,19 @@ def test_from_csv_files_to_lookups_and_sql(run, tmp_path):
     assert run("sql", "SELECT count(*) AS trades FROM staged_trades") == (0, [{"trades": 2}])
 
 
+def test_an_output_folder_remembers_its_anchors(run, dataset_of, sample_dir, tmp_path, caplog):
+    swaps = tmp_path / "swaps.csv"
+    swaps.write_text(f"header\n{csv_line(buy(1, 1))}")
+    run("load-csv", swaps)
+    assert "No swap was staged" in caplog.text
+
+    run("load-csv", swaps, "--anchors", f"{dataset_of()}/anchors.parquet")
+    _, (answer,) = run("lookup", "market_price", "pool")
+    assert answer["priceSol"] == "2"
+    with pytest.raises(SystemExit, match="2"):
+        run("lookup", "market_price", "pool", "--anchors", f"{sample_dir}/anchors.parquet")
+
+
 def test_a_job_takes_its_options(run, dataset_of):
     options = ("--check-times", "2026-03-02T03:00", "--max-age", 2)
     status, checks = run("run", "freshness_check", "--data", dataset_of(buy(1, 1)), *options)
@@ -52,7 +65,7 @@ def test_watch_continues_from_a_build(run, dataset_of, tmp_path):
     data_dir = dataset_of(buy(1, 1))
     run("run", "build_all_models", "--data", data_dir)
     write_table(tmp_path / "feed" / "new.parquet", [sell(1, 3)])
-    run("watch", tmp_path / "feed", "--anchors", f"{data_dir}/anchors.parquet")
+    run("watch", tmp_path / "feed")
     _, (answer,) = run("lookup", "trader_pnl", "alice", "tok", "--data", data_dir)
     assert answer["realizedPnlSol"] == "2"
 
@@ -63,6 +76,7 @@ def test_watch_continues_from_a_build(run, dataset_of, tmp_path):
         ("run", "trader_pnl", "--as-of", "2026-01-01"),
         ("lookup", "trader_pnl", "alice"),
         ("lookup", "pair_price", "tok", "other"),
+        ("sql", "SELECT * FROM no_such_model"),
     ],
 )
 def test_arguments_that_do_not_fit_are_refused(run, dataset_of, arguments):
