@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swaptally.functions import clock
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.decimals import PRODUCT, QUANTITY, divide, multiply
+from swaptally.functions.trades import DIRECTED
 
 STAGED_COLUMNS = (
     "signature",
@@ -77,9 +78,7 @@ def stage_trades(trades: DataFrame, anchors: Anchors, *carried: str) -> DataFram
             "ts_nanos": clock.parse_nanos("block_timestamp"),
         }
     )
-    price = F.when(F.isnull("trade_direction"), 0).otherwise(
-        divide("anchor_amount", "token_amount")
-    )
+    price = F.when(F.expr(DIRECTED), divide("anchor_amount", "token_amount")).otherwise(0)
     priced = oriented.withColumns(
         {"price_in_anchor": price, "volume_usd": in_usd(F.col("anchor_amount"), anchors)}
     )

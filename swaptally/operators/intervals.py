@@ -46,6 +46,9 @@ def count_nested(outer: DataFrame, inner: DataFrame, keys: Sequence[str]) -> Dat
 def _by_bit(intervals: DataFrame) -> DataFrame:
     """One row per bit of `start`. Flipping the sign bit makes negative numbers sort by bits too."""
     from_bit_up = f"shiftrightunsigned(start ^ shiftleft(1L, {_BITS - 1}), bit)"
-    return intervals.selectExpr("*", f"explode(sequence(0, {_BITS - 1})) AS bit").selectExpr(
-        "*", f"({from_bit_up} & 1) = 1 AS is_set", f"shiftrightunsigned({from_bit_up}, 1) AS higher_bits"
+    bits = intervals.selectExpr("*", f"explode(sequence(0, {_BITS - 1})) AS bit")
+    return bits.selectExpr(
+        "*",
+        f"({from_bit_up} & 1) = 1 AS is_set",
+        f"shiftrightunsigned({from_bit_up}, 1) AS higher_bits",
     )

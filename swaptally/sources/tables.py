@@ -23,7 +23,7 @@ MAX_PARTS = 16
 # Naming the folders like partitions lets Spark find date partitions below several of them.
 _PART_COLUMN = "part"
 
-_WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
+_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,8 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         paths = [self._folder.child(part) for part in (manifest.parts if parts is None else parts)]
         reader = self._spark.read.schema(StructType([*schema]).add(_PART_COLUMN, "string"))
-        return reader.load(paths, self._format, basePath=self._folder.path).selectExpr(schema.names)
+        reader = reader.options(basePath=self._folder.path, **_OPTIONS[self._format])
+        return reader.load(paths, self._format).select(schema.names)
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
@@ -171,7 +172,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         part = f"{_PART_COLUMN}={uuid4().hex}"
-        writer = rows.write.format(self._format).options(**_WRITE_OPTIONS[self._format])
+        writer = rows.write.format(self._format).options(**_OPTIONS[self._format])
         writer.partitionBy(self._partition_by).save(self._folder.child(part))
         return part
 

@@ -110,6 +110,17 @@ def test_concurrent_batches_are_folded_once(spark, output_dir):
     assert only(state.read()).trade_count == 12
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_built_state_is_one_sorted_run_across_its_files(spark, sample_dir, output_dir):
+    StateTable(spark, output_dir, TRADER_STATE).rebuild(Dataset(spark, sample_dir).staged)
+    files = [
+        [(row["trader"], row["other_mint"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        for file in sorted(Path(output_dir).rglob("*.parquet"))
+    ]
+    keys = [key for file in files for key in file]
+    assert len(files) > 1 and keys == sorted(set(keys))
+
+
 def test_the_trade_store_is_ordered_by_hour_trader_and_market(spark, awkward_dir, output_dir):
     store = TradeStore(spark, output_dir)
     store.append(Dataset(spark, awkward_dir).trades, HISTORY)
