@@ -122,6 +122,7 @@ class Table:
         """Start over with `rows`, forgetting all earlier content and batches."""
         part = self._write(rows)
         with self._lock:
+            self._current()
             self._commit(_Manifest(rows.schema.jsonValue(), [part]))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
@@ -184,7 +185,7 @@ class Table:
             return self._manifest
 
     def _commit(self, manifest: _Manifest) -> None:
-        self._current()
+        """Publish the successor of the manifest read last; fails if another writer was first."""
         self._manifests.publish_text(f"{self._next_version:012d}", json.dumps(asdict(manifest)))
         self._manifest = manifest
         self._next_version += 1

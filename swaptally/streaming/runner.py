@@ -8,6 +8,7 @@ reduced by itself and merged into a `StateTable`, which ignores a batch that it
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swaptally.dataset import Dataset
 from swaptally.models.staging import stage_trades
 from swaptally.operators.mergeable import State
+from swaptally.sources.folders import Folder
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
@@ -35,10 +37,12 @@ def start_stream(
     With an `interval` such as `10 seconds` the query runs until it is stopped. Without one it
     takes what has arrived and ends, which suits a scheduler.
     """
+    checkpoint = Folder(stream.sparkSession, f"{output_dir}/checkpoints/{name}")
+    sender = _sender(checkpoint)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch("stream", number)))
-        .option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
+        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(sender, number)))
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )
@@ -77,3 +81,10 @@ def replay_into_state(data: Dataset, state: State, output_dir: str | None) -> Da
     table = StateTable(data.spark, folder, state)
     table.compact()
     return table.read()
+
+
+def _sender(checkpoint: Folder) -> str:
+    """A name that lasts as long as the checkpoint; a new one numbers its batches from 0 again."""
+    if not checkpoint.holds("sender"):
+        checkpoint.publish_text("sender", f"stream-{uuid4().hex}")
+    return checkpoint.read_text("sender")

@@ -11,7 +11,7 @@ from swaptally.models.states import MARKET_STATE, TRADER_STATE
 from swaptally.plans.build import trader_positions_job
 from swaptally.sources import csv_files, schemas
 from swaptally.sources.state_tables import StateTable
-from swaptally.sources.tables import Batch, Table
+from swaptally.sources.tables import Table
 from swaptally.streaming import alerts, feeds, ingest, windows
 from swaptally.streaming.marts import stream_pnl_after_backfill_job, stream_trader_positions_job
 from swaptally.streaming.runner import await_all, maintain_state, start_stream
@@ -82,6 +82,17 @@ def test_a_replayed_batch_counts_once_and_a_repeated_trade_twice(
     assert values(positions, "trade_count", "avg_buy_price", "first_trade") == [(3, 2, at(0))]
 
 
+def test_a_new_feed_under_a_new_checkpoint_is_not_taken_for_a_replay(
+    spark, feed, tmp_path, output_dir
+):
+    feed.send(buy(1, 1))
+    catch_up(feed, TRADER_STATE, output_dir)
+    Path(output_dir, "checkpoints").rename(tmp_path / "retired")
+    new_feed = Feed(spark, tmp_path / "new-feed")
+    new_feed.send(buy(1, 1))
+    assert only(catch_up(new_feed, TRADER_STATE, output_dir)).trade_count == 2
+
+
 def test_a_running_stream_updates_the_price_unless_the_trade_is_late(spark, feed, output_dir):
     query = maintain_state(feed.staged, MARKET_STATE, output_dir, interval="50 milliseconds")
     state = StateTable(spark, output_dir, MARKET_STATE)
@@ -192,8 +203,7 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, dataset_of, out
     for number in range(7):
         write_table(table / f"{number}.parquet", [buy(1, 1)])
     assert only(stream_trader_positions_job(spark, data_dir, output_dir)).trade_count == 7
-    state = Table(spark, f"{output_dir}/replayed_trades/trader_state")
-    assert [state.holds(Batch("stream", number)) for number in range(4)] == [True] * 3 + [False]
+    assert len(list(Path(output_dir).rglob("commits/[0-9]"))) == feeds.REPLAY_BATCHES
     assert not list(Path(output_dir).rglob("inbox"))
 
 
