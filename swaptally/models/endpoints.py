@@ -7,6 +7,8 @@ hold its key. Keys match exactly, and an unknown key gives no row unless stated
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +74,18 @@ class Endpoints:
         """The profit and loss response of every `trader` and `mint`."""
         return self._models.trader_pnl.select("trader", *named(mint="token_mint", **PNL_FIELDS))
 
+    @contextmanager
+    def in_memory(self) -> Iterator[None]:
+        """Hold the responses in the executors' memory for a spell of many lookups."""
+        tables = (self.markets, self.tokens, self.traders, self.positions)
+        try:
+            for table in tables:
+                table.persist().count()
+            yield
+        finally:
+            for table in tables:
+                table.unpersist()
+
     def market_price(self, market: str) -> DataFrame:
         """A market's latest price."""
         return self.markets.where(_has(market=market)).drop(*_PAIR_COLUMNS)

@@ -9,7 +9,7 @@ from swaptally.models.endpoints import ENDPOINTS, Endpoints
 from swaptally.plans import serve
 from swaptally.sources.tables import Table
 from tests.builders import SOL, USDC, at, buy, models_of, only, sell
-from tests.comparison import sql_records
+from tests.comparison import plan_of, sql_records
 
 
 def quoted(fraction, a_in_b, b_in_a, reserve_a, reserve_b):
@@ -105,6 +105,19 @@ def test_unknown_keys(served):
     assert tuple(only(served.trader_stats("nobody"))) == (0, 0, 0, 0)
 
 
+def test_lookups_in_memory_give_the_same_answers(served):
+    keys = [("MA",), ("TB",), ("TB", SOL), ("W4",), ("W4", "TC")]
+
+    def lookups():
+        return [endpoint(served, *key) for endpoint, key in zip(ENDPOINTS.values(), keys)]
+
+    expected = list(map(only, lookups()))
+    with served.in_memory():
+        assert all("InMemoryTableScan" in plan_of(lookup) for lookup in lookups())
+        assert list(map(only, lookups())) == expected
+    assert not any("InMemoryTableScan" in plan_of(lookup) for lookup in lookups())
+
+
 def test_a_pair_needs_an_anchor(served):
     with pytest.raises(ValueError, match="anchor"):
         served.pair_price("TA", "TB")
