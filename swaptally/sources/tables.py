@@ -88,6 +88,12 @@ class Table:
         """Whether the batch has been appended."""
         return self._current().holds(batch)
 
+    def version(self) -> int:
+        """The number of completed writes."""
+        with self._lock:
+            self._current()
+            return self._next_version
+
     def parts(self) -> list[str]:
         """The names of the folders that make up the table, oldest first."""
         return self._current().parts

@@ -43,8 +43,8 @@ def _period_contributions(staged: DataFrame) -> DataFrame:
 
 
 def _verdict_contributions(verdicts: DataFrame) -> DataFrame:
-    # The latest batch wins. Within one, an alert beats a withdrawal, whose `alert` is null.
-    verdict = F.struct("batch", "alert", "price_usd", "previous_start", "previous_price_usd")
+    # The latest revision wins. Within one, an alert beats a withdrawal, whose `alert` is null.
+    verdict = F.struct("revision", "alert", "price_usd", "previous_start", "previous_price_usd")
     return verdicts.select(*_PERIOD_KEYS, verdict.alias("verdict"))
 
 
@@ -77,7 +77,7 @@ def price_alerts(token_periods: DataFrame) -> DataFrame:
 
 def standing_alerts(verdicts: DataFrame) -> DataFrame:
     """The alerts in the `VERDICTS` state that have not been withdrawn."""
-    return verdicts.select(*_PERIOD_KEYS, "verdict.*").where("alert IS NOT NULL").drop("batch")
+    return verdicts.select(*_PERIOD_KEYS, "verdict.*").where("alert IS NOT NULL").drop("revision")
 
 
 def maintain_alerts(
@@ -87,15 +87,18 @@ def maintain_alerts(
     periods = StateTable(staged.sparkSession, output_dir, TOKEN_PERIODS)
     verdicts = StateTable(staged.sparkSession, output_dir, VERDICTS)
     periods.initialize(staged, backfill=False)
-    verdicts.initialize(_numbered(price_alerts(periods.read()), 0), backfill=False)
+    if not verdicts.exists():
+        verdicts.initialize(_stamped(price_alerts(periods.read()), verdicts), backfill=False)
 
     def update(trades: DataFrame, batch: Batch) -> None:
-        periods.add(trades, batch)
-        earliest = trades.groupBy("token_mint").agg(F.min("period_start").alias("changed_from"))
-        touched = Snapshot(earliest, "touched-tokens")
-        changes = _numbered(_new_verdicts(periods, verdicts, touched.rows), batch.number)
+        changed = Snapshot(TOKEN_PERIODS.merge(trades), "changed-periods")
+        periods.add(changed.rows, batch)
+        touched = changed.rows.groupBy("token_mint").agg(
+            F.min("period_start").alias("changed_from")
+        )
+        changes = _stamped(_new_verdicts(periods, verdicts, touched), verdicts)
         verdicts.add(VERDICTS.contributions(changes), batch)
-        touched.discard()
+        changed.discard()
 
     stream = TOKEN_PERIODS.contributions(staged)
     return start_stream(stream, VERDICTS.name, output_dir, update, interval)
@@ -123,5 +126,6 @@ def _new_verdicts(periods: StateTable, verdicts: StateTable, touched: DataFrame)
     return lookup_join(both, touched, ["token_mint"]).where("period_start >= changed_from")
 
 
-def _numbered(verdicts: DataFrame, batch_number: int) -> DataFrame:
-    return verdicts.withColumn("batch", F.lit(batch_number).cast("bigint"))
+def _stamped(rows: DataFrame, verdicts: StateTable) -> DataFrame:
+    """Add a `revision` above all stored ones. Batch numbers would restart with a new checkpoint."""
+    return rows.withColumn("revision", F.lit(verdicts.table.version()).cast("bigint"))

@@ -146,6 +146,20 @@ def test_late_trades_raise_and_withdraw_alerts(spark, feed, output_dir, crash_an
     assert standing() == [untouched, ("tok", at(300), "jump"), ("tok", at(600), "crash")]
 
 
+def test_an_alert_can_be_withdrawn_under_a_new_checkpoint(spark, feed, tmp_path, output_dir):
+    for second, price in [(0, 10), (600, 16)]:
+        feed.send(buy(1, price, second=second))
+        await_all([alerts.maintain_alerts(feed.staged, output_dir)])
+    verdicts = StateTable(spark, output_dir, alerts.VERDICTS)
+    assert only(alerts.standing_alerts(verdicts.read())).alert == "jump"
+
+    Path(output_dir, "checkpoints").rename(tmp_path / "retired")
+    new_feed = Feed(spark, tmp_path / "new-feed")
+    new_feed.send(buy(1, 13, second=300))
+    await_all([alerts.maintain_alerts(new_feed.staged, output_dir)])
+    assert alerts.standing_alerts(verdicts.read()).isEmpty()
+
+
 def test_a_repeat_is_recognized_after_a_restart(spark, feed, output_dir, crash_and_resume):
     feed.send(buy(1, 1, signature="a"), buy(1, 1, signature="a", instruction_index=1))
     crash_and_resume(lambda: ingest.deduplicate_swaps(feed.trades, output_dir))
