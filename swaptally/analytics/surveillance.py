@@ -114,7 +114,7 @@ def early_buyers(staged: DataFrame) -> DataFrame:
     age = F.col("age")
     early = is_buy() & (age <= EARLY_SECONDS)
     buyers = materialize(
-        lookup_join(trades, launches, ["token_mint"])
+        lookup_join(trades, materialize(launches, "launches"), ["token_mint"])
         .withColumn("age", clock.seconds_between("launched_at", "block_timestamp"))
         .groupBy("token_mint", "trader", "launched_at")
         .agg(

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,7 @@ def replay(table: DataFrame, path: str, work_dir: str) -> Iterator[DataFrame]:
     """Streams that, each run to its end in turn, bring the rows of the Parquet table at `path`.
 
     A table of many files is streamed where it lies. One with too few to fill several batches is
-    dealt into deliveries, which arrive between the runs of the consuming job.
+    cut into more, which arrive in order between the runs of the consuming job.
     """
     spark = table.sparkSession
     files = table.inputFiles()
@@ -43,13 +43,13 @@ def replay(table: DataFrame, path: str, work_dir: str) -> Iterator[DataFrame]:
     unpartitioned = all(
         PurePosixPath(file).parent.name == PurePosixPath(path).name for file in files
     )
-    already_dealt = Folder(spark, work_dir).holds(_OUTBOX)
-    if len(files) >= REPLAY_BATCHES and unpartitioned and not already_dealt:
+    already_cut = Folder(spark, work_dir).holds(_OUTBOX)
+    if len(files) >= REPLAY_BATCHES and unpartitioned and not already_cut:
         files_per_batch = min(math.ceil(len(files) / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
         yield watch_folder(spark, path, table.schema, files_per_batch)
         return
-    dealt = table.withColumn("delivery", _delivery("signature", "block_timestamp"))
-    for inbox in _deliver(spark, dealt.write.partitionBy("delivery").parquet, work_dir):
+    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / REPLAY_BATCHES))
+    for inbox in _deliver(spark, writer.parquet, work_dir):
         yield watch_folder(spark, inbox, table.schema)
 
 
@@ -63,24 +63,19 @@ def replay_csv_files(lines: DataFrame, work_dir: str) -> Iterator[DataFrame]:
     )
     files = (
         placed.unionByName(headers.distinct())
-        .withColumn("delivery", _delivery("file_name", "piece"))
         .repartition("file_name", "piece")
-        .sortWithinPartitions("delivery", "file_name", "piece", "line_no")
+        .sortWithinPartitions("file_name", "piece", "line_no")
         .drop("line_no")
     )
-    writer = files.write.partitionBy("delivery", "file_name", "piece")
+    writer = files.write.partitionBy("file_name", "piece")
     for inbox in _deliver(spark, writer.text, work_dir):
         yield csv_files.read_text(spark.readStream, inbox)
 
 
-def _delivery(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(REPLAY_BATCHES))
-
-
 def _deliver(spark: SparkSession, write: Callable[[str], None], work_dir: str) -> Iterator[str]:
-    """Move the folders that `write` makes into an inbox one by one, yielding it after each.
+    """Move what `write` makes into an inbox in a few deliveries, yielding the inbox after each.
 
-    The deliveries are written once per `work_dir`, so an interrupted replay goes on where it was.
+    The files are written once per `work_dir`, so an interrupted replay goes on where it was.
     """
     work = Folder(spark, work_dir)
     outbox, inbox = Folder(spark, work.child(_OUTBOX)), Folder(spark, work.child("inbox"))
@@ -89,9 +84,12 @@ def _deliver(spark: SparkSession, write: Callable[[str], None], work_dir: str) -
         draft = ScratchFolder(spark, work_dir, "draft")
         write(draft.path)
         work.move(draft.name, work, _OUTBOX)
-    deliveries = outbox.names()
-    for delivery in deliveries:
-        outbox.move(delivery, inbox, delivery)
-        yield inbox.path
-    if not deliveries:
+    waiting = outbox.names()
+    per_delivery = math.ceil(len(waiting) / REPLAY_BATCHES)
+    while True:
+        delivery, waiting = waiting[:per_delivery], waiting[per_delivery:]
+        for name in delivery:
+            outbox.move(name, inbox, name)
         yield inbox.path
+        if not waiting:
+            return
