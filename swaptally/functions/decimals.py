@@ -32,7 +32,7 @@ def multiply(quantity: ColumnOrName, rate: ColumnOrName) -> Column:
     It is fastest when the smaller value is passed as `rate`.
     """
     quantity, rate = as_column(quantity), as_column(rate)
-    everyday = quantity.cast("decimal(20,9)") * rate.cast("decimal(17,9)")
+    everyday = quantity.cast(AMOUNT) * rate.cast("decimal(17,9)")
     units = F.try_multiply(_move_point(quantity, 9, _UNITS), _move_point(rate, 9, _UNITS))
     return F.when(_fits(quantity, 11) & _fits(rate, 8), everyday).otherwise(
         _move_point(units, -18, PRODUCT)

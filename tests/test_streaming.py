@@ -210,6 +210,22 @@ def test_a_second_run_repeats_neither_the_backfill_nor_a_batch(spark, dataset_of
         assert values(pnl, "trade_count", "realized_pnl_sol") == [(3, 3)]
 
 
+def test_an_interrupted_replay_goes_on_where_it_was(spark, dataset_of, output_dir, monkeypatch):
+    append = Table.append
+
+    def die_in_second_batch(table, rows, batch):
+        if batch.number == 1:
+            raise OSError("machine lost")
+        append(table, rows, batch)
+
+    data_dir = dataset_of(*(buy(2**power, 1) for power in range(9)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(Table, "append", die_in_second_batch)
+        stream_trader_positions_job(spark, data_dir, output_dir)
+    position = only(stream_trader_positions_job(spark, data_dir, output_dir))
+    assert (position.trade_count, position.tokens_bought) == (9, 2**9 - 1)
+
+
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, dataset_of, output_dir):
     data_dir = dataset_of()
     table = Path(data_dir, "trades.parquet")
