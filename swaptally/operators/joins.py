@@ -7,6 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+_BYTES_PER_VALUE = 24
 
 
 def lookup_join(
@@ -26,6 +31,21 @@ def lookup_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def join_in_place(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` that leaves wide `rows` where they are if `lookup` is provably small.
+
+    Adaptive execution would shuffle `rows` before it learns the size of the other side. So the
+    lookup, which should be a stored table, is counted first. It is broadcast only if all its
+    columns have a fixed width and it stays below `MAX_BROADCAST_BYTES`.
+    """
+    fixed = all(isinstance(field.dataType, NumericType | BooleanType) for field in lookup.schema)
+    if fixed and lookup.count() * len(lookup.columns) * _BYTES_PER_VALUE <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

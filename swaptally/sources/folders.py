@@ -42,10 +42,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a small text file that readers see whole or not at all."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         with closing(self._files.create(self._entry(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, self, name)
 
     def move(self, name: str, target: Folder, new_name: str) -> None:

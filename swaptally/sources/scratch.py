@@ -6,6 +6,7 @@ import atexit
 import re
 import shutil
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,21 @@ class Snapshot:
     """A DataFrame written once and read back as `rows`.
 
     That cuts its lineage, fixes any non-deterministic column and tells the planner its true size.
+    As a context manager it yields the rows and discards them at the end of the block.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str):
+    def __init__(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()):
         spark = rows.sparkSession
         self._folder = ScratchFolder(spark, shared_folder(spark), purpose)
-        rows.write.parquet(self._folder.path)
+        rows.write.partitionBy(list(partition_by)).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Free the space once nothing will read `rows` again."""
         self._folder.discard()
