@@ -18,7 +18,7 @@ from swaptally.functions.columns import named
 from swaptally.llm.frequent import most_frequent
 from swaptally.llm.maxent import CHOICES, LEVELS, MaxEnt
 from swaptally.llm.ragged import Ragged, find, hash_words
-from swaptally.llm.tasks import chunks, map_chunks, with_computed_columns
+from swaptally.llm.tasks import chunks, map_batches, map_chunks, with_computed_columns
 from swaptally.operators.joins import lookup_join
 from swaptally.sources.scratch import Snapshot, materialize
 
@@ -166,7 +166,7 @@ def _train_step(model: MaxEnt, share: DataFrame, rate: float) -> MaxEnt:
         mean = (total / tokens).astype(np.float32)
         yield pa.record_batch({"block": [key[0].as_py()], "update": [mean.tobytes()]})
 
-    updates = share.mapInArrow(learn, "block long, tokens long, update binary")
+    updates = map_batches(share, learn, "block long, tokens long, update binary")
     means = updates.groupBy("block").applyInArrow(average, "block long, update binary")
     weights = model.weights.copy()
     for block, mean in means.collect():

@@ -7,18 +7,21 @@ that are packed side by side. Each shard sees the whole range of lengths and was
 sequence.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
 from swaptally.llm.ragged import Ragged, count_within
-from swaptally.llm.tasks import map_chunks, ship_library
+from swaptally.llm.tasks import map_batches, map_chunks
 from swaptally.llm.tokenizing import read_definition, worker_encoder
 
 CAPACITY = 2048
@@ -79,13 +82,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
 def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Add `sequence_id` and `offset` to the rows of `cut_into_pieces`, in one shuffle."""
-    ship_library(pieces.sparkSession)
     most_held = MAX_HELD_IDS
 
-    def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = key[0].as_py() << 32
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() << 32
         for lot in _lots(batches, capacity, most_held):
-            lot = lot.drop_columns("shard").sort_by(
+            lot = lot.sort_by(
                 [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
             )
             sequences, offsets = place_by_sum_of_squares(lot["length"].to_numpy(), capacity)
@@ -93,9 +95,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
             yield from lot.append_column("offset", pa.array(offsets)).to_batches()
             next_id += sequences.max(initial=-1) + 1
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, schema)
+    return map_batches(pieces.repartition(shards, "doc_id", "piece"), pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

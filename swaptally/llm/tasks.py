@@ -18,6 +18,7 @@ from swaptally.sources.folders import ScratchFolder
 from swaptally.sources.scratch import shared_folder
 
 CHUNK_BYTES = 1 << 20
+MAX_HELD_BYTES = 128 << 20
 
 # What a row counts as besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 256
@@ -50,6 +51,30 @@ def chunks(
             yield batch.slice(first, end - first)
 
 
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow`, with results held back until the input is read or `MAX_HELD_BYTES` pile up.
+
+    The connection to a Python worker can stall for good when it is full in both directions.
+    """
+    ship_library(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for result in transform(batches):
+            held.append(result)
+            size += result.nbytes
+            if size >= MAX_HELD_BYTES:
+                yield from held
+                held, size = [], 0
+        yield from held
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_chunks(
     rows: DataFrame,
     transform: Callable[[pa.RecordBatch], dict],
@@ -58,13 +83,12 @@ def map_chunks(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace each chunk of rows by the columns that `transform` returns for it."""
-    ship_library(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, column, chunk_bytes):
             yield pa.record_batch(transform(chunk))
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def with_computed_columns(
