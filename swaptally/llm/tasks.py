@@ -105,11 +105,14 @@ def with_computed_columns(
     """
     added = [field.split()[0] for field in schema.split(",")]
     rows = rows.drop(*added)
-    carried = rows.schema if keep_input else rows.drop(column).schema
-    names = carried.names
+    # Numbers stand in for the names, since `mapInArrow` cannot pass a column with a dot in its name.
+    names = {f"_{number}": name for number, name in enumerate(rows.columns)}
+    numbered, source = rows.toDF(*names), f"_{rows.columns.index(column)}"
+    carried = [key for key in names if keep_input or key != source]
 
     def extend(chunk: pa.RecordBatch) -> dict:
-        return {name: chunk[name] for name in names} | compute(chunk[column])
+        return {key: chunk[key] for key in carried} | compute(chunk[source])
 
-    fields = [carried.toNullable().toDDL(), schema] if names else [schema]
-    return map_chunks(rows, extend, ",".join(fields), column, chunk_bytes)
+    fields = [numbered.select(carried).schema.toNullable().toDDL()] if carried else []
+    extended = map_chunks(numbered, extend, ",".join([*fields, schema]), source, chunk_bytes)
+    return extended.toDF(*(names[key] for key in carried), *added)
