@@ -75,7 +75,7 @@ class _Counts:
 class MarkovModel:
     """A byte-level model that blends each context with the next shorter one.
 
-    A context that it has not kept adds nothing, so the order varies with what was seen often.
+    What it has not kept is left to the shorter context, so the order varies with what is frequent.
     """
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
@@ -87,8 +87,11 @@ class MarkovModel:
         symbols = _symbols(urls)
         probability = np.full(len(symbols.values), 1 / _END)
         for ngrams in _ngrams(symbols):
-            seen = self._ngrams.of(ngrams) + _SMOOTHING * probability
-            probability = seen / (self._contexts.of(ngrams >> _SYMBOL_BITS) + _SMOOTHING)
+            contexts = ngrams >> _SYMBOL_BITS
+            kept = self._contexts.of(contexts)
+            # A context is an n-gram too, and its own count includes what followed it only rarely.
+            total = np.maximum(kept, self._ngrams.of(contexts)) + _SMOOTHING
+            probability = (self._ngrams.of(ngrams) + (total - kept) * probability) / total
         return symbols.holding(np.log(probability)).sums() / symbols.sizes
 
 
