@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,22 +16,24 @@ from swaptally.dataset import Dataset
 from swaptally.functions.anchors import MAINNET_ANCHORS, Anchors
 from swaptally.functions.json_text import response_body
 from swaptally.jobs import all_jobs
-from swaptally.models.catalog import Models
 from swaptally.models.endpoints import ENDPOINTS, Endpoints
-from swaptally.models.staging import stage_trades
-from swaptally.models.states import STATES, TRADER_TOTALS
-from swaptally.plans.build import open_models, preview
+from swaptally.plans.build import preview
 from swaptally.plans.load import CSV_LOAD_TABLE, load_build_test
+from swaptally.plans.rollback import withdraw_batch
+from swaptally.plans.serve import publish_marts, published_endpoints
+from swaptally.plans.warehouse import Warehouse
+from swaptally.quality.model_tests import run_model_tests
 from swaptally.session import build_session
 from swaptally.sources import csv_files, schemas
-from swaptally.sources.state_tables import StateTable
+from swaptally.sources.folders import Folder, NumberedFiles
 from swaptally.sources.tables import Table, publish
 from swaptally.streaming.feeds import watch_folder
-from swaptally.streaming.runner import await_all, maintain_state
+from swaptally.streaming.live import maintain_warehouse
+from swaptally.streaming.runner import await_all
 
 logger = logging.getLogger(__name__)
 
-_JOB_OPTIONS = ("as_of", "check_times", "max_age", "test_from")
+_JOB_OPTIONS = ("as_of", "batch_id", "check_times", "max_age", "test_from")
 
 
 class UsageError(Exception):
@@ -70,6 +73,10 @@ def run_job(args: Namespace) -> None:
     if Dataset(spark, args.data).has("anchors"):
         _remember_anchors(spark, args, _anchors(spark, args))
     result = job(spark, args.data, **options)
+    if args.job == "load_build_test":
+        _remember_history(spark, args, CSV_LOAD_TABLE)
+    elif args.job == "build_all_models" or not _history_record(spark, args).count():
+        _remember_history(spark, args, Folder(spark, args.data).qualified_path())
     _show(publish(result, f"{args.output}/results/{args.job}"), args.rows)
 
 
@@ -80,8 +87,7 @@ def load_csv(args: Namespace) -> int:
     anchors = _given_anchors(spark, args) or _anchors(spark, args)
     summary = load_build_test(lines, anchors, args.output)
     _remember_anchors(spark, args, anchors)
-    # With this state stored too, all five lookups follow what `watch` adds later.
-    StateTable(spark, args.output, TRADER_TOTALS).rebuild(_stored_models(args).staged_trades)
+    _remember_history(spark, args, CSV_LOAD_TABLE)
     _show(summary.orderBy("model"), args.rows)
     if summary.where("row_count > 0").isEmpty():
         logger.warning("No swap was staged. Check the rejected lines, and --anchors.")
@@ -94,7 +100,11 @@ def look_up(args: Namespace) -> int:
     _, *keys = inspect.signature(endpoint).parameters
     if len(keys) != len(args.keys):
         raise UsageError(f"{args.endpoint} takes: {' '.join(keys)}")
-    served = Endpoints(_stored_models(args))
+    if args.published:
+        spark = build_session()
+        served = published_endpoints(spark, args.output, _anchors(spark, args))
+    else:
+        served = Endpoints(_filled_warehouse(args).models())
     try:
         answer = endpoint(served, *args.keys)
     except ValueError as error:
@@ -107,20 +117,42 @@ def look_up(args: Namespace) -> int:
 
 def run_sql(args: Namespace) -> None:
     """Run a Spark SQL query in which the seven models are views."""
-    _stored_models(args).register_views()
+    _filled_warehouse(args).models().register_views()
     _show(build_session().sql(args.query), args.rows)
 
 
 def watch(args: Namespace) -> None:
-    """Merge the Parquet files of swaps that arrive in a folder into the stored states."""
-    spark = build_session()
-    anchors = _anchors(spark, args)
-    _remember_anchors(spark, args, anchors)
-    staged = stage_trades(watch_folder(spark, args.feed, schemas.TRADES), anchors)
-    states = list(STATES)
-    if StateTable(spark, args.output, TRADER_TOTALS).exists():
-        states.append(TRADER_TOTALS)
-    await_all([maintain_state(staged, state, args.output, args.interval) for state in states])
+    """Bring the Parquet files of swaps that arrive in a folder to the store and every model."""
+    warehouse = _warehouse(args)
+    _remember_anchors(warehouse.spark, args, warehouse.anchors)
+    trades = watch_folder(warehouse.spark, args.feed, schemas.TRADES)
+    await_all([maintain_warehouse(trades, warehouse, args.interval)])
+
+
+def rebuild(args: Namespace) -> None:
+    """Build all models anew from the history and all that `watch` has stored since."""
+    warehouse = _filled_warehouse(args)
+    warehouse.rebuild()
+    warehouse.store_pairs()
+    _show(warehouse.models().sizes(), args.rows)
+
+
+def check_models(args: Namespace) -> int:
+    """Run the declared tests on the models as they stand. Exits with 1 if a test fails."""
+    results = run_model_tests(_filled_warehouse(args).models()).drop("row_count").collect()
+    for result in results:
+        print(json.dumps(result.asDict()))
+    return 0 if all(result.passed for result in results) else 1
+
+
+def release(args: Namespace) -> None:
+    """Replace the five endpoint marts together by those of the models as they stand."""
+    publish_marts(_filled_warehouse(args).models(), args.output)
+
+
+def withdraw(args: Namespace) -> None:
+    """Take an insert batch out of the store and the states, and show the restated rows."""
+    _show(withdraw_batch(_filled_warehouse(args), args.batch_id), args.rows)
 
 
 def _given_anchors(spark: SparkSession, args: Namespace) -> Anchors | None:
@@ -151,14 +183,34 @@ def _anchor_record(spark: SparkSession, args: Namespace) -> Table:
     return Table(spark, f"{args.output}/anchors", "json")
 
 
-def _stored_models(args: Namespace) -> Models:
+def _history(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """The trades in `--data`, else those that the output folder was last built from, if any."""
+    sources = _history_record(spark, args)
+    source = args.data or (sources.read(sources.count() - 1) if sources.count() else None)
+    if source == CSV_LOAD_TABLE:
+        return csv_files.loaded_trades(Table(spark, f"{args.output}/{CSV_LOAD_TABLE}").read())
+    return Dataset(spark, source).trades if source else None
+
+
+def _remember_history(spark: SparkSession, args: Namespace, source: str) -> None:
+    sources = _history_record(spark, args)
+    sources.add(sources.count(), source)
+
+
+def _history_record(spark: SparkSession, args: Namespace) -> NumberedFiles:
+    return NumberedFiles(spark, f"{args.output}/_history")
+
+
+def _warehouse(args: Namespace) -> Warehouse:
     spark = build_session()
-    if args.data:
-        trades = Dataset(spark, args.data).trades
-    else:
-        trades = csv_files.loaded_trades(Table(spark, f"{args.output}/{CSV_LOAD_TABLE}").read())
-    anchors = _anchors(spark, args)
-    return open_models(stage_trades(trades, anchors), anchors, args.output)
+    return Warehouse(spark, args.output, _anchors(spark, args), _history(spark, args))
+
+
+def _filled_warehouse(args: Namespace) -> Warehouse:
+    warehouse = _warehouse(args)
+    if _history(warehouse.spark, args) is None and not warehouse.store.table.exists():
+        raise UsageError(f"{args.output} holds no trades; load some or give --data")
+    return warehouse
 
 
 def _show(result: DataFrame, rows: int) -> None:
@@ -189,6 +241,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from `list`")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="when retention is measured")
+    run.add_argument("--batch-id", type=int, help="the insert batch to withdraw")
     run.add_argument(
         "--check-times", type=datetime.fromisoformat, nargs="+", help="when freshness is measured"
     )
@@ -201,6 +254,7 @@ def _parser() -> ArgumentParser:
     lookup = add("lookup", look_up)
     lookup.add_argument("endpoint", choices=ENDPOINTS)
     lookup.add_argument("keys", nargs="+")
+    lookup.add_argument("--published", action="store_true", help="answer from the published marts")
 
     sql = add("sql", run_sql)
     sql.add_argument("query")
@@ -209,10 +263,16 @@ def _parser() -> ArgumentParser:
     stream.add_argument("feed", help="folder in which the files arrive")
     stream.add_argument("--interval", help="such as '10 seconds'; without it, stop once caught up")
 
-    for command in (run, load, sql):
+    anew, test, marts = add("rebuild", rebuild), add("test", check_models), add("publish", release)
+
+    undo = add("withdraw", withdraw)
+    undo.add_argument("batch_id", type=int)
+
+    on_models = (lookup, sql, stream, anew, test, marts, undo)
+    for command in (run, load, sql, anew, undo):
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    for command in (lookup, sql):
-        command.add_argument("--data", help="folder of the input tables; by default the CSV load")
-    for command in (load, lookup, sql, stream):
+    for command in on_models:
+        command.add_argument("--data", help="folder of the input tables, if not the last build's")
+    for command in (load, *on_models):
         command.add_argument("--anchors", help="table of anchors, if not the live chain's")
     return parser

@@ -34,9 +34,11 @@ MODELS = {
     "trader_pnl": ModelInfo("marts", "last_trade"),
 }
 
+PAIR_MART = "pair_prices"
+
 
 class Models:
-    """The models of some staged trades. States given in `stored` are read, not recomputed."""
+    """The models of some staged trades. What is given in `stored` is read, not recomputed."""
 
     def __init__(
         self, staged: DataFrame, anchors: Anchors, stored: Mapping[str, DataFrame] | None = None
@@ -83,6 +85,8 @@ class Models:
     @cached_property
     def pair_prices(self) -> DataFrame:
         """The best market of each pair, a further view for the pair endpoint."""
+        if PAIR_MART in self._stored:
+            return self._stored[PAIR_MART]
         return marts.pair_prices(self.market_prices, self.anchors)
 
     @cached_property
@@ -90,6 +94,10 @@ class Models:
         """Each trader's counts and volumes, a further view for the statistics endpoint."""
         return marts.trader_stats(self._state(TRADER_TOTALS))
 
+    def is_stored(self, state: State) -> bool:
+        """Whether a state is read from storage, and so need not agree with the staged trades."""
+        return state.name in self._stored
+
     def register_views(self) -> None:
         """Make every model a temporary view, so that `spark.sql` can query it by name."""
         for name in MODELS:
@@ -110,6 +118,6 @@ class Models:
         )
 
     def _state(self, state: State) -> DataFrame:
-        if state.name in self._stored:
+        if self.is_stored(state):
             return self._stored[state.name]
         return state.build(self.staged_trades)

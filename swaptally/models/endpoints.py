@@ -1,17 +1,18 @@
 """The five endpoints, each for one key. `request_log` answers a whole table of requests.
 
-The key filters reach the scans, so on stored states a lookup reads only the row groups that can
+The key filters reach the scans, so on stored tables a lookup reads only the row groups that can
 hold its key. Keys match exactly, and an unknown key gives no row unless stated otherwise.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import cached_property, reduce
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
@@ -38,46 +39,69 @@ PNL_FIELDS = {
     "realizedPnlUsd": "realized_pnl_usd",
 }
 
-_PAIR_COLUMNS = ("source_mint", "destination_mint", "total_liquidity")
+
+def _markets(models: Models) -> DataFrame:
+    quoted = models.market_prices.withColumn("mint", quoted_mint(models.anchors))
+    return quoted.select(named(**PRICE_FIELDS))
+
+
+def _tokens(models: Models) -> DataFrame:
+    fields = {**PRICE_FIELDS, "mint": "token_mint", "market": "best_market"}
+    return models.token_prices.select(named(**fields))
+
+
+def _pairs(models: Models) -> DataFrame:
+    return models.pair_prices.select("mint_a", "mint_b", *named(**PRICE_FIELDS))
+
+
+def _traders(models: Models) -> DataFrame:
+    return models.trader_stats.select("trader", *named(**STATS_FIELDS))
+
+
+def _positions(models: Models) -> DataFrame:
+    return models.trader_pnl.select("trader", *named(mint="token_mint", **PNL_FIELDS))
+
+
+class Mart(NamedTuple):
+    """An endpoint's table of ready responses: its key columns, and how the models give it."""
+
+    keys: tuple[str, ...]
+    derive: Callable[[Models], DataFrame]
+
+
+MARTS = {
+    "market_price": Mart(("market",), _markets),
+    "token_price": Mart(("mint",), _tokens),
+    "pair_price": Mart(("mint_a", "mint_b"), _pairs),
+    "trader_stats": Mart(("trader",), _traders),
+    "trader_pnl": Mart(("trader", "mint"), _positions),
+}
+
+
+class PublishedMarts(NamedTuple):
+    """The stored mart of every endpoint, and the anchors that they were built with."""
+
+    marts: Mapping[str, DataFrame]
+    anchors: Anchors
 
 
 class Endpoints:
-    """Lookups on a set of models. Keep one for many lookups: it plans each response table once."""
-
-    def __init__(self, models: Models):
-        self._models = models
-
-    @cached_property
-    def markets(self) -> DataFrame:
-        """The price response of every market, with its two mints and its liquidity."""
-        quoted = self._models.market_prices.withColumn("mint", quoted_mint(self._models.anchors))
-        return quoted.select(*named(**PRICE_FIELDS), *_PAIR_COLUMNS)
-
-    @cached_property
-    def tokens(self) -> DataFrame:
-        """The price response of every token."""
-        fields = {**PRICE_FIELDS, "mint": "token_mint", "market": "best_market"}
-        return self._models.token_prices.select(named(**fields))
-
-    @cached_property
-    def pairs(self) -> DataFrame:
-        """The price response of every `mint_a` and `mint_b`."""
-        return self._models.pair_prices.select("mint_a", "mint_b", *named(**PRICE_FIELDS))
-
-    @cached_property
-    def traders(self) -> DataFrame:
-        """The statistics response of every `trader`."""
-        return self._models.trader_stats.select("trader", *named(**STATS_FIELDS))
-
-    @cached_property
-    def positions(self) -> DataFrame:
-        """The profit and loss response of every `trader` and `mint`."""
-        return self._models.trader_pnl.select("trader", *named(mint="token_mint", **PNL_FIELDS))
+    """Lookups on models or on published marts. Keep one for many: it plans each mart once."""
+
+    def __init__(self, source: Models | PublishedMarts):
+        self._source = source
+        self._marts = dict(source.marts) if isinstance(source, PublishedMarts) else {}
+
+    def mart(self, endpoint: str) -> DataFrame:
+        """The response of an endpoint to every known key, with the key."""
+        if endpoint not in self._marts:
+            self._marts[endpoint] = MARTS[endpoint].derive(self._source)
+        return self._marts[endpoint]
 
     @contextmanager
     def in_memory(self) -> Iterator[None]:
         """Hold the responses in the executors' memory for a spell of many lookups."""
-        tables = (self.markets, self.tokens, self.traders, self.positions)
+        tables = [self.mart(endpoint) for endpoint in MARTS]
         try:
             for table in tables:
                 table.persist().count()
@@ -88,29 +112,30 @@ class Endpoints:
 
     def market_price(self, market: str) -> DataFrame:
         """A market's latest price."""
-        return self.markets.where(_has(market=market)).drop(*_PAIR_COLUMNS)
+        return self._find("market_price", market)
 
     def token_price(self, mint: str) -> DataFrame:
         """A token's price in its most liquid market."""
-        return self.tokens.where(_has(mint=mint))
+        return self._find("token_price", mint)
 
     def pair_price(self, mint: str, mint_b: str) -> DataFrame:
         """The price in the most liquid market of a pair, given in either order."""
-        if not {mint, mint_b} & set(self._models.anchors.mints):
+        if not {mint, mint_b} & set(self._source.anchors.mints):
             raise ValueError("One mint of a pair must be an anchor")
-        forward = _has(source_mint=mint, destination_mint=mint_b)
-        backward = _has(source_mint=mint_b, destination_mint=mint)
-        candidates = self.markets.where(forward | backward)
-        return candidates.orderBy(F.desc("total_liquidity"), "market").limit(1).drop(*_PAIR_COLUMNS)
+        return self._find("pair_price", *sorted([mint, mint_b], key=str)).drop("mint_a", "mint_b")
 
     def trader_stats(self, trader: str) -> DataFrame:
         """A trader's buy and sell counts and volumes; a row of zeros for an unknown trader."""
         fields = [f"if(count(*) = 0, 0, max({field})) AS {field}" for field in STATS_FIELDS]
-        return self.traders.where(_has(trader=trader)).selectExpr(fields)
+        return self._find("trader_stats", trader).selectExpr(fields)
 
     def trader_pnl(self, trader: str, mint: str) -> DataFrame:
         """A trader's realized profit and loss in one token."""
-        return self.positions.where(_has(trader=trader, mint=mint)).drop("trader", "mint")
+        return self._find("trader_pnl", trader, mint).drop("trader", "mint")
+
+    def _find(self, endpoint: str, *key: str) -> DataFrame:
+        matches = (F.col(column) == value for column, value in zip(MARTS[endpoint].keys, key))
+        return self.mart(endpoint).where(reduce(operator.and_, matches))
 
 
 ENDPOINTS = {
@@ -120,7 +145,3 @@ ENDPOINTS = {
     "trader_stats": Endpoints.trader_stats,
     "trader_pnl": Endpoints.trader_pnl,
 }
-
-
-def _has(**key: str) -> Column:
-    return reduce(operator.and_, (F.col(column) == value for column, value in key.items()))

@@ -68,25 +68,26 @@ def _find(asked: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 
 def _join_market_price(asked: DataFrame, served: Endpoints) -> DataFrame:
-    return _find(asked, served.markets, "market")
+    return _find(asked, served.mart("market_price"), "market")
 
 
 def _join_token_price(asked: DataFrame, served: Endpoints) -> DataFrame:
-    return _find(asked, served.tokens, "mint")
+    return _find(asked, served.mart("token_price"), "mint")
 
 
 def _join_pair_price(asked: DataFrame, served: Endpoints) -> DataFrame:
     pairs = asked.select("request_id", *unordered_pair("mint", "mint_b"))
-    return _find(pairs, served.pairs, "mint_a", "mint_b")
+    return _find(pairs, served.mart("pair_price"), "mint_a", "mint_b")
 
 
 def _join_trader_stats(asked: DataFrame, served: Endpoints) -> DataFrame:
     fields = {field: F.expr(f"if(found, {field}, 0)") for field in STATS_FIELDS}
-    return _find(asked, served.traders, "trader").withColumns({**fields, "found": F.lit(True)})
+    known = _find(asked, served.mart("trader_stats"), "trader")
+    return known.withColumns({**fields, "found": F.lit(True)})
 
 
 def _join_trader_pnl(asked: DataFrame, served: Endpoints) -> DataFrame:
-    return _find(asked, served.positions, "trader", "mint")
+    return _find(asked, served.mart("trader_pnl"), "trader", "mint")
 
 
 class _Route(NamedTuple):

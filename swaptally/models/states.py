@@ -148,7 +148,7 @@ TRADER_STATE = State.grouped(
 
 STATES = (MARKET_STATE, TOKEN_STATE, TRADER_STATE)
 
-# Each trader's totals over all tokens. Storing it is optional, and speeds up statistics lookups.
+# Each trader's totals over all tokens, so that statistics lookups skip the trades.
 TRADER_TOTALS = State.grouped(
     "trader_stats",
     ("trader",),
@@ -156,6 +156,9 @@ TRADER_TOTALS = State.grouped(
     {"buys": F.sum, "sells": F.sum, "volume_sol": F.sum, **VOLUME_RULES},
 )
 
+# What a folder must hold to answer all five endpoints.
+SERVED_STATES = (*STATES, TRADER_TOTALS)
+
 
 def trader_state_version(name: str, **column_types: str) -> State:
     """A trader state that keeps the volume and only the given further columns, in those types."""

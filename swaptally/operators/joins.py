@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 MAX_BROADCAST_BYTES = 64 << 20
+ROWS_PER_TILE = 500
 
 _BYTES_PER_VALUE = 24
 
@@ -46,6 +47,31 @@ def join_in_place(
     return lookup_join(rows, lookup, keys, how)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys that are frequent on both sides, so that few rows make many pairs.
+
+    Adaptive execution goes by input bytes and would leave those pairs to one task. Here a key's
+    rows are cut into tiles on both sides, and the tile pairs are dealt over a fixed number of
+    partitions. Each side is read more than once, and only `key` may be a column of both.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = union_all(rows.select(key, F.lit(side).alias("side")) for side, rows in sides.items())
+    tiles = (F.ceil(F.count_if(F.col("side") == side) / ROWS_PER_TILE).alias(side) for side in sides)
+    grids = marked.groupBy(key).agg(*tiles).where("_left > 0 AND _right > 0")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(sides[own], grids, [key])
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(partitions, key, *sides)
+        )
+
+    pairs = dealt("_left", "_right").hint("merge").join(dealt("_right", "_left"), [key, *sides])
+    return pairs.drop(*sides)
+
+
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """The rows of all frames, matched by column name. A column allowed to be missing is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)

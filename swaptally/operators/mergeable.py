@@ -17,20 +17,28 @@ class State:
     """The definition of an aggregate, shared by full builds, batch refreshes and streams.
 
     `contributions` turns each input row into the state of that row alone. `merge` folds state
-    rows into one per key, and gives the same result in any order and any grouping.
+    rows into one per key, and gives the same result in any order and any grouping. A stored
+    state gets one folder per value of the keys in `partition_by`.
     """
 
     name: str
     keys: tuple[str, ...]
     contributions: Transform
     merge: Transform
+    partition_by: tuple[str, ...] = ()
 
     @classmethod
     def grouped(
-        cls, name: str, keys: tuple[str, ...], contributions: Transform, rules: MergeRules
+        cls,
+        name: str,
+        keys: tuple[str, ...],
+        contributions: Transform,
+        rules: MergeRules,
+        partition_by: tuple[str, ...] = (),
     ) -> State:
         """A state whose columns each merge by one aggregate function."""
-        return cls(name, keys, contributions, partial(merge_by, keys=keys, rules=rules))
+        merge = partial(merge_by, keys=keys, rules=rules)
+        return cls(name, keys, contributions, merge, partition_by)
 
     def build(self, rows: DataFrame) -> DataFrame:
         """The state of `rows`."""

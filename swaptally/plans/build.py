@@ -3,79 +3,63 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swaptally.concurrency import map_concurrently
 from swaptally.dataset import Dataset
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.json_text import json_object
 from swaptally.models import marts
 from swaptally.models.catalog import Models
-from swaptally.models.states import MARKET_STATE, STATES, TOKEN_STATE, TRADER_STATE, TRADER_TOTALS
+from swaptally.models.states import MARKET_STATE, TOKEN_STATE, TRADER_STATE, TRADER_TOTALS
 from swaptally.operators.mergeable import State
-from swaptally.sources.scratch import output_folder
+from swaptally.plans.warehouse import Warehouse
 from swaptally.sources.state_tables import StateTable
-from swaptally.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
 
-def build_models(
-    staged: DataFrame,
-    anchors: Anchors,
-    output_dir: str | None = None,
-    states: Sequence[State] = STATES,
-) -> Models:
-    """Store the states of `staged`, replacing earlier ones, and return the models on top of them.
+def build_models(trades: DataFrame, anchors: Anchors, output_dir: str | None = None) -> Models:
+    """Store all that the five endpoints read, replacing earlier builds, and return the models.
 
-    Each state scans only the columns it needs, which costs less than caching all staged trades.
+    They cover the raw swaps in `trades` and whatever the folder's trade store has taken since.
     """
-    spark = staged.sparkSession
-    folder = output_folder(spark, output_dir)
-    tables = [StateTable(spark, folder, state) for state in states]
-    map_concurrently(spark, lambda table: table.rebuild(staged), tables)
-    return Models(staged, anchors, {table.state.name: table.read() for table in tables})
+    warehouse = Warehouse(trades.sparkSession, output_dir, anchors, trades)
+    warehouse.rebuild()
+    warehouse.store_pairs()
+    return warehouse.models()
 
 
 def build_from_history(data: Dataset, output_dir: str | None, *states: State) -> Models:
-    """`build_models` on a dataset's history, for the given states only."""
-    return build_models(data.staged, data.anchors, output_dir, states)
+    """Like `build_models` on a dataset's history, but store the given states only."""
+    warehouse = Warehouse.of(data, output_dir)
+    warehouse.rebuild(states)
+    return warehouse.models()
 
 
 def start_states(
     data: Dataset, output_dir: str | None, backfill: Mapping[State, bool]
 ) -> list[StateTable]:
     """Open stored states. One that is missing starts from the history or, if so chosen, empty."""
-    folder, history = output_folder(data.spark, output_dir), data.staged
-
-    def start(state: State) -> StateTable:
-        table = StateTable(data.spark, folder, state)
-        table.initialize(history, backfill[state])
-        return table
-
-    return map_concurrently(data.spark, start, backfill)
-
-
-def open_models(staged: DataFrame, anchors: Anchors, output_dir: str) -> Models:
-    """The models as earlier jobs left them in `output_dir`; what is missing is computed on read."""
-    spark = staged.sparkSession
-    tables = [StateTable(spark, output_dir, state) for state in (*STATES, TRADER_TOTALS)]
-    stored = {table.state.name: table.read() for table in tables if table.exists()}
-    return Models(staged, anchors, stored)
+    warehouse = Warehouse.of(data, output_dir)
+    for state, wanted in backfill.items():
+        if not wanted:
+            warehouse.tables[state].initialize(data.staged, backfill=False)
+    warehouse.start(list(backfill))
+    return [warehouse.tables[state] for state in backfill]
 
 
 def current_models(data: Dataset, output_dir: str | None, *required: State) -> Models:
-    """`open_models`, after storing those of the `required` states that are missing.
+    """The models as earlier jobs left them, after storing the `required` states that are missing.
 
     Unlike a build it keeps what refreshes and streams have added since.
     """
     if not output_dir and not required:
         return data.models
-    folder = output_folder(data.spark, output_dir)
-    start_states(data, folder, dict.fromkeys(required, True))
-    return open_models(data.staged, data.anchors, folder)
+    warehouse = Warehouse.of(data, output_dir)
+    warehouse.start(required)
+    return warehouse.models()
 
 
 def preview(model: DataFrame, rows: int = 1) -> list[str]:
@@ -118,9 +102,9 @@ def trader_pnl_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def pair_prices_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the most liquid market of every token pair, ordered by pair."""
-    pairs = current_models(Dataset(spark, data_dir), output_dir).pair_prices
-    path = f"{output_folder(spark, output_dir)}/pair_prices"
-    return publish(pairs.orderBy("mint_a", "mint_b"), path)
+    warehouse = Warehouse.of(Dataset(spark, data_dir), output_dir)
+    warehouse.store_pairs()
+    return warehouse.models().pair_prices
 
 
 def trader_stats_job(
@@ -134,7 +118,8 @@ def build_all_models_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build all seven models, make them queryable in SQL and report their sizes."""
-    models = build_from_history(Dataset(spark, data_dir), output_dir, *STATES)
+    data = Dataset(spark, data_dir)
+    models = build_models(data.trades, data.anchors, output_dir)
     models.register_views()
     for mart in ("market_prices", "token_prices"):
         for line in preview(models[mart]):

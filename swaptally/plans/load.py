@@ -9,7 +9,6 @@ from swaptally.concurrency import map_concurrently
 from swaptally.dataset import Dataset
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
-from swaptally.models.staging import stage_trades
 from swaptally.plans.build import build_models
 from swaptally.quality.model_tests import run_model_tests
 from swaptally.sources import csv_files
@@ -33,7 +32,7 @@ def load_build_test(lines: DataFrame, anchors: Anchors, output_dir: str | None =
     """
     folder = output_folder(lines.sparkSession, output_dir)
     trades = csv_files.loaded_trades(csv_files.load_lines(lines, f"{folder}/{CSV_LOAD_TABLE}"))
-    models = build_models(stage_trades(trades, anchors), anchors, folder)
+    models = build_models(trades, anchors, folder)
     results = publish(run_model_tests(models), f"{folder}/test_results")
     return results.groupBy("model").agg(
         *named(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import logging
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaptally.concurrency import map_concurrently
 from swaptally.dataset import Dataset
-from swaptally.functions.clock import moment
+from swaptally.functions.clock import date_of, moment
 from swaptally.functions.columns import named
 from swaptally.models.catalog import MODELS
 from swaptally.models.states import STATES
@@ -19,6 +20,8 @@ from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 RETENTION_BY_LAYER = {"staging": timedelta(days=7), "intermediate": timedelta(days=30)}
 
 DEFAULT_AS_OF = datetime(2026, 4, 11)
@@ -29,22 +32,40 @@ def retain(rows: DataFrame, time_column: str, cutoff: datetime) -> DataFrame:
     return rows.where(F.col(time_column) >= moment(cutoff))
 
 
+def staged_table(spark: SparkSession, output_dir: str) -> Table:
+    """The stored staged trades, with a folder per `trade_date`."""
+    return Table(spark, f"{output_dir}/staged_trades", partition_by=["trade_date"])
+
+
+def store_staged(staged: DataFrame, output_dir: str) -> None:
+    """Store staged trades by day, so that a day can expire without anything being written."""
+    days = staged.withColumn("trade_date", date_of("block_timestamp"))
+    staged_table(staged.sparkSession, output_dir).replace(days.hint("rebalance", "trade_date"))
+
+
 def sweep(spark: SparkSession, output_dir: str, as_of: datetime) -> DataFrame:
     """Leave only the retained rows in the stored staged trades and states, and report on each.
 
-    A state row that stays keeps its all-time values.
+    A state row that stays keeps its all-time values. The folders that are no longer part of a
+    model are logged, for their owner to delete.
     """
-    states = {state.name: state for state in STATES}
+    states = {state.name: StateTable(spark, output_dir, state) for state in STATES}
 
     def sweep_model(name: str) -> DataFrame:
-        if name in states:
-            # Unmerged, the older share of an active key would look expired.
-            StateTable(spark, output_dir, states[name]).compact()
         layer, time_column = MODELS[name]
         cutoff = as_of - RETENTION_BY_LAYER[layer]
-        table = Table(spark, f"{output_dir}/{name}")
-        size = table.read().count()
-        table.rewrite(lambda rows: retain(rows, time_column, cutoff))
+        if name in states:
+            # Unmerged, the older share of an active key would look expired.
+            states[name].compact()
+            table = states[name].table
+            size = table.read().count()
+            table.rewrite(lambda rows: retain(rows, time_column, cutoff))
+        else:
+            table = staged_table(spark, output_dir)
+            size = table.read().count()
+            _expire_days(table, cutoff)
+        for location in table.obsolete_locations():
+            logger.info("%s no longer needs %s", name, location)
         return table.read().select(
             *named(
                 model=F.lit(name),
@@ -67,8 +88,16 @@ def retention_sweep_job(
 ) -> DataFrame:
     """Keep 7 days of the staged trades and 30 of the states, storing them first if need be."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    staged = Table(spark, f"{folder}/staged_trades")
-    if not staged.exists():
-        staged.replace(data.staged)
+    if not staged_table(spark, folder).exists():
+        store_staged(data.staged, folder)
     start_states(data, folder, dict.fromkeys(STATES, True))
     return sweep(spark, folder, as_of)
+
+
+def _expire_days(staged: Table, cutoff: datetime) -> None:
+    """Drop whole days, and the undated trades. Only a day that the cutoff splits is rewritten."""
+    first_day = cutoff.date().isoformat()
+    staged.keep_partitions(lambda day: day[0].isdigit() and day >= first_day)
+    split_day = [part for part in staged.parts() if part.endswith(f"={first_day}")]
+    if split_day and cutoff.time() != time.min:
+        staged.rewrite(lambda rows: retain(rows, "block_timestamp", cutoff), split_day)

@@ -1,27 +1,64 @@
-"""Serving: answer the request log from stored states, and export the price marts.
+"""Serving: answer the request log from stored states, and publish marts for other readers.
 
 A state that the output folder already holds is served as it stands; a missing one is built first.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaptally.concurrency import map_concurrently
 from swaptally.dataset import Dataset
+from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
 from swaptally.models import request_log
+from swaptally.models.catalog import Models
+from swaptally.models.endpoints import (
+    MARTS,
+    PNL_FIELDS,
+    PRICE_FIELDS,
+    STATS_FIELDS,
+    Endpoints,
+    PublishedMarts,
+)
 from swaptally.models.marts import QUOTE_COLUMNS
-from swaptally.models.states import MARKET_STATE, STATES, TOKEN_STATE, TRADER_STATE
+from swaptally.models.states import (
+    MARKET_STATE,
+    SERVED_STATES,
+    TOKEN_STATE,
+    TRADER_STATE,
+    TRADER_TOTALS,
+)
 from swaptally.operators.joins import union_all
 from swaptally.plans.build import current_models
+from swaptally.plans.refresh import merge_inserts
+from swaptally.plans.warehouse import Warehouse
+from swaptally.sources.releases import Releases
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.tables import publish
 
+logger = logging.getLogger(__name__)
+
+ENDPOINT_MARTS = "endpoint_marts"
+PRICE_EXPORT = "price_marts_json"
+
 _EXPORTED_KEYS = {"market_prices": "market", "token_prices": "token_mint"}
 
 
+def publish_marts(models: Models, output_dir: str) -> None:
+    """Store every endpoint's responses, ordered by key, in place of the last five together."""
+    marts = {name: mart.derive(models).orderBy(*mart.keys) for name, mart in MARTS.items()}
+    Releases(models.staged_trades.sparkSession, f"{output_dir}/{ENDPOINT_MARTS}").publish(marts)
+
+
+def published_endpoints(spark: SparkSession, output_dir: str, anchors: Anchors) -> Endpoints:
+    """Lookups that each read one mart of the latest publication, and nothing else."""
+    marts = Releases(spark, f"{output_dir}/{ENDPOINT_MARTS}").read()
+    return Endpoints(PublishedMarts(marts, anchors))
+
+
 def market_price_lookup_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,7 +94,8 @@ def trader_stats_lookup_job(
 ) -> DataFrame:
     """Answer all trader statistics requests; an unknown trader gets zeros."""
     data = Dataset(spark, data_dir)
-    return request_log.answers(data.requests, current_models(data, output_dir), "trader_stats")
+    models = current_models(data, output_dir, TRADER_TOTALS)
+    return request_log.answers(data.requests, models, "trader_stats")
 
 
 def trader_pnl_lookup_job(
@@ -74,20 +112,50 @@ def api_json_responses_job(
 ) -> DataFrame:
     """Serve the mixed request log and store the responses as JSON lines."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    responses = request_log.responses(data.requests, current_models(data, folder, *STATES))
+    responses = request_log.responses(data.requests, current_models(data, folder, *SERVED_STATES))
     return publish(responses, f"{folder}/responses", "json")
 
 
-def price_marts_json_export_job(
+def publish_endpoint_marts_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish both price marts as JSON lines, and return the prices that the files hold."""
-    models = current_models(Dataset(spark, data_dir), output_dir)
-    folder = output_folder(spark, output_dir)
+    """Publish a mart per endpoint, merge the inserts, and replace all five marts together."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.of(data, output_dir)
+    is_new = not any(table.exists() for table in warehouse.tables.values())
+    warehouse.start()
+    # States that were there before may stand at different batches until the merge has levelled them.
+    if is_new:
+        publish_marts(warehouse.models(), warehouse.folder)
+    merge_inserts(data, *warehouse.tables.values())
+    publish_marts(warehouse.models(), warehouse.folder)
+    return _listing(published_endpoints(spark, warehouse.folder, data.anchors))
 
-    def export(mart: str) -> DataFrame:
-        exported = publish(models[mart], f"{folder}/{mart}_json", "json")
-        identity = named(mart=F.lit(mart), mart_key=_EXPORTED_KEYS[mart])
-        return exported.select(*identity, *QUOTE_COLUMNS, "last_updated")
 
-    return union_all(map_concurrently(spark, export, _EXPORTED_KEYS))
+def price_marts_json_export_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish both price marts as JSON lines, log where, and return what the files hold."""
+    models = current_models(Dataset(spark, data_dir), output_dir)
+    exports = Releases(spark, f"{output_folder(spark, output_dir)}/{PRICE_EXPORT}", "json")
+    exports.publish({mart: models[mart] for mart in _EXPORTED_KEYS})
+    for mart, location in exports.locations().items():
+        logger.info("%s: %s", mart, location)
+    return union_all(
+        rows.select(
+            *named(mart=F.lit(mart), mart_key=_EXPORTED_KEYS[mart]), *QUOTE_COLUMNS, "last_updated"
+        )
+        for mart, rows in exports.read().items()
+    )
+
+
+def _listing(served: Endpoints) -> DataFrame:
+    """The rows of all five marts in one table, with null for the fields of other endpoints."""
+
+    def keyed(endpoint: str) -> DataFrame:
+        first, second, *_ = (*MARTS[endpoint].keys, F.lit(""))
+        identity = named(endpoint=F.lit(endpoint), key_1=first, key_2=second)
+        return served.mart(endpoint).select(*identity, "*")
+
+    rows = union_all(map(keyed, MARTS), allow_missing=True)
+    return rows.select("endpoint", "key_1", "key_2", *PRICE_FIELDS, *STATS_FIELDS, *PNL_FIELDS)

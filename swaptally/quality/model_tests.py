@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swaptally.dataset import Dataset
@@ -13,11 +13,15 @@ from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
 from swaptally.models.catalog import Models
 from swaptally.models.marts import CLOSED, OPEN
-from swaptally.models.staging import stage_trades
+from swaptally.models.states import STATES
 from swaptally.operators.checks import is_unaccepted, repeated_values
 from swaptally.operators.joins import union_all
-from swaptally.plans.build import build_models
+from swaptally.plans.warehouse import Warehouse
 from swaptally.sources.scratch import output_folder
+from swaptally.sources.tables import Batch, Table
+from swaptally.sources.trade_store import HISTORY, apply_defaults, insert_batches, rows_of
+
+_TEST = ("model", "column_name", "check_name")
 
 
 @dataclass(frozen=True)
@@ -80,9 +84,17 @@ def run_model_tests(models: Models) -> DataFrame:
         count_failures(models[name], expected).withColumn("model", F.lit(name))
         for name, expected in declared_expectations(models.anchors).items()
     )
-    return results.selectExpr(
-        "model", "column_name", "check_name", "failures", "failures = 0 AS passed", "row_count"
-    )
+    return results.selectExpr(*_TEST, "failures", "failures = 0 AS passed", "row_count")
+
+
+def record_tests(warehouse: Warehouse, log: Table, batch: Batch) -> None:
+    """Test the models as they are served after `batch`, unless the log has that result."""
+    if not log.holds(batch):
+        batch_id = F.lit(None if batch == HISTORY else batch.number)
+        stamps = named(run=F.lit(log.version()).cast("bigint"), batch_id=batch_id.cast("bigint"))
+        results = run_model_tests(warehouse.models()).select(*stamps, "*")
+        log.append(results.hint("rebalance"), batch)
+        log.fold_recent()
 
 
 def quality_report_job(
@@ -93,8 +105,28 @@ def quality_report_job(
     delivered = data.trades.unionByName(data.inserts.drop("batch_id", "inserted_at"))
     # These states hold null keys, so they must not take the place of the ones that are served.
     folder = f"{output_folder(spark, output_dir)}/as_delivered"
-    models = build_models(stage_trades(delivered, data.anchors), data.anchors, folder)
-    return run_model_tests(models).drop("row_count")
+    warehouse = Warehouse(spark, folder, data.anchors, delivered)
+    warehouse.rebuild(STATES)
+    return run_model_tests(warehouse.models()).drop("row_count")
+
+
+def served_model_tests_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the insert batches one by one, test the stored models after each, and show changes."""
+    data = Dataset(spark, data_dir)
+    # In a folder of their own, no other job can merge a batch before the last one is tested.
+    warehouse = Warehouse.of(data, f"{output_folder(spark, output_dir)}/tested")
+    log, inserts = Table(spark, f"{warehouse.folder}/test_log"), apply_defaults(data.inserts)
+    warehouse.start()
+    record_tests(warehouse, log, HISTORY)
+    for batch in insert_batches(inserts):
+        warehouse.take(rows_of(inserts, batch), batch)
+        record_tests(warehouse, log, batch)
+    earlier = F.lag("failures").over(Window.partitionBy(*_TEST).orderBy("run"))
+    change = (F.col("failures") - earlier).alias("failures_change")
+    results = log.read().select("batch_id", *_TEST, "failures", "passed", change)
+    return results.where("batch_id IS NOT NULL")
 
 
 def _result(column: str, check: str, failures: Column) -> Column:

@@ -32,6 +32,14 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._entry(name))
 
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same from any working folder."""
+        return self._files.makeQualified(self._root).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path names a file after all."""
+        return self._files.isFile(self._root)
+
     def size(self, name: str) -> int:
         """The bytes in an entry and everything below it."""
         return self._files.getContentSummary(self._entry(name)).getLength()
@@ -50,23 +58,52 @@ class Folder:
         draft = f"_draft-{uuid4().hex}"
         with closing(self._files.create(self._entry(draft), False)) as stream:
             stream.write(content)
-        self.move(draft, self, name)
+        if self.holds(name):
+            raise FileExistsError(self.child(name))
+        if not self._files.rename(self._entry(draft), self._entry(name)):
+            raise OSError(f"Could not move {self.child(draft)} to {self.child(name)}")
 
-    def move(self, name: str, target: Folder, new_name: str) -> None:
-        """Rename an entry into `target`, never over an existing entry."""
-        if target.holds(new_name):
-            raise FileExistsError(target.child(new_name))
-        if not self._files.rename(self._entry(name), target._entry(new_name)):
-            raise OSError(f"Could not move {self.child(name)} to {target.child(new_name)}")
-
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        self._files.mkdirs(self._root)
+    def remember(self, name: str, text: str) -> str:
+        """The content of a small file, which becomes `text` if there is none yet."""
+        if not self.holds(name):
+            self.publish_text(name, text)
+        return self.read_text(name)
 
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))
 
 
+class NumberedFiles:
+    """Small files numbered from 0 without gaps, of which the last says how things stand."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._known = 0
+
+    def count(self) -> int:
+        """How many there are. Doubling steps find the end, so the folder is never listed."""
+        step = 1
+        while step:
+            if self._folder.holds(self._name(self._known + step - 1)):
+                self._known, step = self._known + step, step * 2
+            else:
+                step //= 2
+        return self._known
+
+    def read(self, number: int) -> str:
+        """The content of one of them."""
+        return self._folder.read_text(self._name(number))
+
+    def add(self, number: int, text: str) -> None:
+        """Publish the next one. It fails if another writer has taken the number."""
+        self._folder.publish_text(self._name(number), text)
+        self._known = number + 1
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012d}"
+
+
 class ScratchFolder(Folder):
     """A folder under a new, unique name. It is the only kind that the library removes."""
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swaptally.operators.joins import join_in_place
 from swaptally.operators.mergeable import State, Transform
-from swaptally.sources.tables import Batch, Table
+from swaptally.sources.scratch import Snapshot
+from swaptally.sources.tables import Batch, Table, TakenBatches
 
 
 class StateTable:
@@ -19,7 +21,7 @@ class StateTable:
 
     def __init__(self, spark: SparkSession, output_dir: str, state: State):
         self.state = state
-        self.table = Table(spark, f"{output_dir}/{state.name}")
+        self.table = Table(spark, f"{output_dir}/{state.name}", partition_by=state.partition_by)
 
     def exists(self) -> bool:
         """Whether the state has been started."""
@@ -29,9 +31,22 @@ class StateTable:
         """Whether the batch has been merged in."""
         return self.table.holds(batch)
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Replace whatever is stored with the state of `rows`."""
-        self.table.replace(self._sorted(self.state.build(rows)))
+    def rebuild(self, rows: DataFrame, batches: TakenBatches | None = None) -> None:
+        """Replace whatever is stored with the state of `rows`, which include these `batches`."""
+        self.table.replace(self._sorted(self.state.build(rows)), batches)
+
+    def restate(self, changed: DataFrame, rows: DataFrame) -> None:
+        """Compute the keys that the `changed` rows feed anew from `rows`, and keep the others."""
+        key_hash = F.xxhash64(*self.state.keys).alias("_key")
+        hashes = self.state.contributions(changed).select(key_hash).distinct()
+        with Snapshot(hashes, "restated-keys") as restated:
+
+            def match(table: DataFrame, how: str) -> DataFrame:
+                keyed = table.select("*", key_hash)
+                return join_in_place(keyed, restated, ["_key"], how).drop("_key")
+
+            anew = self.state.merge(match(self.state.contributions(rows), "left_semi"))
+            self.table.rewrite(lambda old: self._folded(match(old, "left_anti").unionByName(anew)))
 
     def initialize(self, history: DataFrame, backfill: bool = True) -> None:
         """Start from the state of `history`, or empty. A state that has been started is kept."""

@@ -16,14 +16,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from swaptally.sources.folders import Folder
+from swaptally.sources.folders import Folder, NumberedFiles
 
 MAX_PARTS = 16
 
 # Naming the folders like partitions lets Spark find date partitions below several of them.
 _PART_COLUMN = "part"
 
-_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
+FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
+
+# Per sender, the first and last number of each run of its batches.
+TakenBatches = dict[str, list[list[int]]]
 
 
 @dataclass(frozen=True)
@@ -36,17 +39,17 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A table's schema, its live folders, and the ranges of batch numbers taken per sender."""
+    """A table's schema, its live folders, and the batches that it has taken."""
 
     schema: dict | None = None
     parts: list[str] = field(default_factory=list)
-    batches: dict[str, list[list[int]]] = field(default_factory=dict)
+    batches: TakenBatches = field(default_factory=dict)
 
     def holds(self, batch: Batch) -> bool:
         ranges = self.batches.get(batch.sender, [])
         return any(first <= batch.number <= last for first, last in ranges)
 
-    def batches_with(self, batch: Batch) -> dict[str, list[list[int]]]:
+    def batches_with(self, batch: Batch) -> TakenBatches:
         ranges: list[list[int]] = []
         for first, last in sorted([*self.batches.get(batch.sender, []), [batch.number] * 2]):
             if ranges and first == ranges[-1][1] + 1:
@@ -74,11 +77,11 @@ class Table:
         self._format = file_format
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, path)
-        self._manifests = Folder(spark, self._folder.child("_manifests"))
+        self._manifests = NumberedFiles(spark, self._folder.child("_manifests"))
         self._lock = threading.RLock()
         self._folding = threading.Lock()
         self._manifest = _Manifest()
-        self._next_version = max(map(int, self._manifests.names()), default=0)
+        self._next_version = 0
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -88,6 +91,10 @@ class Table:
         """Whether the batch has been appended."""
         return self._current().holds(batch)
 
+    def batches(self) -> TakenBatches:
+        """All batches that have been appended."""
+        return self._current().batches
+
     def version(self) -> int:
         """The number of completed writes."""
         with self._lock:
@@ -105,7 +112,9 @@ class Table:
     def obsolete_locations(self) -> list[str]:
         """Replaced and unfinished folders, which the owner may delete while no job uses them."""
         live = set(self.parts())
-        return [self._folder.child(name) for name in self._folder.names() if name not in live]
+        thinned = {part.partition("/")[0] for part in live if "/" in part}
+        folders = [*self._folder.names(), *(name for part in thinned for name in self._below(part))]
+        return [self._folder.child(name) for name in sorted(set(folders) - live - thinned)]
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows as of now, or those of some parts. Later writes do not change the result."""
@@ -115,7 +124,7 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         paths = [self._folder.child(part) for part in (manifest.parts if parts is None else parts)]
         reader = self._spark.read.schema(StructType([*schema]).add(_PART_COLUMN, "string"))
-        reader = reader.options(basePath=self._folder.path, **_OPTIONS[self._format])
+        reader = reader.options(basePath=self._folder.path, **FORMAT_OPTIONS[self._format])
         return reader.load(paths, self._format).select(schema.names)
 
     def create(self, schema: StructType) -> None:
@@ -124,12 +133,12 @@ class Table:
             if not self.exists():
                 self._commit(_Manifest(schema.jsonValue()))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Start over with `rows`, forgetting all earlier content and batches."""
+    def replace(self, rows: DataFrame, batches: TakenBatches | None = None) -> None:
+        """Start over with `rows`, forgetting all earlier content and all but these `batches`."""
         part = self._write(rows)
         with self._lock:
             self._current()
-            self._commit(_Manifest(rows.schema.jsonValue(), [part]))
+            self._commit(_Manifest(rows.schema.jsonValue(), [part], batches or {}))
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add `rows` without touching stored files, unless this batch is already there."""
@@ -157,6 +166,14 @@ class Table:
             kept = [name for name in current.parts if name not in replaced]
             self._commit(_Manifest(rows.schema.jsonValue(), [*kept, part], current.batches))
 
+    def keep_partitions(self, wanted: Callable[[str], bool]) -> None:
+        """Make the partitions whose value is `wanted` the only parts. No row is written."""
+        with self._lock:
+            current = self._current()
+            partitions = [name for part in current.parts for name in self._below(part)]
+            kept = [name for name in partitions if wanted(name.rpartition("=")[2])]
+            self._commit(_Manifest(current.schema, kept, current.batches))
+
     def fold_recent(self, transform: Callable[[DataFrame], DataFrame] = _in_even_files) -> None:
         """Once appends have left too many parts, rewrite the newest ones as one.
 
@@ -179,20 +196,26 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         part = f"{_PART_COLUMN}={uuid4().hex}"
-        writer = rows.write.format(self._format).options(**_OPTIONS[self._format])
+        writer = rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
         writer.partitionBy(self._partition_by).save(self._folder.child(part))
         return part
 
+    def _below(self, part: str) -> list[str]:
+        """The partitions of a part, which may be a single partition already."""
+        if "/" in part:
+            return [part]
+        return [f"{part}/{name}" for name in Folder(self._spark, self._folder.child(part)).names()]
+
     def _current(self) -> _Manifest:
         with self._lock:
-            while self._manifests.holds(name := f"{self._next_version:012d}"):
-                self._manifest = _Manifest(**json.loads(self._manifests.read_text(name)))
-                self._next_version += 1
+            if (versions := self._manifests.count()) > self._next_version:
+                self._manifest = _Manifest(**json.loads(self._manifests.read(versions - 1)))
+                self._next_version = versions
             return self._manifest
 
     def _commit(self, manifest: _Manifest) -> None:
         """Publish the successor of the manifest read last; fails if another writer was first."""
-        self._manifests.publish_text(f"{self._next_version:012d}", json.dumps(asdict(manifest)))
+        self._manifests.add(self._next_version, json.dumps(asdict(manifest)))
         self._manifest = manifest
         self._next_version += 1
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from swaptally.functions import clock
+from swaptally.functions.columns import named
 from swaptally.sources import schemas
 from swaptally.sources.tables import Batch, Table
 
@@ -45,15 +46,26 @@ class TradeStore:
     def append(self, trades: DataFrame, batch: Batch) -> None:
         """Store a batch once, however often it is sent, leaving earlier files as they are."""
         time = clock.parse_seconds("block_timestamp")
-        placed = trades.select(
-            *schemas.TRADE_COLUMNS,
-            F.hour(time).alias("trade_hour"),
-            clock.date_of(time).alias("trade_date"),
-            # As the last sort key, this spreads a bot's busiest hour over several tasks.
-            F.spark_partition_id().alias("origin"),
+        batch_id = F.col("batch_id") if "batch_id" in trades.columns else F.lit(None)
+        place = named(
+            batch_id=batch_id.cast("bigint"), trade_hour=F.hour(time), trade_date=clock.date_of(time)
         )
-        ordered = placed.orderBy("trade_date", "trade_hour", "trader", "market", "origin")
-        self.table.append(ordered.drop("origin"), batch)
+        self.table.append(_in_store_order(trades.select(*schemas.TRADE_COLUMNS, *place)), batch)
+
+    def fold_recent(self) -> None:
+        """Merge the newest batches' files once a stream has left many small ones."""
+        self.table.fold_recent(_in_store_order)
+
+    def withdraw(self, batch_id: int) -> None:
+        """Take the swaps of an insert batch out, rewriting only the parts that hold some."""
+        in_batch = F.col("batch_id").eqNullSafe(batch_id)
+        found = {part: self.table.read([part]).where(in_batch) for part in self.table.parts()}
+        if holders := [part for part, rows in found.items() if not rows.isEmpty()]:
+            self.table.rewrite(lambda rows: _in_store_order(rows.where(~in_batch)), holders)
+
+    def read_with_batches(self) -> DataFrame:
+        """All swaps, with the `batch_id` of those that came as inserts."""
+        return self.table.read().select(*schemas.TRADE_COLUMNS, "batch_id")
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """All swaps, or those of a range of days, for which only that range's files are opened."""
@@ -65,6 +77,12 @@ class TradeStore:
         return trades.select(*schemas.TRADE_COLUMNS)
 
 
+def _in_store_order(rows: DataFrame) -> DataFrame:
+    # As the last sort key, the origin spreads a bot's busiest hour over several tasks.
+    spread = rows.withColumn("origin", F.spark_partition_id())
+    return spread.orderBy("trade_date", "trade_hour", "trader", "market", "origin").drop("origin")
+
+
 def _default(column: StructField) -> Column:
     if column.name == "block_timestamp":
         return clock.format_block_time("inserted_at")

@@ -1,15 +1,18 @@
 """Alerts on jumps and crashes of a token's price between five-minute periods.
 
 A late trade changes its period's price, and with it the verdict on that period and the next. So
-the job keeps the totals per period, and after each batch judges the tokens that it touched again.
+the job keeps the totals per period, by day, and after each batch judges just those periods again.
+It opens only the days that the batch has trades in. The neighbours on other days come from a small
+state that holds each token's first and last period of each day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swaptally.concurrency import map_concurrently
 from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.columns import named
@@ -21,14 +24,15 @@ from swaptally.operators.mergeable import State
 from swaptally.sources.scratch import Snapshot
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
-from swaptally.streaming.feeds import replay
-from swaptally.streaming.runner import await_all, replay_folder, start_stream
+from swaptally.streaming.runner import await_all, feeds_of, replay_folder, start_stream
 
 PERIOD_SECONDS = 5 * clock.MINUTE
 JUMP_RATIO = 1.5
 CRASH_RATIO = 0.5
 
 _PERIOD_KEYS = ("token_mint", "period_start")
+_STORED_KEYS = ("day", *_PERIOD_KEYS)
+_FINDING = ("alert", "price_usd", "previous_start", "previous_price_usd")
 
 
 def _period_contributions(staged: DataFrame) -> DataFrame:
@@ -36,6 +40,7 @@ def _period_contributions(staged: DataFrame) -> DataFrame:
         "token_mint",
         "volume_usd",
         *named(
+            day=clock.date_of("block_timestamp"),
             period_start=clock.period_start("block_timestamp", PERIOD_SECONDS),
             tokens=F.col("token_amount").cast(QUANTITY),
         ),
@@ -43,23 +48,33 @@ def _period_contributions(staged: DataFrame) -> DataFrame:
 
 
 def _verdict_contributions(verdicts: DataFrame) -> DataFrame:
-    # The latest revision wins. Within one, an alert beats a withdrawal, whose `alert` is null.
-    verdict = F.struct("revision", "alert", "price_usd", "previous_start", "previous_price_usd")
-    return verdicts.select(*_PERIOD_KEYS, verdict.alias("verdict"))
+    # The latest revision wins. One whose `alert` is null withdraws the earlier ones.
+    return verdicts.select(*_STORED_KEYS, F.struct("revision", *_FINDING).alias("verdict"))
+
+
+def _first_and_last_of_day(periods: DataFrame) -> DataFrame:
+    day, start = Window.partitionBy("day", "token_mint"), F.col("period_start")
+    is_edge = (start == F.min(start).over(day)) | (start == F.max(start).over(day))
+    return TOKEN_PERIODS.merge(periods).withColumn("edge", is_edge).where("edge").drop("edge")
 
 
 TOKEN_PERIODS = State.grouped(
     "token_periods",
-    _PERIOD_KEYS,
+    _STORED_KEYS,
     _period_contributions,
     {"volume_usd": sum_of_sums, "tokens": F.sum},
+    partition_by=("day",),
 )
 
-VERDICTS = State.grouped("price_alerts", _PERIOD_KEYS, _verdict_contributions, {"verdict": F.max})
+DAY_EDGES = State("day_edges", _PERIOD_KEYS, _period_contributions, _first_and_last_of_day)
+
+VERDICTS = State.grouped(
+    "price_alerts", _STORED_KEYS, _verdict_contributions, {"verdict": F.max}, partition_by=("day",)
+)
 
 
-def price_alerts(token_periods: DataFrame) -> DataFrame:
-    """The periods whose price is at least 1.5 times, or at most half, that of the one before."""
+def judge_periods(token_periods: DataFrame) -> DataFrame:
+    """Add each period's price, the one before, and an `alert` at 1.5 times or half of that."""
     # A token has at most twelve periods an hour, however much it trades.
     history = Window.partitionBy("token_mint").orderBy("period_start")
     priced = token_periods.withColumn("price_usd", ratio("volume_usd", "tokens")).withColumns(
@@ -70,9 +85,7 @@ def price_alerts(token_periods: DataFrame) -> DataFrame:
     )
     price, previous = F.col("price_usd"), F.col("previous_price_usd")
     jumps, crashes = at_least(price, previous * JUMP_RATIO), at_least(previous * CRASH_RATIO, price)
-    alert = F.when(jumps, "jump").when(crashes, "crash").alias("alert")
-    judged = priced.select(*_PERIOD_KEYS, alert, price, "previous_start", previous)
-    return judged.where("alert IS NOT NULL")
+    return priced.withColumn("alert", F.when(jumps, "jump").when(crashes, "crash"))
 
 
 def standing_alerts(verdicts: DataFrame) -> DataFrame:
@@ -80,28 +93,64 @@ def standing_alerts(verdicts: DataFrame) -> DataFrame:
     return verdicts.select(*_PERIOD_KEYS, "verdict.*").where("alert IS NOT NULL").drop("revision")
 
 
+class AlertTables:
+    """The stored periods, day edges and verdicts in one output folder."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.periods = StateTable(spark, output_dir, TOKEN_PERIODS)
+        self.edges = StateTable(spark, output_dir, DAY_EDGES)
+        self.verdicts = StateTable(spark, output_dir, VERDICTS)
+
+    def start(self, staged: DataFrame) -> None:
+        """Create the tables that are missing, empty."""
+        self.periods.initialize(staged, backfill=False)
+        self.edges.table.create(self.periods.read().schema)
+        if not self.verdicts.exists():
+            self.verdicts.initialize(self._stamped(judge_periods(self.periods.read())), False)
+
+    def take(self, contributions: DataFrame, batch: Batch) -> None:
+        """Merge a batch into the periods, and then store the verdicts that it changes."""
+        spark, totals = contributions.sparkSession, (self.periods, self.edges)
+        with Snapshot(TOKEN_PERIODS.merge(contributions), "changed-periods") as changed:
+            map_concurrently(spark, lambda table: table.add(changed, batch), totals)
+            self.verdicts.add(VERDICTS.contributions(self.revisions(changed)), batch)
+
+    def revisions(self, changed: DataFrame) -> DataFrame:
+        """The verdicts on the `changed` periods and their successors that are not stored yet."""
+        days = sorted(day for (day,) in changed.select("day").distinct().collect())
+        tokens, in_changed_day = changed.select("token_mint").distinct(), F.col("day").isin(days)
+
+        def read(table: StateTable, wanted_days: Column) -> DataFrame:
+            return table.read(
+                lambda rows: lookup_join(rows.where(wanted_days), tokens, tokens.columns, "semi")
+            )
+
+        near = read(self.periods, in_changed_day).unionByName(read(self.edges, ~in_changed_day))
+        flags = changed.select(*_PERIOD_KEYS, F.lit(True).alias("changed"))
+        follows = F.lag("changed").over(Window.partitionBy("token_mint").orderBy("period_start"))
+        judged = judge_periods(near.join(flags, list(_PERIOD_KEYS), "left"))
+        affected = judged.withColumn("follows", follows).where("changed OR follows")
+
+        since_then = F.col("day") >= F.lit(min(days, default=None))
+        standing = standing_alerts(read(self.verdicts, since_then))
+        stored = standing.select(*_PERIOD_KEYS, F.struct(*_FINDING).alias("stored"))
+        finding = F.when(F.isnotnull("alert"), F.struct(*_FINDING))
+        compared = affected.join(stored, list(_PERIOD_KEYS), "left")
+        return self._stamped(compared.where(~finding.eqNullSafe(F.col("stored"))))
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        """Add a `revision` above all stored ones. Batch numbers restart with a new checkpoint."""
+        return rows.withColumn("revision", F.lit(self.verdicts.table.version()).cast("bigint"))
+
+
 def maintain_alerts(
-    staged: DataFrame, output_dir: str, interval: str | None = None
+    staged: DataFrame, output_dir: str, interval: str | None = None, feed: str = ""
 ) -> StreamingQuery:
-    """Keep `TOKEN_PERIODS` and `VERDICTS` current from a stream of staged trades."""
-    periods = StateTable(staged.sparkSession, output_dir, TOKEN_PERIODS)
-    verdicts = StateTable(staged.sparkSession, output_dir, VERDICTS)
-    periods.initialize(staged, backfill=False)
-    if not verdicts.exists():
-        verdicts.initialize(_stamped(price_alerts(periods.read()), verdicts), backfill=False)
-
-    def update(trades: DataFrame, batch: Batch) -> None:
-        changed = Snapshot(TOKEN_PERIODS.merge(trades), "changed-periods")
-        periods.add(changed.rows, batch)
-        touched = changed.rows.groupBy("token_mint").agg(
-            F.min("period_start").alias("changed_from")
-        )
-        changes = _stamped(_new_verdicts(periods, verdicts, touched), verdicts)
-        verdicts.add(VERDICTS.contributions(changes), batch)
-        changed.discard()
-
+    """Keep the `AlertTables` current from a stream of staged trades."""
+    tables = AlertTables(staged.sparkSession, output_dir)
+    tables.start(staged)
     stream = TOKEN_PERIODS.contributions(staged)
-    return start_stream(stream, VERDICTS.name, output_dir, update, interval)
+    return start_stream(stream, VERDICTS.name, output_dir, tables.take, interval, feed)
 
 
 def stream_price_alerts_job(
@@ -109,23 +158,6 @@ def stream_price_alerts_job(
 ) -> DataFrame:
     """Stream the trades and return the price alerts that stand at the end."""
     data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "trades")
-    for trades in replay(data.trades, data.path("trades"), f"{folder}/feeds/{VERDICTS.name}"):
-        await_all([maintain_alerts(stage_trades(trades, data.anchors), folder)])
+    for feed, trades in feeds_of(data, "trades", folder).items():
+        await_all([maintain_alerts(stage_trades(trades, data.anchors), folder, feed=feed)])
     return standing_alerts(StateTable(spark, folder, VERDICTS).read())
-
-
-def _new_verdicts(periods: StateTable, verdicts: StateTable, touched: DataFrame) -> DataFrame:
-    """From each touched token's first changed period on: its alerts, and withdrawals of the old."""
-
-    def of_touched_tokens(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, touched, ["token_mint"], "left_semi")
-
-    alerts = price_alerts(periods.read(of_touched_tokens))
-    withdrawals = standing_alerts(verdicts.read(of_touched_tokens)).select(*_PERIOD_KEYS)
-    both = alerts.unionByName(withdrawals, allowMissingColumns=True)
-    return lookup_join(both, touched, ["token_mint"]).where("period_start >= changed_from")
-
-
-def _stamped(rows: DataFrame, verdicts: StateTable) -> DataFrame:
-    """Add a `revision` above all stored ones. Batch numbers would restart with a new checkpoint."""
-    return rows.withColumn("revision", F.lit(verdicts.table.version()).cast("bigint"))

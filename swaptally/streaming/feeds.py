@@ -1,95 +1,56 @@
-"""Sources for the streaming jobs: a watched folder, and the replay of a stored table."""
+"""Sources for the streaming jobs: a watched folder, and a table that may go on growing.
+
+Both are read where they lie, and the checkpoint remembers each file that was taken. So a later run
+brings exactly the files that have been added, whatever the layout.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from pathlib import PurePosixPath
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from swaptally.sources import csv_files
-from swaptally.sources.folders import Folder, ScratchFolder
+from swaptally.sources.folders import Folder
 
-REPLAY_BATCHES = 3
 # A stop costs at most the work on this many files.
 MAX_FILES_PER_BATCH = 10_000
 
-# A longer archived file is restored in pieces, so that no task has to write all of it.
-LINES_PER_FILE = 250_000
+SLICES_SETTING = "spark.swaptally.streaming.slices"
+DEFAULT_SLICES = 3
 
-_OUTBOX = "outbox"
 
+def watch_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of the Parquet files that are, or later arrive, anywhere below `path`."""
+    return _reader(spark, schema).parquet(path, recursiveFileLookup=True)
 
-def watch_folder(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """A stream of the Parquet files that are, or later arrive, below `path`."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
 
+def watch_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream of a Parquet table: one file, or a folder with or without partitions."""
+    if Folder(spark, path).is_file():
+        # Spark watches folders and patterns only, so the file becomes a pattern for itself.
+        path = re.sub(r".$", r"[\g<0>]", path)
+    return _reader(spark, schema).parquet(path).select(schema.names)
 
-def replay(table: DataFrame, path: str, work_dir: str) -> Iterator[DataFrame]:
-    """Streams that, each run to its end in turn, bring the rows of the Parquet table at `path`.
 
-    A table of many files is streamed where it lies. One with too few to fill several batches is
-    cut into more, which arrive in order between the runs of the consuming job.
-    """
-    spark = table.sparkSession
-    files = table.inputFiles()
-    # Values of partition columns stand in folder names only, so such a table cannot be watched.
-    unpartitioned = all(
-        PurePosixPath(file).parent.name == PurePosixPath(path).name for file in files
-    )
-    already_cut = Folder(spark, work_dir).holds(_OUTBOX)
-    if len(files) >= REPLAY_BATCHES and unpartitioned and not already_cut:
-        files_per_batch = min(math.ceil(len(files) / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
-        yield watch_folder(spark, path, table.schema, files_per_batch)
-        return
-    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / REPLAY_BATCHES))
-    for inbox in _deliver(spark, writer.parquet, work_dir):
-        yield watch_folder(spark, inbox, table.schema)
-
-
-def replay_csv_files(lines: DataFrame, work_dir: str) -> Iterator[DataFrame]:
-    """Like `replay`, for archived CSV lines: they arrive as files and are streamed as text."""
-    spark = lines.sparkSession
-    position = F.col("line_no") - 1
-    placed = lines.withColumn("piece", F.floor(position / LINES_PER_FILE))
-    headers = placed.where("piece != 0").withColumns(
-        {"line_no": F.lit(1), "line_text": F.lit(csv_files.HEADER_LINE)}
-    )
-    files = (
-        placed.unionByName(headers.distinct())
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no")
-        .drop("line_no")
-    )
-    writer = files.write.partitionBy("file_name", "piece")
-    for inbox in _deliver(spark, writer.text, work_dir):
-        yield csv_files.read_text(spark.readStream, inbox)
-
-
-def _deliver(spark: SparkSession, write: Callable[[str], None], work_dir: str) -> Iterator[str]:
-    """Move what `write` makes into an inbox in a few deliveries, yielding the inbox after each.
-
-    The files are written once per `work_dir`, so an interrupted replay goes on where it was.
+def in_slices(stream: DataFrame, key: Sequence[str], output_dir: str) -> dict[str, DataFrame]:
+    """Cut a stream by the hash of `key` into named feeds, each to run under its own checkpoint.
+
+    Spark never splits a file between batches. This does, so that progress is kept within a file
+    too, at the price of one scan per slice. `SLICES_SETTING` gives their number; 1 suits a table
+    of many files. An output folder keeps the number that it was first filled with.
     """
-    work = Folder(spark, work_dir)
-    outbox, inbox = Folder(spark, work.child(_OUTBOX)), Folder(spark, work.child("inbox"))
-    inbox.create()
-    if not work.holds(_OUTBOX):
-        draft = ScratchFolder(spark, work_dir, "draft")
-        write(draft.path)
-        work.move(draft.name, work, _OUTBOX)
-    waiting = outbox.names()
-    per_delivery = math.ceil(len(waiting) / REPLAY_BATCHES)
-    while True:
-        delivery, waiting = waiting[:per_delivery], waiting[per_delivery:]
-        for name in delivery:
-            outbox.move(name, inbox, name)
-        yield inbox.path
-        if not waiting:
-            return
+    spark = stream.sparkSession
+    wanted = spark.conf.get(SLICES_SETTING, str(DEFAULT_SLICES))
+    if int(wanted) < 1:
+        raise ValueError(f"{SLICES_SETTING} must be at least 1")
+    slices = int(Folder(spark, f"{output_dir}/checkpoints").remember("slices", wanted))
+    own_slice = F.pmod(F.xxhash64(*key), F.lit(slices))
+    return {f"slice-{number}": stream.where(own_slice == number) for number in range(slices)}
+
+
+def _reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +14,7 @@ from swaptally.functions.anchors import Anchors
 from swaptally.models.staging import stage_trades
 from swaptally.sources import csv_files, schemas
 from swaptally.sources.tables import Batch, Table
-from swaptally.streaming.feeds import replay, replay_csv_files
-from swaptally.streaming.runner import await_all, replay_folder, start_stream
+from swaptally.streaming.runner import await_all, feeds_of, replay_folder, start_stream
 
 STAGED_TABLE = "csv_staged_trades"
 REJECTED_TABLE = "csv_rejected_lines"
@@ -33,11 +30,12 @@ _DISK_BACKED_STATE = {
 
 
 def stage_csv_files(
-    text: DataFrame, anchors: Anchors, output_dir: str, interval: str | None = None
+    text: DataFrame, anchors: Anchors, output_dir: str, interval: str | None = None, feed: str = ""
 ) -> StreamingQuery:
-    """Append the staged trades of a stream of `csv_files.read_text` to `STAGED_TABLE`.
+    """Append the staged trades of a stream of CSV lines to `STAGED_TABLE`.
 
-    Lines that do not load go to `REJECTED_TABLE`, with their file and line number.
+    `text` is `csv_files.read_text` of a watched folder, or archived lines that carry their file
+    name and number already. Lines that do not load go to `REJECTED_TABLE`, with both.
     """
     staged = Table(text.sparkSession, f"{output_dir}/{STAGED_TABLE}")
     rejected = Table(text.sparkSession, f"{output_dir}/{REJECTED_TABLE}")
@@ -45,7 +43,8 @@ def stage_csv_files(
     staged.create(stage_trades(no_trades, anchors).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        parsed = csv_files.parse_lines(csv_files.lines_of_batch(rows)).persist()
+        lines = rows if "line_no" in rows.columns else csv_files.lines_of_batch(rows)
+        parsed = csv_files.parse_lines(lines).persist()
         try:
             staged.append(stage_trades(csv_files.loaded_trades(parsed), anchors), batch)
             rejected.append(csv_files.rejected_lines(parsed), batch)
@@ -54,11 +53,11 @@ def stage_csv_files(
         staged.fold_recent()
         rejected.fold_recent()
 
-    return start_stream(text, STAGED_TABLE, output_dir, store, interval)
+    return start_stream(text, STAGED_TABLE, output_dir, store, interval, feed)
 
 
 def deduplicate_swaps(
-    trades: DataFrame, output_dir: str, interval: str | None = None
+    trades: DataFrame, output_dir: str, interval: str | None = None, feed: str = ""
 ) -> StreamingQuery:
     """Append each swap of a stream once, and set rows without a signature aside.
 
@@ -66,14 +65,15 @@ def deduplicate_swaps(
     """
     table = swaps_table(trades.sparkSession, output_dir)
     key = list(schemas.SWAP_KEY)
-    first_seen = _drop_nearby_copies(trades.where("signature != ''"), key).dropDuplicates(key)
+    first_seen = _thin_floods(trades.where("signature != ''"), key).dropDuplicates(key)
     unidentified = trades.where("signature = '' OR signature IS NULL")
     routed = first_seen.withColumn("outcome", F.lit("unique")).unionByName(
         unidentified.withColumn("outcome", F.lit("unidentified"))
     )
     table.create(routed.schema)
+    append = _append_stateful(table)
     with _unless_configured(trades.sparkSession, _DISK_BACKED_STATE):
-        return start_stream(routed, SWAPS_TABLE, output_dir, _append_stateful(table), interval)
+        return start_stream(routed, SWAPS_TABLE, output_dir, append, interval, feed)
 
 
 def swaps_table(spark: SparkSession, output_dir: str) -> Table:
@@ -84,10 +84,10 @@ def swaps_table(spark: SparkSession, output_dir: str) -> Table:
 def stream_csv_staging_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the CSV files as they arrive in a folder, each once, and return the staged trades."""
+    """Stage the CSV files as they reach the archive, each once, and return the staged trades."""
     data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "csv_files")
-    for text in replay_csv_files(data.csv_lines, f"{folder}/feeds/{STAGED_TABLE}"):
-        await_all([stage_csv_files(text, data.anchors, folder)])
+    for feed, lines in feeds_of(data, "trade_csv_lines", folder).items():
+        await_all([stage_csv_files(lines, data.anchors, folder, feed=feed)])
     return Table(spark, f"{folder}/{STAGED_TABLE}").read()
 
 
@@ -96,24 +96,19 @@ def stream_swap_dedup_job(
 ) -> DataFrame:
     """Stream the trades and return each swap once, however late its repeats come."""
     data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "trades")
-    for trades in replay(data.trades, data.path("trades"), f"{folder}/feeds/{SWAPS_TABLE}"):
-        await_all([deduplicate_swaps(trades, folder)])
+    for feed, trades in feeds_of(data, "trades", folder).items():
+        await_all([deduplicate_swaps(trades, folder, feed=feed)])
     return swaps_table(spark, folder).read().where("outcome = 'unique'").drop("outcome")
 
 
-def _drop_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch, ahead of the shuffle.
+def _thin_floods(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key and input partition, so that many tasks share a flood of one swap.
 
-    On a stream `dropDuplicates` has no such step, so a flood of one swap would go to one task.
+    On a stream `dropDuplicates` reduces nothing before its shuffle. A row goes here only if its
+    key has been passed on before, so the result does not depend on how the input is split.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(thin, rows.schema)
+    in_lanes = rows.withColumn("lane", F.spark_partition_id())
+    return in_lanes.dropDuplicates([*key, "lane"]).drop("lane")
 
 
 def _append_stateful(table: Table) -> Callable[[DataFrame, Batch], None]:

@@ -10,8 +10,13 @@ from swaptally.models.staging import stage_trades
 from swaptally.models.states import MARKET_STATE, TOKEN_STATE, TRADER_STATE
 from swaptally.plans.build import start_states
 from swaptally.sources.trade_store import apply_defaults
-from swaptally.streaming.feeds import replay
-from swaptally.streaming.runner import await_all, maintain_state, replay_folder, replay_into_state
+from swaptally.streaming.runner import (
+    await_all,
+    feeds_of,
+    maintain_state,
+    replay_folder,
+    replay_into_state,
+)
 
 
 def stream_market_prices_job(
@@ -42,8 +47,9 @@ def stream_pnl_after_backfill_job(
 ) -> DataFrame:
     """Backfill both states once, hand over to the stream of inserts, and return profit and loss."""
     data, folder = Dataset(spark, data_dir), replay_folder(spark, output_dir, "inserts")
-    traders, tokens = start_states(data, folder, {TRADER_STATE: True, TOKEN_STATE: True})
-    for inserts in replay(data.inserts, data.path("trade_inserts"), f"{folder}/feeds/inserts"):
+    states = (TRADER_STATE, TOKEN_STATE)
+    traders, tokens = start_states(data, folder, dict.fromkeys(states, True))
+    for feed, inserts in feeds_of(data, "trade_inserts", folder).items():
         staged = stage_trades(apply_defaults(inserts), data.anchors, "batch_id")
-        await_all([maintain_state(staged, table.state, folder) for table in (traders, tokens)])
+        await_all([maintain_state(staged, state, folder, feed=feed) for state in states])
     return marts.trader_pnl(traders.read(), tokens.read())

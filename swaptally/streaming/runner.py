@@ -16,14 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from swaptally.dataset import Dataset
 from swaptally.models.staging import stage_trades
 from swaptally.operators.mergeable import State
+from swaptally.sources import schemas
 from swaptally.sources.folders import Folder
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
-from swaptally.streaming.feeds import replay
+from swaptally.streaming.feeds import in_slices, watch_table
 
 _POLL_SECONDS = 1
 
+# The tables that can be streamed, with their schemas and what must stay within one slice.
+_STREAMED_TABLES = {
+    "trades": (schemas.TRADES, schemas.SWAP_KEY),
+    "trade_inserts": (schemas.TRADE_INSERTS, schemas.SWAP_KEY),
+    "trade_csv_lines": (schemas.CSV_LINES, ("file_name",)),
+}
+
 
 def start_stream(
     stream: DataFrame,
@@ -31,14 +39,17 @@ def start_stream(
     output_dir: str,
     handle: Callable[[DataFrame, Batch], None],
     interval: str | None = None,
+    feed: str = "",
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`, resuming from the checkpoint of `name` in `output_dir`.
 
     With an `interval` such as `10 seconds` the query runs until it is stopped. Without one it
-    takes what has arrived and ends, which suits a scheduler.
+    takes what has arrived and ends, which suits a scheduler. Several streams can take turns at the
+    same tables if each has its own `feed` name.
     """
-    checkpoint = Folder(stream.sparkSession, f"{output_dir}/checkpoints/{name}")
-    sender = _sender(checkpoint)
+    checkpoint = Folder(stream.sparkSession, f"{output_dir}/checkpoints/{name}/{feed}")
+    # A name that lasts as long as the checkpoint, since a new one numbers its batches from 0 again.
+    sender = checkpoint.remember("sender", f"stream-{uuid4().hex}")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(sender, number)))
@@ -49,12 +60,13 @@ def start_stream(
 
 
 def maintain_state(
-    staged: DataFrame, state: State, output_dir: str, interval: str | None = None
+    staged: DataFrame, state: State, output_dir: str, interval: str | None = None, feed: str = ""
 ) -> StreamingQuery:
     """Keep a stored state current from a stream of staged trades. A missing one starts empty."""
     table = StateTable(staged.sparkSession, output_dir, state)
     table.initialize(staged, backfill=False)
-    return start_stream(state.contributions(staged), state.name, output_dir, table.add, interval)
+    contributions = state.contributions(staged)
+    return start_stream(contributions, state.name, output_dir, table.add, interval, feed)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -73,18 +85,17 @@ def replay_folder(spark: SparkSession, output_dir: str | None, table: str) -> st
     return f"{output_folder(spark, output_dir)}/replayed_{table}"
 
 
+def feeds_of(data: Dataset, table: str, folder: str) -> dict[str, DataFrame]:
+    """One of a dataset's tables as streams by feed name, to be run into `folder` in turn."""
+    schema, key = _STREAMED_TABLES[table]
+    return in_slices(watch_table(data.spark, data.path(table), schema), key, folder)
+
+
 def replay_into_state(data: Dataset, state: State, output_dir: str | None) -> DataFrame:
     """Stream a dataset's trades into a stored state, leave it at one row per key and return it."""
     folder = replay_folder(data.spark, output_dir, "trades")
-    for trades in replay(data.trades, data.path("trades"), f"{folder}/feeds/{state.name}"):
-        await_all([maintain_state(stage_trades(trades, data.anchors), state, folder)])
+    for feed, trades in feeds_of(data, "trades", folder).items():
+        await_all([maintain_state(stage_trades(trades, data.anchors), state, folder, feed=feed)])
     table = StateTable(data.spark, folder, state)
     table.compact()
     return table.read()
-
-
-def _sender(checkpoint: Folder) -> str:
-    """A name that lasts as long as the checkpoint; a new one numbers its batches from 0 again."""
-    if not checkpoint.holds("sender"):
-        checkpoint.publish_text("sender", f"stream-{uuid4().hex}")
-    return checkpoint.read_text("sender")

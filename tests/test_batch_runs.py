@@ -4,18 +4,23 @@ import json
 import logging
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
+
+import pytest
+from pyspark.errors import AnalysisException
 
 from swaptally.models.states import STATES
 from swaptally.plans import build, load, refresh, retention, serve
 from swaptally.quality.consistency import orphan_keys_job
 from swaptally.sources.state_tables import StateTable
-from swaptally.sources.tables import Batch, Table, publish
+from swaptally.sources.tables import Batch, Table
 from tests.builders import (
     ANCHORS,
     at,
     buy,
     csv_file,
     csv_line,
+    frame,
     inserted,
     only,
     sell,
@@ -116,10 +121,10 @@ def test_a_model_change_keeps_stored_values_and_can_be_run_again(spark, dataset_
 
 
 def test_retention_keeps_all_time_values_and_a_second_sweep_removes_nothing(spark, output_dir):
-    old = staged_of(spark, buy(1, 1), buy(1, 1, trader="gone"), buy(1, 1, block_timestamp=""))
+    old = [buy(1, 1), buy(1, 1, trader="gone"), buy(1, 1, block_timestamp="")]
     recent = staged_of(spark, buy(1, 1, second=33 * DAY))
-    publish(old.unionByName(recent), f"{output_dir}/staged_trades")
-    build.build_models(old, ANCHORS, output_dir)
+    retention.store_staged(staged_of(spark, *old).unionByName(recent), output_dir)
+    build.build_models(frame(spark, old), ANCHORS, output_dir)
     for state in STATES:
         StateTable(spark, output_dir, state).add(state.contributions(recent), Batch("feed", 0))
     as_of = at(0) + timedelta(days=40)
@@ -133,3 +138,51 @@ def test_retention_keeps_all_time_values_and_a_second_sweep_removes_nothing(spar
     ]
     assert only(Table(spark, f"{output_dir}/trader_state").read()).trade_count == 3
     assert values(retention.sweep(spark, output_dir, as_of), "removed_rows") == [(0,)] * 4
+
+
+def test_a_sweep_rewrites_only_the_day_that_its_cutoff_splits(spark, dataset_of, output_dir):
+    data_dir = dataset_of(*(buy(1, 1, second=half * DAY // 2) for half in range(8)))
+    staged = retention.staged_table(spark, output_dir)
+
+    def sweep(days):
+        as_of = at(0) + timedelta(days=7 + days)
+        report = retention.retention_sweep_job(spark, data_dir, output_dir, as_of)
+        files = set(Path(output_dir, "staged_trades").rglob("*.parquet"))
+        return only(report.where("model = 'staged_trades'"))[2:], files
+
+    report, files = sweep(1)
+    assert (report, len(files)) == ((6, 2, at(DAY)), 4)
+    report, later_files = sweep(2.25)
+    (rewritten,) = later_files - files
+    assert (report, rewritten.parent.name) == ((3, 3, at(2.5 * DAY)), "trade_date=2026-03-04")
+    assert [path[-2:] for path in staged.obsolete_locations()] == ["02", "03", "04"]
+    assert sweep(9)[0] == (0, 3, None)
+
+
+def test_a_rebuild_refreshes_the_trader_statistics(spark, dataset_of, output_dir):
+    request = {"request_id": 1, "endpoint": "trader_stats", "trader": "alice"}
+    build.trader_stats_job(spark, dataset_of(buy(1, 1)), output_dir)
+    grown = dataset_of(*[buy(1, 1)] * 7, requests=[request])
+    build.build_all_models_job(spark, grown, output_dir)
+    assert only(serve.trader_stats_lookup_job(spark, grown, output_dir)).buys == 7
+    assert '"buys":7' in only(serve.api_json_responses_job(spark, grown, output_dir)).body
+
+
+def test_a_stored_pair_mart_is_not_served_once_it_is_stale(spark, dataset_of, output_dir):
+    request = {"request_id": 1, "endpoint": "pair_price", "mint": "tok", "mint_b": "sol"}
+    deeper = inserted(1, buy(1, 1, market="deeper", total_liquidity_a=9000))
+    data_dir = dataset_of(buy(1, 1), inserts=[deeper], requests=[request])
+    build.build_all_models_job(spark, data_dir, output_dir)
+    refresh.refresh_market_prices_job(spark, data_dir, output_dir)
+    assert only(serve.pair_price_lookup_job(spark, data_dir, output_dir)).market == "deeper"
+
+
+def test_other_tools_find_each_exported_row_once(spark, dataset_of, output_dir, caplog):
+    data_dir = dataset_of(buy(1, 1), buy(1, 1, market="other"))
+    with caplog.at_level(logging.INFO, serve.logger.name):
+        for _ in range(2):
+            serve.price_marts_json_export_job(spark, data_dir, output_dir)
+    reported = dict(message.split(": ", 1) for message in caplog.messages)
+    assert values(spark.read.json(reported["market_prices"]), "market") == [("other",), ("pool",)]
+    with pytest.raises(AnalysisException):
+        spark.read.json(f"{output_dir}/{serve.PRICE_EXPORT}")

@@ -5,7 +5,7 @@ import pytest
 from swaptally.cli import main
 from swaptally.functions.anchors import MAINNET_ANCHORS
 from swaptally.jobs import all_jobs
-from tests.builders import buy, csv_line, sell, write_table
+from tests.builders import buy, csv_line, inserted, sell, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -70,6 +70,36 @@ def test_watch_continues_from_a_build(run, dataset_of, tmp_path):
     assert answer["realizedPnlSol"] == "2"
 
 
+def test_watched_trades_reach_every_model_and_outlast_rebuilds(run, dataset_of, tmp_path):
+    def counted():
+        counts = "(SELECT count(*) FROM staged_trades) AS staged, sum(trade_count) AS in_positions"
+        return run("sql", f"SELECT {counts} FROM trader_pnl")[1]
+
+    build = ("run", "build_all_models", "--data", dataset_of(buy(1, 1)))
+    run(*build)
+    write_table(tmp_path / "feed" / "new.parquet", [sell(1, 3)] * 4)
+    for command in [("watch", tmp_path / "feed"), ("rebuild",), build, ("watch", tmp_path / "feed")]:
+        assert run(*command)[0] == 0
+        assert counted() == [{"staged": 5, "in_positions": 5}]
+    status, results = run("test")
+    assert (status, len(results)) == (0, 24)
+
+
+def test_published_marts_answer_until_the_next_publication(run, dataset_of):
+    data_dir = dataset_of(buy(1, 1), inserts=[inserted(3, buy(1, 1))])
+    run("run", "trade_store_append", "--data", data_dir)
+    run("publish")
+    assert len(run("withdraw", 3)[1]) == 3
+    assert run("lookup", "trader_stats", "alice", "--published")[1][0]["buys"] == 2
+    run("publish")
+    assert run("lookup", "trader_stats", "alice", "--published")[1][0]["buys"] == 1
+
+
+def test_a_folder_without_trades_is_not_rebuilt(run):
+    with pytest.raises(SystemExit, match="2"):
+        run("rebuild")
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -18,6 +18,7 @@ FIXED_SIZE_REPORTS = {
     "amount_precision_audit": 4,
     "build_all_models": 7,
     "freshness_check": 8,
+    "live_store_and_models": 8,
     "load_build_test": 7,
     "quality_report": 24,
     "retention_sweep": 4,

@@ -1,5 +1,6 @@
 """Streams across stops, replayed batches and late trades."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from swaptally.models import marts
 from swaptally.models.staging import stage_trades
 from swaptally.models.states import MARKET_STATE, TRADER_STATE
 from swaptally.plans.build import trader_positions_job
+from swaptally.plans.load import csv_rejected_lines_job
 from swaptally.sources import csv_files, schemas
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Table
@@ -22,6 +24,7 @@ from tests.builders import (
     buy,
     csv_file,
     csv_line,
+    frame,
     inserted,
     only,
     sell,
@@ -160,6 +163,34 @@ def test_an_alert_can_be_withdrawn_under_a_new_checkpoint(spark, feed, tmp_path,
     assert alerts.standing_alerts(verdicts.read()).isEmpty()
 
 
+def test_alerts_cross_days_without_opening_the_old_ones(spark, feed, output_dir):
+    def after(*trades):
+        feed.send(*(buy(1, price, anchor=USDC, second=day * 86400) for day, price in trades))
+        await_all([alerts.maintain_alerts(feed.staged, output_dir)])
+        standing = alerts.standing_alerts(alerts.AlertTables(spark, output_dir).verdicts.read())
+        return values(standing, "period_start", "alert", "previous_price_usd")
+
+    assert after((0, 9), (0.25, 8), (0.5, 10)) == []
+    # Deliberately corrupted, so that opening the first day would fail.
+    for file in Path(output_dir, "token_periods").rglob("day=2026-03-02/*.parquet"):
+        file.write_text("unreadable")
+    assert after((9, 16), (9.25, 20), (9.5, 26)) == [(at(9 * 86400), "jump", 10)]
+    assert after((4, 13)) == []
+    assert Table(spark, f"{output_dir}/{alerts.VERDICTS.name}").read().count() == 2
+
+
+def test_a_flood_of_one_swap_is_spread_without_python(spark, feed, output_dir, capsys):
+    for _ in range(4):
+        feed.send(*[buy(1, 1)] * 500)
+    query = ingest.deduplicate_swaps(feed.trades, output_dir)
+    await_all([query])
+    query.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+    by_swap, by_lane = query.recentProgress[0].stateOperators
+    assert by_swap.numRowsTotal == 1 < by_lane.numRowsTotal <= 4
+    assert ingest.swaps_table(spark, output_dir).read().count() == 1
+
+
 def test_a_repeat_is_recognized_after_a_restart(spark, feed, output_dir, crash_and_resume):
     feed.send(buy(1, 1, signature="a"), buy(1, 1, signature="a", instruction_index=1))
     crash_and_resume(lambda: ingest.deduplicate_swaps(feed.trades, output_dir))
@@ -195,12 +226,17 @@ def test_each_csv_file_is_staged_once(spark, tmp_path, output_dir, crash_and_res
     assert (Path(rejected.file_name).name, rejected.line_no) == ("a.csv", 3)
 
 
-def test_a_long_archived_file_is_replayed_in_pieces(spark, dataset_of, output_dir, monkeypatch):
-    monkeypatch.setattr(feeds, "LINES_PER_FILE", 4)
-    lines = csv_file("long.csv", [csv_line(buy(1, 1, slot=slot)) for slot in range(10)])
-    staged = ingest.stream_csv_staging_job(spark, dataset_of(lines=lines), output_dir)
-    assert values(staged, "slot") == [(slot,) for slot in range(10)]
-    assert len(list(Path(output_dir).rglob("*.txt"))) == 3
+def test_archived_lines_load_and_fail_as_in_a_batch_load(spark, dataset_of, output_dir):
+    data_dir, valid = dataset_of(), csv_line(buy(1, 1, dex="carriage\rreturn"))
+    archive = Path(data_dir, "trade_csv_lines.parquet")
+    archive.unlink()
+    for files, name in enumerate(["a.csv", "b.csv"], 1):
+        far_down = {"file_name": name, "line_no": 300_000, "line_text": "junk"}
+        lines = [*csv_file(name, [valid, "", valid]), far_down]
+        write_table(archive / f"{name}.parquet", lines, schemas.CSV_LINES)
+        assert ingest.stream_csv_staging_job(spark, data_dir, output_dir).count() == 2 * files
+    rejected = Table(spark, f"{output_dir}/replayed_csv_files/{ingest.REJECTED_TABLE}").read()
+    assert sorted(rejected.collect()) == sorted(csv_rejected_lines_job(spark, data_dir).collect())
 
 
 def test_a_second_run_repeats_neither_the_backfill_nor_a_batch(spark, dataset_of, output_dir):
@@ -214,11 +250,11 @@ def test_an_interrupted_replay_goes_on_where_it_was(spark, dataset_of, output_di
     append = Table.append
 
     def die_in_second_batch(table, rows, batch):
-        if batch.number == 1:
+        if table.parts():
             raise OSError("machine lost")
         append(table, rows, batch)
 
-    data_dir = dataset_of(*(buy(2**power, 1) for power in range(9)))
+    data_dir = dataset_of(*(buy(2**power, 1, signature=f"s{power}") for power in range(9)))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(Table, "append", die_in_second_batch)
         stream_trader_positions_job(spark, data_dir, output_dir)
@@ -226,15 +262,39 @@ def test_an_interrupted_replay_goes_on_where_it_was(spark, dataset_of, output_di
     assert (position.trade_count, position.tokens_bought) == (9, 2**9 - 1)
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, dataset_of, output_dir):
+@pytest.mark.parametrize(
+    ("files", "layout"),
+    [(1, "{}.parquet"), (2, "{}.parquet"), (7, "{}.parquet"), (6, "day={}/rows.parquet")],
+)
+def test_a_rerun_takes_the_added_files_of_any_layout(spark, dataset_of, output_dir, files, layout):
+    data_dir = dataset_of()
+    table = Path(data_dir, "trades.parquet")
+    table.unlink()
+
+    def add_and_run(numbers):
+        for number in numbers:
+            trades = [buy(1, 1, signature=f"{number}-{swap}") for swap in range(10)]
+            write_table(table / layout.format(number), trades)
+        return stream_trader_positions_job(spark, data_dir, output_dir).collect()
+
+    assert add_and_run(range(files))[0].trade_count == 10 * files
+    assert len(list(Path(output_dir).rglob("commits/[0-9]"))) == feeds.DEFAULT_SLICES
+    assert add_and_run([files]) == trader_positions_job(spark, data_dir).collect()
+    assert all("trader_state" in file.parts for file in Path(output_dir).rglob("*.parquet"))
+
+
+def test_a_folder_keeps_its_slices_and_partition_values_are_read(
+    spark, dataset_of, output_dir, configure
+):
     data_dir = dataset_of()
     table = Path(data_dir, "trades.parquet")
     table.unlink()
-    for number in range(7):
-        write_table(table / f"{number}.parquet", [buy(1, 1)])
-    assert only(stream_trader_positions_job(spark, data_dir, output_dir)).trade_count == 7
-    assert len(list(Path(output_dir).rglob("commits/[0-9]"))) == feeds.REPLAY_BATCHES
-    assert not list(Path(output_dir).rglob("inbox"))
+    for slices, trader in [(1, "ann"), (5, "bob")]:
+        configure({feeds.SLICES_SETTING: str(slices)})
+        trades = frame(spark, [buy(1, 1, trader=trader, signature=f"s{n}") for n in range(9)])
+        trades.write.mode("append").partitionBy("trader").parquet(str(table))
+        positions = stream_trader_positions_job(spark, data_dir, output_dir)
+    assert values(positions, "trader", "trade_count") == [("ann", 9), ("bob", 9)]
 
 
 def test_a_replay_does_not_add_to_a_state_built_from_the_same_trades(spark, dataset_of, output_dir):

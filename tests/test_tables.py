@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from swaptally.concurrency import map_concurrently
 from swaptally.dataset import Dataset
 from swaptally.models.states import TRADER_STATE
+from swaptally.sources.folders import Folder, NumberedFiles
+from swaptally.sources.releases import Releases
 from swaptally.sources.scratch import Snapshot, shared_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch, Table
@@ -71,6 +73,23 @@ def test_a_batch_with_other_columns_is_refused(spark, output_dir):
         table.append(spark.range(1).selectExpr("string(id) AS id"), Batch("feed", 0))
 
 
+def test_the_last_of_many_versions_is_found_in_a_few_looks(spark, tmp_path, monkeypatch):
+    for number in range(1234):
+        (tmp_path / f"{number:012d}").touch()
+    looks, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda *place: looks.append(place) or holds(*place))
+    assert NumberedFiles(spark, str(tmp_path)).count() == 1234 and len(looks) < 50
+
+
+def test_a_failed_release_leaves_all_tables_of_the_last_one(spark, output_dir):
+    releases = Releases(spark, output_dir)
+    releases.publish({"a": spark.range(1), "b": spark.range(1)})
+    failing = spark.range(2).selectExpr("if(id < 1, id, raise_error('lost')) AS id")
+    with pytest.raises(PySparkException):
+        releases.publish({"a": spark.range(2), "b": failing})
+    assert [rows.count() for rows in Releases(spark, output_dir).read().values()] == [1, 1]
+
+
 def test_a_missing_table_cannot_be_read(spark, output_dir):
     with pytest.raises(FileNotFoundError):
         Table(spark, output_dir).read()
