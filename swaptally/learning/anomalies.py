@@ -1,66 +1,87 @@
 """Scoring swaps that look like decoding faults or manipulation, before they can set a price.
 
-A market's normal is learned as the median and the spread of four measures, all on a log scale.
-Quantiles are used because the very outliers being looked for would inflate a mean and variance.
+All measures are on a log scale. A pool's normal is their running median over its active minutes,
+which ignores a spike but follows a change that lasts. The SOL rate is held against the running
+median over all pools. Quantiles are used because the very outliers being looked for would inflate
+a mean and variance. A pool with few trades leans on what holds for all pools, so every swap is
+scored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swaptally.dataset import Dataset
+from swaptally.functions import clock
 from swaptally.functions.columns import named
 from swaptally.functions.decimals import as_double, or_zero
-from swaptally.functions.trades import DIRECTED, FUNDED, keep, on_anchor_side, on_token_side
+from swaptally.functions.trades import FUNDED, on_anchor_side, on_token_side
 from swaptally.models import marts
 from swaptally.models.states import TOKEN_STATE
 from swaptally.operators.joins import lookup_join
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.tables import publish
 
-POOL = ("market", "token_mint", "anchor_mint")
-
-# Each measure's least spread, so that a calm or thin market does not flag ordinary moves.
-MIN_SPREADS = {"price": 0.3, "slippage": 0.05, "size": 1.5, "reserves": 0.2}
-MIN_TRADES = 5
+POOL = ("market", "other_mint", "anchor_mint")
+
+# The spread of each measure in a pool about which nothing is known, and the least in any pool.
+POOL_SPREADS = {
+    "price": 0.3,
+    "slippage": 0.05,
+    "size": 1.5,
+    "reserves": 0.2,
+    "spot_a": 0.4,
+    "spot_b": 0.4,
+}
+RATE_SPREADS = {"sol_rate": 0.03}
+MEASURES = (*POOL_SPREADS, *RATE_SPREADS)
 ANOMALY_SCORE = 6.0
 
+# These compare two figures of one swap, and are near 0 in most pools.
+_DISCREPANCIES = ("slippage", "spot_a", "spot_b")
+
+# A change is normal once it has lasted for more than this many active periods.
+_LONGEST_SPIKE = 2
+
+# The spread of all pools weighs as much as this many periods of a pool's own.
+_PRIOR_PERIODS = 10
+
 _QUANTILE_ACCURACY = 200
-# The distance between a normal distribution's first and last decile, in standard deviations.
-_DECILE_RANGE = 2.563
+# The median of the absolute value of a normal distribution, in standard deviations.
+_MEDIAN_DEVIATION = 0.6745
+# Nine places say too little about a value below this, or about its reciprocal.
+_FINEST = 1e-8
 
 
 def learn_norms(staged: DataFrame) -> DataFrame:
-    """For each pool with enough buys and sells, the `centre` and `spread` of every measure."""
+    """For each pool and active `minute`, the `low`, `high` and `spread` of every measure."""
+    return _running_norms(_measured(staged), POOL, "minute", POOL_SPREADS)
 
-    def norm(measure: str) -> Column:
-        deciles = F.percentile_approx(measure, [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
-        # The narrower side decides, as a thin market's outer decile may be the outlier itself.
-        width = 2 * F.least(deciles[2] - deciles[1], deciles[1] - deciles[0])
-        return F.struct(*named(centre=deciles[1], spread=width / _DECILE_RANGE))
 
-    pools = _measured(staged).groupBy(*POOL).agg(
-        F.count("*").alias("trades"), *(norm(name).alias(f"{name}_norm") for name in MIN_SPREADS)
-    )
-    return pools.where(F.col("trades") >= MIN_TRADES)
+def learn_rates(staged: DataFrame) -> DataFrame:
+    """The same for the SOL rate, for each active `hour`. Its window holds one row per hour."""
+    everywhere = _measured(staged).withColumn("scope", F.lit("all"))
+    return _running_norms(everywhere, ["scope"], "hour", RATE_SPREADS).drop("scope")
 
 
-def score_trades(staged: DataFrame, norms: DataFrame) -> DataFrame:
-    """Buys and sells with each measure's distance from its norm, in spreads, and a verdict.
+def score_trades(staged: DataFrame, norms: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every staged swap with each measure's distance from its norm, in spreads, and a verdict.
 
-    `anomaly_score` is the largest distance, and `reason` names its measure if the trade is flagged.
-    Without a norm only the slippage can be judged, against 0. An empty reserve is always flagged.
+    `anomaly_score` is the largest distance, and `reason` names its measure if the swap is flagged.
+    An empty reserve is always flagged. Swaps without a time count as the earliest.
     """
-    distances = {f"{name}_z": _distance(name) for name in MIN_SPREADS}
-    findings = [_finding(F.abs(or_zero(f"{name}_z")), name) for name in MIN_SPREADS]
+    distances = {f"{name}_z": _distance(name) for name in MEASURES}
+    findings = [_finding(F.abs(or_zero(f"{name}_z")), name) for name in MEASURES]
     findings.append(_finding(F.when(F.expr(FUNDED), 0.0).otherwise(ANOMALY_SCORE), "empty reserve"))
     flagged = F.col("worst.score") >= ANOMALY_SCORE
+    with_norms = lookup_join(_measured(staged), norms, [*POOL, "minute"], "left")
     return (
-        lookup_join(_measured(staged), norms, POOL, "left")
+        lookup_join(with_norms, rates, ["hour"], "left")
         .withColumns(distances)
         .withColumn("worst", F.greatest(*findings))
-        .withColumnRenamed("token_mint", "other_mint")
         .select(
             *staged.columns,
             *distances,
@@ -76,14 +97,14 @@ def score_trades(staged: DataFrame, norms: DataFrame) -> DataFrame:
 def trade_anomaly_scores_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store each market's norms, and score every buy and sell against them."""
+    """Learn and store each market's norms over time, and score every swap against them."""
     return _scored_history(spark, data_dir, output_dir).select(
         "signature",
         "instruction_index",
         "market",
         F.col("other_mint").alias("token_mint"),
         "block_timestamp",
-        *(f"{name}_z" for name in MIN_SPREADS),
+        *(f"{name}_z" for name in MEASURES),
         "anomaly_score",
         "is_anomaly",
         "reason",
@@ -93,45 +114,96 @@ def trade_anomaly_scores_job(
 def screened_token_prices_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The token price mart from unflagged buys and sells only.
+    """The token price mart in which no flagged swap sets a price.
 
     The mart prices a token at its highest liquidity ever, so one swap with misread reserves would
-    otherwise hold the price for good.
+    otherwise hold the price for good. A token with only flagged swaps stays, without a price.
     """
-    trusted = _scored_history(spark, data_dir, output_dir).where("NOT is_anomaly")
-    return marts.token_prices(TOKEN_STATE.build(trusted))
+    quoted = ("total_liquidity", "market", "price_in_anchor", "sol_usd_price")
+    unless_flagged = {name: F.when(~F.col("is_anomaly"), F.col(name)) for name in quoted}
+    screened = _scored_history(spark, data_dir, output_dir).withColumns(unless_flagged)
+    return marts.token_prices(TOKEN_STATE.build(screened))
 
 
 def _scored_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    staged = Dataset(spark, data_dir).staged
-    norms = publish(learn_norms(staged), f"{output_folder(spark, output_dir)}/market_norms")
-    return score_trades(staged, norms)
+    staged, folder = Dataset(spark, data_dir).staged, output_folder(spark, output_dir)
+    norms = publish(learn_norms(staged), f"{folder}/market_norms")
+    return score_trades(staged, norms, publish(learn_rates(staged), f"{folder}/rate_norms"))
 
 
 def _measured(staged: DataFrame) -> DataFrame:
-    """Buys and sells with their measures; those that need an empty reserve are null."""
-    paid, received = F.log(as_double("anchor_amount")), F.log(as_double("token_amount"))
+    """Swaps with their periods and measures; those that need an empty reserve are null."""
+
+    def clamped_log(value: Column) -> Column:
+        return F.log(F.least(F.greatest(value, F.lit(_FINEST)), F.lit(1 / _FINEST)))
+
+    def spot_gap(column: str) -> Column:
+        # Either spot price may be the execution price or its reciprocal.
+        return F.abs(clamped_log(as_double(column))) - F.abs(clamped_log(price))
+
+    price = as_double("anchor_amount") / as_double("token_amount")
     anchor_reserve = F.log(as_double(on_anchor_side("total_liquidity")))
     token_reserve = F.log(as_double(on_token_side("total_liquidity")))
-    return keep(staged, DIRECTED).withColumns(
+    second = or_zero(clock.to_seconds("block_timestamp"))
+    return staged.withColumns(
         {
-            "price": paid - received,
-            "slippage": (paid - received) - (anchor_reserve - token_reserve),
-            "size": paid,
+            "minute": clock.period_number(second, clock.MINUTE),
+            "hour": clock.period_number(second, clock.HOUR),
+            "price": F.log(price),
+            "slippage": F.log(price) - (anchor_reserve - token_reserve),
+            "size": F.log(as_double("anchor_amount")),
             # Trading moves the two reserves in opposite ways and leaves their product alone.
             "reserves": (anchor_reserve + token_reserve) / 2,
+            "spot_a": spot_gap("spot_price_a_in_b"),
+            "spot_b": spot_gap("spot_price_b_in_a"),
+            "sol_rate": clamped_log(as_double("sol_usd_price")),
         }
     )
 
 
-def _distance(measure: str) -> Column:
-    centre = F.col(f"{measure}_norm.centre")
-    if measure == "slippage":
-        centre = or_zero(centre)
-    return (F.col(measure) - centre) / F.greatest(
-        f"{measure}_norm.spread", F.lit(MIN_SPREADS[measure])
+def _running_norms(
+    measured: DataFrame, keys: Sequence[str], period: str, spreads: dict[str, float]
+) -> DataFrame:
+    """Per key and period, each measure's norm: the range of its running median around the period.
+
+    The range lets through the swaps on either side of a change in the period where it happens.
+    All windows hold one row per period, however much the key trades.
+    """
+    whole = Window.partitionBy(*keys)
+    around = whole.orderBy(period).rowsBetween(-_LONGEST_SPIKE, _LONGEST_SPIKE)
+    adjacent = whole.orderBy(period).rowsBetween(-1, 1)
+
+    def running_median(name: str) -> Column:
+        values = F.sort_array(F.collect_list(name).over(around))
+        median = F.get(values, F.shiftright(F.size(values) - 1, 1))
+        # A single swap cannot vouch for its own discrepancy, while a handful nearly can.
+        trust = 1 - F.pow(4, 1 - F.sum("swaps").over(whole))
+        return median * trust if name in _DISCREPANCIES else median
+
+    def norm(name: str) -> Column:
+        centre, periods = F.col(f"{name}_centre"), F.count(name).over(whole)
+        deviation = F.percentile_approx(F.abs(F.col(name) - centre), 0.5, _QUANTILE_ACCURACY)
+        excess = F.greatest(deviation.over(whole) / _MEDIAN_DEVIATION - spreads[name], F.lit(0))
+        bounds = named(
+            low=F.min(centre).over(adjacent),
+            high=F.max(centre).over(adjacent),
+            spread=spreads[name] + excess * periods / (periods + _PRIOR_PERIODS),
+        )
+        return F.struct(bounds).alias(f"{name}_norm")
+
+    medians = {name: F.percentile_approx(name, 0.5, _QUANTILE_ACCURACY) for name in spreads}
+    return (
+        measured.groupBy(*keys, period)
+        .agg(*named(swaps=F.count("*"), **medians))
+        .withColumns({f"{name}_centre": running_median(name) for name in spreads})
+        .select(*keys, period, *map(norm, spreads))
     )
 
 
+def _distance(measure: str) -> Column:
+    value, norm = F.col(measure), F.col(f"{measure}_norm")
+    return (value - F.least(F.greatest(value, norm["low"]), norm["high"])) / norm["spread"]
+
+
 def _finding(score: Column, reason: str) -> Column:
     return F.struct(*named(score=score, reason=F.lit(reason)))

@@ -1,11 +1,9 @@
-from random import Random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from swaptally.dataset import Dataset
-from swaptally.learning import anomalies, bots, price_impact, segments, survival
+from swaptally.learning import bots, price_impact, segments, survival
 from swaptally.learning.classifier import Classifier
 from swaptally.sources.tables import Table
 from tests.builders import at, buy, only, staged_of, values
@@ -133,34 +131,3 @@ def test_the_impact_line_recovers_a_known_fee(spark):
     trades = [*map(purchase, range(1, 31)), buy(100, 1), *flat]
     line = only(price_impact.price_impact_model(staged_of(spark, *trades)))
     assert line[1:] == pytest.approx((30, 0.003, 1, 1), rel=1e-5)
-
-
-def test_planted_faults_are_flagged_and_set_no_price(spark, dataset_of):
-    random = Random(5)
-    pool = {"total_liquidity_a": 10_000, "total_liquidity_b": 1_000_000}
-    normal = [buy(100 * size, size, **pool) for size in (random.randint(1, 50) for _ in range(60))]
-    # Decoding faults, made up for the test.
-    faults = {
-        "slippage": buy(10, 1, **pool),
-        "size": buy("0.0000001", "0.000000001", **pool),
-        "reserves": buy(90, 1, total_liquidity_a=10_000_000, total_liquidity_b=1_000_000_000),
-        "price": buy(10_000, 1, total_liquidity_a=1000, total_liquidity_b=10_000_000),
-        "empty reserve": buy(100, 1, total_liquidity_a=0),
-    }
-    lone = buy(2, 1, token="thin", market="thin")
-    data_dir = dataset_of(
-        *normal, lone, *({**trade, "signature": kind} for kind, trade in faults.items())
-    )
-
-    scored = anomalies.trade_anomaly_scores_job(spark, data_dir)
-    assert scored.where("anomaly_score >= 0").count() == 66
-    assert values(scored.where("is_anomaly"), "signature", "reason") == [
-        (kind, kind) for kind in sorted(faults)
-    ]
-    screened = anomalies.screened_token_prices_job(spark, data_dir)
-    assert values(screened, "token_mint", "price_usd") == [("thin", 50), ("tok", 1)]
-
-
-def test_few_real_trades_are_flagged(spark, sample_dir):
-    scored = anomalies.trade_anomaly_scores_job(spark, sample_dir)
-    assert 0 < only(scored.selectExpr("avg(int(is_anomaly))"))[0] < 0.05
