@@ -13,7 +13,16 @@ from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import net_quantity, or_zero, ratio, running_sum_of_sums, subtract
+from swaptally.functions.decimals import (
+    from_parts,
+    narrowed,
+    net_quantity,
+    or_zero,
+    ratio,
+    running_sum_of_sums,
+    subtract,
+    summable_parts,
+)
 from swaptally.functions.trades import (
     DIRECTED,
     NAMED_TOKEN,
@@ -71,19 +80,23 @@ def token_trailing_volume(staged: DataFrame) -> DataFrame:
     def until(ago: int) -> WindowSpec:
         return two_days.rangeBetween(Window.unboundedPreceding, -ago)
 
+    def now_and_before(column: str, span: int) -> list[Column]:
+        return [or_zero(F.sum(column).over(until(ago))) for ago in (0, span)]
+
     def volume(span: int) -> Column:
-        return subtract(*(running_sum_of_sums("volume", until(ago)) for ago in (0, span)))
+        def growth(part: str) -> Column:
+            now, before = now_and_before(f"volume_{part}", span)
+            return narrowed(now, part) - narrowed(before, part)
 
-    def now_and_a_day_ago(column: str) -> list[Column]:
-        return [or_zero(F.sum(column).over(until(ago))) for ago in (0, clock.DAY)]
+        return from_parts(growth)
 
-    spans = with_previous_day(seconds).select(
+    spans = with_previous_day(seconds.withColumns(summable_parts("volume"))).select(
         "token_mint",
         *named(
             block_timestamp=clock.from_seconds("second"),
             **{name: volume(span) for name, span in TRAILING_SPANS.items()},
-            trades_24h=F.try_subtract(*now_and_a_day_ago("trades")),
-            tokens_24h=net_quantity(*now_and_a_day_ago("tokens")),
+            trades_24h=F.try_subtract(*now_and_before("trades", clock.DAY)),
+            tokens_24h=net_quantity(*now_and_before("tokens", clock.DAY)),
         ),
         "is_lookback",
     )
@@ -92,34 +105,48 @@ def token_trailing_volume(staged: DataFrame) -> DataFrame:
 
 
 def dex_volume_rollup(staged: DataFrame, anchors: Anchors) -> DataFrame:
-    """Volume, traders and market share by day, exchange and anchor, with all subtotals."""
+    """Volume, traders and market share by day, exchange and anchor, with all subtotals.
+
+    A rollup copies each row once per level, so the trades are first reduced to one row per group
+    and trader, and to one per group and market.
+    """
+    grain = ["trade_date", "dex", "symbol"]
     level = (
         F.when(F.grouping("trade_date") == 1, "all")
         .when(F.grouping("dex") == 1, "day")
         .when(F.grouping("symbol") == 1, "dex")
         .otherwise("anchor")
     )
+    trades = keep(staged, TIMED).select(
+        *named(trade_date=clock.date_of("block_timestamp"), symbol=anchors.symbol("anchor_mint")),
+        *named(dex="dex", trader="trader", market="market", trades=F.lit(1)),
+        *volume_contribution(),
+    )
+    rules = {"trades": F.sum, **VOLUME_RULES}
+    totals = named(**{name: rule(name) for name, rule in rules.items()})
+    of_markets = (
+        merge_by(trades, [*grain, "market"], rules)
+        .rollup(grain)
+        .agg(*named(level=level, markets=F.count_distinct("market")), *totals)
+    )
+    of_traders = (
+        trades.select(*grain, "trader")
+        .distinct()
+        .rollup(grain)
+        .agg(*named(level=level, traders=F.count_distinct("trader")))
+    )
+    group = F.struct("level", *grain).alias("group")
     groups = (
-        keep(staged, TIMED)
-        .withColumn("trade_date", clock.date_of("block_timestamp"))
-        .withColumn("symbol", anchors.symbol("anchor_mint"))
-        .rollup("trade_date", "dex", "symbol")
-        .agg(
-            *named(
-                level=level,
-                trades=F.count("*"),
-                traders=F.count_distinct("trader"),
-                markets=F.count_distinct("market"),
-                volume_usd=F.try_sum("volume_usd"),
-            )
-        )
+        of_markets.select("*", group)
+        .join(of_traders.select(group, "traders"), "group")
+        .select("group.*", "trades", "traders", "markets", merged_volume().alias("volume_usd"))
     )
     parent_day = F.expr("if(level = 'day', NULL, trade_date)")
     parent_dex = F.expr("if(level = 'anchor', dex, NULL)")
     siblings = Window.partitionBy("level", parent_day, parent_dex)
     parent_volume = running_sum_of_sums("volume_usd", siblings)
     share = F.when(F.col("level") != "all", ratio("volume_usd", parent_volume))
-    return groups.select("level", *groups.drop("level").columns, share.alias("volume_share"))
+    return groups.withColumn("volume_share", share)
 
 
 def trending_tokens(staged: DataFrame, limit: int = TRENDING_TOKENS) -> DataFrame:

@@ -9,7 +9,14 @@ from swaptally.dataset import Dataset
 from swaptally.functions import clock
 from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import as_double, divide, multiply, ratio, sum_of_sums
+from swaptally.functions.decimals import (
+    as_double,
+    divide,
+    multiply,
+    quotient_digits,
+    ratio,
+    sum_of_sums,
+)
 from swaptally.functions.trades import (
     DIRECTED,
     FUNDED,
@@ -148,14 +155,15 @@ def cross_market_spreads(staged: DataFrame) -> DataFrame:
         .groupBy("token_mint", "minute_start", "market")
         .agg(*named(volume_usd=F.try_sum("volume_usd"), tokens=F.sum("token_amount")))
         .withColumn("price", ratio("volume_usd", "tokens"))
+        # Doubles can neither tell very close prices apart nor promise that equal ones tie.
+        .withColumn("digits", quotient_digits("volume_usd", "tokens"))
     )
-    # Ranking on 12 digits lets equal prices tie although their doubles can differ in the last bit.
-    level = F.rint(F.log("price") * 1e12)
+    falling = F.transform("digits", lambda digit: -digit)
     spreads = per_market.groupBy("token_mint", "minute_start").agg(
         *named(
             markets=F.count("*"),
-            cheapest_market=F.min(F.struct(level, "market"))["market"],
-            dearest_market=F.min(F.struct(-level, "market"))["market"],
+            cheapest_market=F.min(F.struct("digits", "market"))["market"],
+            dearest_market=F.min(F.struct(falling, "market"))["market"],
             low_price_usd=F.min("price"),
             high_price_usd=F.max("price"),
             price_ratio=F.max("price") / F.min("price"),

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from swaptally.dataset import Dataset
 from swaptally.functions.columns import named
-from swaptally.functions.decimals import running_sum_of_sums, subtract, sum_of_sums
+from swaptally.functions.decimals import (
+    PARTS,
+    from_parts,
+    narrowed,
+    or_zero,
+    subtract,
+    summable_parts,
+)
 from swaptally.functions.trades import (
     DIRECTED,
     NAMED_MARKET,
@@ -27,12 +34,14 @@ from swaptally.functions.trades import (
 )
 from swaptally.operators.intervals import count_nested
 from swaptally.operators.joins import lookup_join
+from swaptally.operators.mergeable import merge_by
 from swaptally.operators.ordered import before, so_far
 from swaptally.sources.scratch import materialize
 
 _BLOCK = ("market", "slot")
 _PARTICIPANT = (*_BLOCK, "trader")
 _INDEX = "transaction_index"
+_TOTALS = ("buys", *(f"bought_usd_{part}" for part in PARTS))
 
 
 def sandwich_trades(staged: DataFrame) -> DataFrame:
@@ -80,6 +89,12 @@ def _orders_in_contested_blocks(staged: DataFrame) -> DataFrame:
 
 def _brackets(orders: DataFrame) -> DataFrame:
     """Per block and trader: the first buy, the last sell, and the buys between them."""
+
+    def victims_share(part: str) -> Column:
+        everyone, own = (_inside(whose, f"bought_usd_{part}", part) for whose in ("all", "own"))
+        return everyone - own
+
+    orders = orders.withColumns(summable_parts("bought_usd"))
     whole = Window.partitionBy(*_PARTICIPANT)
     ends = (
         _with_running_buys(orders, _PARTICIPANT, "own")
@@ -87,40 +102,41 @@ def _brackets(orders: DataFrame) -> DataFrame:
         .withColumn("end", F.max(_index_if(F.col("sells") > 0)).over(whole))
         .where(f"start < end AND {_INDEX} IN (start, end)")
     )
-    transactions = orders.groupBy(*_BLOCK, _INDEX).agg(
-        *named(buys=F.sum("buys"), bought_usd=sum_of_sums("bought_usd"))
-    )
-    everyone = _with_running_buys(transactions, _BLOCK, "all").drop("buys", "bought_usd")
+    transactions = merge_by(orders, [*_BLOCK, _INDEX], dict.fromkeys(_TOTALS, F.sum))
+    everyone = _with_running_buys(transactions, _BLOCK, "all").drop(*_TOTALS)
     return (
         lookup_join(ends, everyone, [*_BLOCK, _INDEX])
         .groupBy(*_PARTICIPANT, "start", "end")
         .agg(
             *named(
-                buys_inside=_at("end", "all_buys_before") - _at("start", "all_buys_through"),
-                own_buys_inside=_at("end", "own_buys_before") - _at("start", "own_buys_through"),
-                all_usd=subtract(_at("end", "all_usd_before"), _at("start", "all_usd_through")),
-                own_usd=subtract(_at("end", "own_usd_before"), _at("start", "own_usd_through")),
+                buys_inside=_inside("all", "buys").cast("bigint"),
+                own_buys_inside=_inside("own", "buys").cast("bigint"),
+                victim_volume_usd=from_parts(victims_share),
                 profit_usd=subtract(_at("end", "sold_usd"), _at("start", "bought_usd")),
             )
         )
         .where("buys_inside > own_buys_inside")
-        .withColumn("victim_volume_usd", subtract("all_usd", "own_usd"))
     )
 
 
 def _with_running_buys(rows: DataFrame, keys: Sequence[str], whose: str) -> DataFrame:
     """Add the number and USD volume of the buys before, and through, each transaction."""
-    earlier, through = before(keys, [_INDEX]), so_far(keys, [_INDEX])
+    frames = {"before": before(keys, [_INDEX]), "through": so_far(keys, [_INDEX])}
     return rows.withColumns(
         {
-            f"{whose}_buys_before": running_sum_of_sums("buys", earlier),
-            f"{whose}_buys_through": running_sum_of_sums("buys", through),
-            f"{whose}_usd_before": running_sum_of_sums("bought_usd", earlier),
-            f"{whose}_usd_through": running_sum_of_sums("bought_usd", through),
+            f"{whose}_{total}_{extent}": or_zero(F.sum(total).over(frame))
+            for total in _TOTALS
+            for extent, frame in frames.items()
         }
     )
 
 
+def _inside(whose: str, total: str, part: str = "whole") -> Column:
+    """Aggregate: how much a running total grows between the bracket's two transactions."""
+    end, start = _at("end", f"{whose}_{total}_before"), _at("start", f"{whose}_{total}_through")
+    return narrowed(end, part) - narrowed(start, part)
+
+
 def _at(end: str, column: str) -> Column:
     """Aggregate: a column's value in the bracket's `start` or `end` transaction."""
     return F.expr(f"max(if({_INDEX} = {end}, {column}, NULL))")

@@ -14,12 +14,14 @@ from decimal import Decimal
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from swaptally.functions.columns import ColumnOrName, as_column
+from swaptally.functions.columns import ColumnOrName, as_column, named
 
 AMOUNT = "decimal(20,9)"
 QUANTITY = "decimal(38,9)"
 PRODUCT = "decimal(38,18)"
 
+PARTS = ("whole", "fraction", "overflows")
+
 _UNITS = "decimal(38,0)"
 _BILLION = Decimal(10**9)
 _BILLIONTH = Decimal("0.000000001")
@@ -110,6 +112,53 @@ def running_sum_of_sums(partial_sum: ColumnOrName, frame: WindowSpec) -> Column:
     return F.when(rows == 0, 0).when(none_overflowed, F.try_sum(partial_sum).over(frame))
 
 
+def summable_parts(name: str) -> dict[str, Column]:
+    """A `decimal(38,18)` column, in which null means overflow, as `<name>_<part>` columns.
+
+    Their sums have room to spare, so a difference of running totals is exact whenever it fits,
+    however large the totals are. `from_parts` puts the value together again.
+    """
+    value = or_zero(name)
+    fraction = (value % 1).cast("decimal(18,18)")
+    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
+    parts = whole.cast("decimal(20,0)"), fraction, F.isnull(name).cast("int")
+    return {f"{name}_{part}": column for part, column in zip(PARTS, parts)}
+
+
+def from_parts(total_of: Callable[[str], Column]) -> Column:
+    """The `decimal(38,18)` value whose parts `total_of` gives by name; null if it does not fit."""
+    whole, fraction, overflows = map(total_of, PARTS)
+    scaled = F.try_multiply(whole.cast(_UNITS), F.lit(_BILLION * _BILLION))
+    units = F.try_add(scaled, _move_point(fraction, 18, _UNITS))
+    everyday = whole.cast("decimal(19,0)") + fraction.cast("decimal(37,18)")
+    value = F.when(_fits(whole, 18), everyday).otherwise(_move_point(units, -18, PRODUCT))
+    return F.when(overflows == 0, value)
+
+
+def narrowed(total: Column, part: str) -> Column:
+    """A sum of one of the `PARTS`, with a few digits given up so that it subtracts exactly."""
+    return total.cast("decimal(34,18)" if part == "fraction" else "decimal(34,0)")
+
+
+def quotient_digits(product: ColumnOrName, quantity: ColumnOrName) -> Column:
+    """A key that orders the quotients of positive values exactly, and is equal only if they are.
+
+    It is the long division of their digits, in groups of eight. Two different quotients of
+    divisors below 1e30 units part within sixty further places.
+    """
+    dividend = _move_point(as_column(product), 18, _UNITS).cast("string")
+    divisor = _move_point(as_column(quantity), 9, _UNITS)
+    groups = F.regexp_extract_all(F.rpad(F.lpad(dividend, 40, "0"), 104, "0"), F.lit(r"\d{8}"), 0)
+
+    def bring_down(so_far: Column, group: Column) -> Column:
+        value = so_far["rest"] * 10**8 + group.cast("int")
+        digits = F.array_append(so_far["digits"], F.call_function("div", value, so_far["divisor"]))
+        return so_far.withField("digits", digits).withField("rest", value % so_far["divisor"])
+
+    start = named(digits=F.array().cast("array<long>"), rest=F.lit(0).cast(_UNITS), divisor=divisor)
+    return F.aggregate(groups, F.struct(start), bring_down)["digits"]
+
+
 def _fits(value: Column, whole_digits: int) -> Column:
     limit = Decimal(10**whole_digits)
     return (value < limit) & (value > -limit)

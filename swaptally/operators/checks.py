@@ -30,9 +30,15 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Collection[str]) -
     return offending.groupBy(column).agg(F.count("*").alias("occurrences"))
 
 
-def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Each `orphan_key` of the child that the parent lacks, with its number of `child_rows`."""
-    keys = child.groupBy(F.col(child_key).alias("orphan_key")).agg(F.count("*").alias("child_rows"))
+def orphans(
+    child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, rows: Column | None = None
+) -> DataFrame:
+    """Each `orphan_key` of the child that the parent lacks, with its number of `child_rows`.
+
+    For a child that is reduced already, `rows` is the aggregate that gives that number.
+    """
+    child_rows = (F.count("*") if rows is None else rows).alias("child_rows")
+    keys = child.groupBy(F.col(child_key).alias("orphan_key")).agg(child_rows)
     return keys.join(
         parent.select(F.col(parent_key).alias("orphan_key")), "orphan_key", "left_anti"
     )

@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
-from swaptally.operators.joins import lookup_join, union_all
+from swaptally.operators.joins import lookup_join, tiled_join, union_all
 from swaptally.operators.ordered import SLICE, accumulate, slice_hot_keys
-from swaptally.sources.scratch import materialize
+from swaptally.sources.scratch import Snapshot, materialize
 
 # Up to which size of the larger set a pair must share three, and two, prefix items.
 _LARGEST_SIZE_BY_WIDTH = {3: 12, 2: 40}
 
-_OWNERS_PER_TILE = 1000
-
 
 @dataclass(frozen=True)
 class _Bounds:
@@ -62,11 +60,16 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     below `owner_b`, `shared` and `similarity`. Equal sets are searched as one.
     """
     bounds = _Bounds(threshold, min_size)
-    members = materialize(members.select("owner", "item").distinct(), "members")
-    owners = materialize(_identify_sets(members).where(F.col("size") >= min_size), "owners")
-    items = lookup_join(members, owners, ["owner"]).select("set_id", "size", "item").distinct()
-    ranked = _rank_by_rarity(materialize(items, "items"))
-    return _owner_pairs(_verify(_candidates(ranked, bounds), ranked, bounds), owners)
+    with Snapshot(members.select("owner", "item").distinct(), "members") as members:
+        owners = materialize(_identify_sets(members).where(F.col("size") >= min_size), "owners")
+        items = lookup_join(members, owners, ["owner"]).select("set_id", "size", "item").distinct()
+        with Snapshot(items, "items") as items, _rank_by_rarity(items) as ranked:
+            specs = bounds.size_classes()
+            signatures = union_all(_signatures(ranked, bounds, *spec) for spec in specs)
+            with Snapshot(signatures, "signatures") as signatures:
+                unequal = _verify(_candidates(signatures, bounds), ranked, bounds)
+                set_pairs = materialize(unequal.unionByName(_equal_sets(owners)), "set-pairs")
+    return _owner_pairs(set_pairs, owners)
 
 
 def _identify_sets(members: DataFrame) -> DataFrame:
@@ -75,19 +78,18 @@ def _identify_sets(members: DataFrame) -> DataFrame:
     return members.groupBy("owner").agg(*named(size=F.count("*"), set_id=F.concat_ws(":", *halves)))
 
 
-def _rank_by_rarity(items: DataFrame) -> DataFrame:
+def _rank_by_rarity(items: DataFrame) -> Snapshot:
     popularity = items.groupBy("item").agg(F.count("*").alias("popularity"))
     order = ["popularity", "item"]
     sliced = slice_hot_keys(lookup_join(items, popularity, ["item"], "left"), ["set_id"], order)
     ranked = accumulate(
         sliced.withColumn("rank", F.lit(1)), ["set_id"], SLICE, order, {"rank": F.sum}
     )
-    return materialize(ranked.select("set_id", "size", "item", "rank"), "ranked-items")
+    return Snapshot(ranked.select("set_id", "size", "item", "rank"), "ranked-items")
 
 
-def _candidates(ranked: DataFrame, bounds: _Bounds) -> DataFrame:
+def _candidates(signatures: DataFrame, bounds: _Bounds) -> DataFrame:
     """Pairs of different sets that share a signature early enough to be similar."""
-    signatures = union_all(_signatures(ranked, bounds, *spec) for spec in bounds.size_classes())
     larger = signatures.where("as_larger").selectExpr(
         "signature", "set_id AS set_a", "size AS size_a", "reach AS reach_a"
     )
@@ -95,7 +97,7 @@ def _candidates(ranked: DataFrame, bounds: _Bounds) -> DataFrame:
         "signature", "set_id AS set_b", "size AS size_b", "reach AS reach_b"
     )
     return (
-        lookup_join(larger, smaller, ["signature"])
+        tiled_join(larger, smaller, "signature")
         .where("size_a > size_b OR (size_a = size_b AND set_a < set_b)")
         .where(bounds.suffices(F.least("reach_a", "reach_b"), F.col("size_a"), F.col("size_b")))
         .select("set_a", "size_a", "set_b", "size_b")
@@ -153,22 +155,19 @@ def _verify(candidates: DataFrame, items: DataFrame, bounds: _Bounds) -> DataFra
     )
 
 
-def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Spell out pairs of sets as pairs of owners, tile by tile where many own the same set."""
-    sets = owners.groupBy("set_id", "size").agg(
-        *named(owners=F.count("*"), tiles=F.ceil(F.count("*") / _OWNERS_PER_TILE))
-    )
-    equal = sets.where("owners > 1").selectExpr(
+def _equal_sets(owners: DataFrame) -> DataFrame:
+    """Each set that has several owners, paired with itself."""
+    shared = owners.groupBy("set_id", "size").count().where("count > 1")
+    return shared.selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size AS shared", "1D AS similarity"
     )
-    tiled_pairs = lookup_join(
-        set_pairs.unionByName(equal), sets.selectExpr("set_id AS set_b", "tiles"), ["set_b"]
-    ).selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
+
+
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Spell out pairs of sets as pairs of owners."""
     firsts = owners.selectExpr("set_id AS set_a", "owner AS first")
-    seconds = lookup_join(owners, sets.select("set_id", "tiles"), ["set_id"]).selectExpr(
-        "set_id AS set_b", "pmod(xxhash64(owner), tiles) AS tile", "owner AS second"
-    )
-    pairs = lookup_join(lookup_join(tiled_pairs, firsts, ["set_a"]), seconds, ["set_b", "tile"])
+    seconds = owners.selectExpr("set_id AS set_b", "owner AS second")
+    pairs = tiled_join(lookup_join(set_pairs, firsts, ["set_a"]), seconds, "set_b")
     return pairs.where("set_a != set_b OR first < second").selectExpr(
         "least(first, second) AS owner_a",
         "greatest(first, second) AS owner_b",

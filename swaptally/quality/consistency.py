@@ -14,22 +14,17 @@ from swaptally.functions.columns import named
 from swaptally.functions.decimals import QUANTITY, net_quantity, or_zero, sum_where
 from swaptally.functions.trades import NAMED_TOKEN, is_buy, is_sell, keep
 from swaptally.models.catalog import MODELS, Models
+from swaptally.models.staging import stage_trades
+from swaptally.models.states import MARKET_STATE, TOKEN_STATE, by_liquidity
 from swaptally.operators.checks import orphans
 from swaptally.operators.joins import union_all
+from swaptally.operators.mergeable import State
 from swaptally.plans.build import current_models
-from swaptally.sources.scratch import output_folder
+from swaptally.sources.scratch import materialize, output_folder
 from swaptally.sources.tables import publish
 
 AMOUNT_COLUMNS = ("amount_in", "amount_out", "anchor_amount", "token_amount")
 
-# By relation: the child model and key, and the parent model and key.
-RELATIONS = {
-    "trade_market": ("staged_trades", "market", "market_prices", "market"),
-    "trade_token": ("staged_trades", "other_mint", "token_prices", "token_mint"),
-    "position_token": ("trader_state", "other_mint", "token_prices", "token_mint"),
-    "token_market": ("token_prices", "best_market", "market_prices", "market"),
-}
-
 WATCHED_MODELS = ("staged_trades", "market_prices", "token_prices", "trader_pnl")
 DEFAULT_MAX_AGE = timedelta(days=1)
 DEFAULT_CHECK_TIMES = (datetime(2026, 4, 11, 6), datetime(2026, 4, 12, 6))
@@ -54,13 +49,34 @@ def amount_precision_audit(staged: DataFrame) -> DataFrame:
     return staged.select(F.inline(F.array(*map(audit, AMOUNT_COLUMNS))))
 
 
-def orphan_keys(children: Models, parents: Models) -> DataFrame:
-    """Per relation, the keys of `children` that have no row in `parents`."""
+def orphan_keys(staged: DataFrame, parents: Models) -> DataFrame:
+    """Per relation, the keys in the models of `staged` that the price marts of `parents` lack.
+
+    `staged` has a `batch_id`. A parent that is not stored is that of the history, the trades
+    without one, so one scan gives the keys of both sides. A second counts the orphaned positions.
+    """
+    totals = named(
+        trades=F.count("*"),
+        deepest=F.max(by_liquidity("market")),
+        in_history=F.bool_or(F.isnull("batch_id")),
+    )
+    by_token = staged.withColumnRenamed("other_mint", "token_mint")
+    pools = materialize(by_token.groupBy("market", "token_mint").agg(*totals), "pools")
+
+    def lacking(relation: str, child: DataFrame, state: State, rows: Column) -> DataFrame:
+        parent = parents[state.name] if parents.is_stored(state) else pools.where("in_history")
+        (key,) = state.keys
+        return orphans(child, key, parent, key, rows).select(F.lit(relation).alias("relation"), "*")
+
+    positions = keep(staged, NAMED_TOKEN).select("trader", "token_mint").distinct()
+    best_markets = pools.groupBy("token_mint").agg(F.max("deepest")["market"].alias("market"))
     return union_all(
-        orphans(children[child], child_key, parents[parent], parent_key).select(
-            F.lit(relation).alias("relation"), "*"
-        )
-        for relation, (child, child_key, parent, parent_key) in RELATIONS.items()
+        [
+            lacking("trade_market", pools, MARKET_STATE, F.sum("trades")),
+            lacking("trade_token", pools, TOKEN_STATE, F.sum("trades")),
+            lacking("position_token", positions, TOKEN_STATE, F.count("*")),
+            lacking("token_market", best_markets, MARKET_STATE, F.count("*")),
+        ]
     )
 
 
@@ -125,8 +141,8 @@ def amount_precision_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the keys that the inserts brought and the price marts do not have yet."""
     data = Dataset(spark, data_dir)
-    children = Models(data.staged_with_inserts, data.anchors)
-    return orphan_keys(children, current_models(data, output_dir))
+    staged = stage_trades(data.trades_with_inserts, data.anchors, "batch_id")
+    return orphan_keys(staged, current_models(data, output_dir))
 
 
 def pnl_reconciliation_job(

@@ -105,3 +105,22 @@ def test_at_least_accepts_a_tie_that_rounding_broke(spark):
     tie = decimals.at_least(F.lit(0.15), F.lit(0.1) * 1.5)
     miss = decimals.at_least(F.lit(0.149999999999), F.lit(0.1) * 1.5)
     assert tuple(only(spark.range(1).select(tie, miss))) == (True, False)
+
+
+@SETTINGS
+@given(pairs(38, 38))
+def test_a_value_survives_being_taken_apart(spark, operands):
+    parts = decimals.summable_parts("a")
+    restored = evaluate(spark, operands, 18, decimals.from_parts(lambda part: parts[f"a_{part}"]))
+    assert restored == [scaled(value, 18) for value, _ in operands]
+
+
+@SETTINGS
+@given(pairs(38, 30))
+def test_quotient_digits_are_those_of_the_exact_quotient(spark, operands):
+    positive = [(abs(left), abs(right) or 1) for left, right in operands]
+    rows = [(scaled(left, 18), scaled(right, 9)) for left, right in positive]
+    table = frame(spark, rows, "a decimal(38,18), b decimal(38,9)")
+    keys = table.select(decimals.quotient_digits("a", "b")).collect()
+    numbers = [int("".join(f"{group:08d}" for group in key)) for (key,) in keys]
+    assert numbers == [left * 10**64 // right for left, right in positive]

@@ -1,14 +1,19 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from swaptally.analytics import activity, portfolios
 from swaptally.dataset import Dataset
 from swaptally.models.endpoints import ENDPOINTS, Endpoints
 from swaptally.models.states import STATES
+from swaptally.operators.joins import tiled_join
+from swaptally.operators.similarity import similar_sets
 from swaptally.plans.build import build_models
+from swaptally.quality.consistency import orphan_keys_job
 from tests.comparison import plan_of
 
 
@@ -19,7 +24,7 @@ def data(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def stored(data):
-    return build_models(data.staged, data.anchors)
+    return build_models(data.trades, data.anchors)
 
 
 def shuffles(result):
@@ -55,6 +60,29 @@ def test_a_lookup_key_reaches_every_scan(stored, endpoint, keys):
     assert filters and all(re.search(r"EqualTo\(\w+,wanted\)", pushed) for pushed in filters)
 
 
+def test_the_pair_key_reaches_the_pair_mart(data, stored):
+    anchor = data.anchors.mints[0]
+    (filters,) = scan_details(Endpoints(stored).pair_price("~last", anchor), "PushedFilters")
+    assert f"EqualTo(mint_a,{anchor})" in filters and "EqualTo(mint_b,~last)" in filters
+
+
+@pytest.mark.parametrize("endpoint", list(ENDPOINTS))
+def test_a_built_folder_answers_without_the_trades(stored, endpoint):
+    files = Endpoints(stored).mart(endpoint).inputFiles()
+    assert files and not any("trades.parquet" in file for file in files)
+
+
+def test_the_orphan_check_reads_the_trades_only_once_more_after_reducing_them(spark, sample_dir):
+    scanned = scan_details(orphan_keys_job(spark, sample_dir), "Location")
+    assert sum("/trades.parquet" in location for location in scanned) == 1
+
+
+def test_the_rollup_copies_only_reduced_rows(data):
+    tree = plan_of(activity.dex_volume_rollup(data.staged, data.anchors)).split("\n\n")[0]
+    steps = " ".join(re.findall("Expand|Exchange|Scan", tree))
+    assert steps.count("Scan") == steps.count("Exchange Scan") == 2
+
+
 def test_the_price_marts_of_a_built_state_need_no_shuffle(stored):
     assert shuffles(stored.market_prices) == shuffles(stored.token_prices) == 0
 
@@ -64,3 +92,20 @@ def test_rankings_are_cut_before_their_shuffle(data, stored):
     holders = portfolios.token_top_holders(stored.trader_state)
     for ranking in (holders, activity.trending_tokens(data.staged)):
         assert "row_number(), 10, Partial" in plan_of(ranking)
+
+
+def largest_share_of_one_task(result):
+    counts = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts), sum(counts)
+
+
+def test_the_pairs_of_many_equal_sets_are_spread_over_the_tasks(spark):
+    members = spark.range(3000 * 5).selectExpr("id DIV 5 AS owner", "id % 5 AS item")
+    share, pairs = largest_share_of_one_task(similar_sets(members, Fraction(1, 2), 5))
+    assert share < 0.4 and pairs == 3000 * 2999 // 2
+
+
+def test_the_pairs_of_one_popular_key_are_spread_over_the_tasks(spark):
+    left, right = (spark.range(3000).selectExpr("id DIV 2999 AS key", f"id AS {n}") for n in "ab")
+    share, pairs = largest_share_of_one_task(tiled_join(left, right, "key"))
+    assert share < 0.4 and pairs == 2999**2 + 1

@@ -115,7 +115,7 @@ def test_page_rank_converges_on_a_closed_cycle_and_dead_ends(spark, configure):
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(1, 2), 5), (Fraction(2, 3), 1)])
 def test_similar_sets_of_all_sizes_are_found(spark, monkeypatch, threshold, min_size):
-    monkeypatch.setattr(similarity, "_OWNERS_PER_TILE", 2)
+    monkeypatch.setattr("swaptally.operators.joins.ROWS_PER_TILE", 2)
     random = Random(4)
     sets = []
     for size in (2, 5, 6, 8, 11, 13, 20, 38, 44, 90):
