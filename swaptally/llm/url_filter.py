@@ -1,7 +1,7 @@
 """Filtering URLs by rules, and by character language models where no rule applies.
 
 One variable-order Markov model learns the accepted URLs and one the rejected. A URL's `log_ratio`
-is its log-likelihood under the second less that under the first, per character. A logistic curve,
+is its log-likelihood under the second less that under the first, per character. A rising curve,
 fitted on URLs that the models did not see, turns that into a probability of rejection.
 """
 
@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ CALIBRATION_FOLDS = 5
 # Losing good pages to a guess is worse than keeping a few that the text filters will see anyway.
 BLOCK_PROBABILITY = 0.9
 
-# The next shorter context weighs as much as this many observations.
-_SMOOTHING = 8.0
+# The next shorter context weighs as much as this many observations. With much less, the models
+# would learn the ids in paths by heart.
+SMOOTHING = 64.0
 
 # Symbols are the bytes plus 1, an end and a start. None is 0, so a key also shows its length.
 _END, _START = 257, 258
@@ -90,39 +92,76 @@ class MarkovModel:
             contexts = ngrams >> _SYMBOL_BITS
             kept = self._contexts.of(contexts)
             # A context is an n-gram too, and its own count includes what followed it only rarely.
-            total = np.maximum(kept, self._ngrams.of(contexts)) + _SMOOTHING
+            total = np.maximum(kept, self._ngrams.of(contexts)) + SMOOTHING
             probability = (self._ngrams.of(ngrams) + (total - kept) * probability) / total
         return symbols.holding(np.log(probability)).sums() / symbols.sizes
 
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Both models, and the slope and intercept of the log-odds of rejection in their ratio."""
+    """Both models, and the probabilities of rejection at some ratios, to be joined by lines."""
 
     accepted: MarkovModel
     rejected: MarkovModel
-    slope: float = 0.0
-    intercept: float = 0.0
+    ratios: tuple[float, ...] = (0.0,)
+    probabilities: tuple[float, ...] = (0.5,)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `log_ratio` of each `url` and its `block_probability`."""
-        shared = rows.sparkSession.sparkContext.broadcast((self.accepted, self.rejected))
-
-        def ratio(urls: pa.Array) -> dict:
-            accepted, rejected = (model.mean_log_likelihood(urls) for model in shared.value)
-            return {"log_ratio": rejected - accepted}
-
-        odds_against = F.exp(-self.intercept - self.slope * F.col("log_ratio"))
-        scored = with_computed_columns(rows, "url", ratio, "log_ratio double")
-        return scored.withColumn("block_probability", 1 / (1 + odds_against))
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+        schema = "log_ratio double, block_probability double"
+        return with_computed_columns(rows, "url", lambda urls: shared.value._judge(urls), schema)
+
+    def calibrated_on(self, labelled: DataFrame) -> UrlClassifier:
+        """The same models with a curve from isotonic regression, on at most 8,001 bins of ratios."""
+        ratio = F.least(F.greatest("log_ratio", F.lit(-_LARGEST_RATIO)), F.lit(_LARGEST_RATIO))
+        binned = self.score(labelled).groupBy(F.round(ratio * _BINS_PER_UNIT))
+        bins = binned.agg(F.min(ratio), F.max(ratio), F.count("*"), F.count_if("rejected"))
+        pools: list[_Pool] = []
+        for _, *figures in sorted(bins.collect()):
+            pool = _Pool(*figures)
+            while pools and not pool.exceeds(pools[-1]):
+                pool = pools.pop().joined(pool)
+            pools.append(pool)
+        if len(pools) < 2:
+            return self
+        curve = {ratio: pool.smoothed for pool in pools for ratio in (pool.lowest, pool.highest)}
+        return replace(self, ratios=tuple(curve), probabilities=tuple(curve.values()))
+
+    def _judge(self, urls: pa.Array) -> dict:
+        ratios = self.rejected.mean_log_likelihood(urls) - self.accepted.mean_log_likelihood(urls)
+        probabilities = np.interp(ratios, self.ratios, self.probabilities)
+        return {"log_ratio": ratios, "block_probability": probabilities}
+
+
+class _Pool(NamedTuple):
+    """The labelled URLs in a range of ratios."""
+
+    lowest: float
+    highest: float
+    urls: int
+    rejected: int
+
+    @property
+    def smoothed(self) -> float:
+        """The share of rejected ones by Laplace's rule, so that a few never give certainty."""
+        return (self.rejected + 1) / (self.urls + 2)
+
+    def exceeds(self, other: _Pool) -> bool:
+        more_often = self.rejected * other.urls > other.rejected * self.urls
+        return more_often and self.smoothed > other.smoothed
+
+    def joined(self, higher: _Pool) -> _Pool:
+        urls, rejected = self.urls + higher.urls, self.rejected + higher.rejected
+        return _Pool(self.lowest, higher.highest, urls, rejected)
 
 
 def train_classifier(labelled: DataFrame, max_ngrams: int = MAX_NGRAMS) -> UrlClassifier:
     """Learn from all rows with a `url` and a boolean `rejected`.
 
     A fifth of the URLs, picked by hash, calibrates the models that the others train. All n-grams
-    are counted, and each model keeps the `max_ngrams` most frequent. Unless that fifth holds URLs
-    of both kinds, every probability is one half.
+    are counted, and each model keeps the `max_ngrams` most frequent. If the ratio tells nothing
+    about that fifth, as when it is all of one kind, every probability is one half.
     """
 
     def count(chunk: pa.RecordBatch) -> dict:
@@ -146,7 +185,7 @@ def train_classifier(labelled: DataFrame, max_ngrams: int = MAX_NGRAMS) -> UrlCl
     )
     with Snapshot(totals, "url-ngrams") as counts:
         models = model(counts.where("NOT rejected")), model(counts.where("rejected"))
-    return UrlClassifier(*models, *_calibrate(UrlClassifier(*models).score(urls.where(calibrates))))
+    return UrlClassifier(*models).calibrated_on(urls.where(calibrates))
 
 
 def judge_urls(
@@ -192,32 +231,6 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*map(if_fitting, longest_first), no_rule)
 
 
-def _calibrate(scored: DataFrame) -> tuple[float, float]:
-    """Fit the log-odds of rejection to the ratio (Platt, 1999), on at most 8,001 bins of it."""
-    ratio = F.least(F.greatest("log_ratio", F.lit(-_LARGEST_RATIO)), F.lit(_LARGEST_RATIO))
-    binned = scored.groupBy(F.round(ratio * _BINS_PER_UNIT))
-    bins = binned.agg(F.avg(ratio), F.count_if("rejected"), F.count_if(~F.col("rejected")))
-    _, ratios, rejected, accepted = np.array(sorted(bins.collect()), float).reshape(-1, 4).T
-    if not (rejected.any() and accepted.any()):
-        return 0.0, 0.0
-    # Labels are softened by Laplace's rule, which keeps the fit finite if the kinds don't overlap.
-    hits = rejected * (1 - 1 / (rejected.sum() + 2)) + accepted / (accepted.sum() + 2)
-    inputs, totals = np.stack([ratios, np.ones_like(ratios)]), rejected + accepted
-
-    def loss(line: np.ndarray) -> float:
-        return totals @ np.logaddexp(0, line @ inputs) - hits @ (line @ inputs)
-
-    line, step = np.zeros(2), np.ones(2)
-    while np.abs(step).max() > 1e-8:
-        probability = np.exp(-np.logaddexp(0, -line @ inputs))
-        curvature = (inputs * totals * probability * (1 - probability)) @ inputs.T
-        step = np.linalg.lstsq(curvature, inputs @ (hits - totals * probability))[0]
-        while loss(line + step) >= loss(line) and np.abs(step).max() > 1e-8:
-            step /= 2
-        line += step
-    return float(line[0]), float(line[1])
-
-
 def _symbols(urls: pa.Array) -> Ragged:
     text = Ragged.from_bytes(pc.ascii_lower(urls))
     symbols = np.insert(text.values.astype(np.int64) + 1, text.offsets[1:], _END)

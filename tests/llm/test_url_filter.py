@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swaptally.llm import url_filter
 from swaptally.llm.queries import URL_RULES, url_verdicts
-from swaptally.llm.url_filter import MarkovModel, judge_urls, train_classifier
+from swaptally.llm.url_filter import SMOOTHING, MarkovModel, judge_urls, train_classifier
 from tests.builders import frame, values
 from tests.llm.texts import by_id, prose
 
@@ -68,7 +68,7 @@ def test_the_likelihood_is_that_of_blended_contexts():
         probability = 1 / 257
         for ngram in orders:
             context = sum(count for other, count in counts.items() if other[:-1] == ngram[:-1])
-            probability = (counts[ngram] + 8 * probability) / (context + 8)
+            probability = (counts[ngram] + SMOOTHING * probability) / (context + SMOOTHING)
         expected += log(probability) / 7
 
     keys = np.concatenate(list(url_filter._ngrams(url_filter._symbols(pa.array(seen)))))
