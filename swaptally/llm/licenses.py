@@ -95,7 +95,7 @@ def _bands_by_stride(entries: list[Row]) -> Column:
         largest_union = STRIDES_PER_WINDOW * entry.stride + len(entry.shingles) - entry.needed
         enough = bands_needed(entry.needed / largest_union, HASHES_PER_BAND, MISS_PROBABILITY)
         bands[entry.stride] = max(enough, bands.get(entry.stride, 0))
-    return F.coalesce(*(F.when(F.col("stride") == stride, count) for stride, count in bands.items()))
+    return F.coalesce(*(F.when(F.col("stride") == key, count) for key, count in bands.items()))
 
 
 def _windows(entries: list[Row]) -> Column:

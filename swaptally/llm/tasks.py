@@ -105,7 +105,7 @@ def with_computed_columns(
     """
     added = [field.split()[0] for field in schema.split(",")]
     rows = rows.drop(*added)
-    # Numbers stand in for the names, since `mapInArrow` cannot pass a column with a dot in its name.
+    # Numbers stand in for the names, since `mapInArrow` fails on a name with a dot.
     names = {f"_{number}": name for number, name in enumerate(rows.columns)}
     numbered, source = rows.toDF(*names), f"_{rows.columns.index(column)}"
     carried = [key for key in names if keep_input or key != source]

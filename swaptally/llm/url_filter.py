@@ -113,7 +113,7 @@ class UrlClassifier:
         return with_computed_columns(rows, "url", lambda urls: shared.value._judge(urls), schema)
 
     def calibrated_on(self, labelled: DataFrame) -> UrlClassifier:
-        """The same models with a curve from isotonic regression, on at most 8,001 bins of ratios."""
+        """The same models with a curve from isotonic regression on at most 8,001 bins."""
         ratio = F.least(F.greatest("log_ratio", F.lit(-_LARGEST_RATIO)), F.lit(_LARGEST_RATIO))
         binned = self.score(labelled).groupBy(F.round(ratio * _BINS_PER_UNIT))
         bins = binned.agg(F.min(ratio), F.max(ratio), F.count("*"), F.count_if("rejected"))

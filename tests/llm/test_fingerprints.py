@@ -33,7 +33,7 @@ def test_peeling_recovers_exactly_the_changed_paragraphs_at_any_size(spark):
         rows.append(("\n".join(old), "\n".join(new), old[:removed], new[common:], common))
     pairs = frame(spark, rows, f"{PAIRS}, gone array<string>, came array<string>, common int")
     result = compare_versions(pairs, "old", "new")
-    results = result.select("difference", digests_of("gone"), digests_of("came"), "common").collect()
+    results = result.select("difference", *map(digests_of, ["gone", "came"]), "common").collect()
     for difference, gone, came, common in results:
         assert (difference.removed, difference.added) == (gone, came)
         assert difference.likeness == common / (common + len(gone) + len(came))

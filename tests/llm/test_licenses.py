@@ -36,7 +36,7 @@ def test_the_sample_notices_are_all_found_without_python(spark, sample_dir):
 
 def test_every_notice_is_found_as_itself_at_any_offset(spark):
     placed = [(notice, before) for notice in COMMON_NOTICES for before in (0, 1, 7, 15, 16, 33)]
-    texts = [f"{prose(1, before)}\n{notice.text.upper()}\n{prose(2, 9)}" for notice, before in placed]
+    texts = [f"{prose(1, before)}\n{notice.text.upper()}\nthe end" for notice, before in placed]
     found = by_id(find_licenses(documents(spark, texts)))
     for at, (notice, before) in enumerate(placed):
         assert tuple(found[at])[1:5] == (notice.license, notice.category, 1.0, before)

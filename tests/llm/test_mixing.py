@@ -78,7 +78,8 @@ def test_mixed_rows_are_repeated_with_all_their_columns(spark):
     docs = with_clashing_columns(frame(spark, doubled + once + never, DOCUMENTS))
     mixed = mix_sources(docs, Mix(weights_by_name({"small": 9, "unwanted": 0}, others=1)))
     assert mixed.columns == docs.columns
-    assert as_bag(mixed) == as_bag(with_clashing_columns(frame(spark, doubled * 2 + once, DOCUMENTS)))
+    expected = with_clashing_columns(frame(spark, doubled * 2 + once, DOCUMENTS))
+    assert as_bag(mixed) == as_bag(expected)
 
 
 def test_a_volume_out_of_reach_stops_at_the_most_copies(spark):

@@ -24,7 +24,8 @@ from tests.llm.texts import (
 
 def all_pairs_groups(texts, width=3, percent=85):
     def shingles(words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = [shingles(words_of(text, lower=True)) for text in texts]
     group = list(range(len(sets)))
@@ -91,15 +92,12 @@ def test_an_empty_table_has_no_groups(spark):
 
 @pytest.mark.parametrize("union", [5, 40, 2000])
 def test_signatures_agree_as_often_as_sets_overlap(union):
-    def text(pair, words):
-        return " ".join(f"{pair}-{word}" for word in range(words))
-
-    singles = Similarity(shingle_words=1)
-    large, small = (
-        densified_signatures(singles.shingle_sets(pa.array([text(n, size) for n in range(200)])), 128)
-        for size in (union, union * 4 // 5)
-    )
-    assert np.mean(large == small) == pytest.approx(0.8, abs=0.015)
+    def signatures(words):
+        texts = [" ".join(f"{pair}-{word}" for word in range(words)) for pair in range(200)]
+        return densified_signatures(Similarity(shingle_words=1).shingle_sets(pa.array(texts)), 128)
+
+    agreement = np.mean(signatures(union) == signatures(union * 4 // 5))
+    assert agreement == pytest.approx(0.8, abs=0.015)
 
 
 def test_there_are_enough_bands_for_the_threshold():

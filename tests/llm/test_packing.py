@@ -68,7 +68,9 @@ def test_an_empty_table_has_no_pieces(spark):
     assert packing.pack_documents(documents(spark, []), TOKENIZER_FILE, 0).isEmpty()
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word):
     texts = [*ODD_TEXTS[:-3], "it 's It'S a<|endoftext|>b  12.5%", " lead\r\ntrail \n"]
     encoder = Encoder(read_definition(name))

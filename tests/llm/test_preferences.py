@@ -26,8 +26,8 @@ def trained(text, mask):
 
 
 def test_the_common_turns_are_the_prompt_and_only_answers_are_trained(spark):
-    chosen, rejected = chat(1, "hi", "yes", "2+2?", "4 😀", "sure?", "é"), chat(1, "hi", "yes", "2+2?", "5")
-    result = formatted(spark, chosen, rejected)
+    common = ["hi", "yes", "2+2?"]
+    result = formatted(spark, chat(1, *common, "4 😀", "sure?", "é"), chat(1, *common, "5"))
     pair = only(result)
     assert (pair.prompt, pair.prompt_turns) == ("<user\nhi>\n<bot\nyes>\n<user\n2+2?>\n", 3)
     assert pair.chosen == "<bot\n4 😀>\n<user\nsure?>\n<bot\né>\n"

@@ -80,7 +80,8 @@ def test_the_sample_model_agrees_with_the_rules_that_taught_it(spark, large_dir)
     rows = url_verdicts(spark, large_dir).collect()
     ruled = [row for row in rows if row.rule]
     assert {row.verdict for row in rows if not row.rule} == {"allow", "block"}
-    assert np.mean([(row.block_probability > 0.5) == (row.verdict == "block") for row in ruled]) > 0.9
+    agrees = [(row.block_probability > 0.5) == (row.verdict == "block") for row in ruled]
+    assert np.mean(agrees) > 0.9
 
 
 def test_one_sided_repeated_and_empty_input_blocks_only_by_rule(spark):
