@@ -56,7 +56,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     sides = {"_left": left, "_right": right}
     marked = union_all(rows.select(key, F.lit(side).alias("side")) for side, rows in sides.items())
-    tiles = (F.ceil(F.count_if(F.col("side") == side) / ROWS_PER_TILE).alias(side) for side in sides)
+    sizes = {side: F.count_if(F.col("side") == side) for side in sides}
+    tiles = (F.ceil(size / ROWS_PER_TILE).alias(side) for side, size in sizes.items())
     grids = marked.groupBy(key).agg(*tiles).where("_left > 0 AND _right > 0")
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

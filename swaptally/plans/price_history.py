@@ -64,9 +64,8 @@ class PriceHistory:
         number = F.lit(batch.number).cast("bigint")
         with Snapshot(moved, "moved-prices") as moved:
             closed = moved.where("version IS NOT NULL").withColumn("to_batch_id", number)
-            opened = moved.withColumns(
-                {"version": or_zero("version") + 1, "from_batch_id": number, "quote": moved.new_quote}
-            )
+            successor = {"version": or_zero("version") + 1, "quote": F.col("new_quote")}
+            opened = moved.withColumns({**successor, "from_batch_id": number})
             self._versions.add(closed.unionByName(opened), batch)
 
     def read(self) -> DataFrame:

@@ -40,10 +40,8 @@ def withdraw_batch(warehouse: Warehouse, batch_id: int) -> DataFrame:
     if not before.exists():
         before.replace(_rows_at_stake(warehouse.models(), withdrawn))
     warehouse.store.withdraw(batch_id)
-    remaining = warehouse.staged()
-    map_concurrently(
-        warehouse.spark, lambda table: table.restate(withdrawn, remaining), warehouse.tables.values()
-    )
+    remaining, states = warehouse.staged(), warehouse.tables.values()
+    map_concurrently(warehouse.spark, lambda table: table.restate(withdrawn, remaining), states)
     report.replace(_restated(before.read(), warehouse.models()))
     return report.read()
 

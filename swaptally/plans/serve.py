@@ -124,7 +124,7 @@ def publish_endpoint_marts_job(
     warehouse = Warehouse.of(data, output_dir)
     is_new = not any(table.exists() for table in warehouse.tables.values())
     warehouse.start()
-    # States that were there before may stand at different batches until the merge has levelled them.
+    # States from earlier jobs may stand at different batches until the merge has levelled them.
     if is_new:
         publish_marts(warehouse.models(), warehouse.folder)
     merge_inserts(data, *warehouse.tables.values())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swaptally.concurrency import map_concurrently
 from swaptally.dataset import Dataset
@@ -19,7 +18,7 @@ from swaptally.sources import schemas
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch, Table
-from swaptally.sources.trade_store import HISTORY, TradeStore
+from swaptally.sources.trade_store import HISTORY, TradeStore, with_batch_id
 
 
 class Warehouse:
@@ -54,12 +53,13 @@ class Warehouse:
         """All its trades as of now, staged, with the `batch_id` of those that were inserted."""
         sources = [self.store.read_with_batches()] if self.store.table.exists() else []
         if not self.store.table.holds(HISTORY):
-            sources.append(self._history.withColumn("batch_id", F.lit(None).cast("bigint")))
+            sources.append(with_batch_id(self._history))
         return stage_trades(union_all(sources), self.anchors, "batch_id")
 
     def models(self) -> Models:
         """The models as they stand. What is not stored, or not current, is computed on read."""
-        stored = {state.name: table.read() for state, table in self.tables.items() if table.exists()}
+        started = [table for table in self.tables.values() if table.exists()]
+        stored = {table.state.name: table.read() for table in started}
         if MARKET_STATE.name in stored and self._pairs.holds(self._market_version()):
             stored[PAIR_MART] = self._pairs.read()
         return Models(self.staged().drop("batch_id"), self.anchors, stored)
@@ -70,7 +70,8 @@ class Warehouse:
         Each state scans only the columns it needs, which costs less than caching the trades.
         """
         staged, taken = self.staged(), self.store.table.batches()
-        map_concurrently(self.spark, lambda state: self.tables[state].rebuild(staged, taken), states)
+        tables = [self.tables[state] for state in states]
+        map_concurrently(self.spark, lambda table: table.rebuild(staged, taken), tables)
 
     def start(self, states: Sequence[State] = SERVED_STATES) -> None:
         """Build those of the states that are missing, and keep the others as they stand."""
@@ -85,7 +86,7 @@ class Warehouse:
         """Bring one batch of raw swaps to the store and then to every state, each exactly once."""
         self.start()
         self.store.append(trades, batch)
-        staged = stage_trades(trades, self.anchors, *{"batch_id"}.intersection(trades.columns))
+        staged = stage_trades(with_batch_id(trades), self.anchors, "batch_id")
 
         def add(table: StateTable) -> None:
             table.add(table.state.contributions(staged), batch)

@@ -37,6 +37,12 @@ def rows_of(inserts: DataFrame, batch: Batch) -> DataFrame:
     return inserts.where(F.col("batch_id") == batch.number)
 
 
+def with_batch_id(trades: DataFrame) -> DataFrame:
+    """The columns of a swap and its `batch_id`, which is null unless it came as an insert."""
+    batch_id = F.col("batch_id") if "batch_id" in trades.columns else F.lit(None)
+    return trades.select(*schemas.TRADE_COLUMNS, batch_id.cast("bigint").alias("batch_id"))
+
+
 class TradeStore:
     """Raw swaps, partitioned by day and ordered by hour, trader and market. Nothing is cleaned."""
 
@@ -46,11 +52,8 @@ class TradeStore:
     def append(self, trades: DataFrame, batch: Batch) -> None:
         """Store a batch once, however often it is sent, leaving earlier files as they are."""
         time = clock.parse_seconds("block_timestamp")
-        batch_id = F.col("batch_id") if "batch_id" in trades.columns else F.lit(None)
-        place = named(
-            batch_id=batch_id.cast("bigint"), trade_hour=F.hour(time), trade_date=clock.date_of(time)
-        )
-        self.table.append(_in_store_order(trades.select(*schemas.TRADE_COLUMNS, *place)), batch)
+        place = named(trade_hour=F.hour(time), trade_date=clock.date_of(time))
+        self.table.append(_in_store_order(with_batch_id(trades).select("*", *place)), batch)
 
     def fold_recent(self) -> None:
         """Merge the newest batches' files once a stream has left many small ones."""

@@ -53,4 +53,6 @@ def in_slices(stream: DataFrame, key: Sequence[str], output_dir: str) -> dict[st
 
 
 def _reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    # By default Spark skips a new file that is dated a week before the newest, as a copy may be.
+    options = {"maxFilesPerTrigger": MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)

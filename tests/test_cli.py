@@ -78,7 +78,8 @@ def test_watched_trades_reach_every_model_and_outlast_rebuilds(run, dataset_of,
     build = ("run", "build_all_models", "--data", dataset_of(buy(1, 1)))
     run(*build)
     write_table(tmp_path / "feed" / "new.parquet", [sell(1, 3)] * 4)
-    for command in [("watch", tmp_path / "feed"), ("rebuild",), build, ("watch", tmp_path / "feed")]:
+    watch = ("watch", tmp_path / "feed")
+    for command in [watch, ("rebuild",), build, watch]:
         assert run(*command)[0] == 0
         assert counted() == [{"staged": 5, "in_positions": 5}]
     status, results = run("test")

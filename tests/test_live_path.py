@@ -103,7 +103,8 @@ def test_a_price_gets_a_version_when_a_batch_leaves_it_changed(dataset_of, stopp
 def test_the_current_price_versions_are_the_refreshed_mart(spark, sample_dir):
     current = token_price_history_job(spark, sample_dir).where("is_current")
     columns = ["token_mint", *current.columns[5:]]
-    assert values(current, *columns) == values(refresh_token_prices_job(spark, sample_dir), *columns)
+    refreshed = refresh_token_prices_job(spark, sample_dir)
+    assert values(current, *columns) == values(refreshed, *columns)
 
 
 def test_each_batch_shows_the_failures_it_brought_or_cleared(dataset_of, stopped_and_rerun):

@@ -1,5 +1,6 @@
 """Streams across stops, replayed batches and late trades."""
 
+import os
 import re
 from pathlib import Path
 
@@ -275,6 +276,8 @@ def test_a_rerun_takes_the_added_files_of_any_layout(spark, dataset_of, output_d
         for number in numbers:
             trades = [buy(1, 1, signature=f"{number}-{swap}") for swap in range(10)]
             write_table(table / layout.format(number), trades)
+            if number == files:
+                os.utime(table / layout.format(number), (1, 1))
         return stream_trader_positions_job(spark, data_dir, output_dir).collect()
 
     assert add_and_run(range(files))[0].trade_count == 10 * files

@@ -79,9 +79,14 @@ def test_refresh_token_prices(check):
         inserted(2, buy(1, 9, total_liquidity_a=1, second=7)),
         inserted(1, buy(1, 6, "new")),
     ]
-    expected = [("tok", 4, 3001, at(7), 2), ("calm", 3, 3000, at(0), None), ("new", 6, 3000, at(0), 1)]
+    expected = [
+        ("tok", 4, 3001, at(7), 2),
+        ("calm", 3, 3000, at(0), None),
+        ("new", 6, 3000, at(0), 1),
+    ]
     columns = "token_mint price_sol max_liquidity last_updated last_batch_id"
-    check("refresh_token_prices", [buy(1, 2), buy(1, 3, "calm")], expected, columns, inserts=inserts)
+    history = [buy(1, 2), buy(1, 3, "calm")]
+    check("refresh_token_prices", history, expected, columns, inserts=inserts)
 
 
 def test_refresh_trader_stats(check):
@@ -119,10 +124,12 @@ def test_weekly_state_merge(check):
 
 
 def test_token_price_lookup(check):
-    requests = asking("token_price", *({"mint": mint} for mint in ("tok", "TOK", None, USDC, "tok")))
+    mints = ["tok", "TOK", None, USDC, "tok"]
+    requests = asking("token_price", *({"mint": mint} for mint in mints))
     third = ("tok", "pool", Decimal("0.333333333"), Decimal("33.3333333"))
     expected = [(0, *third), (3, USDC, "pool", 0, 0), (4, *third)]
-    trades, columns = [buy(3, 1), swap(SOL, 1, USDC, 100)], "request_id mint market priceSol priceUsd"
+    trades = [buy(3, 1), swap(SOL, 1, USDC, 100)]
+    columns = "request_id mint market priceSol priceUsd"
     check("token_price_lookup", trades, expected, columns, requests=requests)
 
 
@@ -134,7 +141,8 @@ def test_trader_stats_lookup(check):
 
 
 def test_trader_pnl_lookup(check):
-    trades = [buy(2, 5, total_liquidity_a=1001, sol_usd_price=10), sell(1, 3), buy(1, 1, "x", trader="")]
+    deepest = buy(2, 5, total_liquidity_a=1001, sol_usd_price=10)
+    trades = [deepest, sell(1, 3), buy(1, 1, "x", trader="")]
     keys = [("alice", "tok"), ("alice", "x"), ("", "x"), (None, "x")]
     requests = asking("trader_pnl", *({"trader": trader, "mint": mint} for trader, mint in keys))
     check("trader_pnl_lookup", trades, [(0, -2, -20), (2, -1, -100)], requests=requests)
@@ -198,7 +206,11 @@ def test_repeated_swaps(check):
         inserted(1, buy(1, 2, signature="other", second=5)),
         inserted(1, buy(1, 1, signature="copy", instruction_index=1)),
     ]
-    expected = [("copy", 0, 2, 0, 1, False), ("late", 0, 2, 1, 2, True), ("other", 0, 2, 1, 2, False)]
+    expected = [
+        ("copy", 0, 2, 0, 1, False),
+        ("late", 0, 2, 1, 2, True),
+        ("other", 0, 2, 1, 2, False),
+    ]
     check("repeated_swaps", trades, expected, inserts=inserts)
 
 
@@ -265,7 +277,8 @@ def test_token_trailing_volume_after_totals_that_do_not_fit(check):
         (at(36 * HOUR), *[Decimal("5.25")] * 3),
     ]
     trades = [*huge, in_usd(buy, 1, "5.25", second=36 * HOUR)]
-    check("token_trailing_volume", trades, expected, "block_timestamp volume_5m volume_1h volume_24h")
+    columns = "block_timestamp volume_5m volume_1h volume_24h"
+    check("token_trailing_volume", trades, expected, columns)
 
 
 def test_sandwich_trades_after_totals_that_do_not_fit(check):
@@ -297,7 +310,8 @@ def test_trending_tokens(check):
         (at(HOUR), 1, "t10", 300, 100, 200, 1),
         (at(3 * HOUR), 1, "t10", 100, 0, 100, 1),
     ]
-    check("trending_tokens", [*first_hour, *second_hour, buy(1, 1, "t10", second=3 * HOUR)], expected)
+    after_a_pause = buy(1, 1, "t10", second=3 * HOUR)
+    check("trending_tokens", [*first_hour, *second_hour, after_a_pause], expected)
 
 
 def test_trader_cohort_retention(check):
@@ -308,7 +322,11 @@ def test_trader_cohort_retention(check):
         buy(1, 5, trader="cy", second=7 * DAY),
         buy(1, 1, trader=""),
     ]
-    expected = [(day(0), 0, 2, 2, 1.0, 200), (day(0), 2, 2, 1, 0.5, 300), (day(7), 0, 1, 1, 1.0, 500)]
+    expected = [
+        (day(0), 0, 2, 2, 1.0, 200),
+        (day(0), 2, 2, 1, 0.5, 300),
+        (day(7), 0, 1, 1, 1.0, 500),
+    ]
     check("trader_cohort_retention", trades, expected)
 
 
@@ -382,12 +400,12 @@ def test_trade_values(check):
 
 
 def test_token_live_valuation(check):
-    flipped = {"total_liquidity_a": 500_000, "total_liquidity_b": 100_000, "total_token_supply_a": 70}
+    flipped = {"total_liquidity_a": 500_000, "total_liquidity_b": 100_000}
     trades = [
         buy(2, 1, market="drained", total_liquidity_a=1999),
         buy(2, 1, market="drained", total_liquidity_a=1, second=1),
         buy(2, 1, market="z"),
-        in_usd(sell, 5, 1, market="y", second=2, **flipped),
+        in_usd(sell, 5, 1, market="y", second=2, total_token_supply_a=70, **flipped),
         buy(2, 1, market="empty", total_liquidity_a=0),
     ]
     check("token_live_valuation", trades, [("tok", "y", 3, 100_000.0, 0.2, 70, 14.0, at(2))])
