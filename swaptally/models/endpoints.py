@@ -63,18 +63,19 @@ def _positions(models: Models) -> DataFrame:
 
 
 class Mart(NamedTuple):
-    """An endpoint's table of ready responses: its key columns, and how the models give it."""
+    """An endpoint's table of ready responses: its keys and fields, and how the models give it."""
 
     keys: tuple[str, ...]
+    fields: Mapping[str, str]
     derive: Callable[[Models], DataFrame]
 
 
 MARTS = {
-    "market_price": Mart(("market",), _markets),
-    "token_price": Mart(("mint",), _tokens),
-    "pair_price": Mart(("mint_a", "mint_b"), _pairs),
-    "trader_stats": Mart(("trader",), _traders),
-    "trader_pnl": Mart(("trader", "mint"), _positions),
+    "market_price": Mart(("market",), PRICE_FIELDS, _markets),
+    "token_price": Mart(("mint",), PRICE_FIELDS, _tokens),
+    "pair_price": Mart(("mint_a", "mint_b"), PRICE_FIELDS, _pairs),
+    "trader_stats": Mart(("trader",), STATS_FIELDS, _traders),
+    "trader_pnl": Mart(("trader", "mint"), PNL_FIELDS, _positions),
 }
 
 

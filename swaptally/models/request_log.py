@@ -5,9 +5,6 @@ Busy keys are asked for far more often than others, so every join here is a `loo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +12,7 @@ from swaptally.functions.anchors import Anchors
 from swaptally.functions.columns import named
 from swaptally.functions.json_text import response_body
 from swaptally.models.catalog import Models
-from swaptally.models.endpoints import PNL_FIELDS, PRICE_FIELDS, STATS_FIELDS, Endpoints
+from swaptally.models.endpoints import MARTS, Endpoints
 from swaptally.models.marts import unordered_pair
 from swaptally.operators.joins import lookup_join, union_all
 
@@ -24,7 +21,7 @@ def is_servable(anchors: Anchors) -> Column:
     """Whether a request names an endpoint and, if it asks for a pair, includes an anchor."""
     endpoint = F.col("endpoint")
     anchored = anchors.is_anchor("mint") | anchors.is_anchor("mint_b")
-    return endpoint.isNotNull() & endpoint.isin(*_ROUTES) & ((endpoint != "pair_price") | anchored)
+    return endpoint.isNotNull() & endpoint.isin(*MARTS) & ((endpoint != "pair_price") | anchored)
 
 
 def rejected_requests(requests: DataFrame, anchors: Anchors) -> DataFrame:
@@ -42,15 +39,21 @@ def responses(requests: DataFrame, models: Models) -> DataFrame:
     rejected = rejected_requests(requests, models.anchors).selectExpr(
         "request_id", "'rejected' AS status", "CAST(NULL AS STRING) AS body"
     )
-    served = (_rendered(_resolve(requests, models, endpoint)) for endpoint in _ROUTES)
+    served = (_rendered(_resolve(requests, models, endpoint)) for endpoint in MARTS)
     return union_all([*served, rejected])
 
 
 def _resolve(requests: DataFrame, models: Models, endpoint: str) -> DataFrame:
     """Every servable request to one endpoint, with its response fields and `found`."""
-    route = _ROUTES[endpoint]
+    keys, fields, _ = MARTS[endpoint]
     asked = requests.where((F.col("endpoint") == endpoint) & is_servable(models.anchors))
-    return route.join(asked, Endpoints(models)).select("request_id", *route.fields, "found")
+    wanted = unordered_pair("mint", "mint_b") if endpoint == "pair_price" else keys
+    known = Endpoints(models).mart(endpoint).withColumn("found", F.lit(True))
+    resolved = lookup_join(asked.select("request_id", *wanted), known, keys, "left")
+    if endpoint == "trader_stats":
+        zeros = {field: F.expr(f"if(found, {field}, 0)") for field in fields}
+        resolved = resolved.withColumns({**zeros, "found": F.lit(True)})
+    return resolved.select("request_id", *fields, "found")
 
 
 def _rendered(resolved: DataFrame) -> DataFrame:
@@ -60,45 +63,3 @@ def _rendered(resolved: DataFrame) -> DataFrame:
         "request_id",
         *named(status=F.when(found, "ok").otherwise("not_found"), body=F.when(found, body)),
     )
-
-
-def _find(asked: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    known = table.withColumn("found", F.lit(True))
-    return lookup_join(asked.select("request_id", *keys), known, keys, "left")
-
-
-def _join_market_price(asked: DataFrame, served: Endpoints) -> DataFrame:
-    return _find(asked, served.mart("market_price"), "market")
-
-
-def _join_token_price(asked: DataFrame, served: Endpoints) -> DataFrame:
-    return _find(asked, served.mart("token_price"), "mint")
-
-
-def _join_pair_price(asked: DataFrame, served: Endpoints) -> DataFrame:
-    pairs = asked.select("request_id", *unordered_pair("mint", "mint_b"))
-    return _find(pairs, served.mart("pair_price"), "mint_a", "mint_b")
-
-
-def _join_trader_stats(asked: DataFrame, served: Endpoints) -> DataFrame:
-    fields = {field: F.expr(f"if(found, {field}, 0)") for field in STATS_FIELDS}
-    known = _find(asked, served.mart("trader_stats"), "trader")
-    return known.withColumns({**fields, "found": F.lit(True)})
-
-
-def _join_trader_pnl(asked: DataFrame, served: Endpoints) -> DataFrame:
-    return _find(asked, served.mart("trader_pnl"), "trader", "mint")
-
-
-class _Route(NamedTuple):
-    join: Callable[[DataFrame, Endpoints], DataFrame]
-    fields: Mapping[str, str]
-
-
-_ROUTES = {
-    "market_price": _Route(_join_market_price, PRICE_FIELDS),
-    "token_price": _Route(_join_token_price, PRICE_FIELDS),
-    "pair_price": _Route(_join_pair_price, PRICE_FIELDS),
-    "trader_stats": _Route(_join_trader_stats, STATS_FIELDS),
-    "trader_pnl": _Route(_join_trader_pnl, PNL_FIELDS),
-}

@@ -155,7 +155,7 @@ def _listing(served: Endpoints) -> DataFrame:
     def keyed(endpoint: str) -> DataFrame:
         first, second, *_ = (*MARTS[endpoint].keys, F.lit(""))
         identity = named(endpoint=F.lit(endpoint), key_1=first, key_2=second)
-        return served.mart(endpoint).select(*identity, "*")
+        return served.mart(endpoint).select(*identity, *MARTS[endpoint].fields)
 
     rows = union_all(map(keyed, MARTS), allow_missing=True)
     return rows.select("endpoint", "key_1", "key_2", *PRICE_FIELDS, *STATS_FIELDS, *PNL_FIELDS)

@@ -117,7 +117,8 @@ class AlertTables:
 
     def revisions(self, changed: DataFrame) -> DataFrame:
         """The verdicts on the `changed` periods and their successors that are not stored yet."""
-        days = sorted(day for (day,) in changed.select("day").distinct().collect())
+        numbers = changed.select(F.unix_date("day")).distinct().collect()
+        days = [F.date_from_unix_date(F.lit(number)) for (number,) in sorted(numbers)]
         tokens, in_changed_day = changed.select("token_mint").distinct(), F.col("day").isin(days)
 
         def read(table: StateTable, wanted_days: Column) -> DataFrame:
@@ -131,7 +132,7 @@ class AlertTables:
         judged = judge_periods(near.join(flags, list(_PERIOD_KEYS), "left"))
         affected = judged.withColumn("follows", follows).where("changed OR follows")
 
-        since_then = F.col("day") >= F.lit(min(days, default=None))
+        since_then = F.col("day") >= days[0] if days else F.lit(False)
         standing = standing_alerts(read(self.verdicts, since_then))
         stored = standing.select(*_PERIOD_KEYS, F.struct(*_FINDING).alias("stored"))
         finding = F.when(F.isnotnull("alert"), F.struct(*_FINDING))
