@@ -25,6 +25,8 @@ from swaptally.llm.tasks import map_batches, map_chunks
 from swaptally.llm.tokenizing import read_definition, worker_encoder
 
 CAPACITY = 2048
+
+# Enough for a tight packing. Shards grow beyond this once there is one per shuffle partition.
 DOCUMENTS_PER_SHARD = 4096
 
 # A task packs what it has once it holds this many ids, so no shard can exhaust its memory.
@@ -49,7 +51,8 @@ def pack_documents(
     equal length are placed in the order of their ids. Repeated rows and rows without an id are
     packed like any other. Other columns are ignored, and an empty table gives an empty result.
     """
-    shards = max(1, ceil(docs.count() / documents_per_shard))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, min(ceil(docs.count() / documents_per_shard), partitions))
     return pack_pieces(cut_into_pieces(docs, tokenizer_file, end_id, capacity), capacity, shards)
 
 
@@ -96,7 +99,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
             next_id += sequences.max(initial=-1) + 1
 
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return map_batches(pieces.repartition(shards, "doc_id", "piece"), pack, schema)
+    # A fixed, random-looking order lets a task that is run again make the same sequences.
+    dealt = pieces.repartition(shards, "doc_id", "piece")
+    return map_batches(dealt.sortWithinPartitions(F.xxhash64(*pieces.columns)), pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
