@@ -152,7 +152,11 @@ def release(args: Namespace) -> None:
 
 def withdraw(args: Namespace) -> None:
     """Take an insert batch out of the store and the states, and show the restated rows."""
-    _show(withdraw_batch(_filled_warehouse(args), args.batch_id), args.rows)
+    try:
+        restated = withdraw_batch(_filled_warehouse(args), args.batch_id)
+    except ValueError as error:
+        raise UsageError(error) from error
+    _show(restated, args.rows)
 
 
 def _given_anchors(spark: SparkSession, args: Namespace) -> Anchors | None:

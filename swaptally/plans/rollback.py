@@ -25,7 +25,8 @@ def withdraw_batch(warehouse: Warehouse, batch_id: int) -> DataFrame:
     A maximum cannot be undone by subtraction, so the keys that the batch fed, and only those, are
     aggregated again from the remaining trades. The batch's swaps, the values before and the report
     are kept under `withdrawals/<batch_id>`; that is also how a repeated call knows what is left to
-    do. The batch still counts as taken, so a corrected one needs a new number.
+    do. The batch still counts as taken, so a corrected one needs a new number. One that has not
+    arrived restates nothing and leaves no record.
     """
     swaps, before, report = (
         Table(warehouse.spark, f"{warehouse.folder}/withdrawals/{batch_id}/{name}")
@@ -34,8 +35,14 @@ def withdraw_batch(warehouse: Warehouse, batch_id: int) -> DataFrame:
     if report.exists():
         return report.read()
     warehouse.start()
+    if strays := warehouse.out_of_step():
+        raise ValueError(f"The trade store and {', '.join(strays)} do not hold the same batches")
     if not swaps.exists():
-        swaps.replace(warehouse.store.read_with_batches().where(F.col("batch_id") == batch_id))
+        stored = warehouse.store.read_with_batches().where(F.col("batch_id") == batch_id)
+        if stored.isEmpty():
+            models = warehouse.models()
+            return _restated(_rows_at_stake(models, models.staged_trades.limit(0)), models)
+        swaps.replace(stored)
     withdrawn = stage_trades(swaps.read(), warehouse.anchors)
     if not before.exists():
         before.replace(_rows_at_stake(warehouse.models(), withdrawn))

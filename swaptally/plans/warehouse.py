@@ -17,7 +17,7 @@ from swaptally.operators.mergeable import State
 from swaptally.sources import schemas
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
-from swaptally.sources.tables import Batch, Table
+from swaptally.sources.tables import Batch, Table, TakenBatches
 from swaptally.sources.trade_store import HISTORY, TradeStore, with_batch_id
 
 
@@ -95,6 +95,15 @@ class Warehouse:
         map_concurrently(self.spark, add, lacking)
         self.store.fold_recent()
 
+    def out_of_step(self) -> list[str]:
+        """The names of the states that hold other batches than the store does."""
+
+        def batches(table: Table) -> TakenBatches:
+            return table.batches() | {HISTORY.sender: []}
+
+        stored = batches(self.store.table)
+        return [state.name for state, own in self.tables.items() if batches(own.table) != stored]
+
     def store_pairs(self) -> None:
         """Store the pair mart, ordered by pair. It is served until the market state moves on."""
         self.start([MARKET_STATE])

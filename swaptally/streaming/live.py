@@ -12,6 +12,7 @@ from swaptally.functions.decimals import QUANTITY
 from swaptally.models.catalog import MODELS
 from swaptally.operators.joins import union_all
 from swaptally.plans.warehouse import Warehouse
+from swaptally.sources.folders import Folder
 from swaptally.sources.tables import Batch
 from swaptally.sources.trade_store import apply_defaults
 from swaptally.streaming.runner import await_all, feeds_of, replay_folder, start_stream
@@ -27,6 +28,8 @@ CONTROL_COLUMNS = {
     "trader_pnl": "realized_pnl_sol",
 }
 
+_REBUILT = "_rebuilt"
+
 
 def maintain_warehouse(
     trades: DataFrame, warehouse: Warehouse, interval: str | None = None, feed: str = ""
@@ -63,19 +66,20 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def live_store_and_models_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the history, stream the inserts into store and models, and return control totals.
 
-    All models are rebuilt from the store once, after the slice `rebuild_after`, as they would be
-    after a change to a model. The stream goes on from there and loses nothing.
+    Between the first two slices all models are rebuilt from the store, once per output folder, as
+    they would be after a change to a model. The stream goes on from there and loses nothing.
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.of(data, replay_folder(spark, output_dir, "live"))
     warehouse.store_history()
-    feeds = feeds_of(data, "trade_inserts", warehouse.folder)
-    for number, (feed, inserts) in enumerate(feeds.items(), 1):
-        await_all([maintain_warehouse(apply_defaults(inserts), warehouse, feed=feed)])
-        if number == rebuild_after:
+    folder = Folder(spark, warehouse.folder)
+    for number, (feed, inserts) in enumerate(feeds_of(data, "trade_inserts", folder.path).items()):
+        if number == 1 and not folder.holds(_REBUILT):
             warehouse.rebuild()
+            folder.publish_text(_REBUILT, "")
+        await_all([maintain_warehouse(apply_defaults(inserts), warehouse, feed=feed)])
     return control_totals(warehouse)

@@ -9,7 +9,7 @@ from swaptally.models.states import MARKET_STATE
 from swaptally.plans import serve
 from swaptally.plans.price_history import token_price_history_job
 from swaptally.plans.refresh import refresh_token_prices_job
-from swaptally.plans.rollback import rollback_insert_batch_job
+from swaptally.plans.rollback import rollback_insert_batch_job, withdraw_batch
 from swaptally.plans.warehouse import Warehouse
 from swaptally.quality.model_tests import run_model_tests, served_model_tests_job
 from swaptally.sources.tables import Table
@@ -63,6 +63,7 @@ def test_a_withdrawn_batch_leaves_no_trace(spark, dataset_of, output_dir, stoppe
     inserts = [inserted(1, deep(10, 1)), *(inserted(2, trade) for trade in faulty)]
     data_dir = dataset_of(*history, inserts=inserts)
 
+    assert rollback_insert_batch_job(spark, dataset_of(*history), output_dir, batch_id=2).isEmpty()
     report = stopped_and_rerun(rollback_insert_batch_job, data_dir, "token_state", 4, batch_id=2)
     expected = [
         ("market_prices", "new", "", 1, 200, None, None, True),
@@ -83,6 +84,13 @@ def test_a_withdrawn_batch_leaves_no_trace(spark, dataset_of, output_dir, stoppe
         assert sorted(table.read().collect()) == sorted(state.build(warehouse.staged()).collect())
 
 
+def test_states_with_batches_that_the_store_lacks_are_not_restated(spark, dataset_of, output_dir):
+    data_dir = dataset_of(buy(1, 1), inserts=[inserted(1, buy(1, 1))])
+    refresh_token_prices_job(spark, data_dir, output_dir)
+    with pytest.raises(ValueError, match="token_state do not hold the same batches"):
+        withdraw_batch(Warehouse.of(Dataset(spark, data_dir), output_dir), 1)
+
+
 def test_a_price_gets_a_version_when_a_batch_leaves_it_changed(dataset_of, stopped_and_rerun):
     batches = {
         1: [deep(5, 9, second=50)],
