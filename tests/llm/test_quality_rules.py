@@ -78,7 +78,7 @@ def test_rules_go_by_rejections_per_second():
 
 def test_the_sample_shows_which_rule_is_costly_and_which_strict(spark):
     def laborious(text):
-        return F.exists(F.sequence(F.lit(0), text.n_words * 20_000), lambda number: number < 0)
+        return F.exists(F.sequence(F.lit(0), text.n_words * 60_000), lambda number: number < 0)
 
     rules = [Rule("laborious", laborious), Rule("short", lambda text: text.n_words < 6)]
     docs = documents(spark, [prose(seed, seed % 10 + 1) for seed in range(200)])
