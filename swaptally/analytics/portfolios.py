@@ -28,6 +28,7 @@ from swaptally.functions.trades import (
     token_change,
 )
 from swaptally.models import marts
+from swaptally.models.states import TRADER_STATE
 from swaptally.operators.joins import lookup_join
 from swaptally.operators.ordered import as_of_join, so_far, top_per_key
 from swaptally.plans.build import current_models
@@ -175,7 +176,8 @@ def token_top_holders_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each token's ten largest holders, and how concentrated the holdings are."""
-    return token_top_holders(current_models(Dataset(spark, data_dir), output_dir).trader_state)
+    models = current_models(Dataset(spark, data_dir), output_dir, TRADER_STATE)
+    return token_top_holders(models.trader_state)
 
 
 def _holdings_on_active_days(position_days: DataFrame) -> DataFrame:

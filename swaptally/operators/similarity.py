@@ -73,9 +73,10 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
 
 def _identify_sets(members: DataFrame) -> DataFrame:
-    """Each owner's `size` and `set_id`, a 128-bit digest that ignores the order of the items."""
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in (1, 2))
-    return members.groupBy("owner").agg(*named(size=F.count("*"), set_id=F.concat_ws(":", *halves)))
+    """Each owner's `size` and `set_id`: a 128-bit digest of its items, and one bit for each."""
+    halves = {f"half_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)}
+    set_id = F.struct(named(**halves, bits=F.expr("bit_or(shiftleft(1L, pmod(hash(item), 64)))")))
+    return members.groupBy("owner").agg(*named(size=F.count("*"), set_id=set_id))
 
 
 def _rank_by_rarity(items: DataFrame) -> Snapshot:
@@ -96,10 +97,13 @@ def _candidates(signatures: DataFrame, bounds: _Bounds) -> DataFrame:
     smaller = signatures.where("as_smaller").selectExpr(
         "signature", "set_id AS set_b", "size AS size_b", "reach AS reach_b"
     )
+    # A bit that only one of the sets has stands for at least one item that only it has.
+    room = F.expr("(size_a + size_b - bit_count(set_a.bits ^ set_b.bits)) DIV 2")
+    greatest_overlap = F.least("reach_a", "reach_b", room)
     return (
         tiled_join(larger, smaller, "signature")
         .where("size_a > size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(bounds.suffices(F.least("reach_a", "reach_b"), F.col("size_a"), F.col("size_b")))
+        .where(bounds.suffices(greatest_overlap, F.col("size_a"), F.col("size_b")))
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )

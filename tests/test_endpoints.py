@@ -7,6 +7,7 @@ import pytest
 from swaptally.jobs import sql_of
 from swaptally.models.endpoints import ENDPOINTS, Endpoints
 from swaptally.plans import serve
+from swaptally.sources.releases import Releases
 from swaptally.sources.tables import Table
 from tests.builders import SOL, USDC, at, buy, models_of, only, sell
 from tests.comparison import plan_of, sql_records
@@ -182,7 +183,7 @@ def test_a_second_export_replaces_the_first_and_writes_nulls_out(spark, dataset_
     untimed = dataset_of(buy(1, 1, market="", block_timestamp=""))
     assert serve.price_marts_json_export_job(spark, untimed, output_dir).count() == 2
 
-    (folder,) = Table(spark, f"{output_dir}/market_prices_json").locations()
+    folder = Releases(spark, f"{output_dir}/{serve.PRICE_EXPORT}").locations()["market_prices"]
     (line,) = [
         line for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()
     ]
