@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from swaptally.functions.columns import named
 from swaptally.llm.minhash import Similarity
 from swaptally.llm.ragged import Ragged, scramble
-from swaptally.llm.tasks import with_computed_columns
+from swaptally.llm.tasks import map_chunks, with_computed_columns
 from swaptally.operators.graphs import connected_components
 from swaptally.operators.joins import join_in_place, lookup_join
 from swaptally.operators.ordered import top_per_key
@@ -152,22 +152,48 @@ def _able_to_link(texts: DataFrame, members: DataFrame, similarity: Similarity)
 
     This rules out, without a comparison, the many documents that only have a passage in common.
     """
+    groups = members.select("doc_id", "component_id").distinct()
+    compared = _contest_nearby(join_in_place(texts, groups, ["doc_id"]), similarity)
+    with Snapshot(compared, "contested-shingles") as nearby:
+        undecided = nearby.select(*groups.columns, F.explode("undecided").alias("shingle"))
+        decided = nearby.select(F.explode("decided").alias("shingle"), F.lit(True).alias("mixed"))
+        contested = (
+            undecided.unionByName(decided, allowMissingColumns=True)
+            .groupBy("shingle")
+            .agg((F.bool_or("mixed") | _is_mixed()).alias("mixed"))
+            .where("mixed")
+        )
+        afar = lookup_join(undecided, contested, ["shingle"], "left_semi").selectExpr("doc_id", "1")
+        counts = nearby.select("doc_id", "common").union(afar).groupBy("doc_id")
+        counted = members.join(counts.agg(F.sum("common").alias("common")), "doc_id")
+        smallest_union = F.expr("n_shingles + greatest(shortest - common, 0)")
+        able = counted.where(similarity.is_reached(F.col("common"), smallest_union))
+        return Snapshot(able, "linkable")
 
-    def shingles(column: pa.Array) -> dict:
-        sets = similarity.shingle_sets(column)
-        return {"shingles": sets.holding(sets.values.view(np.int64)).to_lists()}
 
-    sets = with_computed_columns(
-        join_in_place(texts, members, ["doc_id"]), "text", shingles, "shingles array<long>", False
-    )
-    with Snapshot(sets, "shingle-sets") as sets:
-        elements = sets.select(*members.columns, F.explode("shingles").alias("shingle"))
-        owners = elements.groupBy("centre", "shingle").agg(_is_mixed().alias("mixed"))
-        contested = lookup_join(elements, owners.where("mixed"), ["centre", "shingle"], "left_semi")
-        common = F.col("count")
-        smallest_union = F.col("n_shingles") + F.greatest(F.col("shortest") - common, F.lit(0))
-        able = contested.groupBy(members.columns).count()
-        return Snapshot(able.where(similarity.is_reached(common, smallest_union)), "linkable")
+def _contest_nearby(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Count the shingles that each text has in `common` with another group's in the same chunk.
+
+    That settles most of a crowd's shingles before any shuffle. Those are listed as `decided`, once
+    per chunk, and each text lists its others as `undecided`.
+    """
+
+    def contest(chunk: pa.RecordBatch) -> dict:
+        sets = similarity.shingle_sets(chunk["text"])
+        sets = sets.holding(sets.values.view(np.int64))
+        owners = chunk["component_id"].to_numpy()[sets.rows]
+        _, firsts, codes = np.unique(sets.values, return_index=True, return_inverse=True)
+        is_mixed = np.isin(codes, codes[owners != owners[firsts[codes]]])
+        return {
+            "doc_id": chunk["doc_id"],
+            "component_id": chunk["component_id"],
+            "common": sets.holding(is_mixed).sums(np.int64),
+            "decided": sets.where(is_mixed & (firsts[codes] == np.arange(len(codes)))).to_lists(),
+            "undecided": sets.where(~is_mixed).to_lists(),
+        }
+
+    lists = "decided array<long>, undecided array<long>"
+    return map_chunks(texts, contest, f"doc_id long, component_id long, common long, {lists}")
 
 
 def _plan_meetings(members: DataFrame) -> DataFrame:
