@@ -27,7 +27,8 @@ from swaptally.operators.joins import join_in_place, lookup_join
 from swaptally.operators.ordered import top_per_key
 from swaptally.sources.scratch import Snapshot, materialize
 
-# The shingles per tile within a star and across its tiles. They shape the plan, never the result.
+# The shingles in a tile of a star, and the most in one where leftovers meet. They shape the plan,
+# never the result.
 STAR_TILE_LOAD = 1 << 16
 LEFTOVER_TILE_LOAD = 1 << 19
 
@@ -121,11 +122,11 @@ def _propose_stars(sketches: DataFrame) -> Snapshot:
 
 def _link_stars(texts: DataFrame, spokes: DataFrame, similarity: Similarity) -> DataFrame:
     """The links within each tile of each star. Every tile gets a copy of the centre."""
-    members = join_in_place(texts, spokes.select("doc_id", "centre", "tiles"), ["doc_id"])
-    is_centre = F.col("doc_id") == F.col("centre")
-    tiles = F.when(is_centre, _every_tile("tiles")).otherwise(F.array(_own_tile("tiles")))
-    roles = named(component_id="doc_id", is_centre=is_centre, probes=F.lit(True))
-    dealt = members.select("centre", F.explode(tiles).alias("tile"), "text", *roles)
+    others = spokes.where("doc_id != centre").withColumn("tile", _own_tile("tiles"))
+    centres = others.select("centre", "tile").distinct().withColumn("doc_id", F.col("centre"))
+    seats = others.select(centres.columns).union(centres)
+    roles = named(component_id="doc_id", is_centre=F.expr("doc_id = centre"), probes=F.lit(True))
+    dealt = join_in_place(texts, seats, ["doc_id"]).select("centre", "tile", "text", *roles)
     return _link_within(dealt, ["centre", "tile"], similarity)
 
 
@@ -200,14 +201,18 @@ def _plan_meetings(members: DataFrame) -> DataFrame:
     """Mark the guests of each star, and size the grid of tiles in which they meet its members.
 
     The members of the largest group are no guests, since any link of theirs has a guest at the
-    other end.
+    other end. Larger tiles mean fewer copies of each member, so they grow once the grid has one
+    for every partition.
     """
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = members.groupBy("centre", "component_id").agg(_load().alias("load"))
-    largest, total = F.max(F.struct("load", "component_id")), F.sum("load")
+    largest, hosts = F.max(F.struct("load", "component_id")), F.sum("load")
+    guests = hosts - largest["load"]
+    even_share = F.greatest(F.sqrt(hosts / partitions * guests), F.lit(STAR_TILE_LOAD))
+    tile_load = F.least(even_share, F.lit(LEFTOVER_TILE_LOAD))
     grids = groups.groupBy("centre").agg(
         largest["component_id"].alias("largest"),
-        F.ceil(total / LEFTOVER_TILE_LOAD).alias("host_tiles"),
-        F.ceil((total - largest["load"]) / LEFTOVER_TILE_LOAD).alias("guest_tiles"),
+        *named(host_tiles=F.ceil(hosts / tile_load), guest_tiles=F.ceil(guests / tile_load)),
     )
     planned = lookup_join(members, grids.where("guest_tiles > 0"), ["centre"])
     is_guest = F.expr("component_id != largest AS is_guest")
