@@ -33,7 +33,7 @@ DOCUMENTS_PER_SHARD = 4096
 MAX_HELD_IDS = 1 << 24
 
 # Larger chunks of text repeat more of their words, and those are looked up once per chunk.
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _NO_SUCH_GAP = 1 << 40
 
 

@@ -6,7 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -58,19 +58,21 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow`, with results held back until the input is read or `MAX_HELD_BYTES` pile up.
 
-    The connection to a Python worker can stall for good when it is full in both directions.
+    The connection to a Python worker can stall for good when it is full in both directions. And as
+    the worker outlives the task, the memory that the task has freed goes back to the system.
     """
     ship_library(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for result in transform(batches):
+        held, size, incoming = [], 0, _ReadAhead(batches)
+        for result in transform(iter(incoming)):
             held.append(result)
             size += result.nbytes
-            if size >= MAX_HELD_BYTES:
+            if incoming.is_read or size >= MAX_HELD_BYTES:
                 yield from held
                 held, size = [], 0
         yield from held
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -116,3 +118,23 @@ def with_computed_columns(
     fields = [numbered.select(carried).schema.toNullable().toDDL()] if carried else []
     extended = map_chunks(numbered, extend, ",".join([*fields, schema]), source, chunk_bytes)
     return extended.toDF(*(names[key] for key in carried), *added)
+
+
+class _ReadAhead:
+    """Batches, each fetched one turn early, so that the last is known to be the last."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self._batches = batches
+        self.is_read = False
+
+    def __iter__(self) -> Iterator[pa.RecordBatch]:
+        for batch, following in pairwise(chain(self._batches, [None])):
+            self.is_read = following is None
+            _release_memory()
+            yield batch
+
+
+def _release_memory() -> None:
+    # The system pool is the allocator that NumPy and the tokenizer use.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

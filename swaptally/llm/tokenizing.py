@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 from swaptally.llm.ragged import Ragged
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
 
 _TEXTS_PER_CALL = 256
-_LONGEST_REMEMBERED_WORD = 40
+_MEMORY = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 def read_definition(tokenizer_file: str) -> str:
@@ -32,18 +32,19 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        # Two Arrow columns take a fraction of the memory of a dictionary of Python objects.
+        self._remembered = _MEMORY.empty_table()
         self.encodes_by_word = self._splits_at_white_space()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens. Null counts as empty."""
         texts = texts.fill_null("")
         if not self.encodes_by_word:
-            return _as_ids(self._encode_each(texts.to_pylist()))
+            return Ragged.from_bytes(self._encode_each(texts), ID_TYPE)
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = _as_ids(self._encode_words(distinct)).take(coded.indices.to_numpy())
+        encoded = self._encode_words(coded.dictionary.cast(pa.string())).take(coded.indices)
+        ids = Ragged.from_bytes(encoded, ID_TYPE)
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
     def _splits_at_white_space(self) -> bool:
@@ -56,24 +57,22 @@ class Encoder:
         seen = splitter.pre_tokenize_str(normalizer.normalize_str(probe) if normalizer else probe)
         return [piece for piece, _ in seen] == probe.split()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        has_room = len(self._remembered) < MAX_REMEMBERED_WORDS
-        for place, ids in zip(new, self._encode_each([words[place] for place in new])):
-            encoded[place] = ids
-            if has_room and len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self._remembered[words[place]] = ids
-        return encoded
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for first in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        new = pa.table([unknown, self._encode_each(unknown)], schema=_MEMORY)
+        if len(new) and self._remembered.nbytes < MAX_REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, new])
+        both = pa.concat_tables([known, new])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        def encode(some: pa.Array) -> pa.Array:
+            encodings = self._tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
+            return pa.array(np.array(one.ids, ID_TYPE).tobytes() for one in encodings)
+
+        lots = (texts.slice(at, _TEXTS_PER_CALL) for at in range(0, len(texts), _TEXTS_PER_CALL))
+        return pa.chunked_array(map(encode, lots), pa.binary()).combine_chunks()
 
 
 @lru_cache(maxsize=1)
@@ -82,7 +81,3 @@ def worker_encoder(definition: str) -> Encoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
-
-
-def _as_ids(encoded: list[bytes]) -> Ragged:
-    return Ragged.from_bytes(pa.array(encoded, pa.large_binary()), ID_TYPE)
