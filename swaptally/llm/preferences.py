@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
 from swaptally.llm.expressions import or_empty, record
-from swaptally.operators.joins import lookup_join
-from swaptally.sources.scratch import materialize
+from swaptally.operators.joins import join_in_place, lookup_join, union_all
 
 TURNS_PER_ROW = 1024
 
@@ -77,7 +76,12 @@ def format_preferences(
     are equal both completions are empty, and a missing version has no turns. Other columns are
     ignored, and empty tables give an empty result.
     """
-    parts = materialize(_paired_parts(chosen, rejected, turns_per_row), "paired-turns")
+    sides = {"chosen": chosen, "rejected": rejected}
+    turns = union_all(_turns(rows, side, turns_per_row) for side, rows in sides.items())
+    first = _paired_parts(turns.where("part = 0"))
+    # Only a later part has to learn from others whether the versions have parted already.
+    long_pairs = turns.where("part > 0").select("pair_hash").distinct()
+    parts = _paired_parts(join_in_place(turns, long_pairs, ["pair_hash"], "left_semi"))
     forks = parts.where("differs").groupBy("pair").agg(F.min("part").alias("fork"))
     later = lookup_join(parts.where("part > 0"), forks, ["pair"], "left")
     later = later.withColumn("shared", F.expr("if(fork < part, 0, shared)")).drop("fork")
@@ -94,18 +98,25 @@ def format_preferences(
         rejected_mask=template.mask(rest("rejected")),
         usable=~template.is_imitated_in(F.concat("chosen", "rejected")),
     )
-    rendered = parts.where("part = 0").unionByName(later).select("pair.conv_id", "part", *texts)
+    rendered = first.unionByName(later).select("pair.conv_id", "part", *texts)
     both_answer = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
     return rendered.withColumn("usable", F.col("usable") & both_answer)
 
 
-def _paired_parts(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
-    """Both versions' turns per `pair` and `part`, how many are `shared`, and if any `differs`."""
+def _turns(rows: DataFrame, side: str, turns_per_row: int) -> DataFrame:
+    return rows.select(
+        *named(
+            pair=F.struct("conv_id"),
+            pair_hash=F.xxhash64("conv_id"),
+            part=F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0)),
+            side=F.lit(side),
+            turn=record(number="turn", said=record(role=or_empty("role"), text=or_empty("text"))),
+        )
+    )
 
-    def turns(rows: DataFrame, side: str) -> DataFrame:
-        part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
-        turn = record(number="turn", said=record(role=or_empty("role"), text=or_empty("text")))
-        return rows.select(named(pair=F.struct("conv_id"), part=part, side=F.lit(side), turn=turn))
+
+def _paired_parts(turns: DataFrame) -> DataFrame:
+    """Both versions' turns per `pair` and `part`, how many are `shared`, and if any `differs`."""
 
     def in_order(side: str) -> Column:
         own = F.collect_set(F.when(F.col("side") == side, F.col("turn")))
@@ -113,11 +124,9 @@ def _paired_parts(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) ->
 
     agree = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     shared = F.array_position(F.array_append(agree, False), False).cast("int") - 1
+    # Gathering turns saves nothing before the shuffle, so it is only done after it.
     return (
-        turns(chosen, "chosen")
-        .union(turns(rejected, "rejected"))
-        # Gathering turns saves nothing before the shuffle, so it is only done after it.
-        .repartition("pair", "part")
+        turns.repartition("pair", "part")
         .groupBy("pair", "part")
         .agg(in_order("chosen"), in_order("rejected"))
         .withColumns({"shared": shared, "differs": F.col("chosen") != F.col("rejected")})
