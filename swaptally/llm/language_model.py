@@ -24,6 +24,7 @@ from swaptally.sources.scratch import Snapshot, materialize
 
 _END = 0
 _CODE_TYPE = np.dtype("<u2")
+_UPDATE_TYPE = np.dtype("<f2")
 _BATCH_TOKENS = 1 << 13
 _BLOCKS = LEVELS * CHOICES
 
@@ -91,10 +92,8 @@ def score_documents(
         vocabulary = _vocabulary(counts, training.coded_words)
         with Snapshot(_encode(texts, vocabulary, training.steps), "coded", ["step"]) as coded:
             model = MaxEnt.untrained(vocabulary.code_mass, training.hash_bits)
-            tasks = ceil(vocabulary.tokens / training.steps / training.tokens_per_task)
-            for step in range(training.steps if tasks else 0):
-                share = coded.where(F.col("step") == step).select("codes").repartition(tasks)
-                model = _train_step(model, share, training.learning_rate / np.sqrt(step + 1))
+            if vocabulary.tokens:
+                model = _train(model, coded, vocabulary.tokens, training)
             return materialize(_score(coded, counts, vocabulary, model), "scores")
 
 
@@ -140,6 +139,16 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary, steps: int) -> DataFrame:
     return coded.withColumns({"row": F.monotonically_increasing_id(), "step": step})
 
 
+def _train(model: MaxEnt, coded: DataFrame, tokens: int, training: Training) -> MaxEnt:
+    # Every task sends a whole set of weights, so beyond one per partition they take more tokens.
+    partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(ceil(tokens / training.steps / training.tokens_per_task), partitions)
+    for step in range(training.steps):
+        share = coded.where(F.col("step") == step).select("codes").coalesce(tasks)
+        model = _train_step(model, share, training.learning_rate / np.sqrt(step + 1))
+    return model
+
+
 def _train_step(model: MaxEnt, share: DataFrame, rate: float) -> MaxEnt:
     """Let each task learn from its part of `share`, and average the updates block by block."""
     start = share.sparkSession.sparkContext.broadcast(model)
@@ -153,14 +162,14 @@ def _train_step(model: MaxEnt, share: DataFrame, rate: float) -> MaxEnt:
             tokens += len(codes.values)
         if tokens:
             blocks = (local.weights - start.value.weights).reshape(_BLOCKS, -1)
-            updates = [block.tobytes() for block in blocks]
+            updates = [block.astype(_UPDATE_TYPE).tobytes() for block in blocks]
             columns = {"block": np.arange(_BLOCKS), "tokens": [tokens] * _BLOCKS, "update": updates}
             yield pa.record_batch(columns)
 
     def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tokens = 0.0, 0
-        for batch in batches:
-            updates = Ragged.from_bytes(batch["update"], np.float32).values.reshape(len(batch), -1)
+        for batch in chunks(batches, "update"):
+            updates = Ragged.from_bytes(batch["update"], _UPDATE_TYPE).values.reshape(len(batch), -1)
             total += batch["tokens"].to_numpy() @ updates
             tokens += batch["tokens"].to_numpy().sum()
         mean = (total / tokens).astype(np.float32)

@@ -19,22 +19,30 @@ from swaptally.llm.ragged import GOLDEN, Ragged, scramble
 # How far back each feature looks: the bigram, the trigram, and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-CHOICES = 16
+_CHOICE_BITS = 4
+CHOICES = 1 << _CHOICE_BITS
 LEVELS = 3
 SLOTS = CHOICES**LEVELS
 
 # Rows start as if used this often, so that a feature that is seen once does not move far.
 _PRIOR_USES = 16
 
+_WHOLE_ROW = np.dtype((np.void, 4 * CHOICES))
+
 
 @dataclass(frozen=True)
 class Decisions:
-    """One level's softmax for a batch: each feature's rows, the distributions, the true choices."""
+    """One level's softmax for a batch.
+
+    It has the weight `rows` per feature and token, the `odds` per token and choice, their `totals`,
+    and the place of each true choice among the flattened odds.
+    """
 
     level: int
-    rows: list[np.ndarray]
-    probabilities: np.ndarray
-    chosen: tuple[np.ndarray, np.ndarray]
+    rows: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,7 @@ class MaxEnt:
         """For each text, how much likelier its contexts make it than its word counts alone."""
         ratios = 1 / self.slot_mass[self.slot_of_code[codes.values]]
         for decisions in self._decide(codes):
-            ratios *= decisions.probabilities[decisions.chosen]
+            ratios *= decisions.odds.take(decisions.chosen) / decisions.totals
         return codes.holding(np.log10(ratios)).sums()
 
     def learn(self, codes: Ragged, uses: np.ndarray, rate: float) -> None:
@@ -68,33 +76,33 @@ class MaxEnt:
         root of that, and one that recurs within the batch moves by at most twice its mean error.
         """
         for decisions in self._decide(codes):
-            errors = -decisions.probabilities
-            errors[decisions.chosen] += 1
-            recurrences = np.bincount(np.concatenate(decisions.rows), minlength=uses.shape[1])
-            uses[decisions.level] += recurrences
-            for rows in decisions.rows:
-                steps = rate / np.sqrt(uses[decisions.level][rows] + _PRIOR_USES)
-                steps = np.minimum(steps, 2 / recurrences[rows]).astype(np.float32)
-                _add_to_rows(self.weights[decisions.level], rows, errors * steps[:, None])
+            errors = decisions.odds * (-1 / decisions.totals)[:, None]
+            errors.ravel()[decisions.chosen] += 1
+            rows, recurrences, gradients = _sum_by_row(decisions.rows, errors)
+            weights, level_uses = self.weights[decisions.level], uses[decisions.level]
+            level_uses[rows] = so_far = level_uses.take(rows) + recurrences
+            steps = np.minimum(rate / np.sqrt(so_far + _PRIOR_USES), 2 / recurrences)
+            gradients *= steps.astype(np.float32)[:, None]
+            gradients += weights.take(rows, axis=0)
+            weights.view(_WHOLE_ROW).put(rows, gradients.view(_WHOLE_ROW))
 
     def _decide(self, codes: Ragged) -> Iterator[Decisions]:
-        slots, tokens = self.slot_of_code[codes.values], np.arange(len(codes.values))
-        contexts, last_row = _hash_contexts(codes), self.weights.shape[1] - 1
+        slots, contexts = self.slot_of_code.take(codes.values), _hash_contexts(codes)
+        first_choices = np.arange(len(slots)) * CHOICES
         for level, weights in enumerate(self.weights):
-            classes = CHOICES**level
-            within, choice = slots % classes, slots // classes % CHOICES
-            rows = [(context + within) & last_row for context in contexts]
+            within = slots & (CHOICES**level - 1)
+            choice = (slots >> _CHOICE_BITS * level) & (CHOICES - 1)
+            rows = (contexts + within) & (len(weights) - 1)
             logits = weights.take(rows[0], axis=0)
             for more in rows[1:]:
                 logits += weights.take(more, axis=0)
-            priors = self.slot_mass.reshape(-1, CHOICES, classes).sum(axis=0).astype(np.float32)
+            priors = self.slot_mass.reshape(-1, CHOICES, CHOICES**level).sum(axis=0)
             odds = np.exp(np.clip(logits, -20, 20, out=logits), out=logits)
-            odds *= np.ascontiguousarray(priors.T).take(within, axis=0)
-            odds /= np.einsum("ij->i", odds)[:, None]
-            yield Decisions(level, rows, odds, (tokens, choice))
+            odds *= np.ascontiguousarray(priors.T, np.float32).take(within, axis=0)
+            yield Decisions(level, rows, odds, np.einsum("ij->i", odds), first_choices + choice)
 
 
-def _hash_contexts(codes: Ragged) -> list[np.ndarray]:
+def _hash_contexts(codes: Ragged) -> np.ndarray:
     """A hash of each feature's words, for each token. Before the start of a text stands a 0."""
     words = codes.holding(codes.values.astype(np.uint64) + 1)
     contexts = []
@@ -103,14 +111,19 @@ def _hash_contexts(codes: Ragged) -> list[np.ndarray]:
         for distance in distances:
             context = context * GOLDEN + words.lagged(distance)
         contexts.append(scramble(context).view(np.int64))
-    return contexts
+    return np.stack(contexts)
 
 
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """`table[rows] += changes`, with repeated rows adding up.
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct weight rows, how often each occurs, and the summed errors of its tokens.
 
-    NumPy does that quickly only on flat arrays, and reading the floats as complex pairs halves it.
+    Sorting and taking differences of running sums is much faster in NumPy than scattering, and
+    reading the floats as complex pairs halves the running sums.
     """
-    pairs = table.shape[1] // 2
-    cells = (rows[:, None] * pairs + np.arange(pairs)).ravel()
-    np.add.at(table.view(np.complex64).ravel(), cells, changes.view(np.complex64).ravel())
+    pairs = np.sort((rows << 32 | np.arange(len(errors))).ravel())
+    ordered = pairs >> 32
+    ends = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
+    running = errors.view(np.complex64).take(pairs & 0xFFFFFFFF, axis=0)
+    sums = np.cumsum(running, axis=0, out=running).take(ends, axis=0).view(np.float32)
+    sums[1:] -= running.take(ends[:-1], axis=0).view(np.float32)
+    return ordered.take(ends), np.diff(ends, prepend=-1), sums
