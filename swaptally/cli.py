@@ -26,6 +26,7 @@ from swaptally.quality.model_tests import run_model_tests
 from swaptally.session import build_session
 from swaptally.sources import csv_files, schemas
 from swaptally.sources.folders import Folder, NumberedFiles
+from swaptally.sources.scratch import intermediates
 from swaptally.sources.tables import Table, publish
 from swaptally.streaming.feeds import watch_folder
 from swaptally.streaming.live import maintain_warehouse
@@ -47,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        return args.command(args) or 0
+        with intermediates():
+            return args.command(args) or 0
     except UsageError as error:
         parser.error(str(error))
     except (AnalysisException, FileNotFoundError) as error:

@@ -6,7 +6,9 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from swaptally.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_innermost_block: ContextVar[list[Snapshot]] = ContextVar("snapshots")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a single-machine session may go without one."""
@@ -42,6 +46,7 @@ class Snapshot:
     def __init__(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()):
         spark = rows.sparkSession
         self._folder = ScratchFolder(spark, shared_folder(spark), purpose)
+        _innermost_block.get([]).append(self)
         rows.write.partitionBy(list(partition_by)).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
@@ -57,10 +62,35 @@ class Snapshot:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once for several later uses."""
+    """Compute `rows` once for several uses, up to the end of any enclosing `intermediates`."""
     return Snapshot(rows, purpose).rows
 
 
+@contextmanager
+def intermediates() -> Iterator[list[Snapshot]]:
+    """A block that lists the snapshots this thread takes in it, and discards them however it ends.
+
+    Whatever is derived from them must be written or collected within the block.
+    """
+    taken: list[Snapshot] = []
+    token = _innermost_block.set(taken)
+    try:
+        yield taken
+    finally:
+        _innermost_block.reset(token)
+        for snapshot in taken:
+            snapshot.discard()
+
+
+def store_result(compute: Callable[[], DataFrame], purpose: str) -> Snapshot:
+    """A snapshot of what `compute` returns. All that it stored on the way is discarded."""
+    with intermediates() as taken:
+        result = Snapshot(compute(), purpose)
+        taken.remove(result)
+    _innermost_block.get([]).append(result)
+    return result
+
+
 @cache
 def _process_folder() -> str:
     folder = tempfile.mkdtemp(prefix="swaptally-")
