@@ -20,6 +20,7 @@ from swaptally.sources.trade_store import (
     apply_defaults,
     insert_batches,
     rows_of,
+    split_by_batch,
 )
 
 CSV_LOAD_TABLE = "csv_load"
@@ -73,10 +74,9 @@ def trade_store_append_job(
     data = Dataset(spark, data_dir)
     store = TradeStore(spark, f"{output_folder(spark, output_dir)}/trade_store")
     store.append(data.trades, HISTORY)
-    inserts = apply_defaults(data.inserts)
-    map_concurrently(
-        spark, lambda batch: store.append(rows_of(inserts, batch), batch), insert_batches(inserts)
-    )
+    pending = [batch for batch in insert_batches(data.inserts) if not store.table.holds(batch)]
+    with split_by_batch(apply_defaults(data.inserts), pending) as inserts:
+        map_concurrently(spark, lambda batch: store.append(rows_of(inserts, batch), batch), pending)
     return store.read()
 
 

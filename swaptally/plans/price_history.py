@@ -15,7 +15,7 @@ from swaptally.operators.mergeable import State
 from swaptally.sources.scratch import Snapshot, output_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
-from swaptally.sources.trade_store import insert_batches, rows_of
+from swaptally.sources.trade_store import insert_batches, rows_of, split_by_batch
 
 # A change in one of these makes a new version. The last follows from the others.
 _QUOTE = ("best_market", "price_sol", "max_liquidity", "sol_usd_price", "price_usd")
@@ -48,9 +48,13 @@ class PriceHistory:
         self._tokens.initialize(staged)
         self._versions.initialize(self._tokens.read())
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been taken."""
+        return self._versions.holds(batch)
+
     def take(self, staged: DataFrame, batch: Batch) -> None:
         """Merge the next batch, and close and add versions for the prices that it changes."""
-        if self._versions.holds(batch):
+        if self.holds(batch):
             return
         self._tokens.add(TOKEN_STATE.contributions(staged), batch)
         touched = staged.selectExpr("other_mint AS token_mint").distinct()
@@ -85,8 +89,10 @@ def token_price_history_job(
     """Keep every version of each token's price, from the history through each insert batch."""
     data, history = Dataset(spark, data_dir), PriceHistory(spark, output_folder(spark, output_dir))
     history.start(data.staged)
-    for batch in insert_batches(data.inserts):
-        history.take(rows_of(data.staged_inserts, batch), batch)
+    pending = [batch for batch in insert_batches(data.inserts) if not history.holds(batch)]
+    with split_by_batch(data.staged_inserts, pending) as inserts:
+        for batch in pending:
+            history.take(rows_of(inserts, batch), batch)
     return history.read()
 
 

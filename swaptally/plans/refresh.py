@@ -25,7 +25,7 @@ from swaptally.plans.build import start_states
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.state_tables import StateTable
 from swaptally.sources.tables import Batch
-from swaptally.sources.trade_store import insert_batches, rows_of
+from swaptally.sources.trade_store import insert_batches, rows_of, split_by_batch
 
 # Two versions of a slim trader state: the second widens a column, drops one and adds one.
 POSITION_TOTALS_V1 = trader_state_version(
@@ -39,17 +39,18 @@ POSITION_TOTALS_V2 = trader_state_version(
 def merge_inserts(data: Dataset, *tables: StateTable) -> None:
     """Merge into each table the insert batches that it has not taken yet.
 
-    Every batch commits by itself. Their order does not matter, so several run at a time.
+    They are read and staged once for all tables. Every batch commits by itself, and as their order
+    does not matter, several run at a time.
     """
-    inserts = data.staged_inserts
-
-    def merge(step: tuple[Batch, StateTable]) -> None:
-        batch, table = step
-        table.add(table.state.contributions(rows_of(inserts, batch)), batch)
-
     steps = product(insert_batches(data.inserts), tables)
     pending = [(batch, table) for batch, table in steps if not table.holds(batch)]
-    map_concurrently(data.spark, merge, pending)
+    with split_by_batch(data.staged_inserts, (batch for batch, _ in pending)) as inserts:
+
+        def merge(step: tuple[Batch, StateTable]) -> None:
+            batch, table = step
+            table.add(table.state.contributions(rows_of(inserts, batch)), batch)
+
+        map_concurrently(data.spark, merge, pending)
 
 
 def refresh_market_prices_job(

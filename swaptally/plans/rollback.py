@@ -14,7 +14,7 @@ from swaptally.models.staging import stage_trades
 from swaptally.operators.joins import lookup_join, union_all
 from swaptally.plans.warehouse import Warehouse
 from swaptally.sources.tables import Table
-from swaptally.sources.trade_store import apply_defaults, insert_batches, rows_of
+from swaptally.sources.trade_store import apply_defaults, insert_batches, rows_of, split_by_batch
 
 _ROW_KEY = ["mart", "mart_key", "trader"]
 
@@ -58,11 +58,12 @@ def rollback_insert_batch_job(
 ) -> DataFrame:
     """Merge all inserts, withdraw one batch (by default the first), and list what that restates."""
     data = Dataset(spark, data_dir)
-    warehouse, inserts = Warehouse.of(data, output_dir), apply_defaults(data.inserts)
+    warehouse, batches = Warehouse.of(data, output_dir), insert_batches(data.inserts)
     warehouse.store_history()
     warehouse.start()
-    batches = insert_batches(inserts)
-    map_concurrently(spark, lambda batch: warehouse.take(rows_of(inserts, batch), batch), batches)
+    pending = [batch for batch in batches if not warehouse.holds(batch)]
+    with split_by_batch(apply_defaults(data.inserts), pending) as inserts:
+        map_concurrently(spark, lambda one: warehouse.take(rows_of(inserts, one), one), pending)
     first = batches[0].number if batches else 0
     return withdraw_batch(warehouse, first if batch_id is None else batch_id)
 

@@ -82,6 +82,10 @@ class Warehouse:
         """Copy the history into the store, once, so that the folder stands on its own."""
         self.store.append(self._history, HISTORY)
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch has reached the store and every state."""
+        return all(table.holds(batch) for table in (self.store.table, *self.tables.values()))
+
     def take(self, trades: DataFrame, batch: Batch) -> None:
         """Bring one batch of raw swaps to the store and then to every state, each exactly once."""
         self.start()

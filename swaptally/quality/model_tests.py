@@ -19,7 +19,13 @@ from swaptally.operators.joins import union_all
 from swaptally.plans.warehouse import Warehouse
 from swaptally.sources.scratch import output_folder
 from swaptally.sources.tables import Batch, Table
-from swaptally.sources.trade_store import HISTORY, apply_defaults, insert_batches, rows_of
+from swaptally.sources.trade_store import (
+    HISTORY,
+    apply_defaults,
+    insert_batches,
+    rows_of,
+    split_by_batch,
+)
 
 _TEST = ("model", "column_name", "check_name")
 
@@ -117,12 +123,14 @@ def served_model_tests_job(
     data = Dataset(spark, data_dir)
     # In a folder of their own, no other job can merge a batch before the last one is tested.
     warehouse = Warehouse.of(data, f"{output_folder(spark, output_dir)}/tested")
-    log, inserts = Table(spark, f"{warehouse.folder}/test_log"), apply_defaults(data.inserts)
+    log = Table(spark, f"{warehouse.folder}/test_log")
     warehouse.start()
     record_tests(warehouse, log, HISTORY)
-    for batch in insert_batches(inserts):
-        warehouse.take(rows_of(inserts, batch), batch)
-        record_tests(warehouse, log, batch)
+    pending = [batch for batch in insert_batches(data.inserts) if not log.holds(batch)]
+    with split_by_batch(apply_defaults(data.inserts), pending) as inserts:
+        for batch in pending:
+            warehouse.take(rows_of(inserts, batch), batch)
+            record_tests(warehouse, log, batch)
     earlier = F.lag("failures").over(Window.partitionBy(*_TEST).orderBy("run"))
     change = (F.col("failures") - earlier).alias("failures_change")
     results = log.read().select("batch_id", *_TEST, "failures", "passed", change)

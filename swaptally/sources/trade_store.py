@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructField
 from swaptally.functions import clock
 from swaptally.functions.columns import named
 from swaptally.sources import schemas
+from swaptally.sources.scratch import Snapshot
 from swaptally.sources.tables import Batch, Table
 
 HISTORY = Batch("history", 0)
@@ -32,6 +34,12 @@ def insert_batches(inserts: DataFrame) -> list[Batch]:
     return [Batch("inserts", number) for number in numbers]
 
 
+def split_by_batch(inserts: DataFrame, batches: Iterable[Batch]) -> Snapshot:
+    """The inserts of some batches, from one scan, laid out so that `rows_of` opens only its own."""
+    wanted = F.col("batch_id").isin(sorted({batch.number for batch in batches}))
+    return Snapshot(inserts.where(wanted), "pending-inserts", ["batch_id"])
+
+
 def rows_of(inserts: DataFrame, batch: Batch) -> DataFrame:
     """The inserts that belong to one batch."""
     return inserts.where(F.col("batch_id") == batch.number)
