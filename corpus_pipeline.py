@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-    python corpus_pipeline.py <folder with documents.parquet> <new output folder>
+    python corpus_pipeline.py <folder with documents.parquet> <output folder>
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return their input's columns unchanged, extra ones too. Nulls are allowed
@@ -10,6 +10,8 @@ in any column, texts count whole, and an empty table passes through all stages.
 from __future__ import annotations
 
 import argparse
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,8 @@ from swaptally.llm.near_duplicates import drop_near_duplicates
 from swaptally.llm.quality_rules import drop_low_quality
 from swaptally.llm.queries import TRAINING_MIX, pack_for_training
 from swaptally.session import build_session
-from swaptally.sources.scratch import Snapshot
+from swaptally.sources.folders import Folder
+from swaptally.sources.scratch import intermediates, store_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,20 +70,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
     docs, previous = read_table(spark, sf_dir), None
     for name, stage in STAGES:
-        written = Snapshot(stage(spark, docs, sf_dir), name)
+        written = store_result(partial(stage, spark, docs, sf_dir), name)
         if previous:
             previous.discard()
         docs, previous = written.rows, written
     return docs
 
 
+def run_into(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Like `run`, but keep every stage's Parquet files below `output_dir` and return their paths.
+
+    A stage counts as done once a marker names its complete files, so after a stop the same call
+    goes on with the first stage that is not. An output folder belongs to one `data_dir`, and to
+    the documents that it held when the first stage ran.
+    """
+    output, source = Folder(spark, output_dir), Folder(spark, data_dir).qualified_path()
+    docs, paths = read_table(spark, data_dir), {}
+    if (earlier := output.remember("_source", source)) != source:
+        raise ValueError(f"{output_dir} holds the stages of {earlier}; give a new output folder")
+    for name, stage in STAGES:
+        marker = f"_done-{name}"
+        if not output.holds(marker):
+            attempt = f"{name}-{uuid4().hex}"
+            with intermediates():
+                stage(spark, docs, data_dir).write.parquet(output.child(attempt))
+            output.publish_text(marker, attempt)
+        paths[name] = output.child(output.read_text(marker))
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run or resume the pipeline, and print each stage's number of rows and where they lie."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the stages, or that of a stopped run")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    spark = build_session()
+    for name, path in run_into(spark, options.data, options.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
 
 
 if __name__ == "__main__":

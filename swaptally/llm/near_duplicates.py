@@ -25,7 +25,7 @@ from swaptally.llm.tasks import map_chunks, with_computed_columns
 from swaptally.operators.graphs import connected_components
 from swaptally.operators.joins import join_in_place, lookup_join
 from swaptally.operators.ordered import top_per_key
-from swaptally.sources.scratch import Snapshot, materialize
+from swaptally.sources.scratch import Snapshot, store_result
 
 # The shingles in a tile of a star, and the most in one where leftovers meet. They shape the plan,
 # never the result.
@@ -45,15 +45,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and get the same group. A row without an id is linked with nothing, has a null group and is
     kept. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = Snapshot(_sketch(texts, similarity), "sketches")
-    linkable = sketches.rows.where("doc_id IS NOT NULL AND n_shingles > 0")
-    with sketches, _propose_stars(linkable) as spokes:
-        links = _link_copies(linkable).unionByName(_link_stars(texts, spokes, similarity))
-        roots = _merge_leftovers(texts, spokes, connected_components(links), similarity)
-        groups = _with_component(sketches.rows.select("doc_id", "n_shingles"), roots)
-        kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-        return materialize(groups.withColumn("kept", kept), "duplicate-groups")
+    return store_result(lambda: _find_groups(docs, similarity), "duplicate-groups").rows
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -61,9 +53,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of several rows with a kept id, the one with the first text stays. Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
-    per_id = groups.groupBy("doc_id", "kept").count()
-    unusual = materialize(per_id.where("NOT kept OR count > 1"), "dropped-ids")
+
+    def dropped_or_repeated() -> DataFrame:
+        groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
+        return groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+
+    unusual = store_result(dropped_or_repeated, "dropped-ids").rows
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     single = join_in_place(rows, unusual.select("doc_id"), ["doc_id"], "left_anti")
     repeated = join_in_place(rows, unusual.where("kept").select("doc_id"), ["doc_id"], "left_semi")
@@ -71,6 +66,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.unionByName(first.drop("rank")).select("row.*")
 
 
+def _find_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of `near_duplicate_groups`. They still depend on the snapshots taken here."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    sketches = Snapshot(_sketch(texts, similarity), "sketches").rows
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    with _propose_stars(linkable) as spokes:
+        links = _link_copies(linkable).unionByName(_link_stars(texts, spokes, similarity))
+        roots = _merge_leftovers(texts, spokes, connected_components(links), similarity)
+    groups = _with_component(sketches.select("doc_id", "n_shingles"), roots)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each text by the size of its set, a 128-bit digest of the set, and its buckets."""
 

@@ -1,6 +1,8 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from swaptally.sources.scratch import materialize
 from tests.builders import frame
@@ -30,7 +32,30 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
 
 def test_an_empty_corpus_passes_and_only_the_last_stage_stays_stored(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    kinds = Counter(folder.name.partition("-")[0] for folder in shared.iterdir())
-    assert kinds["packing"] == kinds["source_mixing"] + 1
+    before = set(shared.iterdir())
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    kinds = [folder.name.partition("-")[0] for folder in set(shared.iterdir()) - before]
+    assert [kind for kind in kinds if kind != "library"] == ["packing"]
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, output_dir, monkeypatch):
+    docs = with_clashing_columns(documents(spark, ["a", "b", "c"]))
+    for corpus in ("one", "other"):
+        docs.write.parquet(str(tmp_path / corpus / "documents.parquet"))
+
+    def run(corpus, **conditions):
+        def keeping(condition):
+            return lambda spark, docs, data_dir: docs.where(condition)
+
+        stages = [(name, keeping(condition)) for name, condition in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, str(tmp_path / corpus), output_dir)
+
+    failing = "assert_true(doc_id < 2, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run("one", first="doc_id > 0", second=failing)
+    paths = run("one", first=failing, second="doc_id < 2")
+    assert spark.read.parquet(paths["second"]).collect() == docs.where("doc_id = 1").collect()
+    with pytest.raises(ValueError, match="new output folder"):
+        run("other", first="true")
