@@ -20,7 +20,7 @@ from swaptally.llm.maxent import CHOICES, LEVELS, MaxEnt
 from swaptally.llm.ragged import Ragged, find, hash_words
 from swaptally.llm.tasks import chunks, map_batches, map_chunks, with_computed_columns
 from swaptally.operators.joins import lookup_join
-from swaptally.sources.scratch import Snapshot, materialize
+from swaptally.sources.scratch import Snapshot, materialize, store_result
 
 _END = 0
 _CODE_TYPE = np.dtype("<u2")
@@ -71,6 +71,33 @@ class _Vocabulary:
         return np.append(coded, self.smoothed_total - coded.sum()) / self.smoothed_total
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained model: the stored table of all word counts, the coded words and the weights."""
+
+    counts: DataFrame
+    vocabulary: _Vocabulary
+    maxent: MaxEnt
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The scores of `score_documents` for any `docs`, odd rows too, without learning more."""
+
+        def scores() -> DataFrame:
+            coded = materialize(_encode(_marked(docs, F.lit(True)), self.vocabulary, 1), "coded")
+            return _score(coded, self.counts, self.vocabulary, self.maxent).drop("held_out")
+
+        return store_result(scores, "scores").rows
+
+
+def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
+    """Learn from all of `docs` as `score_documents` does, to score other corpora against them."""
+    texts = _marked(docs, F.lit(False))
+    counts = materialize(_count_words(texts), "word-counts")
+    vocabulary = _vocabulary(counts, training.coded_words)
+    with Snapshot(_encode(texts, vocabulary, training.steps), "coded", ["step"]) as coded:
+        return LanguageModel(counts, vocabulary, _train(coded, vocabulary, training))
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, training: Training = Training()
 ) -> DataFrame:
@@ -79,24 +106,26 @@ def score_documents(
     Each row gets `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training),
     `train_tokens`, `base_score` and `score`. Both scores are log10 probabilities of the whole
     text: the base under word counts with 0.5 added and one unknown word, the other under the model.
-    To score a corpus against a trusted one, pass their union and hold the corpus out.
+    Each text is coded only once, for both purposes.
 
     A null or empty text is its end token alone. Repeated rows and rows without an id count and are
     scored like any other, and a null `held_out` is false. Words that tie in count are coded in the
     order of their hashes. With nothing to learn from, both scores are 0. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    marks = named(doc_id=F.col("doc_id").cast("long"), held_out=held_out.eqNullSafe(True))
-    texts = docs.select(*marks, "text")
+    texts = _marked(docs, held_out)
     with Snapshot(_count_words(texts.where("NOT held_out")), "word-counts") as counts:
         vocabulary = _vocabulary(counts, training.coded_words)
         with Snapshot(_encode(texts, vocabulary, training.steps), "coded", ["step"]) as coded:
-            model = MaxEnt.untrained(vocabulary.code_mass, training.hash_bits)
-            if vocabulary.tokens:
-                model = _train(model, coded, vocabulary.tokens, training)
+            model = _train(coded, vocabulary, training)
             return materialize(_score(coded, counts, vocabulary, model), "scores")
 
 
+def _marked(docs: DataFrame, held_out: Column) -> DataFrame:
+    marks = named(doc_id=F.col("doc_id").cast("long"), held_out=held_out.eqNullSafe(True))
+    return docs.select(*marks, "text")
+
+
 def _tokens(texts: pa.Array) -> Ragged:
     words = hash_words(texts)
     return Ragged.of_sizes(np.insert(words.values, words.offsets[1:], _END), words.sizes + 1)
@@ -139,10 +168,13 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary, steps: int) -> DataFrame:
     return coded.withColumns({"row": F.monotonically_increasing_id(), "step": step})
 
 
-def _train(model: MaxEnt, coded: DataFrame, tokens: int, training: Training) -> MaxEnt:
+def _train(coded: DataFrame, vocabulary: _Vocabulary, training: Training) -> MaxEnt:
+    model = MaxEnt.untrained(vocabulary.code_mass, training.hash_bits)
+    if not vocabulary.tokens:
+        return model
     # Every task sends a whole set of weights, so beyond one per partition they take more tokens.
     partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(ceil(tokens / training.steps / training.tokens_per_task), partitions)
+    tasks = min(ceil(vocabulary.tokens / training.steps / training.tokens_per_task), partitions)
     for step in range(training.steps):
         share = coded.where(F.col("step") == step).select("codes").coalesce(tasks)
         model = _train_step(model, share, training.learning_rate / np.sqrt(step + 1))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swaptally.llm import plain_sql
-from swaptally.llm.language_model import Training, score_documents
+from swaptally.llm.language_model import Training, score_documents, train_language_model
 from swaptally.llm.maxent import MaxEnt
 from swaptally.llm.queries import language_model_scores
 from swaptally.llm.ragged import Ragged
@@ -41,6 +41,20 @@ def test_the_model_learns_word_order_and_nothing_from_held_out_text(spark):
     assert scores[0].score > scores[0].base_score / 2 and scores[1].score < scores[1].base_score
 
 
+def test_a_model_trained_once_scores_other_corpora_as_if_they_were_held_out(spark):
+    cycle = " ".join([f"w{number}" for number in range(30)] * 4)
+    docs = with_clashing_columns(documents(spark, [cycle] * 21 + ["w3 w2 w1", *ODD_TEXTS]))
+    is_other = F.col("doc_id") >= 20
+    model = train_language_model(docs.where(~is_other), SMALL)
+    apart = model.score(docs.where(is_other))
+    together = score_documents(docs, is_other, SMALL).where("held_out")
+    counted = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
+    assert_same_rows(apart.select(counted).collect(), together.select(counted).collect())
+    assert by_id(apart)[20].score == pytest.approx(by_id(together)[20].score, rel=0.05)
+    assert by_id(apart)[20].score > by_id(apart)[20].base_score
+    assert model.score(documents(spark, [])).isEmpty()
+
+
 def test_odd_rows_are_scored_whole(spark):
     rows = [(at, text, None, None) for at, text in enumerate(ODD_TEXTS)]
     rows += [rows[4], (None, "one more", None, None)]
