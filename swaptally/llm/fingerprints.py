@@ -35,9 +35,30 @@ def paragraph_digests(text: ColumnOrName) -> Column:
 
     A null or blank text has none, and neither the order nor repeats of paragraphs matter.
     """
-    pattern = rf"\S(?:[^\n]{{0,{PARAGRAPH_CHARS - 2}}}\S)?"
-    paragraphs = F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
-    return F.array_distinct(F.transform(paragraphs, paragraph_digest))
+    return F.array_distinct(F.transform(_paragraphs(text), paragraph_digest))
+
+
+def paragraphs_of(text: ColumnOrName, digests: ColumnOrName) -> Column:
+    """The paragraphs behind some digests of a difference, once each and in the text's order.
+
+    Digests that the text lacks are passed over, and null digests give null.
+    """
+
+    def pick(paragraphs: Column, own: Column) -> Column:
+        # Sorting puts each wanted digest just before its paragraph, so nothing is searched for.
+        asked = F.transform(digests, lambda digest: record(digest=digest, place=F.lit(-1)))
+        placed = F.transform(own, lambda digest, place: record(digest=digest, place=place))
+        places = let(F.sort_array(F.concat(asked, placed)), answers)
+        return F.transform(F.sort_array(places), lambda place: paragraphs[place])
+
+    def answers(entries: Column) -> Column:
+        def is_answer(entry: Column, at: Column) -> Column:
+            return (entry["place"] >= 0) & (F.get(entries, at - 1)["digest"] == entry["digest"])
+
+        return F.filter(entries, is_answer)["place"]
+
+    distinct = F.array_distinct(_paragraphs(text))
+    return let(distinct, lambda found: pick(found, F.transform(found, paragraph_digest)))
 
 
 def paragraph_digest(paragraph: Column) -> Column:
@@ -93,6 +114,11 @@ def compare_versions(rows: DataFrame, old: str, new: str) -> DataFrame:
     return rows.withColumns({**added, "difference": compare_texts(old, new)})
 
 
+def _paragraphs(text: ColumnOrName) -> Column:
+    pattern = rf"\S(?:[^\n]{{0,{PARAGRAPH_CHARS - 2}}}\S)?"
+    return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
+
+
 def _reconcile(sides: Column) -> Column:
     """Peel the difference of `old` and `new`, splitting whatever gets stuck by further bits."""
 

@@ -51,6 +51,21 @@ def test_stored_fingerprints_tell_a_small_change_and_admit_a_large_one(spark):
     assert too_many[0] is None and len(too_many.old_fingerprint) < 1000
 
 
+def test_digests_lead_back_to_the_changed_paragraphs(spark):
+    pairs = [("z\nkept\n a \nz", "new\nkept"), (None, "only"), ("same", "same")]
+    changed = compared(spark, *pairs).select(
+        fingerprints.paragraphs_of("old", "difference.removed"),
+        fingerprints.paragraphs_of("new", "difference.added"),
+        fingerprints.paragraphs_of("old", "difference.added"),
+        fingerprints.paragraphs_of("old", F.lit(None).cast("array<long>")),
+    )
+    assert list(map(tuple, changed.collect())) == [
+        (["z", "a"], ["new"], [], None),
+        ([], ["only"], [], None),
+        ([], [], [], None),
+    ]
+
+
 def test_equal_texts_have_equal_fingerprints_however_odd(spark):
     same = [(text, text) for text in ODD_TEXTS] + [(None, " \n"), ("a\nb\na", " b \r\n\na")]
     for row in compared(spark, *same).collect():
