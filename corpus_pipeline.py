@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from swaptally.llm.corpus import read_table
-from swaptally.llm.language_id import drop_unknown_languages, learn_profiles
+from swaptally.llm.language_id import drop_unknown_languages, learn_min_scores, learn_profiles
 from swaptally.llm.mixing import mix_sources
 from swaptally.llm.near_duplicates import drop_near_duplicates
 from swaptally.llm.quality_rules import drop_low_quality
@@ -34,9 +34,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none.
 
+    The score that a language asks for is learned from the labelled documents too.
     A document without a label is judged like any other. If none has a label, all stay.
     """
-    return drop_unknown_languages(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return drop_unknown_languages(docs, profiles, min_score=learn_min_scores(docs, profiles))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

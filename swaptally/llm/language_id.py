@@ -8,7 +8,7 @@ how far each n-gram of its profile is out of place in the language's.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,13 @@ DOCUMENT_NGRAMS = 300
 LANGUAGE_NGRAMS = 1000
 MAX_LANGUAGES = 1000
 
-# Text in a learned language scores about 0.7 or more, and random letters about 0.1.
-MIN_SCORE = 0.25
+# Alphabetic text scores about 0.9 in its own language, 0.4 in another of the same alphabet, and
+# random letters up to 0.35. This cut is for callers that have no labels for `learn_min_scores`.
+MIN_SCORE = 0.5
+
+# Cuts are learned in these steps, and losing a text weighs this much more than keeping a wrong one.
+_SCORE_STEPS = 200
+_LOSS_WEIGHT = 10
 
 # A sort key holds an n-gram's hash in these low bits and its row of the chunk above them.
 _HASH_BITS = 44
@@ -44,6 +49,18 @@ class Profiles:
 
     def identify(self, texts: pa.Array) -> dict:
         """`lang_pred` and `score` for each text."""
+        distances, worst = self._distances(texts)
+        names = pa.array([UNDETERMINED, *self.ngrams])
+        closeness = _closeness(distances.min(axis=0), worst)
+        return {"lang_pred": names.take(distances.argmin(axis=0)), "score": closeness}
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """A row per language, with the score of each text in it."""
+        distances, worst = self._distances(texts)
+        return _closeness(distances[1:], worst)
+
+    def _distances(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distance from `und` and from every language, and its greatest possible."""
         documents = _document_profiles(texts)
         distinct, codes = np.unique(documents.values, return_inverse=True)
         worst = documents.sizes * LANGUAGE_NGRAMS
@@ -52,9 +69,7 @@ class Profiles:
             ranks = find(distinct, ngrams)[codes]
             moved = np.where(ranks < len(ngrams), abs(ranks - documents.positions), LANGUAGE_NGRAMS)
             distances.append(documents.holding(moved).sums())
-        names = pa.array([UNDETERMINED, *self.ngrams])
-        closeness = np.maximum(worst - np.min(distances, axis=0), 0) / np.maximum(worst, 1)
-        return {"lang_pred": names.take(np.argmin(distances, axis=0)), "score": closeness}
+        return np.stack(distances), worst
 
 
 def learn_profiles(labelled: DataFrame) -> Profiles:
@@ -84,6 +99,36 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     return Profiles({lang: np.array(ngrams, np.int64) for lang, ngrams in sorted(profiles)})
 
 
+def learn_min_scores(labelled: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """Per language, the score that best parts its texts from those of the other languages.
+
+    Every labelled text with a letter is scored under every profile. It is a language's own if it
+    has that label or is nearest to it, and otherwise stands for text in an unlearned language. The
+    cut is the lowest with the least weighted shares of own texts lost and of others kept. It is at
+    least half the own texts' median, as no other language may share the alphabet. Only counts per
+    score leave the cluster, and a language without own texts gets no cut.
+    """
+    names = list(profiles.ngrams)
+    if not names:
+        return {}
+    shared = labelled.sparkSession.sparkContext.broadcast(profiles)
+    shape = (len(names), 2, _SCORE_STEPS + 1)
+
+    def count(chunk: pa.RecordBatch) -> dict:
+        scores, languages = shared.value.scores(chunk["text"]), np.arange(len(names))[:, None]
+        is_own = (languages == find(chunk["lang"], names)) | (languages == scores.argmax(axis=0))
+        cells = np.ravel_multi_index((languages, is_own, np.int64(scores * _SCORE_STEPS)), shape)
+        distinct, counts = np.unique(cells[:, scores.any(axis=0)], return_counts=True)
+        return {"cell": distinct, "count": counts}
+
+    texts = labelled.select("lang", "text").dropna()
+    partial = map_chunks(texts, count, "cell long, count long", chunk_bytes=_CHUNK_BYTES)
+    totals = np.zeros(shape, np.int64)
+    for cell, total in partial.groupBy("cell").agg(F.sum("count")).collect():
+        totals.flat[cell] = total
+    return {name: _best_cut(own, other) for name, (other, own) in zip(names, totals) if own.any()}
+
+
 def identify_languages(docs: DataFrame, profiles: Profiles, keep_text: bool = True) -> DataFrame:
     """Add `lang_pred`, the language nearest to the whole `text`, and `score`, from 0 to 1.
 
@@ -105,10 +150,11 @@ def drop_unknown_languages(
     docs: DataFrame,
     profiles: Profiles,
     languages: Collection[str] | None = None,
-    min_score: float = MIN_SCORE,
+    min_score: float | Mapping[str, float] = MIN_SCORE,
 ) -> DataFrame:
     """The rows whose text scores `min_score` or more in one of `languages`, by default any.
 
+    `min_score` can be given per language; those that it leaves out then need `MIN_SCORE`.
     All columns stay unchanged. If no language was learned nothing can be judged, and all rows stay.
     """
     if not profiles.ngrams:
@@ -117,10 +163,24 @@ def drop_unknown_languages(
     # Numbering the other columns keeps those that have the name of an added one.
     numbered = [name if name == "text" else f"_{at}" for at, name in enumerate(docs.columns)]
     judged = identify_languages(docs.toDF(*numbered), profiles)
-    accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
+    cuts = min_score if isinstance(min_score, Mapping) else dict.fromkeys(wanted, min_score)
+    pairs = [(name, float(cuts.get(name, MIN_SCORE))) for name in profiles.ngrams]
+    needed = F.create_map(*(F.lit(part) for pair in pairs for part in pair))[F.col("lang_pred")]
+    accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= needed)
     return judged.where(accepted).select(numbered).toDF(*docs.columns)
 
 
+def _closeness(distances: np.ndarray, worst: np.ndarray) -> np.ndarray:
+    return np.maximum(worst - distances, 0) / np.maximum(worst, 1)
+
+
+def _best_cut(own: np.ndarray, other: np.ndarray) -> float:
+    """The cut for one language, from the numbers of its own and of other texts per score step."""
+    lost, rejected = ((np.cumsum(side) - side) / max(side.sum(), 1) for side in (own, other))
+    lowest = (np.searchsorted(np.cumsum(own), own.sum() / 2) + 1) // 2
+    return float(lowest + np.argmin((_LOSS_WEIGHT * lost - rejected)[lowest:])) / _SCORE_STEPS
+
+
 def _letters(texts: pa.Array) -> Ragged:
     """The code points of each text's lower-cased words, with one space around each word."""
     padded = [f" {text} " for text in texts.fill_null("").to_pylist()]

@@ -1,9 +1,11 @@
 from collections import Counter
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 
 import corpus_pipeline
+from swaptally.llm.corpus import read_table
 from swaptally.sources.scratch import materialize
 from tests.builders import frame
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -30,6 +32,31 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert ids["packing"] == ids["source_mixing"]
 
 
+@pytest.fixture(scope="module")
+def clean_sample(spark, sample_dir):
+    docs = corpus_pipeline.filter_quality(spark, read_table(spark, sample_dir), sample_dir)
+    return docs.select("doc_id", "text", "lang").collect()
+
+
+@pytest.mark.parametrize("learned", [["de", "en", "es", "fr"], ["de", "en", "es"], ["en"]])
+def test_unlearned_languages_and_random_words_of_the_same_alphabet_go(spark, clean_sample, learned):
+    rows = [(at, text, lang if lang in learned else None, lang) for at, text, lang in clean_sample]
+    # Random words, made up for the test.
+    rows += [(None, prose(at, 60 + 40 * at, ascii_lowercase), None, "noise") for at in range(20)]
+    kept = corpus_pipeline.filter_languages(spark, frame(spark, rows, DOCUMENTS), "unused")
+    stayed = Counter(row.source for row in kept.collect())
+    for kind, given in Counter(row[3] for row in rows).items():
+        assert stayed[kind] == given if kind in learned else stayed[kind] <= given / 50
+
+
+def test_a_language_whose_large_alphabet_gives_low_scores_stays(spark):
+    signs = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    rows = [(at, prose(at, letters=signs), "large", None) for at in range(40)]
+    rows += [(40 + at, prose(at), "small", None) for at in range(40)]
+    kept = corpus_pipeline.filter_languages(spark, frame(spark, rows, DOCUMENTS), "unused")
+    assert kept.count() == len(rows)
+
+
 def test_an_empty_corpus_passes_and_only_the_last_stage_stays_stored(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
