@@ -1,13 +1,13 @@
 """Training a maximum-entropy language model on a corpus, and scoring every document with it.
 
 A text's tokens are its words, with A-Z lower-cased and each taken as a 64-bit hash, and then one
-end token. All words are counted in a table that grows with the corpus. The most frequent are sent
-to the tasks as two-byte codes, and the others get their counts from a join.
+end token. All words are counted in a table that grows with the corpus, and each has its rank there
+as its code. Tasks look up the most frequent themselves, and get the codes of the others from a join.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
-from swaptally.llm.frequent import most_frequent
-from swaptally.llm.maxent import CHOICES, LEVELS, MaxEnt
+from swaptally.llm.maxent import FEATURES, MaxEnt
 from swaptally.llm.ragged import Ragged, find, hash_words
 from swaptally.llm.tasks import chunks, map_batches, map_chunks, with_computed_columns
 from swaptally.operators.joins import lookup_join
@@ -24,9 +23,17 @@ from swaptally.sources.scratch import Snapshot, materialize, store_result
 
 _END = 0
 _CODE_TYPE = np.dtype("<u2")
-_UPDATE_TYPE = np.dtype("<f2")
+_SENT_TYPE = np.dtype("<f2")
 _BATCH_TOKENS = 1 << 13
-_BLOCKS = LEVELS * CHOICES
+_BLOCK_ROWS = 1 << 13
+
+# There is a weight row per token and feature up to this many. As every task holds all weights, more
+# come only with the root of the number of tokens.
+_AMPLE_ROWS = 1 << 21
+_ROWS_PER_ROOT_TOKEN = 256
+
+# `monotonically_increasing_id` counts in these low bits, and has the partition above them.
+_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -36,12 +43,12 @@ class Training:
     The documents are dealt into `steps` shares. In each step, tasks of about `tokens_per_task`
     descend the gradient from the same weights, and their updates are averaged (McDonald et al.,
     "Distributed Training Strategies for the Structured Perceptron", 2010). The weights take
-    192 × 2^`hash_bits` bytes whatever the corpus, and are all that tasks are sent besides the
-    `coded_words`, of which there can be 65,535.
+    64 × 2^`hash_bits` bytes, which by default follows from the number of tokens. Tasks are also
+    sent up to 65,535 `coded_words`, which only spares those words the join.
     """
 
     coded_words: int = 65_535
-    hash_bits: int = 17
+    hash_bits: int | None = None
     steps: int = 4
     tokens_per_task: int = 4_000_000
     learning_rate: float = 0.6
@@ -50,30 +57,42 @@ class Training:
         if not 0 < self.coded_words <= np.iinfo(_CODE_TYPE).max:
             raise ValueError(f"{self.coded_words} words do not fit two-byte codes")
 
+    def hash_bits_for(self, tokens: int) -> int:
+        """The bits of a weight row's number when there are `tokens` to learn from."""
+        if self.hash_bits is not None:
+            return self.hash_bits
+        ample = min(len(FEATURES) * tokens, _AMPLE_ROWS)
+        return round(log2(max(ample, _ROWS_PER_ROOT_TOKEN * sqrt(tokens), 1)))
+
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The coded words with their counts, and the numbers of all tokens and of all distinct ones."""
+    """The most frequent `words`, and all different `counts`, falling, with their numbers of words.
+
+    The last count is the 0 of the one unknown word.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    tokens: int
-    distinct: int
+    sizes: np.ndarray
 
     @property
-    def smoothed_total(self) -> float:
-        return self.tokens + 0.5 * (self.distinct + 1)
+    def tokens(self) -> int:
+        return int(self.counts @ self.sizes)
 
     @property
-    def code_mass(self) -> np.ndarray:
-        """The unigram probability of each code. The last is that of all other words together."""
-        coded = self.counts + 0.5
-        return np.append(coded, self.smoothed_total - coded.sum()) / self.smoothed_total
+    def unknown_code(self) -> int:
+        return int(self.sizes.sum()) - 1
+
+    @property
+    def masses(self) -> np.ndarray:
+        """The unigram probability of a word with each of the counts."""
+        return (self.counts + 0.5) / (self.tokens + 0.5 * self.sizes.sum())
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the stored table of all word counts, the coded words and the weights."""
+    """A trained model: the stored table of all words' counts and codes, its sums, the weights."""
 
     counts: DataFrame
     vocabulary: _Vocabulary
@@ -83,8 +102,8 @@ class LanguageModel:
         """The scores of `score_documents` for any `docs`, odd rows too, without learning more."""
 
         def scores() -> DataFrame:
-            coded = materialize(_encode(_marked(docs, F.lit(True)), self.vocabulary, 1), "coded")
-            return _score(coded, self.counts, self.vocabulary, self.maxent).drop("held_out")
+            coded = _encode(_marked(docs, F.lit(True)), self.counts, self.vocabulary, 1).rows
+            return _score(coded, self.vocabulary, self.maxent).drop("held_out")
 
         return store_result(scores, "scores").rows
 
@@ -92,9 +111,9 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from all of `docs` as `score_documents` does, to score other corpora against them."""
     texts = _marked(docs, F.lit(False))
-    counts = materialize(_count_words(texts), "word-counts")
+    counts = _with_codes(materialize(_count_words(texts), "word-counts"))
     vocabulary = _vocabulary(counts, training.coded_words)
-    with Snapshot(_encode(texts, vocabulary, training.steps), "coded", ["step"]) as coded:
+    with _encode(texts, counts, vocabulary, training.steps) as coded:
         return LanguageModel(counts, vocabulary, _train(coded, vocabulary, training))
 
 
@@ -114,11 +133,12 @@ def score_documents(
     ignored, and an empty table gives an empty result.
     """
     texts = _marked(docs, held_out)
-    with Snapshot(_count_words(texts.where("NOT held_out")), "word-counts") as counts:
+    with Snapshot(_count_words(texts.where("NOT held_out")), "word-counts") as placed:
+        counts = _with_codes(placed)
         vocabulary = _vocabulary(counts, training.coded_words)
-        with Snapshot(_encode(texts, vocabulary, training.steps), "coded", ["step"]) as coded:
+        with _encode(texts, counts, vocabulary, training.steps) as coded:
             model = _train(coded, vocabulary, training)
-            return materialize(_score(coded, counts, vocabulary, model), "scores")
+            return materialize(_score(coded, vocabulary, model), "scores")
 
 
 def _marked(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -132,114 +152,154 @@ def _tokens(texts: pa.Array) -> Ragged:
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
+    """Each `word`, its `count`, and a `place` that rises, with gaps, as the counts fall."""
+
     def count(chunk: pa.RecordBatch) -> dict:
         words, counts = np.unique(_tokens(chunk["text"]).values, return_counts=True)
         return {"word": words.view(np.int64), "count": counts}
 
     partial = map_chunks(texts.select("text"), count, "word long, count long", chunk_bytes=8 << 20)
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    ordered = counts.orderBy(F.desc("count"), "word")
+    return ordered.withColumn("place", F.monotonically_increasing_id())
+
+
+def _with_codes(placed: DataFrame) -> DataFrame:
+    """Close the gaps between the stored places, so that each word's `code` is its rank from 0."""
+    part = F.shiftright("place", _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(part).count().collect())
+    gaps, words = [], 0
+    for number in range(max(sizes, default=0) + 1):
+        gaps.append(F.lit((number << _PLACE_BITS) - words).cast("long"))
+        words += sizes.get(number, 0)
+    return placed.select("word", "count", (F.col("place") - F.array(gaps)[part]).alias("code"))
 
 
 def _vocabulary(counts: DataFrame, coded_words: int) -> _Vocabulary:
-    tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    top = most_frequent(counts, ["word"], coded_words)
-    words = top["word"].to_numpy().view(np.uint64)
-    return _Vocabulary(words, top["count"].to_numpy(), tokens or 0, distinct)
+    top = counts.where(F.col("code") < coded_words).toArrow().sort_by("code")
+    runs = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    return _Vocabulary(top["word"].to_numpy().view(np.uint64), *np.array([*runs, (0, 1)]).T)
 
 
-def _encode(texts: DataFrame, vocabulary: _Vocabulary, steps: int) -> DataFrame:
-    """Replace each text by its `codes`, their unigram score and its `rare_words`."""
+def _encode(texts: DataFrame, counts: DataFrame, vocabulary: _Vocabulary, steps: int) -> Snapshot:
+    """Store each text as two-byte `codes`, in which a mark stands for the next of `rare_codes`."""
 
     def encode(column: pa.Array) -> dict:
         tokens = _tokens(column)
         codes = find(tokens.values, vocabulary.words)
-        log_mass = np.append(np.log10(vocabulary.code_mass[:-1]), 0)
         words = tokens.holding(tokens.values.view(np.int64))
         return {
-            "n_tokens": tokens.sizes,
-            "coded_score": tokens.holding(log_mass[codes]).sums(),
             "codes": tokens.holding(codes.astype(_CODE_TYPE)).to_bytes(),
             "rare_words": words.where(codes == len(vocabulary.words)).to_lists(),
         }
 
-    schema = "n_tokens long, coded_score double, codes binary, rare_words array<long>"
-    step = F.when(~F.col("held_out"), F.pmod(F.hash("doc_id", "codes"), F.lit(steps))).otherwise(-1)
-    coded = with_computed_columns(texts, "text", encode, schema, keep_input=False)
-    return coded.withColumns({"row": F.monotonically_increasing_id(), "step": step})
+    schema = "codes binary, rare_words array<long>"
+    step = F.when(~F.col("held_out"), F.pmod(F.hash("doc_id", "text"), F.lit(steps))).otherwise(-1)
+    split = with_computed_columns(texts.withColumn("step", step), "text", encode, schema, False)
+    with Snapshot(split.withColumn("row", F.monotonically_increasing_id()), "tokens") as rows:
+        rare_words = rows.select("row", F.posexplode("rare_words").alias("at", "word"))
+        code = F.coalesce("code", F.lit(vocabulary.unknown_code)).alias("code")
+        in_order = F.sort_array(F.collect_list(F.struct("at", "code")))["code"]
+        # The join scatters each text's words, so gathering them before the shuffle gains nothing.
+        rare = (
+            lookup_join(rare_words, counts.select("word", "code"), ["word"], "left")
+            .select("row", "at", code)
+            .repartition("row")
+            .groupBy("row")
+            .agg(in_order.alias("rare_codes"))
+        )
+        coded = rows.drop("rare_words").join(rare.hint("merge"), "row", "left")
+        return Snapshot(coded.sortWithinPartitions("step", "row"), "coded", ["step"])
+
+
+def _decode(chunk: pa.RecordBatch, mark: int) -> Ragged:
+    """The code of every token in a chunk of stored texts."""
+    short = Ragged.from_bytes(chunk["codes"], _CODE_TYPE)
+    codes = short.values.astype(np.int64)
+    codes[codes == mark] = chunk["rare_codes"].flatten().to_numpy()
+    return short.holding(codes)
 
 
 def _train(coded: DataFrame, vocabulary: _Vocabulary, training: Training) -> MaxEnt:
-    model = MaxEnt.untrained(vocabulary.code_mass, training.hash_bits)
+    hash_bits, mark = training.hash_bits_for(vocabulary.tokens), len(vocabulary.words)
+    model = MaxEnt.untrained(vocabulary.masses, hash_bits, vocabulary.sizes)
+    model = replace(model, weights=np.zeros(model.weights.shape, _SENT_TYPE))
     if not vocabulary.tokens:
         return model
     # Every task sends a whole set of weights, so beyond one per partition they take more tokens.
     partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(ceil(vocabulary.tokens / training.steps / training.tokens_per_task), partitions)
     for step in range(training.steps):
-        share = coded.where(F.col("step") == step).select("codes").coalesce(tasks)
-        model = _train_step(model, share, training.learning_rate / np.sqrt(step + 1))
+        share = coded.where(F.col("step") == step).select("codes", "rare_codes").coalesce(tasks)
+        _train_step(model, share, mark, training.learning_rate / np.sqrt(step + 1))
     return model
 
 
-def _train_step(model: MaxEnt, share: DataFrame, rate: float) -> MaxEnt:
-    """Let each task learn from its part of `share`, and average the updates block by block."""
+def _working_copy(model: MaxEnt) -> MaxEnt:
+    """Weights travel in half precision, and tasks compute in single."""
+    return replace(model, weights=model.weights.astype(np.float32))
+
+
+def _train_step(model: MaxEnt, share: DataFrame, mark: int, rate: float) -> None:
+    """Let each task learn from its part of `share`, and add the mean update block by block."""
     start = share.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = replace(start.value, weights=start.value.weights.copy())
-        uses, tokens = np.zeros(local.weights.shape[:2], np.int64), 0
+        local = _working_copy(start.value)
+        uses, tokens = np.zeros(len(local.weights), np.int64), 0
         for chunk in chunks(batches, "codes", _BATCH_TOKENS * _CODE_TYPE.itemsize):
-            codes = Ragged.from_bytes(chunk["codes"], _CODE_TYPE)
+            codes = _decode(chunk, mark)
             local.learn(codes, uses, rate)
             tokens += len(codes.values)
         if tokens:
-            blocks = (local.weights - start.value.weights).reshape(_BLOCKS, -1)
-            updates = [block.astype(_UPDATE_TYPE).tobytes() for block in blocks]
-            columns = {"block": np.arange(_BLOCKS), "tokens": [tokens] * _BLOCKS, "update": updates}
-            yield pa.record_batch(columns)
+            for block in range(0, len(uses), _BLOCK_ROWS):
+                rows = slice(block, block + _BLOCK_ROWS)
+                change = (local.weights[rows] - start.value.weights[rows]).astype(_SENT_TYPE)
+                columns = {"block": [block], "tokens": [tokens], "update": [change.tobytes()]}
+                yield pa.record_batch(columns)
 
     def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tokens = 0.0, 0
         for batch in chunks(batches, "update"):
-            updates = Ragged.from_bytes(batch["update"], _UPDATE_TYPE).values.reshape(len(batch), -1)
+            updates = Ragged.from_bytes(batch["update"], _SENT_TYPE).values.reshape(len(batch), -1)
             total += batch["tokens"].to_numpy() @ updates
             tokens += batch["tokens"].to_numpy().sum()
-        mean = (total / tokens).astype(np.float32)
+        mean = (total / tokens).astype(_SENT_TYPE)
         yield pa.record_batch({"block": [key[0].as_py()], "update": [mean.tobytes()]})
 
     updates = map_batches(share, learn, "block long, tokens long, update binary")
-    means = updates.groupBy("block").applyInArrow(average, "block long, update binary")
-    weights = model.weights.copy()
+    means = updates.groupBy("block").applyInArrow(average, "block long, update binary").rdd
     for block, mean in means.collect():
-        weights.reshape(_BLOCKS, -1)[block] += np.frombuffer(mean, np.float32)
+        rows = model.weights[block : block + _BLOCK_ROWS]
+        rows += np.frombuffer(mean, _SENT_TYPE).reshape(rows.shape)
+    # Spark would keep this step's shuffled updates on disk until a garbage collection.
+    means.cleanShuffleDependencies(blocking=True)
     start.destroy()
-    return replace(model, weights=weights)
 
 
-def _score(
-    coded: DataFrame, counts: DataFrame, vocabulary: _Vocabulary, model: MaxEnt
-) -> DataFrame:
+def _score(coded: DataFrame, vocabulary: _Vocabulary, model: MaxEnt) -> DataFrame:
     trained = coded.sparkSession.sparkContext.broadcast(model)
+    mark, unknown, tokens = len(vocabulary.words), vocabulary.unknown_code, vocabulary.tokens
+    log_masses = np.log10(vocabulary.masses)
 
-    def gain(column: pa.Array) -> dict:
-        return {"gain": trained.value.log10_gain(Ragged.from_bytes(column, _CODE_TYPE))}
-
-    batch_bytes = _BATCH_TOKENS * _CODE_TYPE.itemsize
-    frequent = coded.drop("rare_words", "step")
-    gains = with_computed_columns(frequent, "codes", gain, "gain double", False, batch_bytes)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = None
+        for chunk in chunks(batches, "codes", _BATCH_TOKENS * _CODE_TYPE.itemsize):
+            local, codes = local or _working_copy(trained.value), _decode(chunk, mark)
+            base_score = codes.holding(log_masses[local.tree.runs_of(codes.values)]).sums()
+            columns = {
+                "doc_id": chunk["doc_id"],
+                "held_out": chunk["held_out"],
+                "n_tokens": codes.sizes,
+                "n_known": codes.holding(codes.values != unknown).sums(np.int64),
+                "train_tokens": np.full(len(codes), tokens),
+                "base_score": base_score,
+                "score": base_score + local.log10_gain(codes),
+            }
+            yield pa.record_batch(columns)
 
-    rare_words = coded.select("row", F.explode("rare_words").alias("word"))
-    probability = (F.coalesce("count", F.lit(0)) + 0.5) / vocabulary.smoothed_total
-    rare = (
-        lookup_join(rare_words, counts, ["word"], "left")
-        .groupBy("row")
-        .agg(*named(rare_score=F.sum(F.log10(probability)), unknown=F.count_if(F.isnull("count"))))
-    )
-    base_score = F.col("coded_score") + F.coalesce("rare_score", F.lit(0))
-    scores = named(
-        n_known=F.col("n_tokens") - F.coalesce("unknown", F.lit(0)),
-        train_tokens=F.lit(vocabulary.tokens).cast("long"),
-        base_score=base_score,
-        score=base_score + F.col("gain"),
+    schema = (
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+        "base_score double, score double"
     )
-    return gains.join(rare, "row", "left").select("doc_id", "held_out", "n_tokens", *scores)
+    return map_batches(coded.drop("row", "step"), score, schema)

@@ -1,29 +1,24 @@
 """The arithmetic of a hashed maximum-entropy language model, on one batch of tokens.
 
-The softmax over words is factored into small ones: a class, then a subclass, then a slot in it
+The softmax over words is factored into small ones: a class, then subclasses, then the word
 (Goodman, "Classes for Fast Maximum Entropy Training", 2001). Each has a prior from the word counts
 and a row of weights per feature, found by hashing (Mikolov et al., "Strategies for Training Large
-Scale Neural Network Language Models", 2011). Frequent words have a slot of their own. The others
-share one in proportion to their counts, so with all weights at zero this is the unigram model.
+Scale Neural Network Language Models", 2011). Every word is predicted as itself and is its own
+context. With all weights at zero this is the unigram model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from swaptally.llm.ragged import GOLDEN, Ragged, scramble
+from swaptally.llm.word_classes import CHOICES, ClassTree
 
 # How far back each feature looks: the bigram, the trigram, and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_CHOICE_BITS = 4
-CHOICES = 1 << _CHOICE_BITS
-LEVELS = 3
-SLOTS = CHOICES**LEVELS
-
 # Rows start as if used this often, so that a feature that is seen once does not move far.
 _PRIOR_USES = 16
 
@@ -32,74 +27,67 @@ _WHOLE_ROW = np.dtype((np.void, 4 * CHOICES))
 
 @dataclass(frozen=True)
 class Decisions:
-    """One level's softmax for a batch.
+    """The softmaxes on the way to each word of a batch.
 
-    It has the weight `rows` per feature and token, the `odds` per token and choice, their `totals`,
-    and the place of each true choice among the flattened odds.
+    Each has its token, a weight row per feature, the `odds` per choice, their total, the place of
+    the true choice among the flattened odds, and that choice's prior.
     """
 
-    level: int
+    tokens: np.ndarray
     rows: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
     chosen: np.ndarray
+    priors: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The slot of each word code, the unigram mass of each slot, and the weights per level."""
+    """The classes of the word codes, and the hashed rows of weights."""
 
-    slot_of_code: np.ndarray
-    slot_mass: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, code_mass: np.ndarray, hash_bits: int) -> MaxEnt:
-        """The unigram model. Codes go by falling frequency, and the last stands for all others."""
-        codes, own = np.arange(len(code_mass)), SLOTS // 2
-        slots = np.where(codes < own, codes, own + codes % (SLOTS - own - 1))
-        slots[-1] = SLOTS - 1
-        weights = np.zeros((LEVELS, 1 << hash_bits, CHOICES), np.float32)
-        return cls(slots, np.bincount(slots, code_mass, SLOTS), weights)
+    def untrained(cls, code_mass: np.ndarray, hash_bits: int, runs: np.ndarray | int = 1) -> MaxEnt:
+        """The unigram model. Each mass is that of as many successive codes as `runs` says."""
+        tree = ClassTree.of_runs(code_mass, np.broadcast_to(runs, len(code_mass)))
+        return cls(tree, np.zeros((1 << hash_bits, CHOICES), np.float32))
 
     def log10_gain(self, codes: Ragged) -> np.ndarray:
         """For each text, how much likelier its contexts make it than its word counts alone."""
-        ratios = 1 / self.slot_mass[self.slot_of_code[codes.values]]
-        for decisions in self._decide(codes):
-            ratios *= decisions.odds.take(decisions.chosen) / decisions.totals
-        return codes.holding(np.log10(ratios)).sums()
+        decisions = self._decide(codes)
+        ratios = decisions.odds.take(decisions.chosen) / decisions.totals / decisions.priors
+        gains = np.bincount(decisions.tokens, np.log10(ratios), len(codes.values))
+        return codes.holding(gains).sums()
 
     def learn(self, codes: Ragged, uses: np.ndarray, rate: float) -> None:
         """Take one step up the gradient of the batch's log-likelihood.
 
-        `uses` counts, per level, how often each row has learned. A row's steps shrink with the
-        root of that, and one that recurs within the batch moves by at most twice its mean error.
+        `uses` counts how often each row has learned. A row's steps shrink with the root of that,
+        and one that recurs within the batch moves by at most twice its mean error.
         """
-        for decisions in self._decide(codes):
-            errors = decisions.odds * (-1 / decisions.totals)[:, None]
-            errors.ravel()[decisions.chosen] += 1
-            rows, recurrences, gradients = _sum_by_row(decisions.rows, errors)
-            weights, level_uses = self.weights[decisions.level], uses[decisions.level]
-            level_uses[rows] = so_far = level_uses.take(rows) + recurrences
-            steps = np.minimum(rate / np.sqrt(so_far + _PRIOR_USES), 2 / recurrences)
-            gradients *= steps.astype(np.float32)[:, None]
-            gradients += weights.take(rows, axis=0)
-            weights.view(_WHOLE_ROW).put(rows, gradients.view(_WHOLE_ROW))
-
-    def _decide(self, codes: Ragged) -> Iterator[Decisions]:
-        slots, contexts = self.slot_of_code.take(codes.values), _hash_contexts(codes)
-        first_choices = np.arange(len(slots)) * CHOICES
-        for level, weights in enumerate(self.weights):
-            within = slots & (CHOICES**level - 1)
-            choice = (slots >> _CHOICE_BITS * level) & (CHOICES - 1)
-            rows = (contexts + within) & (len(weights) - 1)
-            logits = weights.take(rows[0], axis=0)
-            for more in rows[1:]:
-                logits += weights.take(more, axis=0)
-            priors = self.slot_mass.reshape(-1, CHOICES, CHOICES**level).sum(axis=0)
-            odds = np.exp(np.clip(logits, -20, 20, out=logits), out=logits)
-            odds *= np.ascontiguousarray(priors.T, np.float32).take(within, axis=0)
-            yield Decisions(level, rows, odds, np.einsum("ij->i", odds), first_choices + choice)
+        decisions = self._decide(codes)
+        errors = decisions.odds * (-1 / decisions.totals)[:, None]
+        errors.ravel()[decisions.chosen] += 1
+        rows, recurrences, gradients = _sum_by_row(decisions.rows, errors)
+        uses[rows] = so_far = uses.take(rows) + recurrences
+        steps = np.minimum(rate / np.sqrt(so_far + _PRIOR_USES), 2 / recurrences)
+        gradients *= steps.astype(np.float32)[:, None]
+        gradients += self.weights.take(rows, axis=0)
+        self.weights.view(_WHOLE_ROW).put(rows, gradients.view(_WHOLE_ROW))
+
+    def _decide(self, codes: Ragged) -> Decisions:
+        tokens, classes, choices, runs = self.tree.paths(codes.values)
+        rows = (_hash_contexts(codes).take(tokens, axis=1) + classes) & (len(self.weights) - 1)
+        logits = self.weights.take(rows[0], axis=0)
+        for more in rows[1:]:
+            logits += self.weights.take(more, axis=0)
+        priors = self.tree.priors.take(runs, axis=0)
+        odds = np.exp(np.clip(logits, -20, 20, out=logits), out=logits)
+        odds *= priors
+        chosen = np.arange(len(tokens)) * CHOICES + choices
+        return Decisions(tokens, rows, odds, np.einsum("ij->i", odds), chosen, priors.take(chosen))
 
 
 def _hash_contexts(codes: Ragged) -> np.ndarray:

@@ -83,3 +83,29 @@ def test_the_probabilities_of_all_next_words_add_up_to_one():
     continued = np.column_stack([np.tile(context.values, (5000, 1)), np.arange(5000)])
     gains = model.log10_gain(Ragged.of_sizes(continued.ravel(), np.full(5000, 4)))
     assert mass @ 10 ** (gains - model.log10_gain(context)) == pytest.approx(1, abs=1e-4)
+
+
+def test_words_that_tasks_are_not_sent_count_as_context_and_as_target(spark):
+    pairs = [f"a{number} b{number}" for number in range(30)]
+    docs = documents(spark, ["a1 b1", "a2 b1", "a1 b2", *pairs * 40])
+    scores = by_id(score_documents(docs, F.col("doc_id") < 3, Training(coded_words=1)))
+    assert scores[0].base_score == scores[1].base_score == scores[2].base_score
+    assert scores[0].score > max(scores[1].score, scores[2].score) + 0.5
+
+    all_sent = by_id(score_documents(docs, F.col("doc_id") < 3))
+    assert all(row.score == pytest.approx(all_sent[at].score) for at, row in scores.items())
+
+
+def test_every_word_of_a_large_vocabulary_is_predicted_as_itself():
+    counts, sizes = np.array([9000, 40, 2, 1]), np.array([3, 500, 20_001, 70_000])
+    words, mass = sizes.sum(), counts / (counts @ sizes)
+    model = MaxEnt.untrained(mass, 16, sizes)
+    model.weights[:] = np.random.default_rng(0).normal(0, 0.3, model.weights.shape)
+    gains = model.log10_gain(Ragged.of_sizes(np.arange(words), np.ones(words, int)))
+    assert len(np.unique(gains)) > 0.99 * words
+    assert np.repeat(mass, sizes) @ 10**gains == pytest.approx(1, abs=1e-4)
+
+
+def test_the_weights_grow_with_the_corpus_unless_their_size_is_given():
+    assert [Training().hash_bits_for(4**power) for power in (8, 13, 16)] == [18, 21, 24]
+    assert SMALL.hash_bits_for(4**16) == 10
