@@ -8,11 +8,15 @@ PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
 
 
 class Template(NamedTuple):
-    """One wording of a license, named by its SPDX identifier where it has one."""
+    """One wording of a license, named by its SPDX identifier where it has one.
+
+    A `whole` one runs to the license's last clause, unlike a reference or an opening.
+    """
 
     license: str
     category: str
     text: str
+    whole: bool = False
 
 
 # The usual one-line references to each license, and the opening words of its standard notice.
@@ -66,6 +70,92 @@ _WORDINGS = {
     ("Proprietary", RESTRICTED): ["All rights reserved"],
 }
 
-COMMON_NOTICES = tuple(
-    Template(*license, text) for license, texts in _WORDINGS.items() for text in texts
+_MIT_GRANT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+"""
+_MIT_CONDITION = """
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.
+"""
+_JSON_CONDITION = """
+The Software shall be used for Good, not Evil.
+"""
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_BSD_GRANT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+"""
+_BSD_NOTICES = """
+1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+"""
+_BSD_ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+"""
+_BSD_ENDORSEMENT = """
+Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written
+permission.
+"""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE.
+"""
+_ISC_GRANT = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies.
+"""
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
+OF THIS SOFTWARE.
+"""
+
+# The short licenses: their first sentence, and all that follows it.
+_WHOLE_TEXTS = {
+    ("MIT", PERMISSIVE): (_MIT_GRANT, _MIT_CONDITION + _MIT_DISCLAIMER),
+    ("JSON", RESTRICTED): (_MIT_GRANT, _MIT_CONDITION + _JSON_CONDITION + _MIT_DISCLAIMER),
+    ("BSD-2-Clause", PERMISSIVE): (_BSD_GRANT, _BSD_NOTICES + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", PERMISSIVE): (
+        _BSD_GRANT,
+        f"{_BSD_NOTICES}3.{_BSD_ENDORSEMENT}{_BSD_DISCLAIMER}",
+    ),
+    ("BSD-4-Clause", PERMISSIVE): (
+        _BSD_GRANT,
+        f"{_BSD_NOTICES}3.{_BSD_ADVERTISING}4.{_BSD_ENDORSEMENT}{_BSD_DISCLAIMER}",
+    ),
+    ("ISC", PERMISSIVE): (_ISC_GRANT, _ISC_DISCLAIMER),
+}
+
+COMMON_NOTICES = (
+    *(Template(*license, text) for license, texts in _WORDINGS.items() for text in texts),
+    *(
+        Template(*license, text, whole=True)
+        for license, (grant, terms) in _WHOLE_TEXTS.items()
+        for text in (grant + terms, terms)
+    ),
 )

@@ -42,9 +42,10 @@ def find_licenses(
     A row has `doc_id`, `license`, `category`, `containment` (the share of the template's shingles
     in one window) and the notice's `first_word` and `last_word`, counted from 0. Words are runs of
     letters and digits in any case, and texts of any length are scanned whole. A template counts
-    where it fits best, and then earliest. Of overlapping notices only the best fit counts, then
-    the longest, then the first listed. A null or empty text has no notice. Rows with the same id,
-    or with none, are one document. Other columns are ignored, and an empty table stays empty.
+    where it fits best, and then earliest. Of overlapping notices only one counts: the whole text
+    with the most shingles found less those missing, else the best fit, then the longest, then the
+    first listed. A null or empty text has no notice. Rows with the same id, or with none, are one
+    document. Other columns are ignored, and an empty table stays empty.
     """
     catalog = _catalog(docs.sparkSession, templates, min_containment)
     entries = catalog.collect()
@@ -83,7 +84,7 @@ def _catalog(spark: SparkSession, templates: Sequence[Template], containment: fl
         stride=F.pow(2, doublings).cast("int"),
     )
     texts = rows.select("template", "fields.*").withColumn("run", run)
-    return texts.select("template", "license", "category", *derived)
+    return texts.select("template", "license", "category", "whole", *derived)
 
 
 def _bands_by_stride(entries: list[Row]) -> Column:
@@ -144,8 +145,11 @@ def _verify(candidates: DataFrame) -> DataFrame:
     contained = F.size(F.array_intersect("shingles", "found.shingle"))
     containment = contained / F.size("shingles")
     own = F.filter("found", lambda one: F.array_contains("shingles", one["shingle"]))["position"]
+    # A variant with fewer clauses fits a longer license too, and better if names were filled in.
+    evidence = F.when(F.col("whole"), 2 * contained - F.size("shingles")).otherwise(0)
+    length = F.size("shingles")
     match = record(
-        rank=record(fit=-containment, length=-F.size("shingles"), template="template"),
+        rank=record(evidence=-evidence, fit=-containment, length=-length, template="template"),
         first_word=F.array_min(own),
         last_word=F.array_max(own) + (SHINGLE_WORDS - 1),
         license="license",

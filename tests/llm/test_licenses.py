@@ -42,6 +42,24 @@ def test_every_notice_is_found_as_itself_at_any_offset(spark):
         assert tuple(found[at])[1:5] == (notice.license, notice.category, 1.0, before)
 
 
+def test_the_clauses_after_the_opening_decide_the_license(spark):
+    def whole(license):
+        return max((notice.text for notice in COMMON_NOTICES if notice.license == license), key=len)
+
+    # The owner's name is made up for the test.
+    def filled_in(text):
+        return re.sub(r"\d\.", "*", re.sub(r"(?i)the\scopyright\sholders?", "Example Works", text))
+
+    variants = [f"BSD-{clauses}-Clause" for clauses in (2, 3, 4)]
+    cases = [(name, filled_in(whole(name))) for name in variants]
+    cases += [(name, whole(name).partition(":")[2]) for name in ["MIT", *variants]]
+    restriction = "The Software shall be used for Good, not Evil. THE SOFTWARE IS"
+    cases += [("JSON", whole("MIT").replace("THE SOFTWARE IS", restriction))]
+    found = by_id(find_licenses(documents(spark, [text for _, text in cases])))
+    assert [found[at].license for at in range(len(cases))] == [name for name, _ in cases]
+    assert found[len(cases) - 1].category == "restricted"
+
+
 def test_damaged_notices_match_exactly_when_enough_is_contained(spark):
     random, notice = Random(4), Template("Made-up", "restricted", prose(5, 60))
     texts = []
