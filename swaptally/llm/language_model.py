@@ -6,15 +6,18 @@ as its code. Tasks look up the most frequent themselves, and get the codes of th
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from math import ceil, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaptally.functions.columns import named
+from swaptally.llm.half_floats import HALF, from_half, to_half
 from swaptally.llm.maxent import FEATURES, MaxEnt
 from swaptally.llm.ragged import Ragged, find, hash_words
 from swaptally.llm.tasks import chunks, map_batches, map_chunks, with_computed_columns
@@ -23,9 +26,9 @@ from swaptally.sources.scratch import Snapshot, materialize, store_result
 
 _END = 0
 _CODE_TYPE = np.dtype("<u2")
-_SENT_TYPE = np.dtype("<f2")
 _BATCH_TOKENS = 1 << 13
 _BLOCK_ROWS = 1 << 13
+_FETCHED_ROWS = 1 << 17
 
 # There is a weight row per token and feature up to this many. As every task holds all weights, more
 # come only with the root of the number of tokens.
@@ -35,6 +38,11 @@ _ROWS_PER_ROOT_TOKEN = 256
 # `monotonically_increasing_id` counts in these low bits, and has the partition above them.
 _PLACE_BITS = 33
 
+# A text has under 2^30 words, so a word's position fits into one number above its code.
+_CODE_BITS = 33
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -198,18 +206,35 @@ def _encode(texts: DataFrame, counts: DataFrame, vocabulary: _Vocabulary, steps:
     split = with_computed_columns(texts.withColumn("step", step), "text", encode, schema, False)
     with Snapshot(split.withColumn("row", F.monotonically_increasing_id()), "tokens") as rows:
         rare_words = rows.select("row", F.posexplode("rare_words").alias("at", "word"))
-        code = F.coalesce("code", F.lit(vocabulary.unknown_code)).alias("code")
-        in_order = F.sort_array(F.collect_list(F.struct("at", "code")))["code"]
+        codes = counts.select("word", "code").hint("shuffle_hash")
+        code = F.coalesce("code", F.lit(vocabulary.unknown_code))
+        # Numbers are gathered and sorted much faster than structs.
+        placed = (F.shiftleft(F.col("at").cast("long"), _CODE_BITS) + code).alias("placed")
+        in_order = F.transform(
+            F.sort_array(F.collect_list("placed")), lambda both: both % (1 << _CODE_BITS)
+        )
         # The join scatters each text's words, so gathering them before the shuffle gains nothing.
         rare = (
-            lookup_join(rare_words, counts.select("word", "code"), ["word"], "left")
-            .select("row", "at", code)
+            lookup_join(rare_words, codes, ["word"], "left")
+            .select("row", placed)
             .repartition("row")
             .groupBy("row")
             .agg(in_order.alias("rare_codes"))
         )
         coded = rows.drop("rare_words").join(rare.hint("merge"), "row", "left")
-        return Snapshot(coded.sortWithinPartitions("step", "row"), "coded", ["step"])
+        with _freeing_shuffles(texts.sparkSession):
+            return Snapshot(coded.sortWithinPartitions("step", "row"), "coded", ["step"])
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files when it ends, and not at a garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
 def _decode(chunk: pa.RecordBatch, mark: int) -> Ragged:
@@ -223,29 +248,25 @@ def _decode(chunk: pa.RecordBatch, mark: int) -> Ragged:
 def _train(coded: DataFrame, vocabulary: _Vocabulary, training: Training) -> MaxEnt:
     hash_bits, mark = training.hash_bits_for(vocabulary.tokens), len(vocabulary.words)
     model = MaxEnt.untrained(vocabulary.masses, hash_bits, vocabulary.sizes)
-    model = replace(model, weights=np.zeros(model.weights.shape, _SENT_TYPE))
+    # Weights travel in half precision, and tasks compute in single.
+    model = replace(model, weights=np.zeros(model.weights.shape, HALF))
     if not vocabulary.tokens:
         return model
     # Every task sends a whole set of weights, so beyond one per partition they take more tokens.
     partitions = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(ceil(vocabulary.tokens / training.steps / training.tokens_per_task), partitions)
     for step in range(training.steps):
-        share = coded.where(F.col("step") == step).select("codes", "rare_codes").coalesce(tasks)
-        _train_step(model, share, mark, training.learning_rate / np.sqrt(step + 1))
+        share = coded.where(F.col("step") == step).select("codes", "rare_codes")
+        _train_step(model, share, tasks, mark, training.learning_rate / np.sqrt(step + 1))
     return model
 
 
-def _working_copy(model: MaxEnt) -> MaxEnt:
-    """Weights travel in half precision, and tasks compute in single."""
-    return replace(model, weights=model.weights.astype(np.float32))
-
-
-def _train_step(model: MaxEnt, share: DataFrame, mark: int, rate: float) -> None:
+def _train_step(model: MaxEnt, share: DataFrame, tasks: int, mark: int, rate: float) -> None:
     """Let each task learn from its part of `share`, and add the mean update block by block."""
     start = share.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = _working_copy(start.value)
+        local = start.value.working_copy()
         uses, tokens = np.zeros(len(local.weights), np.int64), 0
         for chunk in chunks(batches, "codes", _BATCH_TOKENS * _CODE_TYPE.itemsize):
             codes = _decode(chunk, mark)
@@ -254,29 +275,41 @@ def _train_step(model: MaxEnt, share: DataFrame, mark: int, rate: float) -> None
         if tokens:
             for block in range(0, len(uses), _BLOCK_ROWS):
                 rows = slice(block, block + _BLOCK_ROWS)
-                change = (local.weights[rows] - start.value.weights[rows]).astype(_SENT_TYPE)
+                change = to_half(local.weights[rows] - from_half(start.value.weights[rows]))
                 columns = {"block": [block], "tokens": [tokens], "update": [change.tobytes()]}
                 yield pa.record_batch(columns)
 
     def average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tokens = 0.0, 0
         for batch in chunks(batches, "update"):
-            updates = Ragged.from_bytes(batch["update"], _SENT_TYPE).values.reshape(len(batch), -1)
-            total += batch["tokens"].to_numpy() @ updates
+            updates = Ragged.from_bytes(batch["update"], HALF).values.reshape(len(batch), -1)
+            total += batch["tokens"].to_numpy().astype(np.float64) @ from_half(updates)
             tokens += batch["tokens"].to_numpy().sum()
-        mean = (total / tokens).astype(_SENT_TYPE)
+        mean = to_half(total / tokens)
         yield pa.record_batch({"block": [key[0].as_py()], "update": [mean.tobytes()]})
 
-    updates = map_batches(share, learn, "block long, tokens long, update binary")
+    updates = map_batches(share.coalesce(tasks), learn, "block long, tokens long, update binary")
+    # Grouping alone would leave the updates of a single task in one partition, to be fetched whole.
+    updates = updates.repartition(max(tasks, len(model.weights) // _FETCHED_ROWS), "block")
     means = updates.groupBy("block").applyInArrow(average, "block long, update binary").rdd
-    for block, mean in means.collect():
-        rows = model.weights[block : block + _BLOCK_ROWS]
-        rows += np.frombuffer(mean, _SENT_TYPE).reshape(rows.shape)
+    for block, mean in _fetch_in_turn(means):
+        rows = model.weights[block : block + _BLOCK_ROWS].reshape(-1)
+        rows[:] = to_half(from_half(rows) + from_half(np.frombuffer(mean, HALF)))
     # Spark would keep this step's shuffled updates on disk until a garbage collection.
     means.cleanShuffleDependencies(blocking=True)
     start.destroy()
 
 
+def _fetch_in_turn(rows: RDD) -> Iterator:
+    """Compute all partitions side by side, but bring over only one at a time."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows.count()
+        yield from rows.toLocalIterator()
+    finally:
+        rows.unpersist(blocking=True)
+
+
 def _score(coded: DataFrame, vocabulary: _Vocabulary, model: MaxEnt) -> DataFrame:
     trained = coded.sparkSession.sparkContext.broadcast(model)
     mark, unknown, tokens = len(vocabulary.words), vocabulary.unknown_code, vocabulary.tokens
@@ -285,7 +318,7 @@ def _score(coded: DataFrame, vocabulary: _Vocabulary, model: MaxEnt) -> DataFram
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = None
         for chunk in chunks(batches, "codes", _BATCH_TOKENS * _CODE_TYPE.itemsize):
-            local, codes = local or _working_copy(trained.value), _decode(chunk, mark)
+            local, codes = local or trained.value.working_copy(), _decode(chunk, mark)
             base_score = codes.holding(log_masses[local.tree.runs_of(codes.values)]).sums()
             columns = {
                 "doc_id": chunk["doc_id"],

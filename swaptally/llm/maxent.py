@@ -9,10 +9,12 @@ context. With all weights at zero this is the unigram model.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from swaptally.llm.half_floats import from_half
 from swaptally.llm.ragged import GOLDEN, Ragged, scramble
 from swaptally.llm.word_classes import CHOICES, ClassTree
 
@@ -22,6 +24,9 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 # Rows start as if used this often, so that a feature that is seen once does not move far.
 _PRIOR_USES = 16
 
+# So many rows go through several operations at a time, which keeps them in the processor's cache.
+_CACHED_ROWS = 6_000
+
 _WHOLE_ROW = np.dtype((np.void, 4 * CHOICES))
 
 
@@ -54,6 +59,15 @@ class MaxEnt:
         tree = ClassTree.of_runs(code_mass, np.broadcast_to(runs, len(code_mass)))
         return cls(tree, np.zeros((1 << hash_bits, CHOICES), np.float32))
 
+    def working_copy(self) -> MaxEnt:
+        """A copy with the half-precision weights in single, and each row in one cache line."""
+        row_bytes = _WHOLE_ROW.itemsize
+        room = np.empty((len(self.weights) + 1) * row_bytes, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % row_bytes)
+        for part in _parts(len(weights)):
+            from_half(self.weights[part], out=weights[part])
+        return replace(self, weights=weights)
+
     def log10_gain(self, codes: Ragged) -> np.ndarray:
         """For each text, how much likelier its contexts make it than its word counts alone."""
         decisions = self._decide(codes)
@@ -68,50 +82,79 @@ class MaxEnt:
         and one that recurs within the batch moves by at most twice its mean error.
         """
         decisions = self._decide(codes)
-        errors = decisions.odds * (-1 / decisions.totals)[:, None]
+        errors = decisions.odds
+        _scale_rows(errors, -1 / decisions.totals)
         errors.ravel()[decisions.chosen] += 1
-        rows, recurrences, gradients = _sum_by_row(decisions.rows, errors)
-        uses[rows] = so_far = uses.take(rows) + recurrences
-        steps = np.minimum(rate / np.sqrt(so_far + _PRIOR_USES), 2 / recurrences)
-        gradients *= steps.astype(np.float32)[:, None]
-        gradients += self.weights.take(rows, axis=0)
-        self.weights.view(_WHOLE_ROW).put(rows, gradients.view(_WHOLE_ROW))
+        whole_rows = self.weights.view(_WHOLE_ROW)[:, 0]
+        for rows, recurrences, gradients in _sum_by_row(decisions.rows, errors):
+            uses[rows] = so_far = uses.take(rows) + recurrences
+            steps = np.minimum(rate / np.sqrt(so_far + _PRIOR_USES), 2 / recurrences)
+            _scale_rows(gradients, steps.astype(np.float32))
+            gradients += self.weights.take(rows, axis=0)
+            whole_rows[rows] = gradients.view(_WHOLE_ROW)[:, 0]
 
     def _decide(self, codes: Ragged) -> Decisions:
         tokens, classes, choices, runs = self.tree.paths(codes.values)
-        rows = (_hash_contexts(codes).take(tokens, axis=1) + classes) & (len(self.weights) - 1)
-        logits = self.weights.take(rows[0], axis=0)
-        for more in rows[1:]:
-            logits += self.weights.take(more, axis=0)
-        priors = self.tree.priors.take(runs, axis=0)
-        odds = np.exp(np.clip(logits, -20, 20, out=logits), out=logits)
-        odds *= priors
+        rows = _hash_contexts(codes).take(tokens, axis=1)
+        rows += classes
+        rows &= len(self.weights) - 1
+        odds = np.empty((len(tokens), CHOICES), np.float32)
+        totals = np.empty(len(tokens), np.float32)
+        for part in _parts(len(tokens)):
+            logits = self.weights.take(rows[0, part], axis=0)
+            for more in rows[1:, part]:
+                logits += self.weights.take(more, axis=0)
+            np.exp(logits.clip(-20, 20, out=logits), out=logits)
+            np.multiply(logits, self.tree.priors.take(runs[part], axis=0), out=odds[part])
+            totals[part] = np.einsum("ij->i", odds[part])
         chosen = np.arange(len(tokens)) * CHOICES + choices
-        return Decisions(tokens, rows, odds, np.einsum("ij->i", odds), chosen, priors.take(chosen))
+        priors = self.tree.priors.take(runs * CHOICES + choices)
+        return Decisions(tokens, rows, odds, totals, chosen, priors)
+
+
+def _parts(rows: int) -> Iterator[slice]:
+    return (slice(first, first + _CACHED_ROWS) for first in range(0, rows, _CACHED_ROWS))
 
 
 def _hash_contexts(codes: Ragged) -> np.ndarray:
     """A hash of each feature's words, for each token. Before the start of a text stands a 0."""
     words = codes.holding(codes.values.astype(np.uint64) + 1)
+    lagged = {distance: words.lagged(distance) for distance in set().union(*FEATURES)}
     contexts = []
     for number, distances in enumerate(FEATURES, 1):
         context = np.full(1, number, np.uint64)
         for distance in distances:
-            context = context * GOLDEN + words.lagged(distance)
+            context = context * GOLDEN + lagged[distance]
         contexts.append(scramble(context).view(np.int64))
     return np.stack(contexts)
 
 
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct weight rows, how often each occurs, and the summed errors of its tokens.
+def _scale_rows(rows: np.ndarray, factors: np.ndarray) -> None:
+    # Broadcasting over rows this short is slower than repeating the factors, four at a time.
+    rows *= factors.repeat(4).reshape(-1, 4).repeat(CHOICES // 4, axis=0).reshape(rows.shape)
+
+
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Part by part: distinct weight rows, how often each occurs, and its tokens' summed errors.
 
     Sorting and taking differences of running sums is much faster in NumPy than scattering, and
-    reading the floats as complex pairs halves the running sums.
+    reading the floats as complex pairs halves the running sums. Each part overwrites the last's sums.
     """
-    pairs = np.sort((rows << 32 | np.arange(len(errors))).ravel())
-    ordered = pairs >> 32
-    ends = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
-    running = errors.view(np.complex64).take(pairs & 0xFFFFFFFF, axis=0)
-    sums = np.cumsum(running, axis=0, out=running).take(ends, axis=0).view(np.float32)
-    sums[1:] -= running.take(ends[:-1], axis=0).view(np.float32)
-    return ordered.take(ends), np.diff(ends, prepend=-1), sums
+    pairs = rows << 32
+    pairs |= np.arange(len(errors))
+    pairs = pairs.ravel()
+    pairs.sort()
+    # Each part starts at the first pair of a row, so that no row is in two parts.
+    cuts = np.searchsorted(pairs, pairs[::_CACHED_ROWS] >> 32 << 32)
+    parts = np.split(pairs, np.unique(cuts)[1:])
+    room = np.zeros((max(map(len, parts)) + 1, CHOICES), np.float32)
+    for part in parts:
+        ordered, is_border = part >> 32, np.ones(len(part) + 1, bool)
+        np.not_equal(ordered[1:], ordered[:-1], out=is_border[1:-1])
+        (borders,), running = is_border.nonzero(), room[: len(is_border)]
+        errors.take(part & 0xFFFFFFFF, axis=0, out=running[1:], mode="clip")
+        paired = running.view(np.complex64)
+        so_far = paired.cumsum(axis=0, out=paired).take(borders, axis=0).view(np.float32)
+        room[0] = so_far[-1]
+        sums = np.subtract(so_far[1:], so_far[:-1], out=room[1 : len(borders)])
+        yield ordered.take(borders[:-1]), borders[1:] - borders[:-1], sums

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import deque
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,9 @@ import numpy as np
 _CHOICE_BITS = 4
 CHOICES = 1 << _CHOICE_BITS
 
+# The runs of so many of the first words and of the last classes are listed, to spare a search.
+_LISTED_NODES = 1 << 16
+
 
 class Paths(NamedTuple):
     """Each choice on the way to a batch's words: its token, class, branch and the class's run."""
@@ -79,7 +83,7 @@ class ClassTree:
         while len(nodes):
             places = nodes + self.shifts.take(runs)
             nodes = self.words + (places >> _CHOICE_BITS)
-            runs = self.runs_of(nodes)
+            runs = self._find_runs(nodes, self._last_runs, self.root - nodes)
             steps.append((tokens, nodes, places & (CHOICES - 1), runs))
             below = np.flatnonzero(nodes != self.root)
             tokens, nodes, runs = tokens.take(below), nodes.take(below), runs.take(below)
@@ -87,4 +91,20 @@ class ClassTree:
 
     def runs_of(self, nodes: np.ndarray) -> np.ndarray:
         """The run that each node is in. Those of the words come first, in the order given."""
+        return self._find_runs(nodes, self._first_runs, nodes)
+
+    @cached_property
+    def _first_runs(self) -> np.ndarray:
+        return self._search_runs(np.arange(_LISTED_NODES))
+
+    @cached_property
+    def _last_runs(self) -> np.ndarray:
+        return self._search_runs(self.root - np.arange(_LISTED_NODES))
+
+    def _find_runs(self, nodes: np.ndarray, listed: np.ndarray, places: np.ndarray) -> np.ndarray:
+        runs, others = listed.take(places, mode="clip"), np.flatnonzero(places >= len(listed))
+        runs[others] = self._search_runs(nodes.take(others))
+        return runs
+
+    def _search_runs(self, nodes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.firsts[1:], nodes, "right")

@@ -1,13 +1,17 @@
 import math
+import pickle
+import tracemalloc
 import zlib
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from swaptally.llm import plain_sql
+from swaptally.llm.half_floats import HALF, from_half, to_half
 from swaptally.llm.language_model import Training, score_documents, train_language_model
 from swaptally.llm.maxent import MaxEnt
 from swaptally.llm.queries import language_model_scores
@@ -109,3 +113,65 @@ def test_every_word_of_a_large_vocabulary_is_predicted_as_itself():
 def test_the_weights_grow_with_the_corpus_unless_their_size_is_given():
     assert [Training().hash_bits_for(4**power) for power in (8, 13, 16)] == [18, 21, 24]
     assert SMALL.hash_bits_for(4**16) == 10
+
+
+def test_the_updates_of_a_step_are_never_collected_at_once(spark, monkeypatch):
+    collect, iterate, sizes = RDD.collect, RDD.toLocalIterator, []
+
+    def measured_whole(rdd):
+        rows = collect(rdd)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    def measured_by_partition(rdd):
+        for rows in iterate(rdd.glom()):
+            sizes.append(len(pickle.dumps(rows)))
+            yield from rows
+
+    monkeypatch.setattr(RDD, "collect", measured_whole)
+    monkeypatch.setattr(RDD, "toLocalIterator", measured_by_partition)
+    model = train_language_model(documents(spark, ["a b c"] * 9), Training(hash_bits=20, steps=1))
+    assert model.maxent.weights.any()
+    assert max(sizes) < model.maxent.weights.nbytes / 4
+
+
+def untrained_with_batch(tokens):
+    mass = 1 / np.arange(1, 5001)
+    mass /= mass.sum()
+    codes = np.random.default_rng(0).choice(len(mass), tokens, p=mass)
+    batch = Ragged.of_sizes(codes, np.full(10, tokens // 10))
+    return MaxEnt.untrained(mass, 16), batch, np.zeros(1 << 16, np.int64)
+
+
+def test_learning_holds_the_gradients_of_only_a_part_of_the_batch():
+    model, batch, uses = untrained_with_batch(50_000)
+    tracemalloc.start()
+    try:
+        model.learn(batch, uses, 0.6)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 800 * len(batch.values)
+
+
+@pytest.mark.parametrize("rows", [1, 7, 1000])
+def test_the_size_of_the_parts_changes_no_weight(monkeypatch, rows):
+    def learned(cached_rows):
+        monkeypatch.setattr("swaptally.llm.maxent._CACHED_ROWS", cached_rows)
+        model, batch, uses = untrained_with_batch(300)
+        for _ in range(2):
+            model.learn(batch, uses, 0.6)
+        return model.weights
+
+    assert np.array_equal(learned(rows), learned(1 << 30))
+
+
+def test_half_precision_is_converted_as_numpy_does_it():
+    halves = np.arange(1 << 16, dtype="<u2").view(HALF)
+    halves = halves[np.isfinite(halves)]
+    assert from_half(halves).tobytes() == halves.astype(np.float32).tobytes()
+    for precision in (np.float32, np.float64):
+        exact = np.sort(halves.astype(precision))
+        ties = (exact[1:] + exact[:-1]) / 2
+        numbers = np.concatenate([exact, ties, np.nextafter(ties, 0), np.nextafter(ties, 2 * ties)])
+        assert np.array_equal(to_half(numbers), numbers.astype(HALF))
