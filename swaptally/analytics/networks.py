@@ -117,7 +117,7 @@ def token_rotation_rank(staged: DataFrame) -> DataFrame:
         .agg(*named(rotations_in=F.sum("in"), rotations_out=F.sum("out")))
     )
     scores = page_rank(tokens.select("node"), rotations)
-    return tokens.join(scores, "node").withColumnRenamed("node", "token_mint")
+    return tokens.join(scores.hint("merge"), "node").withColumnRenamed("node", "token_mint")
 
 
 def swap_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,9 @@ def page_rank(
 
     `nodes` has a non-null `node`; `edges` has `source`, `target` and a positive `weight`. A node
     without edges spreads its score evenly. Scores sum to 1, and the tolerance is relative to each.
+
+    Every join names its strategy. Left to itself, Spark takes the well-compressed graph for small
+    and broadcasts all of it, and then the scores of every step.
     """
     # Dozens of joins follow, and they are much cheaper on numbers than on addresses.
     ids = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "node-ids")
@@ -91,7 +94,8 @@ def page_rank(
         previous, current = current, _advance(current.rows, moves.rows)
         previous.discard()
     moves.discard()
-    return ids.join(ranked, "id").select("node", (F.col("score") / F.lit(total)).alias("score"))
+    scored = ids.join(ranked.hint("merge"), "id")
+    return scored.select("node", (F.col("score") / F.lit(total)).alias("score"))
 
 
 def _advance(scores: DataFrame, moves: DataFrame) -> Snapshot:
@@ -99,7 +103,9 @@ def _advance(scores: DataFrame, moves: DataFrame) -> Snapshot:
     receiver = F.expr("target AS source")
     received = [F.expr(f"sum(share * {name}) AS {name}") for name in ("score", "change")]
     for _ in range(_STEPS_PER_SNAPSHOT):
-        scores = lookup_join(moves, scores, ["source"]).groupBy(receiver).agg(*received)
+        # Hashing a partition's scores, one per node, spares sorting the moves in every step.
+        passed = lookup_join(moves, scores.hint("shuffle_hash"), ["source"])
+        scores = passed.groupBy(receiver).agg(*received)
     return Snapshot(scores, "scores")
 
 
@@ -133,9 +139,10 @@ def _transitions(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     the other nodes as they are.
     """
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    senders = ids.selectExpr("node AS source", "id").join(outflows, "source", "left")
+    senders = ids.selectExpr("node AS source", "id").join(outflows.hint("merge"), "source", "left")
     receivers = ids.selectExpr("node AS target", "id AS target_id")
-    located = lookup_join(lookup_join(edges, senders, ["source"]), receivers, ["target"])
+    sent = lookup_join(edges, senders.hint("merge"), ["source"])
+    located = lookup_join(sent, receivers.hint("merge"), ["target"])
     leak = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
     pool, even_share = F.lit(_POOL), F.lit((1 - _POOL_KEEPS) / max(ids.count(), 1))
     moves = [

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from swaptally.analytics import activity, portfolios
+from swaptally.analytics import activity, networks, portfolios
 from swaptally.dataset import Dataset
 from swaptally.models.endpoints import ENDPOINTS, Endpoints
 from swaptally.models.states import STATES
@@ -14,6 +14,7 @@ from swaptally.operators.joins import tiled_join
 from swaptally.operators.similarity import similar_sets
 from swaptally.plans.build import build_models
 from swaptally.quality.consistency import orphan_keys_job
+from swaptally.sources.scratch import Snapshot
 from tests.comparison import plan_of
 
 
@@ -109,3 +110,16 @@ def test_the_pairs_of_one_popular_key_are_spread_over_the_tasks(spark):
     left, right = (spark.range(3000).selectExpr("id DIV 2999 AS key", f"id AS {n}") for n in "ab")
     share, pairs = largest_share_of_one_task(tiled_join(left, right, "key"))
     assert share < 0.4 and pairs == 2999**2 + 1
+
+
+def test_the_rotation_rank_broadcasts_neither_the_graph_nor_its_scores(data, monkeypatch):
+    store, plans = Snapshot.__init__, []
+
+    def explain_and_store(snapshot, rows, *arguments):
+        plans.append(plan_of(rows))
+        store(snapshot, rows, *arguments)
+
+    monkeypatch.setattr(Snapshot, "__init__", explain_and_store)
+    plans.append(plan_of(networks.token_rotation_rank(data.staged)))
+    assert sum("Join" in plan for plan in plans) >= 3
+    assert not any("Broadcast" in plan for plan in plans)
